@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONFUSION = ("tp", "fp", "tn", "fn")
+# Each count of a confusion matrix, with the label and the prediction that it stands for.
+CONFUSION = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
 # Scores that agree to this many decimals are tied, so rounding noise never picks a winner.
 SCORE_DECIMALS = 9
@@ -20,10 +21,9 @@ def count_where(condition: Column, weight: Column | None = None) -> Column:
 
 def confusion_counts(label: Column, prediction: Column, weight: Column | None = None) -> list[Column]:
     """Aggregates ``tp``, ``fp``, ``tn`` and ``fn``. Rows without a label or a prediction count nowhere."""
-    outcomes = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
     return [
         count_where((label == actual) & (prediction == predicted), weight).alias(name)
-        for name, (actual, predicted) in outcomes.items()
+        for name, (actual, predicted) in CONFUSION.items()
     ]
 
 

@@ -14,14 +14,14 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import confusion_counts, mcc
 from faultsieve.functions.vectors import failure_probability, vector_width, width_metadata
-from faultsieve.operators.sampling import SEED, ClassCounts
+from faultsieve.operators.sampling import SEED
 from faultsieve.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -29,12 +29,17 @@ log = logging.getLogger(__name__)
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+TREES = 20
+MAX_DEPTH = 5
 DEEPEST_TREE = 30
+# Without a least gain per split, Spark grows every boosted tree to full depth long after the units are fitted.
+# That costs a pass over the data per level and adds nothing to the score on held-out units.
+MIN_GAIN = 0.001
 
 # Tree learners keep every feature of every unit of a partition in memory, which bounds a partition from above.
 # Each partition also sends a histogram per tree node, so very small ones cost more than they save.
 MOST_UNITS_PER_TASK = 25_000
-FEWEST_UNITS_PER_TASK = 2_000
+FEWEST_UNITS_PER_TASK = 500
 TASKS_PER_LONE_FIT = 8
 
 # A fit is a long chain of short Spark jobs, so it takes several at once to keep the executors busy.
@@ -44,7 +49,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def boosted_trees(
-    trees: int = 20, max_depth: int = 5, min_leaf: int = 1, learning_rate: float = 0.1, seed: int = SEED
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    min_leaf: int = 1,
+    learning_rate: float = 0.1,
+    min_gain: float = MIN_GAIN,
+    seed: int = SEED,
 ) -> GBTClassifier:
     """Gradient-boosted trees. ``min_leaf`` is the least weight of a leaf, every unit weighing 1."""
     if max_depth > DEEPEST_TREE:
@@ -54,15 +64,24 @@ def boosted_trees(
         maxIter=trees,
         maxDepth=min(max_depth, DEEPEST_TREE),
         minInstancesPerNode=min_leaf,
+        minInfoGain=min_gain,
         stepSize=learning_rate,
         seed=seed,
     )
 
 
 def random_forest(trees: int = 300, max_features: str = "0.08", seed: int = SEED) -> RandomForestClassifier:
-    """A forest of trees as deep as Spark allows. ``max_features`` per split is 'log2', 'sqrt' or a share."""
+    """A forest of trees as deep as Spark allows. ``max_features`` per split is 'log2', 'sqrt' or a share.
+
+    The executors remember which node each unit has reached; otherwise every task is sent the whole growing forest.
+    """
     return RandomForestClassifier(
-        labelCol="response", numTrees=trees, maxDepth=DEEPEST_TREE, featureSubsetStrategy=max_features, seed=seed
+        labelCol="response",
+        numTrees=trees,
+        maxDepth=DEEPEST_TREE,
+        featureSubsetStrategy=max_features,
+        cacheNodeIds=True,
+        seed=seed,
     )
 
 
@@ -120,25 +139,9 @@ def first_trees(model: GBTClassificationModel, trees: int) -> GBTClassificationM
     """
     if trees >= model.getNumTrees:
         return model
-    jvm, whole = SparkSession.active()._jvm, model._java_obj
-    parts = [jvm.java.util.Arrays.copyOf(values, trees) for values in (whole.trees(), whole.treeWeights())]
-    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, *parts))
-
-
-def logistic_weights(units: DataFrame) -> tuple[list[float], float, float] | None:
-    """Weights, intercept and objective of a logistic regression; ``None`` unless both labels occur.
-
-    The objective is the sum of the log losses plus half the squared weights. Spark minimises its mean.
-    """
-    training = training_set(units)
-    classes = ClassCounts.of(training)
-    if not (classes.passed and classes.failed):
-        return None
-    learner = LogisticRegression(
-        labelCol="response", regParam=1 / classes.units, standardization=False, maxIter=1000, tol=1e-8
-    )
-    model = learner.fit(training)
-    return model.coefficients.toArray().tolist(), model.intercept, model.summary.objectiveHistory[-1] * classes.units
+    construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    whole = model._java_obj
+    return GBTClassificationModel(construct(model.uid, whole.trees()[:trees], whole.treeWeights()[:trees]))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
