@@ -32,9 +32,19 @@ def pack(expressions: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def pack_in_own_step(expressions: Sequence[str]) -> Column:
+    """As ``pack``, for many or long expressions.
+
+    Whole-stage code generation would put them all into one method, which is too long for the JVM to compile and
+    runs up to ten times as slowly. A projection with a lambda in it, however trivial, is generated by itself
+    instead, in short methods.
+    """
+    return F.when(F.exists(F.array(F.lit(0)), lambda _: F.lit(True)), pack(expressions))
+
+
 def stored_count(expressions: Sequence[str]) -> Column:
     """How many of the values are not null."""
-    return F.size(F.array_remove(pack([f"{value} is null" for value in expressions]), True))
+    return F.size(F.array_remove(pack_in_own_step([f"{value} is null" for value in expressions]), True))
 
 
 def stored_values(expressions: Sequence[str]) -> Column:
@@ -42,14 +52,13 @@ def stored_values(expressions: Sequence[str]) -> Column:
 
     Marking the gaps and removing the marks runs as generated code, which ``array_compact`` does not.
     """
-    return F.array_remove(pack([f"coalesce({value}, double('nan'))" for value in expressions]), float("nan"))
+    marked = pack_in_own_step([f"coalesce({value}, double('nan'))" for value in expressions])
+    return F.array_remove(marked, float("nan"))
 
 
 def sparse_row(expressions: Sequence[str]) -> Column:
-    """The sparse row of these values, indexed from 0."""
-    positions = pack(
-        [f"if(isnan(coalesce({value}, double('nan'))), -1, {index})" for index, value in enumerate(expressions)]
-    )
+    """The sparse row of the stored values, indexed from 0. Null and NaN both fail the comparison with infinity."""
+    positions = pack_in_own_step([f"if({x} <= double('inf'), {index}, -1)" for index, x in enumerate(expressions)])
     return F.struct(F.array_remove(positions, -1).alias("indexes"), stored_values(expressions).alias("xs"))
 
 

@@ -94,9 +94,10 @@ def merge_lines(stored: DataFrame, valid: DataFrame, layout: SensorLayout) -> Da
     origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
     is_newer = F.col("current.line_id").isNull() | (F.struct(*RECENCY) > F.col("current"))
     winners = checkpoint(candidates.where(is_newer).withColumn("origin", origin))
-    if winners.isEmpty():
+    changes = winners.count()
+    if not changes:
         return None
-    untouched = join_units(stored, winners.select("id"), "left_anti")
+    untouched = join_units(stored, winners.select("id"), "left_anti", right_rows=changes)
     return untouched.unionByName(line_units(winners, layout, keep=["origin", *RECENCY]))
 
 

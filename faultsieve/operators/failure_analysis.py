@@ -16,6 +16,7 @@ from faultsieve.operators.ordering import with_running_totals
 from faultsieve.operators.profile import all_cells
 from faultsieve.operators.sampling import ClassCounts, failed, passed
 from faultsieve.operators.stations import routes, time_spent
+from faultsieve.sources.storage import numbers
 
 # Quantiles are off by at most one part in this many of a group's values.
 QUANTILE_ACCURACY = 10_000
@@ -53,10 +54,13 @@ def station_rates(numeric: DataFrame) -> DataFrame:
         .groupBy("station_no")
         .agg(F.count("*").alias("visited"), F.count_if("x").alias("present"), F.count_if(failed()).alias("failed"))
     )
-    numbers = numeric.sparkSession.range(len(layout.stations), numPartitions=1)
-    stations = numbers.select(F.col("id").cast("int").alias("station_no")).join(counts, "station_no", "left").fillna(0)
-    named = stations.select(name_at(layout.station_names, "station_no").alias("station"), "visited", "present", "failed")
-    return _with_rate_and_lift(named, "visited", ClassCounts.of(numeric))
+    stations = (
+        numbers(numeric.sparkSession, "station_no", 0, len(layout.stations))
+        .join(counts, "station_no", "left")
+        .fillna(0)
+        .select(name_at(layout.station_names, "station_no").alias("station"), "visited", "present", "failed")
+    )
+    return _with_rate_and_lift(stations, "visited", ClassCounts.of(numeric))
 
 
 def route_rates(numeric: DataFrame) -> DataFrame:
@@ -150,8 +154,8 @@ def cells_of_failed_units(numeric: DataFrame, dates: DataFrame, categorical: Dat
     failures = numeric.where(failed())
     ids = failures.select("id")
     count = ids.count()
-    own_dates, own_codes = (lookup(table, ids, count, ["id"], "left_semi") for table in (dates, stored_codes(categorical)))
-    return all_cells(failures, own_dates, own_codes.distinct())
+    codes = lookup(stored_codes(categorical), ids, count, ["id"], "left_semi")
+    return all_cells(failures, join_units(dates, ids, "left_semi", right_rows=count), codes.distinct())
 
 
 def _with_rate_and_lift(counts: DataFrame, units: str, classes: ClassCounts) -> DataFrame:

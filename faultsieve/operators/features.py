@@ -127,8 +127,7 @@ def category_block(categorical: DataFrame, width: int = CATEGORY_COLUMNS) -> Fea
 def time_block(dates: DataFrame) -> FeatureSet:
     """The time spent at each station."""
     spans = time_spans(SensorLayout.of(dates))
-    named = dates.selectExpr("id", *[f"{span} as spent_{number}" for number, span in enumerate(spans)])
-    return FeatureSet(named.select("id", sparse_row(named.columns[1:]).alias("time")), {"time": len(spans)})
+    return FeatureSet(dates.select("id", sparse_row(spans).alias("time")), {"time": len(spans)})
 
 
 def single_feature(units: DataFrame, name: str) -> FeatureSet:

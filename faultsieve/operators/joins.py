@@ -22,13 +22,15 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
-def join_units(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+def join_units(left: DataFrame, right: DataFrame, how: str = "inner", right_rows: int | None = None) -> DataFrame:
     """Join two tables that have one row, or a few, per ``id``. No key can be hot.
 
-    Both sides grow with the data, so neither is broadcast. Left to itself the optimizer would do it: it sizes
-    two columns of a wide, mostly empty file as if all columns weighed the same, which is far too low.
+    Both sides grow with the data, so the right one is broadcast only if it is narrow, has been counted and is
+    within the limit. The optimizer is not asked: it sizes two columns of a wide, mostly empty file as if all
+    columns weighed the same, which is far too low.
     """
-    return left.join(right.hint("merge"), "id", how)
+    is_small = right_rows is not None and right_rows <= broadcast_limit(right)
+    return left.join(right.hint("broadcast" if is_small else "merge"), "id", how)
 
 
 def lookup(facts: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[str], how: str = "inner") -> DataFrame:

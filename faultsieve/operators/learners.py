@@ -106,6 +106,17 @@ def fit(learner: Estimator, units: DataFrame, concurrent_fits: int = 1) -> Model
     return learner.copy().fit(training_set(units, concurrent_fits))
 
 
+class OnCheckpoint(Estimator):
+    """A learner as the last stage of a pipeline. The stages before it run once, not for each of its passes."""
+
+    def __init__(self, learner: Estimator) -> None:
+        super().__init__()
+        self.learner = learner
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return self.learner.copy().fit(checkpoint(dataset))
+
+
 def predict(model: Model, units: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``score``, the probability of failure, and the ``prediction``. Runs on streams."""
     others = [name for name in units.columns if name != "features"]

@@ -56,7 +56,8 @@ def gram_matrix(rows: DataFrame, width: int, prepare: Callable[[np.ndarray], np.
         yield pa.record_batch([pa.array(used), products], ["feature_no", "products"])
 
     # A task's result is large whatever its input, so there are only a few tasks per core.
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     parts = rows.select("indexes", "xs").coalesce(tasks).mapInArrow(multiply, "feature_no int, products array<double>")
     summed = vector_to_array(Summarizer.sum(array_to_vector("products")))
     sums = parts.groupBy("feature_no").agg(summed.alias("products")).toArrow()

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultsieve.functions.arrays import name_at, stored_count, stored_values
 from faultsieve.layout import SensorLayout
 from faultsieve.operators.cells import melt, stack_rows, stored_codes
 from faultsieve.operators.joins import join_units
-from faultsieve.sources.storage import small_table
+from faultsieve.sources.storage import numbers, small_table
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -81,7 +81,7 @@ def unit_fill(numeric: DataFrame, dates: DataFrame, categorical: DataFrame) -> D
     """Per labelled unit, its number of ``readings``, ``times`` and ``codes``."""
     readings = numeric.select("id", "response", stored_count(SensorLayout.of(numeric).columns).alias("readings"))
     times = dates.select("id", stored_count(SensorLayout.of(dates).columns).alias("times"))
-    codes = _codes_per_unit(categorical).select("id", F.col("stored").cast("int").alias("codes"))
+    codes = _codes_per_unit(categorical).select("id", F.col("stored").alias("codes"))
     return join_units(join_units(readings, times, "left"), codes, "left").fillna(0, ["times", "codes"])
 
 
@@ -101,7 +101,8 @@ def distinct_value_estimates(numeric: DataFrame, dates: DataFrame, categorical:
     ]
     codes = stored_codes(categorical).select(F.lit("categorical").alias("block"), "col_no", "code")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("code", SKETCH_BITS))
-    return stack_rows([*hashed, codes]).groupBy("block", "col_no").agg(estimate.alias("distinct_estimate"))
+    estimates = stack_rows([*hashed, codes]).groupBy("col_no", "block").agg(estimate.alias("distinct_estimate"))
+    return estimates.select("block", "col_no", "distinct_estimate")
 
 
 def id_membership(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -116,20 +117,24 @@ def sparsity_histograms(units: DataFrame, width: int) -> DataFrame:
     Section 'label' counts units by class, 'unit' counts them by their number of entries, and 'column' counts all
     ``width`` columns by the number of units that store them. ``pct`` is a bin's share of its section.
     """
-    # A unit is counted once under each of its indexes, and once under a key below 1 that holds its size and label.
-    own_key = -(2 * F.size("indexes") + F.col("response"))
-    keys = units.select(F.explode(F.array_append("indexes", own_key)).alias("key"), F.lit(1).alias("units"))
-    every_column = units.sparkSession.range(1, width + 1, numPartitions=1).select(F.col("id").alias("key"), F.lit(0).alias("units"))
-    counts = keys.unionByName(every_column).groupBy("key").agg(F.sum("units").alias("units"))
-
-    def entry(section: str, bin_: object, n: object):
-        return F.struct(F.lit(section).alias("section"), F.lit(bin_).cast("bigint").alias("bin"), F.lit(n).cast("bigint").alias("n"))
-
-    key, count = F.col("key"), F.col("units")
-    entries = F.when(key >= 1, F.array(entry("column", count, 1))).otherwise(
-        F.array(entry("label", -key % 2, count), entry("unit", F.shiftright(-key, 1), count))
+    # Every entry is counted under its index. Each unit is counted too, under index 0, by label and size.
+    size_and_label = F.when(F.col("index") == 0, F.struct("size", "response"))
+    entries = units.select(
+        "response", F.size("indexes").alias("size"), F.explode(F.array_prepend("indexes", 0)).alias("index")
+    ).select("index", size_and_label.alias("unit"), F.lit(1).alias("units"))
+    every_index = numbers(units.sparkSession, "index", 1, width + 1).withColumn("units", F.lit(0))
+    counts = (
+        entries.unionByName(every_index, allowMissingColumns=True)
+        .groupBy("index", "unit")
+        .agg(F.sum("units").alias("units"))
     )
-    histograms = counts.select(F.inline(entries)).groupBy("section", "bin").agg(F.sum("n").alias("n"))
+
+    def tick(section: str, at: str, n: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.col(at).cast("bigint").alias("bin"), n.alias("n"))
+
+    of_units = F.array(tick("label", "unit.response", F.col("units")), tick("unit", "unit.size", F.col("units")))
+    ticks = F.when(F.col("index") == 0, of_units).otherwise(F.array(tick("column", "units", F.lit(1))))
+    histograms = counts.select(F.inline(ticks)).groupBy("section", "bin").agg(F.sum("n").alias("n"))
     return histograms.withColumn("pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("section")))
 
 
@@ -138,8 +143,11 @@ def _block_cells(block: str, wide: DataFrame) -> DataFrame:
 
 
 def _codes_per_unit(categorical: DataFrame) -> DataFrame:
-    entries = categorical.groupBy("id", "col_no").agg(F.max("code").alias("code"))
-    return entries.groupBy("id").agg(F.count("code").alias("stored"), F.count_if(F.col("code") == 0).alias("zeros"))
+    """Counted through sets of column numbers, which the width of the matrix bounds and which need one shuffle."""
+    conditions = {"stored": F.col("code").isNotNull(), "zeros": F.col("code") == 0}
+    return categorical.groupBy("id").agg(
+        *[F.size(F.collect_set(F.when(holds, F.col("col_no")))).alias(name) for name, holds in conditions.items()]
+    )
 
 
 def _shape(per_unit: DataFrame, width: int) -> DataFrame:
@@ -154,8 +162,7 @@ def _shape(per_unit: DataFrame, width: int) -> DataFrame:
 def _for_every_column(wide: DataFrame, counts: DataFrame) -> DataFrame:
     """Name the columns of counts by ``col_no``, give the empty ones zeros, and add ``fill_rate``."""
     columns = SensorLayout.of(wide).columns
-    every_column = wide.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int").alias("col_no"))
-    filled = every_column.join(counts, "col_no", "left").fillna(0)
+    filled = numbers(wide.sparkSession, "col_no", 0, len(columns)).join(counts, "col_no", "left").fillna(0)
     return filled.select(
         name_at(columns, "col_no").alias("column_name"),
         *counts.drop("col_no").columns,

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from faultsieve.sources.storage import Files
 
 MARKER = "_COMMITTED"
-VERSION_NAME = r"v[0-9]{8}-[0-9a-f]{12}"
+VERSION_GLOB = f"v{'[0-9]' * 8}-*"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class VersionedFolder:
 
     def newest_first(self, before: int | None = None) -> Iterator[Version]:
         """The complete versions, or those numbered below ``before``. A number published twice appears once."""
-        folders = [marker.rpartition("/")[0] for marker in self._files.glob(self.root, f"v*-*/{MARKER}")]
+        folders = [marker.rpartition("/")[0] for marker in self._files.glob(self.root, f"{VERSION_GLOB}/{MARKER}")]
         paths = {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
         for number in sorted(paths, reverse=True):
             if before is None or number < before:

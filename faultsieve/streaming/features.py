@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultsieve.layout import SensorLayout
 from faultsieve.operators import stations, time_risk
 from faultsieve.operators.cells import stored_codes
-from faultsieve.operators.joins import broadcast_limit
-from faultsieve.operators.onehot import CATEGORY
+from faultsieve.operators.joins import lookup
+from faultsieve.operators.onehot import CATEGORY, categories
 from faultsieve.operators.time_risk import CLOSENESS, PLACE
 from faultsieve.sources.storage import checkpoint, new_folder
 from faultsieve.sources.tables import read_stream, read_table
-from faultsieve.sources.versions import VersionedTable
+from faultsieve.sources.versions import UpsertTable, VersionedTable
 from faultsieve.streaming.runner import catch_up, keep_current, state_on_disk
 
 
@@ -21,20 +22,27 @@ def stream_closest_label_ratio(
 ) -> DataFrame:
     """Keep the table ``counts`` of the time feature current, and return each bucket with the ratio of its window.
 
-    Times and labels wait for each other in a join of two streams. Each batch adds the units that it completed
-    to the counts of the batch before.
+    A unit's times and its label wait for each other in one state entry, which costs a fraction of what a join of
+    the two streams does. Each batch adds the units that it completed to the counts of the batch before.
     """
     work_dir = work_dir or new_folder(spark, "stream-time-risk")
+    dates, numeric = (read_stream(spark, data_dir, name) for name in ("train_date", "train_numeric"))
+    layout = SensorLayout.of(dates)
     counts = VersionedTable(spark, f"{work_dir}/counts", "station string, bucket bigint, n0 bigint, n1 bigint")
 
-    def add_to_counts(times: DataFrame, batch: int) -> None:
-        both = time_risk.count_labels(times).unionByName(counts.read(before=batch))
+    def add_to_counts(units: DataFrame, batch: int) -> None:
+        both = time_risk.count_times(units, layout).unionByName(counts.read(before=batch))
         counts.replace(both.groupBy(*PLACE).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), batch)
 
-    labels = read_stream(spark, data_dir, "train_numeric").select("id", "response")
-    times = time_risk.labelled_buckets(read_stream(spark, data_dir, "train_date"), labels)
+    completed = (
+        time_risk.sparse_times(dates)
+        .unionByName(numeric.select("id", "response"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(*[F.first(half, ignorenulls=True).alias(half) for half in ("times", "response")])
+        .dropna()
+    )
     with state_on_disk(spark):
-        catch_up(work_dir, counts=times.writeStream.foreachBatch(add_to_counts))
+        catch_up(work_dir, counts=completed.writeStream.outputMode("update").foreachBatch(add_to_counts))
     return time_risk.bucket_ratios(counts.read(), closeness)
 
 
@@ -49,24 +57,19 @@ def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_unseen_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep count of the units that bring categories which training never saw, and which encoding would drop.
+    """Collect in the table ``entries`` what one-hot encoding would drop as unknown, and count it by category.
 
-    As many of the commonest known categories as may be broadcast are filtered out up front, which keeps the
-    state small. The remaining known ones are taken out of the counted rows, where no category can be hot.
+    The table is keyed by unit and column, so a repeat in any later batch changes nothing, and the stream needs no state.
     """
-    known = checkpoint(stored_codes(read_table(spark, data_dir, "train_categorical")).groupBy(*CATEGORY).count())
+    work_dir = work_dir or new_folder(spark, "stream-unseen")
+    known = checkpoint(categories(read_table(spark, data_dir, "train_categorical")))
     size, known_columns = known.agg(F.count("*"), F.collect_set("col_no")).first()
-    limit = broadcast_limit(known)
-    commonest = known if size <= limit else checkpoint(known.orderBy(F.desc("count"), *CATEGORY).limit(limit))
+    arriving = stored_codes(read_stream(spark, data_dir, "test_categorical"))
+    entries = UpsertTable(spark, f"{work_dir}/entries", arriving.schema, key=["id", "col_no"])
 
-    counted = (
-        stored_codes(read_stream(spark, data_dir, "test_categorical"))
-        .join(F.broadcast(commonest), CATEGORY, "left_anti")
-        .dropDuplicates()
-        .groupBy(*CATEGORY)
-        .agg(F.count("*").alias("units"), F.min("id").alias("least_id"))
-    )
-    with state_on_disk(spark):
-        suspects = keep_current(counted, CATEGORY, work_dir or new_folder(spark, "stream-unseen"), "codes")
-    unseen = suspects if size <= limit else suspects.join(known, CATEGORY, "left_anti")
+    def record_unseen(codes: DataFrame, batch: int) -> None:
+        entries.upsert(lookup(codes, known, size, CATEGORY, "left_anti").distinct(), batch)
+
+    catch_up(work_dir, entries=arriving.writeStream.foreachBatch(record_unseen))
+    unseen = entries.read().groupBy(*CATEGORY).agg(F.count("*").alias("units"), F.min("id").alias("least_id"))
     return unseen.withColumn("new_column", ~F.col("col_no").isin(known_columns))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsieve.functions.metrics import mcc
+from faultsieve.functions.metrics import CONFUSION, confusion_counts, mcc
 from faultsieve.operators import voting
 from faultsieve.operators.joins import join_units
-from faultsieve.operators.sampling import failed, passed
-from faultsieve.sources.storage import new_folder
+from faultsieve.sources.storage import checkpoint, new_folder
 from faultsieve.sources.tables import read_labels, read_stream, read_table
-from faultsieve.streaming.runner import keep_current, state_on_disk
+from faultsieve.sources.versions import UpsertTable, VersionedTable
+from faultsieve.streaming.runner import catch_up, keep_current, state_on_disk
+
+_LABELLED_BALLOTS = "id bigint, for_0 array<string>, for_1 array<string>, response int"
+_SCORES = "file_name string, tp bigint, fp bigint, tn bigint, fn bigint, mcc double"
 
 
 def stream_majority_vote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -25,25 +28,29 @@ def stream_majority_vote(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_mcc_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each file's confusion counts and Matthews correlation to the table ``scores`` after every batch.
 
-    A later 0 replaces a file's 1, yet nothing has to be taken back. Two facts about a file and a unit can only
-    become true: that the file has voted, and that it has said 0. Its votes for 1 are the first less the second.
+    A later 0 replaces a file's 1, so counts can fall. A batch therefore adds the ballots that it changed and
+    takes off what the table ``ballots`` held for the same units before.
     """
-    responses = read_stream(spark, data_dir, "backtest_files").where(F.col("response").isin(0, 1))
-    kinds = F.when(F.col("response") == 0, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    facts = responses.select("file_name", "id", F.explode(kinds).alias("said_0")).dropDuplicates()
-
-    ones = F.when(F.col("said_0"), -1).otherwise(1)
-    counts = (
-        join_units(facts, read_labels(spark, data_dir))
-        .groupBy("file_name")
-        .agg(
-            F.sum(F.when(failed(), ones).otherwise(0)).alias("tp"),
-            F.sum(F.when(passed(), ones).otherwise(0)).alias("fp"),
-            F.count_if(passed() & F.col("said_0")).alias("tn"),
-            F.count_if(failed() & F.col("said_0")).alias("fn"),
+    work_dir = work_dir or new_folder(spark, "stream-monitor")
+    labels = read_labels(spark, data_dir)
+    ballots = UpsertTable(spark, f"{work_dir}/ballots", _LABELLED_BALLOTS, key=["id"])
+    scores = VersionedTable(spark, f"{work_dir}/scores", _SCORES)
+
+    def publish(changed: DataFrame, batch: int) -> None:
+        # State is committed only once its output is read to the end, which an inner join need not do.
+        new = checkpoint(join_units(changed, labels, "left")).where(F.col("response").isNotNull())
+        old = join_units(ballots.read(before=batch), new.select("id"), "left_semi", right_rows=new.count())
+        votes = voting.single_votes(new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1))))
+        change = votes.groupBy("file_name").agg(*confusion_counts(F.col("response"), F.col("vote"), F.col("sign")))
+        totals = (
+            change.unionByName(scores.read(before=batch).drop("mcc"))
+            .groupBy("file_name")
+            .agg(*[F.sum(count).alias(count) for count in CONFUSION])
         )
-    )
+        ballots.upsert(new, batch)
+        scores.replace(totals.withColumn("mcc", mcc()), batch)
+
+    arriving = voting.ballots(read_stream(spark, data_dir, "backtest_files"))
     with state_on_disk(spark):
-        return keep_current(
-            counts.withColumn("mcc", mcc()), ["file_name"], work_dir or new_folder(spark, "stream-monitor"), "scores"
-        )
+        catch_up(work_dir, scores=arriving.writeStream.outputMode("update").foreachBatch(publish))
+    return scores.read()
