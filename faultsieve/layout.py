@@ -11,10 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-# Widths of the plant's matrices, for the inputs that have no header to tell them.
-READING_COLUMNS = 240
-CATEGORY_COLUMNS = 900
-
 # Line, station, and then a reading (f) or a time (d) with its number.
 SENSOR_NAME = re.compile(r"l[0-9]+_s[0-9]+_[fd][0-9]+")
 

@@ -34,7 +34,8 @@ def format_lines(wide: DataFrame) -> DataFrame:
     """Each labelled unit with its ``line_text`` and the number of ``pairs`` in it."""
     line = text.svm_line(F.col("response"), SensorLayout.of(wide).columns)
     pairs = F.octet_length("line_text") - F.octet_length(F.replace(F.col("line_text"), F.lit(":")))
-    return wide.select("id", "response", line.alias("line_text")).select("id", "response", pairs.alias("pairs"), "line_text")
+    lines = wide.select("id", "response", line.alias("line_text"))
+    return lines.select("id", "response", pairs.alias("pairs"), "line_text")
 
 
 def column_fill(units: DataFrame) -> DataFrame:

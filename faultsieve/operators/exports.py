@@ -65,7 +65,8 @@ def line_units(valid: DataFrame, layout: SensorLayout, keep: Sequence[str]) -> D
     """Valid lines as rows of the wide training table, followed by the columns to keep."""
     split = valid.withColumn("fields", text.csv_reading_fields(F.col("line_text"), layout.width))
     readings = [
-        f"if(fields[{place}] = '', null, double(fields[{place}])) as {name}" for place, name in enumerate(layout.columns)
+        f"if(fields[{place}] = '', null, double(fields[{place}])) as {name}"
+        for place, name in enumerate(layout.columns)
     ]
     return split.selectExpr("id", *readings, "response", *keep)
 

@@ -38,8 +38,8 @@ def class_summary(labels: DataFrame, dates: DataFrame) -> DataFrame:
             F.max("last").alias("last_time"),
         )
     )
-    pct = 100 * F.col("units") / F.sum("units").over(Window.partitionBy())
-    return classes.select("response", "units", pct.alias("pct"), "dated_units", "stored_times", "first_time", "last_time")
+    pct = (100 * F.col("units") / F.sum("units").over(Window.partitionBy())).alias("pct")
+    return classes.select("response", "units", pct, "dated_units", "stored_times", "first_time", "last_time")
 
 
 def station_rates(numeric: DataFrame) -> DataFrame:
@@ -68,17 +68,14 @@ def route_rates(numeric: DataFrame) -> DataFrame:
     patterns = routes(numeric, ["response"]).select(
         F.array_join("route", ">").alias("route"), F.size("route").alias("stations"), "response"
     )
-    counts = patterns.groupBy("route", "stations").agg(F.count("*").alias("units"), F.count_if(failed()).alias("failed"))
+    counts = patterns.groupBy("route", "stations").agg(*_units_and_failures())
     return counts.withColumn("failure_rate", F.col("failed") / F.col("units"))
 
 
 def category_rates(categorical: DataFrame, labels: DataFrame) -> DataFrame:
     """Per category, its labelled units and their failures. Repeats go first, so no id is hot in the join."""
-    counts = (
-        join_units(stored_codes(categorical).distinct(), labels)
-        .groupBy("col_no", "code")
-        .agg(F.count("*").alias("units"), F.count_if(failed()).alias("failed"))
-    )
+    labelled = join_units(stored_codes(categorical).distinct(), labels)
+    counts = labelled.groupBy("col_no", "code").agg(*_units_and_failures())
     return _with_rate_and_lift(counts, "units", ClassCounts.of(labels))
 
 
@@ -119,14 +116,16 @@ def best_thresholds(numeric: DataFrame) -> DataFrame:
     def rule(direction: str, tp: Column, fp: Column) -> Column:
         return F.struct(F.lit(direction).alias("direction"), tp.alias("tp"), fp.alias("fp"))
 
-    both = F.array(rule("above", at_or_above("n1"), at_or_above("n0")), rule("below", F.col("n1_so_far"), F.col("n0_so_far")))
+    above = rule("above", at_or_above("n1"), at_or_above("n0"))
+    below = rule("below", F.col("n1_so_far"), F.col("n0_so_far"))
     rules = (
-        totals.select("col_no", "threshold", F.inline(both))
+        totals.select("col_no", "threshold", F.inline(F.array(above, below)))
         .withColumns({"tn": classes.passed - F.col("fp"), "fn": classes.failed - F.col("tp")})
         .withColumn("mcc", mcc())
     )
     best = F.min(F.struct((-comparable("mcc")).alias("loss"), "direction", "threshold", *CONFUSION, "mcc"))
-    return _with_column_names(rules.groupBy("col_no").agg(best.alias("best")).select("col_no", "best.*").drop("loss"), numeric)
+    winners = rules.groupBy("col_no").agg(best.alias("best")).select("col_no", "best.*").drop("loss")
+    return _with_column_names(winners, numeric)
 
 
 def time_spent_summary(dates: DataFrame, labels: DataFrame) -> DataFrame:
@@ -145,8 +144,13 @@ def time_spent_summary(dates: DataFrame, labels: DataFrame) -> DataFrame:
 def time_spent_quantiles(dates: DataFrame, labels: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per station and label, named quantiles of the time spent, from summaries of bounded size that merge."""
     estimates = F.percentile_approx("time_spent", list(quantiles.values()), QUANTILE_ACCURACY)
-    groups = time_spent(dates, labels).groupBy("station", "response").agg(F.count("*").alias("units"), estimates.alias("at"))
-    return groups.select("station", "response", "units", *[F.col("at")[place].alias(name) for place, name in enumerate(quantiles)])
+    return (
+        time_spent(dates, labels)
+        .groupBy("station", "response")
+        .agg(F.count("*").alias("units"), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})
+        .drop("estimates")
+    )
 
 
 def cells_of_failed_units(numeric: DataFrame, dates: DataFrame, categorical: DataFrame) -> DataFrame:
@@ -158,6 +162,10 @@ def cells_of_failed_units(numeric: DataFrame, dates: DataFrame, categorical: Dat
     return all_cells(failures, join_units(dates, ids, "left_semi", right_rows=count), codes.distinct())
 
 
+def _units_and_failures() -> list[Column]:
+    return [F.count("*").alias("units"), F.count_if(failed()).alias("failed")]
+
+
 def _with_rate_and_lift(counts: DataFrame, units: str, classes: ClassCounts) -> DataFrame:
     overall = F.try_divide(F.lit(classes.failed), F.lit(classes.units))
     rated = counts.withColumn("failure_rate", F.try_divide("failed", units))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions.arrays import empty_if_null, side_by_side, sparse_row
 from faultsieve.functions.vectors import to_vector, width_metadata
-from faultsieve.layout import CATEGORY_COLUMNS, SensorLayout
+from faultsieve.layout import SensorLayout
 from faultsieve.operators.cells import gather, stored_codes
 from faultsieve.operators.joins import join_units
 from faultsieve.operators.stations import presence_flags, time_spans
+from faultsieve.settings import CATEGORY_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,7 @@ class FeatureSet:
 
 
 def build_features(
-    numeric: DataFrame,
-    categorical: DataFrame,
-    dates: DataFrame | None = None,
-    units: DataFrame | None = None,
-    category_columns: int = CATEGORY_COLUMNS,
+    numeric: DataFrame, categorical: DataFrame, dates: DataFrame | None = None, units: DataFrame | None = None
 ) -> FeatureSet:
     """The blocks 'numeric', 'presence', 'categorical' and, given ``dates``, 'time'.
 
@@ -99,7 +96,7 @@ def build_features(
     features = reading_blocks(numeric)
     if units is not None:
         features = FeatureSet(units.select("id"), {}).beside(features)
-    features = features.beside(category_block(categorical, category_columns))
+    features = features.beside(category_block(categorical))
     return features if dates is None else features.beside(time_block(dates))
 
 
@@ -116,8 +113,9 @@ def reading_blocks(numeric: DataFrame) -> FeatureSet:
     return FeatureSet(blocks, {"numeric": layout.width, "presence": len(layout.stations)})
 
 
-def category_block(categorical: DataFrame, width: int = CATEGORY_COLUMNS) -> FeatureSet:
+def category_block(categorical: DataFrame) -> FeatureSet:
     """The codes, as numbers. A ``col_no`` outside the matrix fails the job, as it would land in another block."""
+    width = CATEGORY_COLUMNS.get(categorical.sparkSession)
     cells = stored_codes(categorical).select(
         "id", (_checked("col_no", 1, width) - 1).alias("index"), F.col("code").cast("double").alias("x")
     )

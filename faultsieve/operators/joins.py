@@ -7,21 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultsieve.settings import BROADCAST_ROWS
 from faultsieve.sources.storage import checkpoint
 
-# Fitted tables have rows of a few numbers, so the default comes to well under 100 MB on an executor.
-BROADCAST_ROWS_SETTING = "spark.faultsieve.broadcastRows"
-BROADCAST_ROWS = 500_000
-
 # With this many keys taken out, no other key holds more than 0.01% of the rows.
 HOT_KEYS = 10_000
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The most rows that may be broadcast in the session of these rows."""
-    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-
-
 def join_units(left: DataFrame, right: DataFrame, how: str = "inner", right_rows: int | None = None) -> DataFrame:
     """Join two tables that have one row, or a few, per ``id``. No key can be hot.
 
@@ -29,7 +21,7 @@ def join_units(left: DataFrame, right: DataFrame, how: str = "inner", right_rows
     within the limit. The optimizer is not asked: it sizes two columns of a wide, mostly empty file as if all
     columns weighed the same, which is far too low.
     """
-    is_small = right_rows is not None and right_rows <= broadcast_limit(right)
+    is_small = right_rows is not None and right_rows <= BROADCAST_ROWS.get(right.sparkSession)
     return left.join(right.hint("broadcast" if is_small else "merge"), "id", how)
 
 
@@ -40,12 +32,15 @@ def lookup(facts: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[s
     the rows of the most frequent keys are broadcast, and the remaining facts, now free of skew, are shuffled.
     """
     keys = list(keys)
-    limit = broadcast_limit(facts)
+    limit = BROADCAST_ROWS.get(table.sparkSession)
     if table_rows <= limit:
         return facts.join(F.broadcast(table), keys, how)
 
-    frequent = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(min(HOT_KEYS, limit))
-    hot_keys = F.broadcast(checkpoint(frequent.select(*keys)))
-    hot = facts.join(hot_keys, keys, "left_semi").join(F.broadcast(table.join(hot_keys, keys, "left_semi")), keys, how)
-    cold = facts.join(hot_keys, keys, "left_anti").join(table.hint("merge"), keys, how)
+    # As a struct, a key with a null in it equals itself, so it too can be found hot and kept out of the shuffle.
+    frequent = facts.groupBy(F.struct(*keys).alias("_hot_key")).count().orderBy(F.desc("count"))
+    hot_keys = F.broadcast(checkpoint(frequent.limit(min(HOT_KEYS, limit)).select("_hot_key")))
+    is_hot = F.struct(*keys) == F.col("_hot_key")
+    hot_rows = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
+    hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_rows, keys, how)
+    cold = facts.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), keys, how)
     return hot.unionByName(cold)

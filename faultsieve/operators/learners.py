@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import ClassVar, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from faultsieve.functions.metrics import confusion_counts, mcc
 from faultsieve.functions.vectors import failure_probability, vector_width, width_metadata
 from faultsieve.operators.sampling import SEED
+from faultsieve.settings import CONCURRENT_FITS
 from faultsieve.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,6 @@ MOST_UNITS_PER_TASK = 25_000
 FEWEST_UNITS_PER_TASK = 500
 TASKS_PER_LONE_FIT = 8
 
-# A fit is a long chain of short Spark jobs, so it takes several at once to keep the executors busy.
-CONCURRENT_FITS = 12
-
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -126,6 +124,8 @@ def predict(model: Model, units: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Score:
+    SCHEMA: ClassVar[str] = "tp bigint, fp bigint, tn bigint, fn bigint, mcc double"
+
     tp: int
     fp: int
     tn: int
@@ -160,7 +160,7 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
     The threads inherit the caller's job group and tags, and the first failure cancels whatever has not started.
     """
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(CONCURRENT_FITS.get(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             for future in as_completed(futures):

@@ -18,7 +18,8 @@ from faultsieve.sources.storage import checkpoint
 
 def with_row_numbers(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 1 without gaps in each group, and ``row_count``, the size of the group."""
-    ranged = checkpoint(_sorted_ranges(rows, [*within, *order_by]).withColumn("_place", F.monotonically_increasing_id()))
+    ordered = _sorted_ranges(rows, [*within, *order_by])
+    ranged = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
     ranges = ranged.groupBy("_range", *within).agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
     shifts = ranges.select(
         "_range",

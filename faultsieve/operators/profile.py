@@ -69,7 +69,9 @@ def fill_drift(train: DataFrame, test: DataFrame) -> DataFrame:
         for side, wide in (("train", train), ("test", test))
     ]
     in_train, in_test = F.col("train_stored") > 0, F.col("test_stored") > 0
-    status = F.when(in_train & in_test, "both").when(in_train, "train_only").when(in_test, "test_only").otherwise("empty")
+    status = (
+        F.when(in_train & in_test, "both").when(in_train, "train_only").when(in_test, "test_only").otherwise("empty")
+    )
     return (
         sides[0]
         .join(sides[1], "column_name", "full")
@@ -107,8 +109,8 @@ def distinct_value_estimates(numeric: DataFrame, dates: DataFrame, categorical:
 
 def id_membership(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every id of any of the tables, with one flag per table. A union and one shuffle stand for the outer joins."""
-    tagged = stack_rows(table.select("id", F.lit(number).alias("table")) for number, table in enumerate(tables.values()))
-    return tagged.groupBy("id").agg(*[F.bool_or(F.col("table") == number).alias(flag) for number, flag in enumerate(tables)])
+    tagged = stack_rows(table.select("id", F.lit(tag).alias("tag")) for tag, table in enumerate(tables.values()))
+    return tagged.groupBy("id").agg(*[F.bool_or(F.col("tag") == tag).alias(flag) for tag, flag in enumerate(tables)])
 
 
 def sparsity_histograms(units: DataFrame, width: int) -> DataFrame:

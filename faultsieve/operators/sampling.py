@@ -9,6 +9,7 @@ however often a task is retried.
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from faultsieve.functions.arrays import constant
 from faultsieve.operators.ordering import with_row_numbers
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 HOLDOUT_SHARE = 0.2
 # Failed units per passed unit in a training sample: 20 passed ones for every failure.
@@ -214,6 +217,8 @@ def fold_sizes(counts: ClassCounts, ratio: float = TRAINING_RATIO, folds: int =
         own_failed, own_passed = (len(range(fold, total, folds)) for total in (counts.failed, kept))
         at_original_rate = own_failed * counts.passed // counts.failed if counts.failed else 0
         added = max(0, min(at_original_rate - own_passed, counts.passed - kept))
+        if own_passed + added < at_original_rate:
+            log.warning("fold %d lacks the dropped units to reach the original failure rate", fold)
         sizes.append(FoldSize(counts.failed + kept - own_failed - own_passed, own_failed, own_passed, added))
     return sizes
 
@@ -287,7 +292,8 @@ def _cutoffs_within_band(
     bands = []
     for salt, size in requests:
         margin = slack * math.sqrt(size) + slack**2
-        bands.append({"salt": salt, "size": size, "low": expected_hash(size - margin), "high": expected_hash(size + margin)})
+        low, high = expected_hash(size - margin), expected_hash(size + margin)
+        bands.append({"salt": salt, "size": size, "low": low, "high": high})
     band_type = "array<struct<salt: bigint, size: bigint, low: bigint, high: bigint>>"
 
     hashed = units.select("id", F.inline(constant(bands, band_type))).withColumn("hash", _hash(F.col("salt")))

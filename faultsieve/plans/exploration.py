@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsieve.layout import CATEGORY_COLUMNS, READING_COLUMNS
 from faultsieve.operators import archive, failure_analysis, profile
 from faultsieve.operators.cells import stack_rows
-from faultsieve.sources.tables import read_labels, read_table
+from faultsieve.settings import CATEGORY_COLUMNS, READING_COLUMNS
+from faultsieve.sources.tables import read_archive, read_labels, read_table
 
 SIDES = ("train", "test")
 
 
-def sparsity_report(spark: SparkSession, data_dir: str, width: int = READING_COLUMNS) -> DataFrame:
-    """The archive's class balance, and histograms of how full its columns and its units are."""
-    units = archive.valid_units(archive.parse_lines(read_table(spark, data_dir, "svm_lines"), width))
+def sparsity_report(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """The archive's class balance, and histograms of how full its columns and its units are.
+
+    ``text`` names plain text, such as ``svm_export`` writes, to read in place of the archive table.
+    """
+    width = READING_COLUMNS.get(spark)
+    units = archive.valid_units(archive.parse_lines(read_archive(spark, data_dir, text), width))
     return profile.sparsity_histograms(units, width)
 
 
-def sparsity_levels(spark: SparkSession, data_dir: str, width: int = READING_COLUMNS) -> DataFrame:
+def sparsity_levels(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
     """How many columns and units the archive has, and the different fill counts that occur among each.
 
     Few levels among many columns mean that sensors report in groups. Neither list is longer than a row is wide.
     """
     return (
-        sparsity_report(spark, data_dir, width)
+        sparsity_report(spark, data_dir, text)
         .where(F.col("section") != "label")
         .groupBy("section")
         .agg(
@@ -41,13 +45,13 @@ def label_and_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_analysis.class_summary(read_labels(spark, data_dir), read_table(spark, data_dir, "train_date"))
 
 
-def matrix_shapes(spark: SparkSession, data_dir: str, category_columns: int = CATEGORY_COLUMNS) -> DataFrame:
+def matrix_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, stored cells and density of the six input matrices, to size a run."""
 
     def shape(name: str) -> DataFrame:
         table = read_table(spark, data_dir, name)
         is_wide = not name.endswith("categorical")
-        sizes = profile.wide_shape(table) if is_wide else profile.category_shape(table, category_columns)
+        sizes = profile.wide_shape(table) if is_wide else profile.category_shape(table, CATEGORY_COLUMNS.get(spark))
         return sizes.select(F.lit(name).alias("matrix"), "*")
 
     return stack_rows(shape(f"{side}_{kind}") for side in SIDES for kind in ("numeric", "date", "categorical"))
@@ -102,7 +106,8 @@ def route_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of each category, which shows the one-hot features that carry signal."""
-    return failure_analysis.category_rates(read_table(spark, data_dir, "train_categorical"), read_labels(spark, data_dir))
+    categorical = read_table(spark, data_dir, "train_categorical")
+    return failure_analysis.category_rates(categorical, read_labels(spark, data_dir))
 
 
 def sensor_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

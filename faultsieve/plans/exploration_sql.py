@@ -26,7 +26,8 @@ SPARSITY_LEVELS = f"""
     from ({SPARSITY_HISTOGRAMS}) where section != 'label' group by section"""
 
 CLASS_SUMMARY = f"""
-    select response, count(distinct id) as units, 100 * count(distinct id) / (select count(*) from train_numeric) as pct,
+    select response, count(distinct id) as units,
+           100 * count(distinct id) / (select count(*) from train_numeric) as pct,
            count(distinct id) filter (x is not null) as dated_units, count(x) as stored_times,
            min(x) as first_time, max(x) as last_time
     from {LABELS} left join {_TIMES} using (id) group by response"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultsieve.layout import CATEGORY_COLUMNS, SensorLayout
+from faultsieve.layout import SensorLayout
 from faultsieve.operators import stations
 from faultsieve.operators.features import FeatureSet, build_features
+from faultsieve.settings import CATEGORY_COLUMNS
 from faultsieve.sources.storage import shared_folder
 from faultsieve.sources.tables import fingerprint, read_layout, read_table
 from faultsieve.sources.versions import VersionedFolder
@@ -22,23 +23,19 @@ FEATURE_FORMAT = 1
 
 
 def training_features(
-    spark: SparkSession,
-    data_dir: str,
-    cache_dir: str | None = None,
-    with_times: bool = True,
-    category_columns: int = CATEGORY_COLUMNS,
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, with_times: bool = True
 ) -> FeatureSet:
     """Load the labelled feature blocks from the cache, building them first unless a complete copy is there.
 
     The cache is keyed by the input files, so changed data is never answered from an old copy.
     """
     tables = [f"train_{kind}" for kind in _kinds(with_times)]
-    key = fingerprint(spark, data_dir, tables, (FEATURE_FORMAT, category_columns))
+    key = fingerprint(spark, data_dir, tables, (FEATURE_FORMAT, CATEGORY_COLUMNS.get(spark)))
     cache = VersionedFolder(spark, f"{cache_dir or shared_folder(spark) + '/features'}/{key}")
     version = cache.latest()
     if version is None:
         log.info("building the features of %s", data_dir)
-        built = build_features(*(read_table(spark, data_dir, name) for name in tables), category_columns=category_columns)
+        built = build_features(*(read_table(spark, data_dir, name) for name in tables))
         with cache.publish() as version:
             built.table.write.parquet(version.path)
             version.notes.update(widths=built.widths, schema=built.table.schema.jsonValue())
@@ -48,15 +45,11 @@ def training_features(
 
 
 def scoring_features(
-    spark: SparkSession,
-    data_dir: str,
-    units: DataFrame | None = None,
-    with_times: bool = True,
-    category_columns: int = CATEGORY_COLUMNS,
+    spark: SparkSession, data_dir: str, units: DataFrame | None = None, with_times: bool = True
 ) -> FeatureSet:
     """The feature blocks of the test units, or of the given ones, in the training layout."""
     tables = [read_test_table(spark, data_dir, kind) for kind in _kinds(with_times)]
-    return build_features(*tables, units=units, category_columns=category_columns)
+    return build_features(*tables, units=units)
 
 
 def read_test_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

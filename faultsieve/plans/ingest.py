@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsieve.functions.arrays import absolute_sum, stored_values
-from faultsieve.layout import READING_COLUMNS, SensorLayout
+from faultsieve.layout import SensorLayout
 from faultsieve.operators import archive, exports
+from faultsieve.settings import READING_COLUMNS
 from faultsieve.sources.storage import checkpoint, new_folder, store
 from faultsieve.sources.tables import read_layout, read_table
 from faultsieve.sources.versions import VersionedTable
@@ -24,17 +25,15 @@ def csv_ingest_cells(spark: SparkSession, data_dir: str, output: str | None = No
     return store(exports.line_cells(valid, layout), f"{output}/cells")
 
 
-def csv_label_scan(spark: SparkSession, data_dir: str, width: int = READING_COLUMNS) -> DataFrame:
+def csv_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and label of every exported line that has them, whatever its readings are."""
-    return exports.scan_labels(read_table(spark, data_dir, "csv_lines"), width)
+    return exports.scan_labels(read_table(spark, data_dir, "csv_lines"), READING_COLUMNS.get(spark))
 
 
-def csv_rejected_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, width: int = READING_COLUMNS
-) -> DataFrame:
+def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the exported lines that cannot be loaded, and list them with the reason."""
-    rejected = exports.rejected_lines(exports.judge_lines(read_table(spark, data_dir, "csv_lines"), width))
-    quarantine = store(rejected, output or new_folder(spark, "quarantine"))
+    judged = exports.judge_lines(read_table(spark, data_dir, "csv_lines"), READING_COLUMNS.get(spark))
+    quarantine = store(exports.rejected_lines(judged), output or new_folder(spark, "quarantine"))
     return quarantine.select("line_id", "file_name", "line_no", "reason", "fields")
 
 
@@ -61,14 +60,13 @@ def csv_upsert_units(spark: SparkSession, data_dir: str, output: str | None = No
         table.replace(merged)
 
     units = table.read().select("id", "origin", "line_id", "response", stored_values(layout.columns).alias("readings"))
-    return units.withColumns({"stored": F.size("readings"), "abs_sum": absolute_sum(F.col("readings"))}).drop("readings")
+    readings = F.col("readings")
+    return units.withColumns({"stored": F.size(readings), "abs_sum": absolute_sum(readings)}).drop("readings")
 
 
-def svm_parse_rows(
-    spark: SparkSession, data_dir: str, output: str | None = None, width: int = READING_COLUMNS
-) -> DataFrame:
+def svm_parse_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archive as labelled sparse rows, stored zeros included. Faulty lines are quarantined in ``output``."""
-    parsed = checkpoint(archive.parse_lines(read_table(spark, data_dir, "svm_lines"), width))
+    parsed = checkpoint(archive.parse_lines(read_table(spark, data_dir, "svm_lines"), READING_COLUMNS.get(spark)))
     archive.faulty_lines(parsed).write.parquet(output or new_folder(spark, "quarantine"))
     return archive.valid_units(parsed)
 

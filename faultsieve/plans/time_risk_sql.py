@@ -8,7 +8,7 @@ def _times(table: str) -> str:
 
 
 def _near(closeness: str = "3") -> str:
-    return f"near.station = own.station and near.bucket between own.bucket - {closeness} and own.bucket + {closeness} - 1"
+    return f"near.station = own.station and near.bucket - own.bucket between -{closeness} and {closeness} - 1"
 
 
 _LABELLED_TIMES = f"(select * from {_times('train_date')} join {LABELS} using (id))"

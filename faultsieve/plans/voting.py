@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from faultsieve.functions.metrics import confusion_counts, mcc
 from faultsieve.operators import stations, voting
 from faultsieve.sources.storage import new_folder
-from faultsieve.sources.submissions import read_submission, read_submission_folder, write_submission, write_submission_folder
+from faultsieve.sources.submissions import (
+    read_submission,
+    read_submission_folder,
+    write_submission,
+    write_submission_folder,
+)
 from faultsieve.sources.tables import read_labels, read_table
 
 log = logging.getLogger(__name__)

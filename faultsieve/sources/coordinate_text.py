@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from faultsieve.sources.storage import Files
 
 
-def write_matrix(rows: DataFrame, width: int, folder: str) -> None:
-    """Write sparse rows with the columns ``row_no`` (from 1), ``id``, ``indexes`` (from 0) and ``xs``."""
-    entries = rows.select("row_no", F.inline(F.arrays_zip("indexes", "xs")))
-    entries.select(F.concat_ws(" ", "row_no", F.col("indexes") + 1, "xs")).write.text(f"{folder}/entries")
-    rows.select("row_no", "id").write.parquet(f"{folder}/rows")
-    row_count, entry_count = rows.agg(F.count("*"), F.sum(F.size("xs"))).first()
-    sizes = {"rows": row_count, "columns": width, "entries": entry_count or 0}
-    Files(rows.sparkSession).write_text(f"{folder}/sizes.json", json.dumps(sizes))
+def write_matrix(entries: DataFrame, row_ids: DataFrame, width: int, folder: str) -> None:
+    """Write entries (``row_no``, ``col_no``, ``x``) and the ``id`` of every ``row_no``, empty rows included."""
+    spark = entries.sparkSession
+    entries.select(F.concat_ws(" ", "row_no", "col_no", "x")).write.text(f"{folder}/entries")
+    row_ids.select("row_no", "id").write.parquet(f"{folder}/rows")
+    sizes = {"rows": row_ids.count(), "columns": width, "entries": spark.read.text(f"{folder}/entries").count()}
+    Files(spark).write_text(f"{folder}/sizes.json", json.dumps(sizes))
 
 
 def read_matrix(spark: SparkSession, folder: str) -> DataFrame:

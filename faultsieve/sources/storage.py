@@ -51,6 +51,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows: a scan of no files."""
+    return spark.read.schema(schema).parquet()
+
+
 def numbers(spark: SparkSession, name: str, start: int, stop: int) -> DataFrame:
     """A short range of integers, such as all column numbers, as a table."""
     return spark.range(start, stop, numPartitions=1).selectExpr(f"int(id) as {name}")

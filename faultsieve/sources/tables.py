@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultsieve.layout import SensorLayout
+from faultsieve.settings import FILES_PER_BATCH
 from faultsieve.sources.storage import Files, escape_glob
 from faultsieve.sources.wide_csv import read_wide_csv
 
@@ -24,10 +25,6 @@ SCHEMAS = {
     "svm_lines": "line_no bigint, line_text string",
 }
 
-# Bounds the work of one micro-batch, however large the backlog is.
-FILES_PER_BATCH_SETTING = "spark.faultsieve.filesPerBatch"
-FILES_PER_BATCH = 1000
-
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     files = Files(spark)
@@ -60,6 +57,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_numeric").select("id", "response")
 
 
+def read_archive(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """The lines of the sparse archive: of a text file or folder if one is given, else of the table ``svm_lines``."""
+    return spark.read.text(text).toDF("line_text") if text else read_table(spark, data_dir, "svm_lines")
+
+
 def read_layout(spark: SparkSession, data_dir: str, name: str) -> SensorLayout:
     return SensorLayout.of(read_table(spark, data_dir, name))
 
@@ -71,8 +73,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Files(spark).is_folder(path):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark skips a file that is a week older than the newest one it has seen, as a late copy may be.
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH.get(spark), maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str], settings: object = None) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultsieve.sources.storage import Files
+from faultsieve.sources.storage import Files, empty_table
 
 MARKER = "_COMMITTED"
 VERSION_GLOB = f"v{'[0-9]' * 8}-*"
@@ -81,7 +81,7 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version. It is empty until something is published."""
         latest = self._versions.latest(before)
-        return self._scan(latest) if latest else self._spark.read.schema(self._schema).parquet()
+        return self._scan(latest) if latest else empty_table(self._spark, self._schema)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         with self._versions.publish(number) as version:
@@ -131,5 +131,6 @@ class UpsertTable(VersionedTable):
         if len(newest_first) == 1:
             return newest_first[0]
         columns = newest_first[0].columns
-        aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)))
+        layers = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        aged = reduce(DataFrame.unionByName, layers)
         return aged.groupBy(*self._key).agg(F.min_by(F.struct(*columns), "_age").alias("row")).select("row.*")

@@ -51,7 +51,9 @@ def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None =
     periods = (
         stations.time_spent(read_stream(spark, data_dir, "test_date"))
         .groupBy("station", F.col("first_time").cast("bigint").alias("bucket"))
-        .agg(F.count("*").alias("units"), F.avg("time_spent").alias("mean_spent"), F.max("time_spent").alias("max_spent"))
+        .agg(
+            F.count("*").alias("units"), F.avg("time_spent").alias("mean_spent"), F.max("time_spent").alias("max_spent")
+        )
     )
     return keep_current(periods, PLACE, work_dir or new_folder(spark, "stream-time-spent"), "periods")
 
@@ -59,7 +61,7 @@ def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_unseen_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Collect in the table ``entries`` what one-hot encoding would drop as unknown, and count it by category.
 
-    The table is keyed by unit and column, so a repeat in any later batch changes nothing, and the stream needs no state.
+    The table is keyed by unit and column, so a later repeat changes nothing and the stream needs no state.
     """
     work_dir = work_dir or new_folder(spark, "stream-unseen")
     known = checkpoint(categories(read_table(spark, data_dir, "train_categorical")))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions import text
 from faultsieve.functions.arrays import stored_count
-from faultsieve.layout import READING_COLUMNS
 from faultsieve.operators import archive, exports
+from faultsieve.settings import READING_COLUMNS
 from faultsieve.sources.storage import new_folder
 from faultsieve.sources.tables import read_layout, read_stream
 from faultsieve.streaming.runner import appending, catch_up, keep_current, state_on_disk
@@ -52,12 +52,12 @@ def stream_latest_units(spark: SparkSession, data_dir: str, work_dir: str | None
             "units",
             finish=lambda changed: exports.line_units(changed, layout, keep=[*exports.RECENCY, "versions"]),
         )
-    return units.select("id", "line_id", "exported_at", "response", stored_count(layout.columns).alias("stored"), "versions")
+    stored = stored_count(layout.columns).alias("stored")
+    return units.select("id", "line_id", "exported_at", "response", stored, "versions")
 
 
-def stream_column_fill(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, width: int = READING_COLUMNS
-) -> DataFrame:
+def stream_column_fill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep count of how full each column of the growing archive is."""
-    units = archive.valid_units(archive.parse_lines(read_stream(spark, data_dir, "svm_lines"), width))
-    return keep_current(archive.column_fill(units), ["col_no"], work_dir or new_folder(spark, "stream-fill"), "columns")
+    parsed = archive.parse_lines(read_stream(spark, data_dir, "svm_lines"), READING_COLUMNS.get(spark))
+    columns = archive.column_fill(archive.valid_units(parsed))
+    return keep_current(columns, ["col_no"], work_dir or new_folder(spark, "stream-fill"), "columns")

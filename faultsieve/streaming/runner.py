@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultsieve.sources.storage import empty_table
 from faultsieve.sources.versions import UpsertTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -46,10 +47,13 @@ def keep_current(
     that is replayed after a stop stores the same values again.
     """
     spark = aggregate.sparkSession
-    schema = finish(spark.read.schema(aggregate.schema).parquet()).schema
+    schema = finish(empty_table(spark, aggregate.schema)).schema
     table = UpsertTable(spark, f"{work_dir}/{name}", schema, key)
-    sink = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(finish(rows), batch))
-    catch_up(work_dir, **{name: sink})
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        table.upsert(finish(changed), batch)
+
+    catch_up(work_dir, **{name: aggregate.writeStream.outputMode("update").foreachBatch(upsert)})
     return table.read()
 
 

@@ -77,14 +77,15 @@ def export_line(id_, *readings, response="0"):
 def _exports(names):
     header = ",".join(names)
     early, late = datetime(2031, 3, 1, 23, 59, tzinfo=UTC), datetime(2031, 3, 2, 0, 0, tzinfo=UTC)
+    sent_twice = [export_line(2, "1"), export_line(2, "2")]
     files = [
-        ("new.csv", late, [header.upper() + "\r", export_line(2, "1"), export_line(2, "2"), export_line(700, "3"), header]),
+        ("new.csv", late, [header.upper() + "\r", *sent_twice, export_line(700, "3"), header]),
         ("old.csv", early, [header.replace(",", " , "), export_line("002", "9"), export_line(4, response="1")]),
         ("NEW.csv", early, [header.replace("response", "reſponse"), export_line(" 700\r", " 5 ", response="1\r")]),
         ("header only.csv", late, [header]),
         ("no header.csv", late, [None, None, "", " \r", "\t", ",", export_line(6)[:50], export_line(6) * 40]),
         ("ids.csv", early, ["id", *(export_line(id_) for id_ in ["", "-1", "1.0", "9" * 18, "9" * 19, "٣", "1 2"])]),
-        ("labels.csv", early, ["", *(export_line(8, response=label) for label in ["", "2", "01", "1.0", "1\n", "\t1"])]),
+        ("labels.csv", early, ["", *(export_line(8, response=bad) for bad in ["", "2", "01", "1.0", "1\n", "\t1"])]),
         ("numbers.csv", late, [header, export_line(702, *NUMBERS)]),
         ("faults.csv", late, [header, *(export_line(704, "1", bad) for bad in [*NOT_NUMBERS, "1 2", "\t1", "1\n"])]),
     ]

@@ -1,5 +1,6 @@
 """Reading and writing test tables, and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -66,6 +67,16 @@ def assert_same(result, expected):
             assert found == tuple(pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in wanted)
 
 
+def check_each(check, *cases):
+    """Run a check on several small cases at once, since each alone leaves most cores idle."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        outcomes = [pool.submit(check, case) for case in cases]
+    for case, outcome in zip(cases, outcomes, strict=True):
+        if failure := outcome.exception():
+            failure.add_note(f"in the case {case}")
+            raise failure
+
+
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -14,7 +14,8 @@ from tests.support import load, matthews, query, rows
 @pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
 def test_distinct_estimates_are_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    estimates, exact = rows(exploration.approx_distinct_values(spark, data_dir)), rows(query(data_dir, exploration_sql.DISTINCT_VALUES))
+    estimates = rows(exploration.approx_distinct_values(spark, data_dir))
+    exact = rows(query(data_dir, exploration_sql.DISTINCT_VALUES))
     for found, true in zip(estimates, exact, strict=True):
         assert found == (*true[:2], pytest.approx(true[2], rel=0.05))
 

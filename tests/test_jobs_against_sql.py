@@ -20,7 +20,7 @@ from faultsieve.plans import (
     voting,
     voting_sql,
 )
-from tests.support import assert_same, physical_plan, query
+from tests.support import assert_same, check_each, physical_plan, query
 
 JOBS = {
     features.train_feature_build: features_sql.TRAINING_FEATURES,
@@ -86,13 +86,14 @@ def job_name(job):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=job_name)
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
-def test_job_matches_its_sql(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
-    result = job(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
-    assert_same(result, query(data_dir, JOBS[job]))
+def test_job_matches_its_sql(spark, small_data, odd_data, empty_data, job):
+    def check(data_dir):
+        result = job(spark, data_dir)
+        plan = physical_plan(result)
+        assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
+        assert_same(result, query(data_dir, JOBS[job]))
+
+    check_each(check, small_data, odd_data, empty_data)
 
 
 @pytest.mark.parametrize(

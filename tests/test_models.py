@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultsieve.operators import learners, sampling, validation
+from faultsieve.operators import learners, validation
 from faultsieve.operators.features import raw_blocks
 from faultsieve.plans import matrices_sql, search, training
 from faultsieve.plans.features import training_features
@@ -131,7 +131,8 @@ def test_scoring_depends_on_neither_format_nor_batch_size(spark, setting, odd_da
 
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     raw = raw_blocks([read_table(spark, odd_data, name) for name in ("train_numeric", "train_date")])
-    model, paths = training.fit_on_undersample(forest, raw), [f"{odd_data}/test_{k}.parquet" for k in ("numeric", "date")]
+    model = training.fit_on_undersample(forest, raw)
+    paths = [f"{odd_data}/test_{kind}.parquet" for kind in ("numeric", "date")]
     assert_same(training.score_files(spark, model, paths), from_csv)
     with pytest.raises(ValueError, match="368 features"):
         training.score_files(spark, model, paths[0])
@@ -150,7 +151,8 @@ def test_depth_is_cut_to_what_spark_can_grow(spark):
 def test_the_ratio_search_tests_on_the_planned_folds(spark, medium_data, tmp_path, stumps):
     result = search.ratio_search(spark, medium_data, str(tmp_path / "kept"), learner=stumps)
     test_units = (F.col("test_failed") + F.col("test_passed") + F.col("added")).alias("test_units")
-    plan = fold_size_plan(spark, medium_data).select("passed_per_failed", "fold", "train_units", test_units, "test_failed")
+    sizes = fold_size_plan(spark, medium_data)
+    plan = sizes.select("passed_per_failed", "fold", "train_units", test_units, "test_failed")
     assert_same(result.withColumn("test_failed", F.col("tp") + F.col("fn")).select(*plan.columns), plan)
 
     folds = result.toArrow().to_pandas()

@@ -10,7 +10,7 @@ from faultsieve.operators import learners
 from faultsieve.plans.features import scoring_features
 from faultsieve.sources.versions import MARKER
 from faultsieve.streaming import features, features_sql, ingest, ingest_sql, scoring, voting, voting_sql
-from tests.support import TABLES, assert_same, load, query, save
+from tests.support import TABLES, assert_same, check_each, load, query, save
 
 STREAMS = {
     ingest.stream_csv_ingest: (["csv_lines"], ingest_sql.LINES_PER_DAY),
@@ -50,10 +50,11 @@ def cut_off_before_commit(work_dir, batch):
 
 
 @each_stream
-@pytest.mark.parametrize("data", ["small_data", "empty_data"])
-def test_one_batch_matches_the_sql(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same(job(spark, data_dir), query(data_dir, STREAMS[job][1]))
+def test_one_batch_matches_the_sql(spark, small_data, empty_data, job):
+    def check(data_dir):
+        assert_same(job(spark.newSession(), data_dir), query(data_dir, STREAMS[job][1]))
+
+    check_each(check, small_data, empty_data)
 
 
 @each_stream

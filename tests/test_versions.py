@@ -3,7 +3,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from faultsieve.sources.storage import shared_folder, small_table
 from faultsieve.sources.versions import UpsertTable, VersionedFolder, VersionedTable
@@ -26,7 +25,7 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert rows(table.read()) == []
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) as id"))
     assert rows(table.read()) == [(0,), (1,)]
 
 
@@ -49,8 +48,6 @@ def test_upserts_match_a_dictionary_through_replays_and_compactions(spark, tmp_p
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -74,11 +74,12 @@ def test_a_stored_zero_is_present(spark):
     assert rows(cells.dense_rows([numeric])) == [(1, [0.0, 0.0, 0.0], 2), (2, [0.0, 1.0, 0.0], 2)]
 
 
-def test_blocks_follow_each_other_and_any_of_them_may_be_missing(spark):
+def test_blocks_follow_each_other_and_any_of_them_may_be_missing(spark, setting):
+    setting("spark.faultsieve.categoryColumns", 3)
     numeric = small_table(spark, [(1, 0.0, 2.0)], "id bigint, l0_s0_f0 double, l0_s0_f1 double")
     categorical = small_table(spark, [(1, 3, 7), (1, 3, 7), (2, 1, 0)], "id bigint, col_no int, code bigint")
     dates = small_table(spark, [(2, 5.0, 1.0, 9.0)], "id bigint, l0_s0_d2 double, l0_s0_d3 double, l0_s0_d4 double")
-    features = build_features(numeric, categorical, dates, units=spark.range(1, 4), category_columns=3)
+    features = build_features(numeric, categorical, dates, units=spark.range(1, 4))
 
     assert features.starts == {"numeric": 0, "presence": 2, "categorical": 3, "time": 6}
     assert rows(features.sparse_rows()) == [(1, [0, 1, 2, 5], [0, 2, 1, 7]), (2, [3, 6], [0, 4]), (3, [], [])]
