@@ -14,8 +14,12 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faultsieve.layout import SENSOR_NAME
+
 SPARSE_ROW = "struct<indexes: array<int>, xs: array<double>>"
 
+_SENSORS_PER_METHOD = 64
+
 
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal, which the optimizer folds once per query."""
@@ -28,23 +32,21 @@ def name_at(names: Sequence[str], position: str | Column) -> Column:
 
 
 def pack(expressions: Sequence[str]) -> Column:
-    """The values as one array, nulls included."""
-    return F.expr(f"array({', '.join(expressions)})")
-
-
-def pack_in_own_step(expressions: Sequence[str]) -> Column:
-    """As ``pack``, for many or long expressions.
+    """The values as one array, nulls included.
 
-    Whole-stage code generation would put them all into one method, which is too long for the JVM to compile and
-    runs up to ten times as slowly. A projection with a lambda in it, however trivial, is generated by itself
-    instead, in short methods.
+    Whole-stage code generation puts all expressions into one method. With many sensors that is too long for the
+    JVM to compile, and runs up to ten times as slowly. A projection with a lambda in it, however trivial, is
+    generated by itself instead, in short methods.
     """
-    return F.when(F.exists(F.array(F.lit(0)), lambda _: F.lit(True)), pack(expressions))
+    sql = f"array({', '.join(expressions)})"
+    if len(SENSOR_NAME.findall(sql)) > _SENSORS_PER_METHOD:
+        sql = f"if(exists(array(0), unused -> true), {sql}, null)"
+    return F.expr(sql)
 
 
 def stored_count(expressions: Sequence[str]) -> Column:
     """How many of the values are not null."""
-    return F.size(F.array_remove(pack_in_own_step([f"{value} is null" for value in expressions]), True))
+    return F.size(F.array_remove(pack([f"{value} is null" for value in expressions]), True))
 
 
 def stored_values(expressions: Sequence[str]) -> Column:
@@ -52,13 +54,13 @@ def stored_values(expressions: Sequence[str]) -> Column:
 
     Marking the gaps and removing the marks runs as generated code, which ``array_compact`` does not.
     """
-    marked = pack_in_own_step([f"coalesce({value}, double('nan'))" for value in expressions])
+    marked = pack([f"coalesce({value}, double('nan'))" for value in expressions])
     return F.array_remove(marked, float("nan"))
 
 
 def sparse_row(expressions: Sequence[str]) -> Column:
     """The sparse row of the stored values, indexed from 0. Null and NaN both fail the comparison with infinity."""
-    positions = pack_in_own_step([f"if({x} <= double('inf'), {index}, -1)" for index, x in enumerate(expressions)])
+    positions = pack([f"if({x} <= double('inf'), {index}, -1)" for index, x in enumerate(expressions)])
     return F.struct(F.array_remove(positions, -1).alias("indexes"), stored_values(expressions).alias("xs"))
 
 

@@ -15,6 +15,8 @@ from faultsieve.sources.storage import numbers, small_table
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
+# A task that builds 128 sketches or more sorts its whole input first, so wide tables are scanned in strips.
+SKETCHES_PER_TASK = 120
 
 
 def column_catalog(spark: SparkSession, layouts: Mapping[str, SensorLayout]) -> DataFrame:
@@ -97,10 +99,13 @@ def all_cells(numeric: DataFrame, dates: DataFrame, categorical: DataFrame) -> D
 
 def distinct_value_estimates(numeric: DataFrame, dates: DataFrame, categorical: DataFrame) -> DataFrame:
     """Per block and column, an estimate of its different values. Only one sketch per column and task is shuffled."""
-    hashed = [
-        _block_cells(block, wide).select("block", "col_no", F.xxhash64("x").alias("code"))
-        for block, wide in (("numeric", numeric), ("date", dates))
-    ]
+    hashed = []
+    for block, wide in (("numeric", numeric), ("date", dates)):
+        columns = SensorLayout.of(wide).columns
+        for start in range(0, len(columns), SKETCHES_PER_TASK):
+            cells = melt(wide.select(*columns[start : start + SKETCHES_PER_TASK]), keep=())
+            col_no = (F.col("col_no") + start + 1).alias("col_no")
+            hashed.append(cells.select(F.lit(block).alias("block"), col_no, F.xxhash64("x").alias("code")))
     codes = stored_codes(categorical).select(F.lit("categorical").alias("block"), "col_no", "code")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("code", SKETCH_BITS))
     estimates = stack_rows([*hashed, codes]).groupBy("col_no", "block").agg(estimate.alias("distinct_estimate"))

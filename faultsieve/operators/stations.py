@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.functions.arrays import constant, name_at, pack, pack_in_own_step
+from faultsieve.functions.arrays import constant, name_at, pack
 from faultsieve.layout import SensorLayout, Station
 from faultsieve.operators.cells import explode_values
 from faultsieve.operators.joins import join_units
@@ -65,7 +65,7 @@ def station_times(
         ],
         "array<struct<station: string, station_no: int, start: int, length: int>>",
     )
-    times = pack_in_own_step([name for names in timed for name in names]).cast("array<double>")
+    times = pack([name for names in timed for name in names]).cast("array<double>")
     units = dates.select("id", times.alias("times"))
     if labels is not None:
         units = join_units(units, labels, how)
