@@ -14,8 +14,8 @@ UNIT_ID = r"[0-9]{1,18}+"
 LABEL = r"[01]"
 PADDING = r"[ \r]*+"
 
-# A well-formed number overflows only with an exponent of three digits or with hundreds of digits before it.
-MAY_OVERFLOW = r"[eE]\+?[0-9]{3}|[0-9]{200}"
+# Numbers that are too short to overflow. A line of these is known to be sound without being parsed.
+SHORT_NUMBER = r"-?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -41,11 +41,9 @@ def csv_frame_fault(line: Column, width: int) -> Column:
 
 def csv_fault(line: Column, width: int) -> Column:
     """Why a data line cannot be loaded: 'blank', 'width', 'id', 'response' or 'reading'; null if it can."""
-    field = f"{PADDING}(?:{NUMBER}{PADDING})?+"
-    bad_reading = F.when(~matches(line, f"{field}(?:,{field})*+"), "reading").when(
-        line.rlike(MAY_OVERFLOW) & _has_infinity(csv_readings(line, width)), "reading"
-    )
-    return F.coalesce(csv_frame_fault(line, width), bad_reading)
+    parses_as_finite = _only_fields_like(line, NUMBER) & ~_has_infinity(csv_readings(line, width))
+    is_sound = _only_fields_like(line, SHORT_NUMBER) | parses_as_finite
+    return F.coalesce(csv_frame_fault(line, width), F.when(~is_sound, "reading"))
 
 
 def csv_id(line: Column) -> Column:
@@ -112,6 +110,12 @@ def svm_line(label: Column, columns: tuple[str, ...]) -> Column:
     return F.concat_ws(" ", label.cast("string"), F.expr(f"array({pairs})"))
 
 
+def _only_fields_like(line: Column, number: str) -> Column:
+    """Whether every field is empty or such a number. Runs of empty fields, most of a line, are skipped in one step."""
+    gaps = r"[, \r]*+"
+    return matches(line, rf"{gaps}(?:{number}{PADDING}(?:,{gaps}|\z))*+")
+
+
 def _trimmed(field: Column) -> Column:
     return F.btrim(field, F.lit(" \r"))
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from faultsieve.sources.storage import Files
 
+_ENTRY = {"row_no": "bigint", "col_no": "int", "x": "double"}
+
 
 def write_matrix(entries: DataFrame, row_ids: DataFrame, width: int, folder: str) -> None:
     """Write entries (``row_no``, ``col_no``, ``x``) and the ``id`` of every ``row_no``, empty rows included."""
@@ -26,7 +28,10 @@ def write_matrix(entries: DataFrame, row_ids: DataFrame, width: int, folder: str
 def read_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Load ``row_no``, ``col_no``, ``id`` and ``x``, after checking the entries against the recorded sizes."""
     sizes = json.loads(Files(spark).read_text(f"{folder}/sizes.json"))
-    entries = spark.read.schema("row_no bigint, col_no int, x double").option("sep", " ").csv(f"{folder}/entries")
+    words = F.split("value", " ", 3)
+    entries = spark.read.text(f"{folder}/entries").select(
+        *[F.get(words, place).try_cast(kind).alias(name) for place, (name, kind) in enumerate(_ENTRY.items())]
+    )
     row_ids = spark.read.schema("row_no bigint, id bigint").parquet(f"{folder}/rows")
 
     inside = F.col("row_no").between(1, sizes["rows"]) & F.col("col_no").between(1, sizes["columns"])
