@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultsieve.settings import BROADCAST_ROWS
 from faultsieve.sources.storage import checkpoint
 
-# With this many keys taken out, no other key holds more than 0.01% of the rows.
+# A key is hot if it holds more than one in this many rows. There cannot be more hot keys than that.
 HOT_KEYS = 10_000
 
 
@@ -29,7 +29,7 @@ def lookup(facts: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[s
     """Join facts, among which a key may be hot, to a stored table that has one row per key.
 
     A table within the broadcast limit is broadcast, and the facts stay where they are. Of a larger one only
-    the rows of the most frequent keys are broadcast, and the remaining facts, now free of skew, are shuffled.
+    the rows of the hot keys are broadcast, and the remaining facts, now free of skew, are shuffled.
     """
     keys = list(keys)
     limit = BROADCAST_ROWS.get(table.sparkSession)
@@ -37,8 +37,9 @@ def lookup(facts: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[s
         return facts.join(F.broadcast(table), keys, how)
 
     # As a struct, a key with a null in it equals itself, so it too can be found hot and kept out of the shuffle.
-    frequent = facts.groupBy(F.struct(*keys).alias("_hot_key")).count().orderBy(F.desc("count"))
-    hot_keys = F.broadcast(checkpoint(frequent.limit(min(HOT_KEYS, limit)).select("_hot_key")))
+    counts = facts.groupBy(F.struct(*keys).alias("_hot_key")).count()
+    frequent = counts.where(F.col("count") * min(HOT_KEYS, limit) > facts.count())
+    hot_keys = F.broadcast(checkpoint(frequent.select("_hot_key")))
     is_hot = F.struct(*keys) == F.col("_hot_key")
     hot_rows = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
     hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_rows, keys, how)
