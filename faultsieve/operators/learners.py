@@ -34,7 +34,7 @@ TREES = 20
 MAX_DEPTH = 5
 DEEPEST_TREE = 30
 # Without a least gain per split, Spark grows every boosted tree to full depth long after the units are fitted.
-# That costs a pass over the data per level and adds nothing to the score on held-out units.
+# That costs a pass over the data per level, for about the same score on held-out units.
 MIN_GAIN = 0.001
 
 # Tree learners keep every feature of every unit of a partition in memory, which bounds a partition from above.

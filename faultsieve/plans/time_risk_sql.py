@@ -1,4 +1,4 @@
-"""The results of ``time_risk`` in DuckDB SQL, as plain band joins."""
+"""The results of ``time_risk`` in DuckDB SQL, by joining each measurement to its neighbours."""
 
 from faultsieve.plans.shared_sql import LABELS, cells
 
@@ -7,12 +7,18 @@ def _times(table: str) -> str:
     return f"(select id, column_name, station, trunc(x)::bigint as bucket from {cells(table)})"
 
 
-def _near(closeness: str = "3") -> str:
-    return f"near.station = own.station and near.bucket - own.bucket between -{closeness} and {closeness} - 1"
+def _with_neighbours(own: str, near: str, closeness: str = "3") -> str:
+    """Each row ``own`` beside every row ``near`` in its window, and beside nulls for the window's empty buckets."""
+    return f"""
+        (select *, unnest(range(bucket - {closeness}, bucket + {closeness})) as reached from {own}) own
+        left join {near} near on near.station = own.station and near.bucket = own.reached"""
 
 
 _LABELLED_TIMES = f"(select * from {_times('train_date')} join {LABELS} using (id))"
 _LABELLED_VISITS = f"(select distinct id, response, station, bucket from {_LABELLED_TIMES})"
+_VISITS_PER_CLOSENESS = f"(select *, unnest([1, 3, 10]) as closeness from {_LABELLED_VISITS})"
+_ALL_VISITS = f"(select distinct id, station, bucket from {_times('train_date')})"
+_OCCUPIED_BUCKETS = f"(select distinct station, bucket from {_times('train_date')})"
 
 BUCKET_COUNTS = f"""
     select station, bucket, count(*) filter (response = 0) as n0, count(*) filter (response = 1) as n1
@@ -25,7 +31,7 @@ def _cell_ratios(table: str) -> str:
         select *, case when station in (select station from counts) then (1 + n1) / (1 + n1 + n0) end as ratio
         from (select own.id, own.column_name, own.station, own.bucket,
                      coalesce(sum(n0), 0)::bigint as n0, coalesce(sum(n1), 0)::bigint as n1
-              from {_times(table)} own left join counts near on {_near()} group by all)"""
+              from {_with_neighbours(_times(table), "counts")} group by all)"""
 
 
 TRAINING_CELL_RATIOS = _cell_ratios("train_date")
@@ -35,18 +41,15 @@ NEW_CELL_RATIOS = _cell_ratios("test_date")
 VISIT_RATIOS_OF_OTHERS = f"""
     select *, (1 + n1) / (1 + n1 + n0) as ratio
     from (select own.id, own.station, own.bucket,
-                 count(*) filter (near.response = 0) as n0, count(*) filter (near.response = 1) as n1
-          from (select distinct id, station, bucket, unnest(range(bucket - 3, bucket + 3)) as reached
-                from {_times("train_date")}) own
-          left join {_LABELLED_TIMES} near
-              on near.station = own.station and near.bucket = own.reached and near.id != own.id
-          group by all)"""
+                 count(*) filter (near.response = 0 and near.id != own.id) as n0,
+                 count(*) filter (near.response = 1 and near.id != own.id) as n1
+          from {_with_neighbours(_ALL_VISITS, _LABELLED_TIMES)} group by all)"""
 
 UNIT_RATES = f"""
     select id, coalesce(n0, 0) as n0, coalesce(n1, 0) as n1, coalesce(n1 / (n0 + n1), 0) as rate
     from {LABELS} left join (
         select own.id, count(*) filter (near.response = 0) as n0, count(*) filter (near.response = 1) as n1
-        from {_LABELLED_VISITS} own join {_LABELLED_VISITS} near on {_near()} group by own.id) using (id)"""
+        from {_with_neighbours(_LABELLED_VISITS, _LABELLED_VISITS)} group by own.id) using (id)"""
 
 RATES_BY_LABEL = f"""
     select closeness, response, count(rate) as units, avg(rate) as mean_rate,
@@ -54,11 +57,10 @@ RATES_BY_LABEL = f"""
     from (select *, unnest([1, 3, 10]) as closeness from {LABELS}) left join (
         select own.id, closeness, avg(near.response) as rate,
                avg(near.response) filter (near.id != own.id) as rate_others
-        from (select *, unnest([1, 3, 10]) as closeness from {_LABELLED_VISITS}) own
-        join {_LABELLED_VISITS} near on {_near("closeness")} group by all) using (id, closeness)
+        from {_with_neighbours(_VISITS_PER_CLOSENESS, _LABELLED_VISITS, "closeness")}
+        group by all) using (id, closeness)
     group by closeness, response"""
 
 WINDOW_THROUGHPUT = f"""
-    select own.station, own.bucket, count(*) as cells, count(distinct near.id) as units_estimate
-    from (select distinct station, bucket from {_times("train_date")}) own
-    join {_times("train_date")} near on {_near()} group by all"""
+    select own.station, own.bucket, count(near.id) as cells, count(distinct near.id) as units_estimate
+    from {_with_neighbours(_OCCUPIED_BUCKETS, _times("train_date"))} group by all"""
