@@ -7,18 +7,72 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsieve.llm import quality, sharding, simhash
+from faultsieve.llm import mixing, packing, quality, sharding, simhash, token_files
+from faultsieve.llm.domains import fit_domain_classifier
+from faultsieve.llm.embedding_dedup import embedding_groups
+from faultsieve.llm.language_id import fit_language_identifier
+from faultsieve.llm.pseudo_likelihood import fit_masked_model
+from faultsieve.llm.pseudonyms import pseudonymized
+from faultsieve.llm.tokens import vocabulary_path
 from faultsieve.sources.storage import new_folder
 
 log = logging.getLogger(__name__)
 
+# A model should see a little of what it is to avoid, so that it can recognise it.
+DOMAIN_WEIGHTS = {"clean": 0.92, "low_quality": 0.05, "toxic": 0.03}
+LANGUAGE_FOLDS = 5
 SHARDS = 24
+# The ids that end a document in packed sequences and in token files.
+PACKED_END_ID = 0
+FILE_END_ID = 2
+
+SECRET_SETTING = "spark.faultsieve.pseudonymSecret"
+_TRIAL_SECRET = "not a secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``labels`` as ``doc_id`` and ``domain``, which is null where the flags leave it open."""
+    domain = (
+        F.when(F.col("toxic") == 1, "toxic")
+        .when(F.col("quality") == 0, "low_quality")
+        .when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
+    )
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The session's secret for pseudonyms, or else, with a warning, a public one that is good only for trials."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so anyone who has this library can reverse the pseudonyms", SECRET_SETTING)
+    return secret or _TRIAL_SECRET
+
+
+def soft_domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and the rate and copies that give a corpus of equal size the target weights."""
+    docs = read_corpus_table(spark, data_dir)
+    classifier = fit_domain_classifier(docs, read_domain_labels(spark, data_dir))
+    return mixing.plan_mixture(docs, classifier, DOMAIN_WEIGHTS).drop("key")
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of them, chosen by a checksum of the id, is held out of training."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == 0
+    predictions = fit_language_identifier(docs.where(~held_out)).predict(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "byte_shares")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes among sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_corpus_table(spark, data_dir), vocabulary_path(), PACKED_END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shuffle the documents into 24 shards of equal row counts, and list what the written shards hold."""
     written = sharding.write_shards(read_corpus_table(spark, data_dir), _output(spark, output, "shards"), SHARDS)
@@ -33,6 +87,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def simple8b_token_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all token ids to binary files, and list each document's place and checksum as read back from them."""
+    output = _output(spark, output, "token-files")
+    token_files.write_token_files(read_corpus_table(spark, data_dir), output, vocabulary_path(), FILE_END_ID)
+    documents = token_files.read_token_files(spark, output)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the limits of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -40,6 +102,24 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "outlying")
 
 
+def feistel_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced by pseudonyms, and where these stand."""
+    result = pseudonymized(F.col("text"), pseudonym_secret(spark)).alias("result")
+    replaced = read_corpus_table(spark, data_dir).select("doc_id", result).select("doc_id", "result.*")
+    return replaced.withColumn("n_replaced", F.size("spans"))
+
+
+def masked_pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document."""
+    docs = read_corpus_table(spark, data_dir)
+    return fit_masked_model(docs).score(docs)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.93 or more within its label, and the least id that it reaches."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id that it reaches in steps of at most four differing bits."""
     groups = simhash.simhash_groups(read_corpus_table(spark, data_dir))
