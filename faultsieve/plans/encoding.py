@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultsieve.operators import onehot
 from faultsieve.operators.onehot import Dictionary
-from faultsieve.sources.storage import new_folder, store
+from faultsieve.sources.storage import output_folder, store
 from faultsieve.sources.tables import read_table
 from faultsieve.sources.versions import VersionedTable
 
@@ -15,7 +15,7 @@ from faultsieve.sources.versions import VersionedTable
 def onehot_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every training category with its slot and its number of units. ``Dictionary.of`` encodes with it."""
     slots = onehot.assign_slots(onehot.category_counts(read_table(spark, data_dir, "train_categorical")))
-    return store(slots.select("col_no", "code", "slot", "units"), output or new_folder(spark, "dictionary"))
+    return store(slots.select("col_no", "code", "slot", "units"), output_folder(spark, output, "dictionary"))
 
 
 def onehot_encode_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def onehot_dictionary_extend(spark: SparkSession, data_dir: str, output: str | N
     Old slots never move, so fitted models stay valid. A run that finds nothing new publishes nothing.
     """
     schema = "col_no int, code bigint, slot bigint, is_new boolean"
-    table = VersionedTable(spark, output or new_folder(spark, "dictionary"), schema)
+    table = VersionedTable(spark, output_folder(spark, output, "dictionary"), schema)
     if not table.exists():
         fitted = onehot.assign_slots(onehot.categories(read_table(spark, data_dir, "train_categorical")))
         table.replace(fitted.withColumn("is_new", F.lit(False)))

@@ -1,11 +1,13 @@
-"""Folders on the cluster's shared file system. Nothing here deletes or overwrites."""
+"""Folders on the cluster's shared file system."""
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -32,12 +36,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """Where a job stores something that its user may want: the given path, or else a new one, which is announced."""
+    if given:
+        return given
+    folder = new_folder(spark, purpose)
+    log.warning("no folder was given for the %s; using %s", purpose, folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where their content, order and partitions outlive executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are read a few times on the executors meanwhile. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)
@@ -105,6 +127,11 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller made itself in this run."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._jvm.org.apache.hadoop.fs.Path(path)
         return location.getFileSystem(self._configuration), location
