@@ -9,8 +9,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultsieve.functions.metrics import SCORERS
 from faultsieve.operators import learners
-from faultsieve.operators.sampling import SEED
+from faultsieve.operators.sampling import SEED, TRAINING_RATIO
 from faultsieve.plans import ensemble, features, training, voting
 from faultsieve.session import open_session
 
@@ -28,8 +29,11 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    learner = learners.boosted_trees(options.trees, options.max_depth, seed=options.seed)
-    settings = {"seed": options.seed, "cache_dir": options.cache, "learner": learner}
+    grid = learners.boosted_grid(
+        max_depth=options.max_depth, min_leaf=options.min_leaf, trees=options.trees, seed=[options.seed]
+    )
+    settings = {name: getattr(options, name) for name in ("seed", "ratios", "mark_stored")}
+    settings |= {"cache_dir": options.cache, "grid": grid, "scorer": SCORERS[options.scorer]}
     if options.output:
         training.train_and_submit(spark, options.data, options.output, **settings)
     else:
@@ -74,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     build = command("features", _features, "build the feature cache")
-    train = command("train", _train, "validate a boosted model and, with --output, write its submission")
+    train = command("train", _train, "choose a boosted model and, with --output, write its submission")
     bag = command("bag", _bag, "write one submission per ensemble member")
     bag_and_vote = command("bag-and-vote", _bag, "train an ensemble and write its majority vote")
     vote = command("vote", _vote, "write the majority vote of a folder of submissions")
@@ -83,10 +87,20 @@ def _parser() -> argparse.ArgumentParser:
     for cached in (build, train, bag, bag_and_vote):
         cached.add_argument("--cache", help="the feature cache (default: under spark.checkpoint.dir)")
 
-    _add_model_options(train, learners.TREES, learners.MAX_DEPTH)
+    for seeded in (train, bag, bag_and_vote):
+        seeded.add_argument("-s", "--seed", type=int, default=SEED)
+
+    search = train.add_argument_group("search", "every combination of these is cross-validated, and the best is fitted")
+    search.add_argument("--ratios", type=float, nargs="+", default=[TRAINING_RATIO], help="failed per passed unit")
+    search.add_argument("--trees", type=int, nargs="+", default=[learners.TREES])
+    search.add_argument("--max-depth", type=int, nargs="+", default=[learners.MAX_DEPTH])
+    search.add_argument("--min-leaf", type=int, nargs="+", default=[1])
+    train.add_argument("--scorer", choices=SCORERS, default="mcc", help="what decides which is best")
+    train.add_argument("--mark-stored", action="store_true", help="let the trees tell a stored 0 from a missing value")
     train.add_argument("-o", "--output", help="a new folder for the submission")
     for bagging in (bag, bag_and_vote):
-        _add_model_options(bagging, ensemble.MEMBER_TREES, ensemble.MEMBER_DEPTH)
+        bagging.add_argument("--trees", type=int, default=ensemble.MEMBER_TREES)
+        bagging.add_argument("--max-depth", type=int, default=ensemble.MEMBER_DEPTH)
         bagging.add_argument("--members", type=int, default=ensemble.MEMBERS)
         bagging.add_argument("-o", "--output", required=True, help="the ensemble's folder; give it again to resume")
 
@@ -98,9 +112,3 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="for jobs that store tables: where to")
     run.add_argument("--work-dir", help="for streams: their state and tables; give it again to resume")
     return parser
-
-
-def _add_model_options(parser: argparse.ArgumentParser, trees: int, max_depth: int) -> None:
-    parser.add_argument("-s", "--seed", type=int, default=SEED)
-    parser.add_argument("--trees", type=int, default=trees)
-    parser.add_argument("--max-depth", type=int, default=max_depth)

@@ -68,6 +68,17 @@ def empty_if_null(row: Column) -> Column:
     return F.coalesce(row, constant({"indexes": [], "xs": []}, SPARSE_ROW))
 
 
+def ones_like(row: Column) -> Column:
+    """A sparse row with a 1 for each entry of this one."""
+    return row.withField("xs", F.array_repeat(F.lit(1.0), F.size(row["xs"])))
+
+
+def non_zero(row: Column) -> Column:
+    """The sparse row without its entries that are 0."""
+    indexes = F.filter(row["indexes"], lambda _, place: row["xs"][place] != 0)
+    return F.struct(indexes.alias("indexes"), F.filter(row["xs"], lambda x: x != 0).alias("xs"))
+
+
 def side_by_side(rows: Sequence[tuple[Column, int]]) -> Column:
     """One sparse row from several, each given with the index at which it starts."""
     indexes = [_shifted(row["indexes"], start) for row, start in rows]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ CONFUSION = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 # Scores that agree to this many decimals are tied, so rounding noise never picks a winner.
 SCORE_DECIMALS = 9
 
+# An aggregate of the units' labels and their probabilities of failure. The greater it is, the better the model.
+Scorer = Callable[[Column, Column], Column]
+
 
 def count_where(condition: Column, weight: Column | None = None) -> Column:
     """Aggregate: the number of rows, or their weight, that meet the condition. Never null."""
@@ -27,16 +32,38 @@ def confusion_counts(label: Column, prediction: Column, weight: Column | None =
     ]
 
 
-def mcc() -> Column:
-    """The Matthews correlation of the columns ``tp``, ``fp``, ``tn`` and ``fn``; 0 where it is undefined.
+def mcc(counts: Sequence[Column] = ()) -> Column:
+    """The Matthews correlation of the counts, by default the columns ``tp``, ``fp``, ``tn`` and ``fn``; 0 if undefined.
 
     It is worked out in doubles, because the product of the margins overflows 64 bits at about 110,000 units.
     """
-    tp, fp, tn, fn = (F.col(name).cast("double") for name in CONFUSION)
+    tp, fp, tn, fn = (count.cast("double") for count in counts or map(F.col, CONFUSION))
     quotient = F.try_divide(tp * tn - fp * fn, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)))
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(quotient, F.lit(0.0))))
 
 
+def predicted(probability: Column) -> Column:
+    """The label that a probability of failure predicts."""
+    return (probability > 0.5).cast("int")
+
+
+def mcc_scorer(label: Column, probability: Column) -> Column:
+    return mcc(confusion_counts(label, predicted(probability)))
+
+
+def f1_scorer(label: Column, probability: Column) -> Column:
+    tp, fp, _, fn = confusion_counts(label, predicted(probability))
+    return F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), F.lit(0.0))
+
+
+def brier_scorer(label: Column, probability: Column) -> Column:
+    """The mean squared error of the probabilities, negated."""
+    return -F.coalesce(F.avg((probability - label) ** 2), F.lit(0.0))
+
+
+SCORERS = {"mcc": mcc_scorer, "f1": f1_scorer, "brier": brier_scorer}
+
+
 def comparable(score: str | Column) -> Column:
     """A score as it is compared with others."""
     return F.round(score, SCORE_DECIMALS)

@@ -9,13 +9,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.functions.arrays import empty_if_null, side_by_side, sparse_row
+from faultsieve.functions.arrays import empty_if_null, non_zero, ones_like, side_by_side, sparse_row
 from faultsieve.functions.vectors import to_vector, width_metadata
 from faultsieve.layout import SensorLayout
 from faultsieve.operators.cells import gather, stored_codes
 from faultsieve.operators.joins import join_units
 from faultsieve.operators.stations import presence_flags, time_spans
 from faultsieve.settings import CATEGORY_COLUMNS
+from faultsieve.sources.storage import new_folder, store
+
+# The blocks in which a stored 0 is a value.
+VALUE_BLOCKS = ("numeric", "categorical", "time")
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,20 @@ class FeatureSet:
         filled = joined.withColumns({name: empty_if_null(F.col(name)) for name in other.widths})
         return FeatureSet(filled, self.widths | other.widths)
 
+    def with_stored_marks(self) -> FeatureSet:
+        """Append, for each block of values, the block ``<name>_stored`` with a 1 wherever it has a value.
+
+        Spark's trees read a missing feature as 0. A mark lets one split tell it from any stored value, 0 included.
+        """
+        blocks = {f"{name}_stored": name for name in VALUE_BLOCKS if name in self.widths}
+        marks = {mark: ones_like(F.col(name)) for mark, name in blocks.items()}
+        widths = {mark: self.widths[name] for mark, name in blocks.items()}
+        return FeatureSet(self.table.withColumns(marks), self.widths | widths)
+
+    def without_zeros(self) -> FeatureSet:
+        """The same features with every stored 0 made missing."""
+        return FeatureSet(self.table.withColumns({name: non_zero(F.col(name)) for name in self.widths}), self.widths)
+
     def sparse_rows(self) -> DataFrame:
         """Per unit, the rising ``indexes`` of its stored features and their values ``xs``."""
         row = side_by_side([(F.col(name), start) for name, start in self.starts.items()])
@@ -66,6 +84,10 @@ class FeatureSet:
         described = vector.alias("features", metadata=width_metadata(self.width))
         return self.sparse_rows().select(*self.unit_columns, described)
 
+    def stored_vectors(self) -> DataFrame:
+        """The vectors as a table of their own, for jobs that read them more than once."""
+        return store(self.vectors(), new_folder(self.table.sparkSession, "vectors"))
+
     def cells(self) -> DataFrame:
         """One row per unit and stored feature: ``feature_no``, ``block`` and ``x``."""
         blocks = [
@@ -101,10 +123,7 @@ def build_features(
 
 
 def reading_blocks(numeric: DataFrame) -> FeatureSet:
-    """The readings and, per station, whether its first one is there. A label other than 0 or 1 fails the job.
-
-    Spark's trees take a missing value for 0; the presence block is what lets them tell the two apart.
-    """
+    """The readings and, per station, whether its first one is there. A label other than 0 or 1 fails the job."""
     layout = SensorLayout.of(numeric)
     label = [_checked("response", 0, 1)] if "response" in numeric.columns else []
     blocks = numeric.select(

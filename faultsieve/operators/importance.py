@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from faultsieve.sources.storage import small_table
 
 
 def describe_features(
-    readings: SensorLayout, category_columns: int, times: SensorLayout
+    readings: SensorLayout, categories: Mapping[int, str | None], times: SensorLayout
 ) -> list[tuple[str, str, str | None]]:
-    """Block, name and station of every feature, in order. Categorical columns have no known station."""
+    """Block, name and station of every feature, in order. ``categories`` has the station of each ``col_no``."""
     return [
         *[("numeric", column, station_of(column)) for column in readings.columns],
         *[("presence", f"{station} present", station) for station in readings.station_names],
-        *[("categorical", f"category {col_no}", None) for col_no in range(1, category_columns + 1)],
+        *[("categorical", f"category {col_no}", station) for col_no, station in categories.items()],
         *[("time", f"{station} time spent", station) for station in times.station_names],
     ]
 
@@ -28,8 +28,8 @@ def rank_importance(
 ) -> DataFrame:
     """Rank blocks, stations and single features, each ``level`` by itself, by their share of the model's gain.
 
-    A station has the gain of its sensors, its presence flag and its time spent. ``features_used`` counts those
-    of them that any tree splits on. Of the single features only the used ones are listed.
+    A station has the gain of its sensors, its categorical columns, its presence flag and its time spent.
+    ``features_used`` counts those of them that any tree splits on. Of the single features only the used ones are listed.
     """
     gains = small_table(
         spark,

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
+from itertools import product
 from typing import ClassVar, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsieve.functions.metrics import confusion_counts, mcc
+from faultsieve.functions.metrics import confusion_counts, mcc, predicted
 from faultsieve.functions.vectors import failure_probability, vector_width, width_metadata
-from faultsieve.operators.sampling import SEED
-from faultsieve.settings import CONCURRENT_FITS
+from faultsieve.operators.sampling import SEED, stratified_sample
+from faultsieve.settings import CONCURRENT_FITS, FIT_ROWS
 from faultsieve.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,18 +31,15 @@ log = logging.getLogger(__name__)
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-TREES = 20
+TREES = 100
 MAX_DEPTH = 5
+FOREST_TREES = 300
 DEEPEST_TREE = 30
-# Without a least gain per split, Spark grows every boosted tree to full depth long after the units are fitted.
-# That costs a pass over the data per level, for about the same score on held-out units.
-MIN_GAIN = 0.001
 
-# Tree learners keep every feature of every unit of a partition in memory, which bounds a partition from above.
-# Each partition also sends a histogram per tree node, so very small ones cost more than they save.
-MOST_UNITS_PER_TASK = 25_000
-FEWEST_UNITS_PER_TASK = 500
-TASKS_PER_LONE_FIT = 8
+# Each partition sends a histogram per tree node, so smaller ones than this cost more than they save. The learners keep
+# every feature of every unit of a partition in memory, so a very wide matrix gets smaller ones all the same.
+UNITS_PER_TASK = 4000
+CELLS_PER_TASK = 2**25
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -51,7 +49,7 @@ def boosted_trees(
     max_depth: int = MAX_DEPTH,
     min_leaf: int = 1,
     learning_rate: float = 0.1,
-    min_gain: float = MIN_GAIN,
+    min_gain: float = 0.0,
     seed: int = SEED,
 ) -> GBTClassifier:
     """Gradient-boosted trees. ``min_leaf`` is the least weight of a leaf, every unit weighing 1."""
@@ -68,7 +66,12 @@ def boosted_trees(
     )
 
 
-def random_forest(trees: int = 300, max_features: str = "0.08", seed: int = SEED) -> RandomForestClassifier:
+def boosted_grid(**values: Sequence) -> list[GBTClassifier]:
+    """A learner for each combination of values of the settings of ``boosted_trees``. The last setting varies fastest."""
+    return [boosted_trees(**dict(zip(values, chosen, strict=True))) for chosen in product(*values.values())]
+
+
+def random_forest(trees: int = FOREST_TREES, max_features: str = "0.08", seed: int = SEED) -> RandomForestClassifier:
     """A forest of trees as deep as Spark allows. ``max_features`` per split is 'log2', 'sqrt' or a share.
 
     The executors remember which node each unit has reached; otherwise every task is sent the whole growing forest.
@@ -83,25 +86,30 @@ def random_forest(trees: int = 300, max_features: str = "0.08", seed: int = SEED
     )
 
 
-def training_set(units: DataFrame, concurrent_fits: int = 1) -> DataFrame:
-    """Lay the units out for fitting: evenly spread, in a fixed order, and checkpointed.
+def training_set(units: DataFrame, count: int | None = None) -> DataFrame:
+    """Lay the units, whose ``count`` the caller may know, out for fitting: evenly, in a fixed order, and checkpointed.
 
-    Learners read their input several times and draw their bootstrap by position. With the layout fixed by the
-    ids alone, a model depends neither on the input's order nor on which executors were lost on the way.
+    Learners read their input several times and draw their bootstrap by position. With the layout fixed by the units
+    alone, a model depends neither on the input's order, nor on other fits, nor on which executors were lost on the way.
+    More units than ``spark.faultsieve.fitRows`` are cut to that many by a seeded draw that keeps the class ratio.
     An empty set, which is what an undersample without failures is, gets one passed unit, so that the model passes all.
     """
-    count, width = units.count(), vector_width(units)
-    if count == 0:
+    spark, width = units.sparkSession, vector_width(units)
+    count, limit = units.count() if count is None else count, FIT_ROWS.get(spark)
+    if count > limit:
+        log.warning("fitting on %d of %d units, drawn at their class ratio, as %s asks", limit, count, FIT_ROWS.key)
+        units, count = units.where(stratified_sample(units.select("id", "response"), limit)), limit
+    elif count == 0:
+        log.warning("there are no units to fit on, so the model will pass every unit")
         nothing = array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features", metadata=width_metadata(width))
-        units = units.sparkSession.range(1).select("id", F.lit(0).alias("response"), nothing)
-    for_speed = min(math.ceil(TASKS_PER_LONE_FIT / concurrent_fits), math.ceil(count / FEWEST_UNITS_PER_TASK))
-    tasks = max(1, for_speed, math.ceil(count / MOST_UNITS_PER_TASK))
+        units = spark.range(1).select("id", F.lit(0).alias("response"), nothing)
+    tasks = max(1, math.ceil(count / UNITS_PER_TASK), math.ceil(count * width / CELLS_PER_TASK))
     rows = units.select("id", F.col("response").alias("response", metadata=_TWO_CLASSES), "features")
     return checkpoint(rows.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
-def fit(learner: Estimator, units: DataFrame, concurrent_fits: int = 1) -> Model:
-    return learner.copy().fit(training_set(units, concurrent_fits))
+def fit(learner: Estimator, units: DataFrame, count: int | None = None) -> Model:
+    return learner.copy().fit(training_set(units, count))
 
 
 class OnCheckpoint(Estimator):
@@ -119,7 +127,7 @@ def predict(model: Model, units: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``score``, the probability of failure, and the ``prediction``. Runs on streams."""
     others = [name for name in units.columns if name != "features"]
     scored = model.transform(units).select(*others, failure_probability(F.col("probability")).alias("score"))
-    return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+    return scored.withColumn("prediction", predicted(F.col("score")))
 
 
 @dataclass(frozen=True)
@@ -155,12 +163,20 @@ def first_trees(model: GBTClassificationModel, trees: int) -> GBTClassificationM
     return GBTClassificationModel(construct(model.uid, whole.trees()[:trees], whole.treeWeights()[:trees]))
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def fits_at_once(spark: SparkSession, units: int) -> int:
+    """How many models of this many units may grow side by side: together, they have at most twice the bound of one."""
+    limit = FIT_ROWS.get(spark)
+    return min(CONCURRENT_FITS.get(spark), 2 * limit // max(1, min(units, limit)))
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], units_per_fit: int = 0
+) -> list[Result]:
     """Do the work for each item, submitting their Spark jobs side by side. Results come in the order of the items.
 
     The threads inherit the caller's job group and tags, and the first failure cancels whatever has not started.
     """
-    with ThreadPoolExecutor(CONCURRENT_FITS.get(spark)) as pool:
+    with ThreadPoolExecutor(fits_at_once(spark, units_per_fit)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             for future in as_completed(futures):

@@ -144,6 +144,23 @@ def undersample(labels: DataFrame, ratio: float = TRAINING_RATIO, seeds: Sequenc
     return Undersamples(ClassCounts(size, counts.failed), draws)
 
 
+def stratified_sample(labels: DataFrame, size: int, seed: int = SEED) -> Column:
+    """The condition for a random ``size`` of the units that has their class ratio. The failed ones are rounded up."""
+    counts = ClassCounts.of(labels)
+    failures, salt = math.ceil(Fraction(size * counts.failed, max(counts.units, 1))), salt_for(seed, "stratified")
+    (of_failed,) = draw(labels.where(failed()), counts.failed, [(salt, failures)])
+    (of_passed,) = draw(labels.where(passed()), counts.passed, [(salt, size - failures)])
+    return F.when(failed(), of_failed.holds()).otherwise(of_passed.holds())
+
+
+def passed_per_failed(ratios: Sequence[float]) -> tuple[list[float], str]:
+    """The ratios turned over, as reports show them, and their column type: 'int' if all are whole, else 'double'."""
+    inverses = [1 / _exact(ratio) for ratio in ratios]
+    if all(inverse.denominator == 1 for inverse in inverses):
+        return list(map(int, inverses)), "int"
+    return list(map(float, inverses)), "double"
+
+
 @dataclass(frozen=True)
 class TrainingSplit:
     """A hold-out, and undersamples of the other units."""
@@ -187,10 +204,14 @@ def stratified_folds(labels: DataFrame, folds: int = FOLDS, shuffle_seed: int |
     """
     order = F.col("id") if shuffle_seed is None else _hash(F.lit(salt_for(shuffle_seed, "shuffle")))
     ranked = with_row_numbers(labels.withColumn("_order", order), order_by=["_order"], within=["response"])
-    size, larger = F.expr(f"row_count div {folds}"), F.col("row_count") % folds
-    ends = [size * fold + F.least(larger, F.lit(fold)) for fold in range(1, folds)]
-    fold = _number_of_true([F.col("row_no") > end for end in ends])
-    return ranked.select(*labels.columns, F.col("row_no").alias("class_rank"), fold.alias("fold"))
+    return ranked.select(*labels.columns, F.col("row_no").alias("class_rank"), even_part(folds).alias("fold"))
+
+
+def even_part(parts: int) -> Column:
+    """The part, from 0, that ``row_no`` falls in when ``row_count`` rows are cut evenly, earlier parts larger."""
+    size, larger = F.expr(f"row_count div {parts}"), F.col("row_count") % parts
+    ends = [size * part + F.least(larger, F.lit(part)) for part in range(1, parts)]
+    return _number_of_true([F.col("row_no") > end for end in ends])
 
 
 @dataclass(frozen=True)

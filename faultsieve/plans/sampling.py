@@ -12,7 +12,7 @@ from faultsieve.layout import SensorLayout
 from faultsieve.operators import sampling
 from faultsieve.operators.sampling import FOLDS, HOLDOUT_SHARE, SEED, TRAINING_RATIO, ClassCounts
 from faultsieve.operators.validation import CANDIDATE_RATIOS
-from faultsieve.sources.storage import new_folder, small_table
+from faultsieve.sources.storage import output_folder, small_table
 from faultsieve.sources.tables import read_labels, read_table
 
 
@@ -55,12 +55,14 @@ def fold_size_plan(
 ) -> DataFrame:
     """The size of every fold at every ratio, to see what a search will cost before it is run."""
     counts = ClassCounts.of(read_labels(spark, data_dir))
+    keys, key_type = sampling.passed_per_failed(ratios)
     rows = [
-        (round(1 / ratio), fold, size.train_units, size.test_failed, size.test_passed, size.added)
-        for ratio in ratios
+        (key, fold, size.train_units, size.test_failed, size.test_passed, size.added)
+        for key, ratio in zip(keys, ratios, strict=True)
         for fold, size in enumerate(sampling.fold_sizes(counts, ratio, folds))
     ]
-    schema = "passed_per_failed int, fold int, train_units bigint, test_failed bigint, test_passed bigint, added bigint"
+    sizes = "train_units bigint, test_failed bigint, test_passed bigint, added bigint"
+    schema = f"passed_per_failed {key_type}, fold int, {sizes}"
     test_units = F.col("test_failed") + F.col("test_passed") + F.col("added")
     return small_table(spark, rows, schema).withColumn("test_rate", F.try_divide("test_failed", test_units))
 
@@ -69,7 +71,7 @@ def refit_set(spark: SparkSession, data_dir: str, output: str | None = None, see
     """Store the rows that the final model is fitted on, and say of every unit why it is in or out."""
     numeric = read_table(spark, data_dir, "train_numeric")
     split = sampling.training_split(numeric.select("id", "response"), seeds=[seed])
-    numeric.where(split.refit()).write.parquet(output or new_folder(spark, "refit-set"))
+    numeric.where(split.refit()).write.parquet(output_folder(spark, output, "refit-set"))
     held_out_as = F.when(sampling.failed(), "holdout_failed").otherwise("holdout_passed")
     return numeric.select(
         "id",
@@ -85,7 +87,8 @@ def bagging_samples(
 ) -> DataFrame:
     """Store the seeds of an ensemble's members, and list for every unit the members whose undersample holds it."""
     seeds = sampling.member_seeds(members, seed)
-    small_table(spark, enumerate(seeds), "member int, seed int").write.parquet(output or new_folder(spark, "members"))
+    numbered = small_table(spark, enumerate(seeds), "member int, seed int")
+    numbered.write.parquet(output_folder(spark, output, "members"))
     labels = read_labels(spark, data_dir)
     samples = sampling.undersample(labels, seeds=seeds)
     size = F.lit(samples.kept_counts.units).cast("bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultsieve.layout import SensorLayout
-from faultsieve.settings import FILES_PER_BATCH
+from faultsieve.settings import CATEGORY_COLUMNS, FILES_PER_BATCH
 from faultsieve.sources.storage import Files, escape_glob
 from faultsieve.sources.wide_csv import read_wide_csv
 
@@ -18,6 +18,7 @@ from faultsieve.sources.wide_csv import read_wide_csv
 SCHEMAS = {
     "train_categorical": "id bigint, col_no int, code bigint",
     "test_categorical": "id bigint, col_no int, code bigint",
+    "categorical_columns": "col_no bigint, station string",
     "sample_submission": "id bigint, response int",
     "submission_files": "file_name string, id bigint, response int",
     "backtest_files": "file_name string, id bigint, response int",
@@ -57,6 +58,17 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_numeric").select("id", "response")
 
 
+def read_category_stations(spark: SparkSession, data_dir: str) -> dict[int, str | None]:
+    """The station of each categorical column, in column order. It is None where ``categorical_columns`` does not say."""
+    stations = dict.fromkeys(range(1, CATEGORY_COLUMNS.get(spark) + 1))
+    try:
+        table = read_table(spark, data_dir, "categorical_columns")
+    except FileNotFoundError:
+        return stations
+    known = table.where(F.col("col_no").between(1, len(stations))).groupBy("col_no").agg(F.min("station"))
+    return stations | dict(known.collect())
+
+
 def read_archive(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
     """The lines of the sparse archive: of a text file or folder if one is given, else of the table ``svm_lines``."""
     return spark.read.text(text).toDF("line_text") if text else read_table(spark, data_dir, "svm_lines")

@@ -53,6 +53,11 @@ def test_train_reports_its_scores_and_writes_only_when_asked(run, tmp_path, capl
     assert caplog.text.count("building the features") == 1
 
 
+def test_train_searches_the_values_that_it_is_given(run, caplog):
+    run("train", "--trees", 1, "--max-depth", 0, 1, "--ratios", 0.5, "--scorer", "brier", "--mark-stored")
+    assert "best ratio 0.5, with learner {'maxDepth': " in caplog.text
+
+
 def test_bag_then_vote_is_bag_and_vote(spark, run, tmp_path):
     settings = ("--members", 3, "--trees", 1, "-o", tmp_path / "bag")
     run("bag", *settings)

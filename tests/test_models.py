@@ -3,16 +3,19 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from faultsieve.functions.metrics import SCORERS
 from faultsieve.operators import learners, validation
 from faultsieve.operators.features import raw_blocks
-from faultsieve.plans import matrices_sql, search, training
+from faultsieve.plans import features_sql, matrices_sql, search, training
 from faultsieve.plans.features import training_features
 from faultsieve.plans.sampling import fold_size_plan
+from faultsieve.sources.storage import small_table
 from faultsieve.sources.tables import read_table
-from tests.support import assert_same, copy_data, dense_features, load, matthews, query, rows, with_column
+from tests.support import assert_same, copy_data, dense_features, load, matthews, query, rows, save, with_column
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +42,62 @@ def with_flipped_labels(source, target, ids):
 
 
 def test_validation_learns_and_ignores_held_out_labels(spark, medium_data, tmp_path, stumps):
-    result = training.train_and_validate(spark, medium_data, learner=stumps)
+    result = training.train_and_validate(spark, medium_data, grid=[stumps])
     flipped = with_flipped_labels(medium_data, tmp_path, check_hold_out(result).id)
-    again = training.train_and_validate(spark, flipped, learner=stumps)
+    again = training.train_and_validate(spark, flipped, grid=[stumps])
     assert_same(again.drop("response", "holdout_mcc"), result.drop("response", "holdout_mcc"))
     assert result.first().cv_mcc > 0.25
 
 
+def test_every_category_outside_the_hold_out_is_a_feature_however_rare(spark, medium_data, monkeypatch):
+    models, fit = [], learners.fit
+    monkeypatch.setattr(learners, "fit", lambda *arguments: models.append(fit(*arguments)) or models[-1])
+    result = training.encoded_features_model(spark, medium_data, trees=1).toArrow().to_pandas()
+    codes = load(medium_data, "train_categorical").drop_null().to_pandas()
+    units = codes[codes.id.isin(result[result.usage != "holdout"].id)].groupby(["col_no", "code"]).id.nunique()
+    assert units.min() == 1
+    assert (models[0].numFeatures, models[0].getMinInstancesPerNode()) == (240 + 39 + 40 + len(units) + 1, 1)
+
+
+def test_stored_marks_let_trees_learn_zero_against_missing(spark, small_data, tmp_path, stumps):
+    numeric = load(small_data, "train_numeric")
+    is_measured = np.random.default_rng(0).random(numeric.num_rows) < 0.3
+    numeric = with_column(numeric, numeric.column_names[2], [0.0 if measured else None for measured in is_measured])
+    data = copy_data(small_data, tmp_path, train_numeric=with_column(numeric, "response", is_measured.astype(int)))
+    assert training.train_and_validate(spark, data, grid=[stumps]).first().holdout_mcc < 0.4
+    assert training.train_and_submit(spark, data, grid=[stumps], mark_stored=True).first().holdout_mcc == 1
+
+    result = training.missing_aware_model(spark, data, learner=stumps)
+    zeros = f"select id, len(list_filter(xs, lambda x: x = 0)) as zeros from ({features_sql.SPARSE_ROWS})"
+    assert_same(result.select("id", "zeros"), query(data, zeros))
+    outcomes = result.selectExpr("usage = 'holdout'", "response", "score > 0.5", "score_without_zeros > 0.5").distinct()
+    assert rows(outcomes) == [(False, 0, None, None), (False, 1, None, None), (True, 0, False, False), (True, 1, True, False)]
+
+
+def test_the_winner_of_the_search_is_fitted_on_its_own_kept_units(spark, medium_data, stumps):
+    def alarms(label, probability):
+        return F.count_if(probability > 0.5)
+
+    grid = [learners.boosted_trees(trees=1, max_depth=0), stumps]
+    result = training.search_and_submit(spark, medium_data, ratios=[0.05, 0.5], grid=grid, scorer=alarms)
+    (winner,) = result.drop("id", "response").distinct().collect()
+    assert (winner.passed_per_failed, winner.max_depth) == (2, 3)
+    assert winner.cv_mcc[1] > winner.cv_mcc[3] > winner.cv_mcc[0] == winner.cv_mcc[2] == 0
+    assert winner.kept_passed == 2 * winner.kept_failed < 2 * winner.refit_failed == 2 * 94
+    assert result.where("response = 1").count() > 0
+
+
+def test_the_scorers(spark):
+    scored = small_table(spark, [(1, 0.9), (1, 0.5), (0, 0.6), (0, 0.0), (0, 0.1)], "label int, score double")
+    found = scored.agg(*[scorer(scored.label, scored.score).alias(name) for name, scorer in SCORERS.items()]).first()
+    assert found.asDict() == pytest.approx({"mcc": 1 / 6, "f1": 0.5, "brier": -0.126})
+
+
+def test_close_ratios_get_keys_of_their_own(spark, small_data):
+    keys = fold_size_plan(spark, small_data, ratios=[0.3, 0.35]).select("passed_per_failed").distinct()
+    assert sorted(key for (key,) in keys.collect()) == pytest.approx([1 / 0.35, 1 / 0.3])
+
+
 def test_encoders_learn_nothing_from_the_hold_out(spark, medium_data, tmp_path):
     result = training.encoded_features_model(spark, medium_data, trees=2)
     flipped = with_flipped_labels(medium_data, tmp_path, check_hold_out(result).id)
@@ -61,18 +113,18 @@ def test_the_forest_scores_the_hold_out(spark, medium_data):
 
 
 def test_the_submission_covers_the_template_and_is_never_overwritten(spark, odd_data, tmp_path, stumps):
-    submission = rows(training.train_and_submit(spark, odd_data, str(tmp_path / "out"), learner=stumps))
+    submission = rows(training.train_and_submit(spark, odd_data, str(tmp_path / "out"), grid=[stumps]))
     assert [row[0] for row in submission] == sorted(load(odd_data, "sample_submission")["id"].to_pylist())
     (part,) = (tmp_path / "out").glob("part-*")
     assert part.read_text().split() == ["Id,Response", *(f"{id_},{response:d}" for id_, response, _ in submission)]
     with pytest.raises(FileExistsError):
-        training.train_and_submit(spark, odd_data, str(tmp_path / "out"), learner=stumps)
+        training.train_and_submit(spark, odd_data, str(tmp_path / "out"), grid=[stumps])
 
 
 def test_without_failures_every_unit_passes(spark, odd_data, tmp_path, stumps):
     numeric = load(odd_data, "train_numeric")
     data = copy_data(odd_data, tmp_path, train_numeric=with_column(numeric, "response", [0] * numeric.num_rows))
-    assert {row[1:] for row in rows(training.train_and_submit(spark, data, learner=stumps))} == {(0, 0.0)}
+    assert {row[1:] for row in rows(training.train_and_submit(spark, data, grid=[stumps]))} == {(0, 0.0)}
     forest = training.random_forest_holdout(spark, data, learner=learners.random_forest(trees=5))
     assert {row[2:] for row in rows(forest)} == {("holdout", 0.0, 0, 0.0), ("dropped", None, None, 0.0)}
     assert training.logistic_regression_fit(spark, data).count() == 0
@@ -99,6 +151,15 @@ def test_importance_finds_the_sensor_that_decides_the_label(spark, small_data, t
     assert ranking.where("level = 'station'").count() == 40
 
 
+def test_importance_credits_a_category_to_its_station(spark, small_data, tmp_path, stumps):
+    numeric, codes = load(small_data, "train_numeric"), load(small_data, "train_categorical")
+    entries = [{"id": id_, "col_no": 7, "code": response} for id_, response in rows(numeric.select(["id", "response"]))]
+    data = copy_data(small_data, tmp_path, train_categorical=pa.Table.from_pylist(entries, codes.schema))
+    save(pa.table({"col_no": [7], "station": ["l4_s39"]}), data, "categorical_columns")
+    ranking = training.station_importance(spark, data, learner=stumps)
+    assert rows(ranking.where("place = 1").select("name")) == [("categorical",), ("category 7",), ("l4_s39",)]
+
+
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
 def test_logistic_weights_are_as_good_as_newtons(spark, request, data):
     data_dir = request.getfixturevalue(data)
