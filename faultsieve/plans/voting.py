@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import confusion_counts, mcc
 from faultsieve.operators import stations, voting
-from faultsieve.sources.storage import new_folder
+from faultsieve.sources.storage import new_folder, output_folder
 from faultsieve.sources.submissions import (
+    check_submission_folder,
     read_submission,
     read_submission_folder,
     write_submission,
@@ -26,12 +27,15 @@ def majority_vote_submission(
 ) -> DataFrame:
     """Write the submission that most files in a folder agree on, for the template's units, and return it.
 
-    Without a ``folder``, the table ``submission_files`` is first exported as one.
+    Without a ``folder``, the table ``submission_files`` is first exported as one. Unreadable lines are reported, and
+    a file that could not vote at all stops the job.
     """
     if folder is None:
         folder = new_folder(spark, "submissions")
         write_submission_folder(read_table(spark, data_dir, "submission_files"), folder)
-    output = output or new_folder(spark, "submission")
+    else:
+        check_submission_folder(spark, folder)
+    output = output_folder(spark, output, "submission")
     ballots = voting.ballots(read_submission_folder(spark, folder))
     write_submission(voting.tally(read_table(spark, data_dir, "sample_submission"), ballots), output)
     log.info("wrote the vote to %s", output)
