@@ -45,20 +45,23 @@ def scan_labels(lines: DataFrame, width: int) -> DataFrame:
     return valid_lines(framed).select("line_id", "id", "response")
 
 
-def line_cells(valid: DataFrame, layout: SensorLayout) -> DataFrame:
-    """One row per non-empty field of valid lines, with its ``column_name`` and ``reading``."""
-    fields = text.csv_reading_fields(F.col("line_text"), layout.width)
-    return (
-        valid.select("line_id", "id", "response", F.posexplode(fields).alias("col_no", "field"))
-        .where(F.col("field") != "")
-        .select(
-            "line_id",
-            name_at(layout.columns, "col_no").alias("column_name"),
-            "id",
-            F.col("field").cast("double").alias("reading"),
-            "response",
-        )
+def parse_lines(judged: DataFrame, width: int) -> DataFrame:
+    """Replace the text of each valid line by its ``unit``: ``id``, ``response`` and the non-empty ``cells``."""
+    line, is_valid = F.col("line_text"), F.col("reason").isNull()
+    cells = F.transform(
+        text.csv_reading_fields(line, width),
+        lambda field, place: F.when(field != "", F.struct(place.alias("col_no"), field.cast("double").alias("reading"))),
     )
+    unit = F.struct(
+        text.csv_id(line).alias("id"), text.csv_label(line).alias("response"), F.array_compact(cells).alias("cells")
+    )
+    return judged.withColumns({"unit": F.when(is_valid, unit), "line_text": F.when(~is_valid, line)})
+
+
+def line_cells(parsed: DataFrame, layout: SensorLayout) -> DataFrame:
+    """One row per cell of the parsed lines, with its ``column_name`` and ``reading``."""
+    cells = parsed.select("line_id", "unit.id", "unit.response", F.inline("unit.cells"))
+    return cells.select("line_id", name_at(layout.columns, "col_no").alias("column_name"), "id", "reading", "response")
 
 
 def line_units(valid: DataFrame, layout: SensorLayout, keep: Sequence[str]) -> DataFrame:
@@ -74,13 +77,19 @@ def line_units(valid: DataFrame, layout: SensorLayout, keep: Sequence[str]) -> D
 def newest_lines(valid: DataFrame) -> DataFrame:
     """Each id's most recent line and the number of its ``versions``.
 
-    This is an aggregate rather than a window, so an id that was sent a million times collapses on the map side,
-    and it runs on streams. Lines stay text until they have won: that is smaller than the parsed row.
+    This is an aggregate rather than a window, so an id that was sent a million times collapses on the map side.
+    Lines stay text until they have won: that is smaller than the parsed row.
     """
     newest = F.max(F.struct(*RECENCY, "response", "line_text")).alias("newest")
     return valid.groupBy("id").agg(newest, F.count("*").alias("versions")).select("id", "newest.*", "versions")
 
 
+def newest_units(units: DataFrame) -> DataFrame:
+    """Of several wide rows per id, each the newest of some ``versions`` of the unit, the newest of all."""
+    newest = F.max_by(F.struct(*units.drop("id", "versions").columns), F.struct(*RECENCY)).alias("newest")
+    return units.groupBy("id").agg(newest, F.sum("versions").alias("versions")).select("id", "newest.*", "versions")
+
+
 def with_provenance(wide: DataFrame) -> DataFrame:
     """A wide table that no export has touched yet, with the columns in which ``merge_lines`` records its work."""
     return wide.withColumns(

@@ -9,20 +9,20 @@ from faultsieve.functions.arrays import absolute_sum, stored_values
 from faultsieve.layout import SensorLayout
 from faultsieve.operators import archive, exports
 from faultsieve.settings import READING_COLUMNS
-from faultsieve.sources.storage import checkpoint, new_folder, store
+from faultsieve.sources.storage import new_folder, output_folder, store
 from faultsieve.sources.tables import read_layout, read_table
 from faultsieve.sources.versions import VersionedTable
 
 
 def csv_ingest_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports into the tables ``cells`` and ``labels``, and set faulty lines aside in ``quarantine``."""
-    output = output or new_folder(spark, "ingest")
+    output = output_folder(spark, output, "ingest")
     layout = read_layout(spark, data_dir, "train_numeric")
-    judged = checkpoint(exports.judge_lines(read_table(spark, data_dir, "csv_lines"), layout.width))
-    valid = exports.valid_lines(judged)
-    exports.rejected_lines(judged).write.parquet(f"{output}/quarantine")
-    valid.select("line_id", "id", "response").write.parquet(f"{output}/labels")
-    return store(exports.line_cells(valid, layout), f"{output}/cells")
+    judged = exports.judge_lines(read_table(spark, data_dir, "csv_lines"), layout.width)
+    parsed = store(exports.parse_lines(judged, layout.width), new_folder(spark, "parsed-exports"))
+    exports.rejected_lines(parsed.drop("unit")).write.parquet(f"{output}/quarantine")
+    parsed.where("reason is null").select("line_id", "unit.id", "unit.response").write.parquet(f"{output}/labels")
+    return store(exports.line_cells(parsed, layout), f"{output}/cells")
 
 
 def csv_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def csv_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the exported lines that cannot be loaded, and list them with the reason."""
     judged = exports.judge_lines(read_table(spark, data_dir, "csv_lines"), READING_COLUMNS.get(spark))
-    quarantine = store(exports.rejected_lines(judged), output or new_folder(spark, "quarantine"))
+    quarantine = store(exports.rejected_lines(judged), output_folder(spark, output, "quarantine"))
     return quarantine.select("line_id", "file_name", "line_no", "reason", "fields")
 
 
@@ -45,19 +45,20 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_upsert_units(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the exports into a versioned copy of the training table, and summarise each unit of the result.
 
-    The copy is made on the first run. Later runs with the same ``output`` apply only what is newer than the
-    table, and publish nothing if there is no such line.
+    The first run writes the copy, already merged. Later runs with the same ``output`` apply only what is newer than
+    the table, and publish nothing if there is no such line.
     """
     numeric = read_table(spark, data_dir, "train_numeric")
     layout, original = SensorLayout.of(numeric), exports.with_provenance(numeric)
-    table = VersionedTable(spark, output or new_folder(spark, "units"), original.schema)
-    if not table.exists():
-        table.replace(original)
+    table = VersionedTable(spark, output_folder(spark, output, "units"), original.schema)
+    is_new = not table.exists()
 
     valid = exports.valid_lines(exports.judge_lines(read_table(spark, data_dir, "csv_lines"), layout.width))
-    merged = exports.merge_lines(table.read(), valid, layout)
+    merged = exports.merge_lines(original if is_new else table.read(), valid, layout)
     if merged is not None:
         table.replace(merged)
+    elif is_new:
+        table.replace(original)
 
     units = table.read().select("id", "origin", "line_id", "response", stored_values(layout.columns).alias("readings"))
     readings = F.col("readings")
@@ -66,13 +67,15 @@ def csv_upsert_units(spark: SparkSession, data_dir: str, output: str | None = No
 
 def svm_parse_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archive as labelled sparse rows, stored zeros included. Faulty lines are quarantined in ``output``."""
-    parsed = checkpoint(archive.parse_lines(read_table(spark, data_dir, "svm_lines"), READING_COLUMNS.get(spark)))
-    archive.faulty_lines(parsed).write.parquet(output or new_folder(spark, "quarantine"))
+    parsed = archive.parse_lines(read_table(spark, data_dir, "svm_lines"), READING_COLUMNS.get(spark))
+    text_if_faulty = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed = store(parsed.withColumn("line_text", text_if_faulty), new_folder(spark, "parsed-archive"))
+    archive.faulty_lines(parsed).write.parquet(output_folder(spark, output, "quarantine"))
     return archive.valid_units(parsed)
 
 
 def svm_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training table as a folder of archive text, and return each unit's line."""
-    lines = checkpoint(archive.format_lines(read_table(spark, data_dir, "train_numeric")))
-    lines.select("line_text").write.text(output or new_folder(spark, "archive"))
+    lines = store(archive.format_lines(read_table(spark, data_dir, "train_numeric")), new_folder(spark, "lines"))
+    lines.select("line_text").write.text(output_folder(spark, output, "archive"))
     return lines
