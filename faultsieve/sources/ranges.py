@@ -1,0 +1,128 @@
+"""A table of units, stored by ranges of ``id``, whose every operation costs what it touches.
+
+Adding rows reads nothing old: they become one more layer of each range that they fall in. Readers fold the layers with
+the table's ``combine``. A range is rewritten alone, once it has too many layers or rows, and a large one is then cut at
+its own ids, so the ranges follow the data however the ids are spread. Each version's marker lists the ranges with their
+layers, one entry per million rows or so, and no folder is listed to find them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from faultsieve.functions.arrays import constant
+from faultsieve.operators.joins import join_units
+from faultsieve.operators.ordering import with_row_numbers
+from faultsieve.settings import RANGE_ROWS
+from faultsieve.sources.storage import cached
+from faultsieve.sources.versions import VersionedTable
+
+_LEAST_ID = -(2**63)
+
+
+class IdRange(NamedTuple):
+    """The versions that hold a range's layers, and the rows in all of them."""
+
+    layers: tuple[str, ...] = ()
+    rows: int = 0
+
+
+class RangedTable(VersionedTable):
+    """``combine`` turns any rows into at most one per id, and must not care how they were grouped or ordered before.
+
+    Without it the table only appends.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_after: int = 16,
+    ) -> None:
+        super().__init__(spark, root, schema)
+        self._combine = combine
+        self._compact_after = compact_after
+        self._range_rows = RANGE_ROWS.get(spark)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        ranges = self._ranges(before)
+        layered = {low: one for low, one in ranges.items() if len(one.layers) > 1}
+        settled = self._rows_of({low: one for low, one in ranges.items() if low not in layered})
+        return settled.unionByName(self._combine(self._rows_of(layered))) if layered else settled
+
+    def read_units(self, units: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows with the ids of these units. Only the ranges that they fall in are read."""
+        ranges, ids = self._ranges(before), units.select("id")
+        sizes = _sizes(ids, ranges)
+        touched = self._rows_of({low: ranges[low] for low in sizes})
+        return self._combine(join_units(touched, ids, "left_semi", right_rows=sum(sizes.values())))
+
+    def add(self, rows: DataFrame, number: int | None = None) -> None:
+        """Publish a version with these rows, which are already combined among themselves, on top of the one before."""
+        self._publish(rows, self._ranges(number), number)
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        self._publish(rows, {_LEAST_ID: IdRange()}, number)
+
+    def _publish(self, rows: DataFrame, ranges: dict[int, IdRange], number: int | None) -> None:
+        with cached(rows):
+            sizes = _sizes(rows, ranges)
+            large = [low for low, size in sizes.items() if ranges[low].rows + size > self._range_rows]
+            due = {low: ranges[low] for low in sizes if len(ranges[low].layers) >= self._compact_after}
+            due |= {low: ranges[low] for low in large}
+            if not due:
+                self._write(rows, ranges, sizes, number)
+                return
+            with cached(self._combine(rows.unionByName(self._rows_of(due)))) as merged:
+                ranges |= dict.fromkeys([*due, *self._cuts(merged, ranges, large)], IdRange())
+                self._write(merged, ranges, _sizes(merged, ranges), number)
+
+    def _write(self, rows: DataFrame, ranges: dict[int, IdRange], sizes: Mapping[int, int], number: int | None) -> None:
+        with self._versions.publish(number) as version:
+            placed = rows.withColumn("ids_from", _range_start(ranges)).hint("rebalance", "ids_from")
+            placed.sortWithinPartitions("ids_from", "id").write.partitionBy("ids_from").parquet(version.path)
+            for low, size in sizes.items():
+                ranges[low] = IdRange((*ranges[low].layers, version.name), ranges[low].rows + size)
+            needs = sorted({layer for one in ranges.values() for layer in one.layers} - {version.name})
+            version.notes.update(ranges=sorted(ranges.items()), needs=needs)
+
+    def _cuts(self, rows: DataFrame, ranges: Collection[int], large: list[int]) -> list[int]:
+        """The ids at which to cut the large ranges, so that the parts are half full."""
+        if not large:
+            return []
+        ids = rows.select("id", _range_start(ranges).alias("low")).where(F.col("low").isin(large))
+        numbered, step = with_row_numbers(ids, order_by=["id"], within=["low"]), max(self._range_rows // 2, 1)
+        return [id_ for (id_,) in numbered.where(f"row_no > 1 and (row_no - 1) % {step} = 0").select("id").collect()]
+
+    def _ranges(self, before: int | None) -> dict[int, IdRange]:
+        """Each range under its least possible id."""
+        latest = self._versions.latest(before)
+        if latest is None:
+            return {_LEAST_ID: IdRange()}
+        return {low: IdRange(tuple(layers), rows) for low, (layers, rows) in latest.notes["ranges"]}
+
+    def _rows_of(self, ranges: Mapping[int, IdRange]) -> DataFrame:
+        return self._scan([f"{layer}/ids_from={low}" for low, one in ranges.items() for layer in one.layers])
+
+
+def _sizes(rows: DataFrame, ranges: Collection[int]) -> dict[int, int]:
+    """How many of the rows fall in each range that has any."""
+    return dict(rows.groupBy(_range_start(ranges).alias("low")).count().collect())
+
+
+def _range_start(ranges: Collection[int]) -> Column:
+    """The start of the range that holds ``id``, by binary search."""
+    starts = constant(sorted(ranges), "array<bigint>")
+    strides = F.lit([2**power for power in reversed(range(len(ranges).bit_length()))])
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, place + stride) <= F.col("id"), place + stride).otherwise(place)
+
+    return F.get(starts, F.aggregate(strides, F.lit(0), advance))

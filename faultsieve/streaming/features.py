@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultsieve.functions.arrays import SPARSE_ROW
 from faultsieve.layout import SensorLayout
 from faultsieve.operators import stations, time_risk
 from faultsieve.operators.cells import stored_codes
 from faultsieve.operators.joins import lookup
 from faultsieve.operators.onehot import CATEGORY, categories
 from faultsieve.operators.time_risk import CLOSENESS, PLACE
-from faultsieve.sources.storage import checkpoint, new_folder
+from faultsieve.sources.ranges import RangedTable
+from faultsieve.sources.storage import cached, checkpoint, output_folder
 from faultsieve.sources.tables import read_stream, read_table
-from faultsieve.sources.versions import UpsertTable, VersionedTable
-from faultsieve.streaming.runner import catch_up, keep_current, state_on_disk
+from faultsieve.sources.versions import VersionedTable
+from faultsieve.streaming.runner import catch_up, keep_current
+
+_UNMATCHED = "times is null or response is null"
 
 
 def stream_closest_label_ratio(
@@ -22,30 +26,34 @@ def stream_closest_label_ratio(
 ) -> DataFrame:
     """Keep the table ``counts`` of the time feature current, and return each bucket with the ratio of its window.
 
-    A unit's times and its label wait for each other in one state entry, which costs a fraction of what a join of
-    the two streams does. Each batch adds the units that it completed to the counts of the batch before.
+    Whichever half of a unit comes first, its times or its label, waits in the table ``waiting`` and leaves it when the
+    other half arrives. Each batch adds the units that it completed to the counts of the batch before.
     """
-    work_dir = work_dir or new_folder(spark, "stream-time-risk")
+    work_dir = output_folder(spark, work_dir, "stream-time-risk")
     dates, numeric = (read_stream(spark, data_dir, name) for name in ("train_date", "train_numeric"))
     layout = SensorLayout.of(dates)
     counts = VersionedTable(spark, f"{work_dir}/counts", "station string, bucket bigint, n0 bigint, n1 bigint")
+    waiting = waiting_halves(spark, work_dir)
 
-    def add_to_counts(units: DataFrame, batch: int) -> None:
-        both = time_risk.count_times(units, layout).unionByName(counts.read(before=batch))
-        counts.replace(both.groupBy(*PLACE).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), batch)
+    def add_to_counts(halves: DataFrame, batch: int) -> None:
+        with cached(_put_together(halves)) as arrived:
+            unmatched = arrived.where(_UNMATCHED)
+            completed = _put_together(arrived.unionByName(waiting.read_units(unmatched, before=batch))).dropna()
+            both = time_risk.count_times(completed, layout).unionByName(counts.read(before=batch))
+            counts.replace(both.groupBy(*PLACE).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), batch)
+            waiting.add(unmatched, batch)
 
-    completed = (
-        time_risk.sparse_times(dates)
-        .unionByName(numeric.select("id", "response"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(*[F.first(half, ignorenulls=True).alias(half) for half in ("times", "response")])
-        .dropna()
-    )
-    with state_on_disk(spark):
-        catch_up(work_dir, counts=completed.writeStream.outputMode("update").foreachBatch(add_to_counts))
+    arriving = time_risk.sparse_times(dates).unionByName(numeric.select("id", "response"), allowMissingColumns=True)
+    catch_up(work_dir, counts=arriving.writeStream.foreachBatch(add_to_counts))
     return time_risk.bucket_ratios(counts.read(), closeness)
 
 
+def waiting_halves(spark: SparkSession, work_dir: str) -> RangedTable:
+    """The units of which that stream has seen only the ``times`` or only the ``response``."""
+    schema = f"id bigint, times {SPARSE_ROW}, response int"
+    return RangedTable(spark, f"{work_dir}/waiting", schema, lambda halves: _put_together(halves).where(_UNMATCHED))
+
+
 def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the number, mean and maximum of the times spent, per station and whole unit of arrival time."""
     periods = (
@@ -55,23 +63,27 @@ def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None =
             F.count("*").alias("units"), F.avg("time_spent").alias("mean_spent"), F.max("time_spent").alias("max_spent")
         )
     )
-    return keep_current(periods, PLACE, work_dir or new_folder(spark, "stream-time-spent"), "periods")
+    return keep_current(periods, PLACE, output_folder(spark, work_dir, "stream-time-spent"), "periods")
 
 
 def stream_unseen_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Collect in the table ``entries`` what one-hot encoding would drop as unknown, and count it by category.
 
-    The table is keyed by unit and column, so a later repeat changes nothing and the stream needs no state.
+    The table holds each entry once, so a later repeat changes nothing and the stream needs no state.
     """
-    work_dir = work_dir or new_folder(spark, "stream-unseen")
+    work_dir = output_folder(spark, work_dir, "stream-unseen")
     known = checkpoint(categories(read_table(spark, data_dir, "train_categorical")))
     size, known_columns = known.agg(F.count("*"), F.collect_set("col_no")).first()
     arriving = stored_codes(read_stream(spark, data_dir, "test_categorical"))
-    entries = UpsertTable(spark, f"{work_dir}/entries", arriving.schema, key=["id", "col_no"])
+    entries = RangedTable(spark, f"{work_dir}/entries", arriving.schema, lambda rows: rows.distinct())
 
     def record_unseen(codes: DataFrame, batch: int) -> None:
-        entries.upsert(lookup(codes, known, size, CATEGORY, "left_anti").distinct(), batch)
+        entries.add(lookup(codes, known, size, CATEGORY, "left_anti").distinct(), batch)
 
     catch_up(work_dir, entries=arriving.writeStream.foreachBatch(record_unseen))
     unseen = entries.read().groupBy(*CATEGORY).agg(F.count("*").alias("units"), F.min("id").alias("least_id"))
     return unseen.withColumn("new_column", ~F.col("col_no").isin(known_columns))
+
+
+def _put_together(halves: DataFrame) -> DataFrame:
+    return halves.groupBy("id").agg(*[F.first(half, ignorenulls=True).alias(half) for half in ("times", "response")])

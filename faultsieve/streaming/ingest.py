@@ -9,14 +9,15 @@ from faultsieve.functions import text
 from faultsieve.functions.arrays import stored_count
 from faultsieve.operators import archive, exports
 from faultsieve.settings import READING_COLUMNS
-from faultsieve.sources.storage import new_folder
+from faultsieve.sources.ranges import RangedTable
+from faultsieve.sources.storage import output_folder
 from faultsieve.sources.tables import read_layout, read_stream
-from faultsieve.streaming.runner import appending, catch_up, keep_current, state_on_disk
+from faultsieve.streaming.runner import appending, catch_up, keep_current
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append valid exported lines to the wide table ``units`` and the others to ``quarantine``; count both by day."""
-    work_dir = work_dir or new_folder(spark, "stream-ingest")
+    work_dir = output_folder(spark, work_dir, "stream-ingest")
     layout = read_layout(spark, data_dir, "train_numeric")
     judged = exports.judge_lines(read_stream(spark, data_dir, "csv_lines"), layout.width)
     filled = F.array_remove(text.csv_reading_fields(F.col("line_text"), layout.width), "")
@@ -42,22 +43,21 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def stream_latest_units(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each exported unit's newest measurements in the wide table ``units``, in whatever order they arrive."""
-    layout = read_layout(spark, data_dir, "train_numeric")
-    valid = exports.valid_lines(exports.judge_lines(read_stream(spark, data_dir, "csv_lines"), layout.width))
-    with state_on_disk(spark):
-        units = keep_current(
-            exports.newest_lines(valid),
-            ["id"],
-            work_dir or new_folder(spark, "stream-latest"),
-            "units",
-            finish=lambda changed: exports.line_units(changed, layout, keep=[*exports.RECENCY, "versions"]),
-        )
+    work_dir = output_folder(spark, work_dir, "stream-latest")
+    layout, arriving = read_layout(spark, data_dir, "train_numeric"), read_stream(spark, data_dir, "csv_lines")
+
+    def newest_of(lines: DataFrame) -> DataFrame:
+        newest = exports.newest_lines(exports.valid_lines(exports.judge_lines(lines, layout.width)))
+        return exports.line_units(newest, layout, keep=[*exports.RECENCY, "versions"])
+
+    units = RangedTable(spark, f"{work_dir}/units", newest_of(arriving).schema, exports.newest_units)
+    catch_up(work_dir, units=arriving.writeStream.foreachBatch(lambda lines, batch: units.add(newest_of(lines), batch)))
     stored = stored_count(layout.columns).alias("stored")
-    return units.select("id", "line_id", "exported_at", "response", stored, "versions")
+    return units.read().select("id", "line_id", "exported_at", "response", stored, "versions")
 
 
 def stream_column_fill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep count of how full each column of the growing archive is."""
     parsed = archive.parse_lines(read_stream(spark, data_dir, "svm_lines"), READING_COLUMNS.get(spark))
     columns = archive.column_fill(archive.valid_units(parsed))
-    return keep_current(columns, ["col_no"], work_dir or new_folder(spark, "stream-fill"), "columns")
+    return keep_current(columns, ["col_no"], output_folder(spark, work_dir, "stream-fill"), "columns")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultsieve.sources.ranges import RangedTable
 from faultsieve.sources.storage import empty_table
+from faultsieve.sources.tables import fingerprint
 from faultsieve.sources.versions import UpsertTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def catch_up(work_dir: str, **sinks: DataStreamWriter) -> None:
     """Run the sinks side by side on all that has arrived. Each has its checkpoint under its name."""
@@ -57,14 +55,13 @@ def keep_current(
     return table.read()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """For state with one entry per unit, which outgrows the heap: use RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def fixed_side(rows: DataFrame, data_dir: str, source: str, work_dir: str) -> RangedTable:
+    """Rows made of a fixed table, stored by id range so that a batch finds its units without reading the rest.
+
+    They are stored once, and again only if the files of the ``source`` table change.
+    """
+    spark = rows.sparkSession
+    table = RangedTable(spark, f"{work_dir}/fixed/{source}-{fingerprint(spark, data_dir, [source])}", rows.schema)
+    if not table.exists():
+        table.replace(rows)
+    return table

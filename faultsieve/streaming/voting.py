@@ -8,49 +8,53 @@ from pyspark.sql import functions as F
 from faultsieve.functions.metrics import CONFUSION, confusion_counts, mcc
 from faultsieve.operators import voting
 from faultsieve.operators.joins import join_units
-from faultsieve.sources.storage import checkpoint, new_folder
+from faultsieve.sources.ranges import RangedTable
+from faultsieve.sources.storage import cached, output_folder
 from faultsieve.sources.tables import read_labels, read_stream, read_table
-from faultsieve.sources.versions import UpsertTable, VersionedTable
-from faultsieve.streaming.runner import catch_up, keep_current, state_on_disk
+from faultsieve.sources.versions import VersionedTable
+from faultsieve.streaming.runner import catch_up, fixed_side
 
-_LABELLED_BALLOTS = "id bigint, for_0 array<string>, for_1 array<string>, response int"
+_BALLOTS = "id bigint, for_0 array<string>, for_1 array<string>"
 _SCORES = "file_name string, tp bigint, fp bigint, tn bigint, fn bigint, mcc double"
 
 
 def stream_majority_vote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the table ``ballots`` of who votes how on each unit, and return its tally for the template."""
-    ballots = voting.ballots(read_stream(spark, data_dir, "submission_files"))
-    with state_on_disk(spark):
-        stored = keep_current(ballots, ["id"], work_dir or new_folder(spark, "stream-vote"), "ballots")
-    return voting.tally(read_table(spark, data_dir, "sample_submission"), stored)
+    work_dir = output_folder(spark, work_dir, "stream-vote")
+    ballots = RangedTable(spark, f"{work_dir}/ballots", _BALLOTS, voting.merge_ballots)
+
+    def add_ballots(predictions: DataFrame, batch: int) -> None:
+        ballots.add(voting.ballots(predictions), batch)
+
+    catch_up(work_dir, ballots=read_stream(spark, data_dir, "submission_files").writeStream.foreachBatch(add_ballots))
+    return voting.tally(read_table(spark, data_dir, "sample_submission"), ballots.read())
 
 
 def stream_mcc_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each file's confusion counts and Matthews correlation to the table ``scores`` after every batch.
 
-    A later 0 replaces a file's 1, so counts can fall. A batch therefore adds the ballots that it changed and
-    takes off what the table ``ballots`` held for the same units before.
+    A later 0 replaces a file's 1, so counts can fall. A batch therefore adds the ballots of its units as they are now
+    and takes off what the table ``ballots`` held for them before.
     """
-    work_dir = work_dir or new_folder(spark, "stream-monitor")
-    labels = read_labels(spark, data_dir)
-    ballots = UpsertTable(spark, f"{work_dir}/ballots", _LABELLED_BALLOTS, key=["id"])
+    work_dir = output_folder(spark, work_dir, "stream-monitor")
+    labels = fixed_side(read_labels(spark, data_dir), data_dir, "train_numeric", work_dir)
+    ballots = RangedTable(spark, f"{work_dir}/ballots", _BALLOTS, voting.merge_ballots)
     scores = VersionedTable(spark, f"{work_dir}/scores", _SCORES)
 
-    def publish(changed: DataFrame, batch: int) -> None:
-        # State is committed only once its output is read to the end, which an inner join need not do.
-        new = checkpoint(join_units(changed, labels, "left")).where(F.col("response").isNotNull())
-        old = join_units(ballots.read(before=batch), new.select("id"), "left_semi", right_rows=new.count())
-        votes = voting.single_votes(new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1))))
-        change = votes.groupBy("file_name").agg(*confusion_counts(F.col("response"), F.col("vote"), F.col("sign")))
-        totals = (
-            change.unionByName(scores.read(before=batch).drop("mcc"))
-            .groupBy("file_name")
-            .agg(*[F.sum(count).alias(count) for count in CONFUSION])
-        )
-        ballots.upsert(new, batch)
-        scores.replace(totals.withColumn("mcc", mcc()), batch)
-
-    arriving = voting.ballots(read_stream(spark, data_dir, "backtest_files"))
-    with state_on_disk(spark):
-        catch_up(work_dir, scores=arriving.writeStream.outputMode("update").foreachBatch(publish))
+    def publish(predictions: DataFrame, batch: int) -> None:
+        with cached(voting.ballots(predictions)) as arrived:
+            old = ballots.read_units(arrived, before=batch)
+            new = voting.merge_ballots(arrived.unionByName(old))
+            signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+            votes = voting.single_votes(join_units(signed, labels.read_units(arrived)))
+            change = votes.groupBy("file_name").agg(*confusion_counts(F.col("response"), F.col("vote"), F.col("sign")))
+            totals = (
+                change.unionByName(scores.read(before=batch).drop("mcc"))
+                .groupBy("file_name")
+                .agg(*[F.sum(count).alias(count) for count in CONFUSION])
+            )
+            scores.replace(totals.withColumn("mcc", mcc()), batch)
+            ballots.add(arrived, batch)
+
+    catch_up(work_dir, scores=read_stream(spark, data_dir, "backtest_files").writeStream.foreachBatch(publish))
     return scores.read()

@@ -1,0 +1,63 @@
+"""A table stored by id range holds what was added to it, and a small change touches little."""
+
+import random
+from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote
+
+import pytest
+from pyspark.sql import functions as F
+
+from faultsieve.sources.ranges import RangedTable
+from faultsieve.sources.storage import small_table
+from tests.support import physical_plan, rows
+
+SCHEMA = "id bigint, amount bigint"
+
+
+def summed(amounts):
+    return amounts.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+
+def ranges_read(frame):
+    return {Path(unquote(path)).parent for path in frame.inputFiles()}
+
+
+@pytest.fixture
+def amounts(spark, setting):
+    setting("spark.faultsieve.rangeRows", 20)
+    return lambda ids: small_table(spark, [(id_, 1) for id_ in ids], SCHEMA).coalesce(1)
+
+
+def test_sums_match_a_counter_through_replays_splits_and_retirements(spark, setting, amounts, tmp_path):
+    setting("spark.faultsieve.keepVersions", 2)
+    chance, expected = random.Random(1), Counter()
+    ids = [-(2**63), 2**63 - 1, 2**63 - 2, *range(-15, 15)]
+    table = RangedTable(spark, str(tmp_path / "a [b]"), SCHEMA, summed, compact_after=2)
+    for number in range(6):
+        batch = chance.sample(ids, 25)
+        for _ in range(2 if number == 1 else 1):
+            table.add(amounts(batch), number)
+        assert rows(table.read(before=number)) == sorted(expected.items())
+        expected.update(batch)
+    assert rows(RangedTable(spark, str(tmp_path / "a [b]"), SCHEMA, summed).read()) == sorted(expected.items())
+    assert len(list((tmp_path / "a [b]").iterdir())) <= 3
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_range(spark, amounts, tmp_path):
+    table = RangedTable(spark, str(tmp_path), SCHEMA, summed, compact_after=2)
+    table.replace(amounts(number**3 for number in range(100)))
+    before = ranges_read(table.read())
+    assert len(before) == 10
+
+    found = table.read_units(amounts([41**3, 42**3, 42**3 + 1]))
+    assert rows(found) == [(41**3, 1), (42**3, 1)]
+    assert [folder.name for folder in ranges_read(found)] == [f"ids_from={40**3}"]
+    assert "BroadcastHashJoin" in physical_plan(found)
+
+    table.add(amounts([41**3]))
+    assert ranges_read(table.read()) > before
+    table.add(amounts([41**3]))
+    assert before - ranges_read(table.read()) == ranges_read(found)
+    assert len(ranges_read(table.read())) == 10
+    assert rows(table.read().where("amount > 1")) == [(41**3, 3)]

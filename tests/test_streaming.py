@@ -1,6 +1,7 @@
 """Streams arrive at their SQL however the rows are divided, and wherever a run is cut off."""
 
 import random
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from faultsieve.operators import learners
 from faultsieve.plans.features import scoring_features
+from faultsieve.sources.ranges import RangedTable
 from faultsieve.sources.versions import MARKER
 from faultsieve.streaming import features, features_sql, ingest, ingest_sql, scoring, voting, voting_sql
 from tests.support import TABLES, assert_same, check_each, load, query, save
@@ -33,13 +35,13 @@ class Deliveries:
         for name in set(TABLES) - set(streamed):
             save(load(source, name), folder, name)
 
-    def deliver(self, *parts):
+    def deliver(self, *parts, rows=None):
         for name in self.streamed:
             table, target = load(self.source, name), Path(self.folder, f"{name}.parquet")
             order = random.Random(name).sample(range(table.num_rows), table.num_rows)
             target.mkdir(exist_ok=True)
             for part in parts:
-                pq.write_table(table.take(order[part::3]), target / f"delivery-{part}.parquet")
+                pq.write_table(table.take(order[part::3][:rows]), target / f"delivery-{part}.parquet")
 
 
 def cut_off_before_commit(work_dir, batch):
@@ -81,10 +83,47 @@ def test_unseen_codes_are_right_when_the_known_ones_are_too_many_to_broadcast(sp
     assert_same(features.stream_unseen_codes(spark, odd_data), query(odd_data, features_sql.UNSEEN_CODES))
 
 
-def test_the_session_keeps_its_state_store(spark, odd_data, tmp_path):
-    voting.stream_majority_vote(spark, odd_data, str(tmp_path))
-    assert "RocksDB" in (tmp_path / "checkpoints/ballots/offsets/0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+def test_only_unmatched_halves_wait(spark, odd_data, tmp_path):
+    arrivals, work_dir = Deliveries(odd_data, tmp_path / "data", ["train_date", "train_numeric"]), tmp_path / "work"
+    for parts in ([0], [1, 2]):
+        arrivals.deliver(*parts)
+        features.stream_closest_label_ratio(spark, arrivals.folder, str(work_dir))
+        timed, labelled = (set(load(arrivals.folder, name)["id"].to_pylist()) for name in arrivals.streamed)
+        waiting = features.waiting_halves(spark, str(work_dir)).read()
+        assert sorted(unit.id for unit in waiting.collect()) == sorted(timed ^ labelled)
+    assert not list(work_dir.glob("checkpoints/*/state"))
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed", "ranges"),
+    [
+        (voting.stream_mcc_monitor, "backtest_files", 2),
+        (voting.stream_majority_vote, "submission_files", 0),
+        (scoring.stream_score_units, "test_numeric", 2),
+    ],
+)
+def test_a_batch_of_one_unit_touches_one_range_of_each_table(
+    spark, setting, monkeypatch, small_data, tmp_path, job, streamed, ranges
+):
+    setting("spark.faultsieve.rangeRows", 100)
+    learner = [learners.boosted_trees(trees=1, max_depth=1)] if job is scoring.stream_score_units else []
+    arrivals, work_dir = Deliveries(small_data, tmp_path / "data", [streamed]), tmp_path / "work"
+    arrivals.deliver(0, 1)
+    job(spark, arrivals.folder, str(work_dir), *learner)
+    assert len(list(work_dir.glob("*/v00000000-*/ids_from=*"))) > 2
+
+    read, scan = [], RangedTable._scan
+
+    def watched_scan(table, folders):
+        if threading.current_thread() is not threading.main_thread():
+            read.extend(folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(RangedTable, "_scan", watched_scan)
+    arrivals.deliver(2, rows=1)
+    job(spark, arrivals.folder, str(work_dir), *learner)
+    assert len(read) == ranges
+    assert len(list(work_dir.glob("*/v00000001-*/ids_from=*"))) == 1
 
 
 def test_streamed_scores_are_those_of_the_saved_model_on_the_whole_table(spark, small_data, tmp_path):

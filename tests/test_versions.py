@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from faultsieve.sources.storage import shared_folder, small_table
+from faultsieve.sources.storage import Files, shared_folder, small_table
 from faultsieve.sources.versions import UpsertTable, VersionedFolder, VersionedTable
 from tests.support import rows
 
@@ -47,6 +47,24 @@ def test_upserts_match_a_dictionary_through_replays_and_compactions(spark, tmp_p
         assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == number % 3 + 1
 
 
+@pytest.mark.parametrize(("keep", "left"), [(0, [0, 1, 2, 3, 4, 5]), (1, [0, 4, 5]), (3, [0, 3, 4, 5])])
+def test_a_writer_retires_only_its_own_versions_and_only_when_asked(spark, setting, tmp_path, keep, left):
+    setting("spark.faultsieve.keepVersions", keep)
+    earlier_run, this_run = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    for writer in (earlier_run, *[this_run] * 5):
+        with writer.publish():
+            pass
+    assert sorted(int(folder.name[1:9]) for folder in tmp_path.iterdir()) == left
+
+
+def test_only_the_first_batch_lists_the_versions(spark, monkeypatch, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    with folder.publish(7) as version:
+        version.notes["rows"] = 3
+    monkeypatch.delattr(Files, "glob")
+    assert folder.latest(before=8) == version
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
