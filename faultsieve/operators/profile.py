@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultsieve.functions.arrays import name_at, stored_count, stored_values
+from faultsieve.functions.arrays import name_at, sparse_row, stored_count, stored_values
 from faultsieve.layout import SensorLayout
 from faultsieve.operators.cells import melt, stack_rows, stored_codes
 from faultsieve.operators.joins import join_units
@@ -53,6 +53,24 @@ def column_fill(wide: DataFrame) -> DataFrame:
     return _for_every_column(wide, melt(wide, keep=()).groupBy("col_no").agg(F.count("*").alias("stored")))
 
 
+def column_correlations(wide: DataFrame) -> DataFrame:
+    """Per pair of columns that some unit has both of: the ``shared`` units, and the Pearson correlation among them.
+
+    Pairs are formed within a row, of its stored values only, and summed on the map side, so a task sends on at most
+    one row per pair of columns. The correlation is null if either column has a single value among the shared units.
+    """
+    columns = SensorLayout.of(wide).columns
+    rows = wide.select(sparse_row(columns).alias("row")).select("row.*")
+    places = rows.select("*", F.posexplode_outer("indexes").alias("later", "b")).where("later > 0")
+    pairs = places.select("b", "xs", "later", F.posexplode(F.slice("indexes", 1, F.col("later"))).alias("earlier", "a"))
+    x, y = F.get("xs", "earlier"), F.get("xs", "later")
+    quotient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    is_defined = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & quotient.isNotNull()
+    correlation = F.when(is_defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), quotient)))
+    summed = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), correlation.alias("correlation"))
+    return summed.select(*[name_at(columns, end).alias(f"column_{end}") for end in "ab"], "shared", "correlation")
+
+
 def column_values(wide: DataFrame) -> DataFrame:
     """As ``column_fill``, with the number of ``zeros`` and the exact number of ``distinct_values``."""
     frequencies = melt(wide, keep=()).groupBy("col_no", "x").count()

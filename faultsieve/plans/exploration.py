@@ -115,6 +115,11 @@ def sensor_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_analysis.sensor_stats(read_table(spark, data_dir, "train_numeric"))
 
 
+def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find redundant sensors: correlate every two reading columns over the units that both measured."""
+    return profile.column_correlations(read_table(spark, data_dir, "train_numeric"))
+
+
 def sensor_threshold_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sensor, the one limit on its readings that predicts failure best."""
     return failure_analysis.best_thresholds(read_table(spark, data_dir, "train_numeric"))

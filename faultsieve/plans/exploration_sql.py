@@ -141,3 +141,8 @@ DISTINCT_VALUES = f"select block, col_no, count(distinct x) as distinct_values f
 SORTED_TIMES_SPENT = f"""
     select station, response, list(time_spent order by time_spent) as times
     from {spent("train_date")} join {LABELS} using (id) group by station, response"""
+
+SENSOR_CORRELATIONS = f"""
+    select a.column_name as column_a, b.column_name as column_b, count(*) as shared,
+           case when min(a.x) < max(a.x) and min(b.x) < max(b.x) then corr(a.x, b.x) end as correlation
+    from {_READINGS} a join {_READINGS} b on a.id = b.id and a.col_no < b.col_no group by all"""

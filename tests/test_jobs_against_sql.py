@@ -75,6 +75,7 @@ JOBS = {
     exploration.route_failure_rates: exploration_sql.ROUTE_RATES,
     exploration.category_failure_rates: exploration_sql.CATEGORY_RATES,
     exploration.sensor_stats_by_label: exploration_sql.SENSOR_STATS,
+    exploration.sensor_correlations: exploration_sql.SENSOR_CORRELATIONS,
     exploration.sensor_threshold_ranking: exploration_sql.BEST_THRESHOLDS,
     exploration.time_spent_by_label: exploration_sql.TIME_SPENT_BY_LABEL,
     exploration.failed_unit_extract: exploration_sql.FAILED_UNIT_VALUES,
