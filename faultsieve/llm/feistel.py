@@ -23,12 +23,12 @@ class Permutation:
         if not secret:
             raise ValueError("the secret must not be empty")
         self._key = hashlib.sha256(secret.encode()).digest()
-        self._step = -1 if reverse else 1
+        self.reverse = reverse
 
     def of_number(self, tweak: str, number: int, size: int) -> int:
         """The image of a number from 0 to below ``size``."""
         place = self._cipher(tweak, number, size, decrypt=False)
-        return self._cipher(tweak, (place + self._step) % size, size, decrypt=True)
+        return self._cipher(tweak, (place + (-1 if self.reverse else 1)) % size, size, decrypt=True)
 
     def of_symbols(self, tweak: str, symbols: Sequence[Symbol], alphabets: Sequence[Sequence[Symbol]]) -> list[Symbol]:
         """The image of a row of symbols, each from the alphabet of its place, taken as one mixed-radix number."""

@@ -106,8 +106,9 @@ def _mail_address(match: re.Match, permutation: Permutation) -> str:
     """Mailbox and domain are mapped apart, so addresses of one domain still share one. The top-level domain stays."""
     mailbox, domain = match["value"].split("@")
     name, _, top_level = domain.rpartition(".")
-    mailbox = _within_classes(permutation, f"mailbox {domain.lower()}", mailbox)
-    return f"{mailbox}@{_within_classes(permutation, 'domain', name)}.{top_level}"
+    image = _within_classes(permutation, "domain", name)
+    true_domain = f"{image if permutation.reverse else name}.{top_level}".lower()
+    return f"{_within_classes(permutation, f'mailbox {true_domain}', mailbox)}@{image}.{top_level}"
 
 
 def _date(match: re.Match, permutation: Permutation) -> str | None:
