@@ -110,9 +110,9 @@ def _large_star(links: pa.Table, parts: int) -> pa.Table:
 
 
 def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in rising order, and both ends of the links as places among them."""
+    """The distinct ids in rising order, and both ends of the distinct links as places among them."""
     ids, places = np.unique(np.concatenate(_ends(links)), return_inverse=True)
-    return ids, places[: len(links)], places[len(links) :]
+    return ids, *np.divmod(np.unique(places[: len(links)] * len(ids) + places[len(links) :]), len(ids))
 
 
 def _ends(links: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
