@@ -14,7 +14,7 @@ from faultsieve.llm.language_id import fit_language_identifier
 from faultsieve.llm.pseudo_likelihood import fit_masked_model
 from faultsieve.llm.pseudonyms import pseudonymized
 from faultsieve.llm.tokens import vocabulary_path
-from faultsieve.sources.storage import new_folder
+from faultsieve.sources.storage import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shuffle the documents into 24 shards of equal row counts, and list what the written shards hold."""
-    written = sharding.write_shards(read_corpus_table(spark, data_dir), _output(spark, output, "shards"), SHARDS)
+    written = sharding.write_shards(read_corpus_table(spark, data_dir), output_folder(spark, output, "shards"), SHARDS)
     return written.select(
         "record.doc_id",
         sharding.record_size(F.col("record.text")).alias("size"),
@@ -89,7 +89,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def simple8b_token_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all token ids to binary files, and list each document's place and checksum as read back from them."""
-    output = _output(spark, output, "token-files")
+    output = output_folder(spark, output, "token-files")
     token_files.write_token_files(read_corpus_table(spark, data_dir), output, vocabulary_path(), FILE_END_ID)
     documents = token_files.read_token_files(spark, output)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -125,9 +125,3 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(read_corpus_table(spark, data_dir))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
-
-
-def _output(spark: SparkSession, output: str | None, purpose: str) -> str:
-    output = output or new_folder(spark, purpose)
-    log.info("writing the %s to %s", purpose, output)
-    return output
