@@ -15,7 +15,7 @@ from faultsieve.llm import mixing, packing, pseudonyms, quality, simhash
 from faultsieve.llm.domains import fit_domain_classifier
 from faultsieve.llm.queries import PACKED_END_ID, pseudonym_secret, read_corpus_table, read_domain_labels
 from faultsieve.llm.tokens import vocabulary_path
-from faultsieve.sources.storage import new_folder, store
+from faultsieve.sources.storage import output_folder, store
 
 log = logging.getLogger("faultsieve.llm.pipeline")
 
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to ``output/<stage>`` and read from there."""
-    output = output or new_folder(spark, "corpus")
+    output = output_folder(spark, output, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
