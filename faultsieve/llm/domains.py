@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsieve.functions.arrays import constant
@@ -48,13 +48,8 @@ class DomainClassifier:
             sum((F.col("evidence")[place] * slope for place, slope in enumerate(slopes)), F.lit(intercept))
             for *slopes, intercept in self.calibration
         ]
-        odds = let(
-            F.array(*logits).cast("array<double>"),
-            lambda values: F.transform(values, lambda logit: F.exp(logit - F.array_max(values))),
-        )
-        shares = let(odds, lambda values: F.transform(values, lambda own: own / F.aggregate(values, F.lit(0.0), F.try_add)))
-        evidence = _evidence(keyed, self.weights, len(self.domains))
-        return evidence.select("key", "rows", "tokens", shares.alias("posteriors"))
+        posteriors = _softmax(F.array(*logits).cast("array<double>")).alias("posteriors")
+        return _evidence(keyed, self.weights, len(self.domains)).select("key", "rows", "tokens", posteriors)
 
 
 def fit_domain_classifier(
@@ -95,7 +90,8 @@ def _word_weights(examples: DataFrame, domains: list[str]) -> dict[str, list[flo
     counts = materialize(counts.where(F.col("documents") >= _LEAST_DOCUMENTS_PER_WORD), "domain-words")
     totals = [(total or 0) + 1 for total in counts.agg(*map(F.sum, names)).first()]
 
-    pairs = [(F.col(name), F.col("documents") * (total / sum(totals))) for name, total in zip(names, totals, strict=True)]
+    by_chance = [F.col("documents") * (total / sum(totals)) for total in totals]
+    pairs = list(zip(map(F.col, names), by_chance, strict=True))
     significance = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in pairs)
     weights = F.array(*[F.log((seen + 1) / (expected + 1)) for seen, expected in pairs])
     telling = counts.where(significance >= LEAST_SIGNIFICANCE + 2 * len(domains)).orderBy(significance.desc(), "word")
@@ -122,8 +118,13 @@ def _evidence(keyed: DataFrame, weights: dict[str, list[float]], domains: int) -
     return weighted.groupBy("key", "tokens").agg(rows.alias("rows"), evidence.alias("evidence"))
 
 
+def _softmax(logits: Column) -> Column:
+    odds = let(logits, lambda values: F.transform(values, lambda logit: F.exp(logit - F.array_max(values))))
+    return let(odds, lambda values: F.transform(values, lambda own: own / F.aggregate(values, F.lit(0.0), F.try_add)))
+
+
 def _calibrate(evidence: np.ndarray, is_domain: np.ndarray) -> list[list[float]]:
-    """Ridge softmax regression on the sample's evidence, by accelerated steps under Böhning's bound on the curvature."""
+    """Ridge softmax regression on the sample's evidence, by accelerated steps under Böhning's curvature bound."""
     inverse_bound = np.linalg.inv(evidence.T @ evidence / 2 + np.eye(evidence.shape[1]))
     fitted = ahead = np.zeros((evidence.shape[1], is_domain.shape[1]))
     for step in range(_CALIBRATION_STEPS):

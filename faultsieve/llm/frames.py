@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """Only ``doc_id``, ``text`` and the given columns, so that no other name can clash with a working column."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
 def words(text: Column) -> Column:

@@ -21,7 +21,9 @@ class BidirectionalGru:
     shapes: tuple[neural.Shape, ...]
 
     @classmethod
-    def random(cls, symbols: int, labels: int, embedding: int, hidden: int, random: np.random.Generator) -> BidirectionalGru:
+    def random(
+        cls, symbols: int, labels: int, embedding: int, hidden: int, random: np.random.Generator
+    ) -> BidirectionalGru:
         """The parts are the embeddings, the input and recurrent weights of the gates, and the output weights.
 
         Every symbol has a free embedding, which serves the gates as their bias too.

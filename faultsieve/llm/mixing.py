@@ -9,6 +9,7 @@ leaves the executors. Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,7 @@ def plan_mixture(
     max_rate: float = MAX_RATE,
     seed: int = 0,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``tokens``, a map of ``posteriors``, its ``rate``, its ``copies``, ``rows`` and ``key``.
+    """Per document: ``doc_id``, ``tokens``, a map of ``posteriors``, ``rate``, ``copies``, ``rows`` and ``key``.
 
     ``targets`` are relative weights; a domain that they leave out gets none, and the weight of one that the corpus
     lacks goes to the others. ``budget`` is the mixture's tokens as a multiple of the corpus's, and None asks for the
@@ -48,7 +49,7 @@ def plan_mixture(
     without words weigh nothing. If no domain with a weight has any tokens, every rate is 1.
     """
     if min(targets.values(), default=0) < 0 or not any(targets.values()) or max_rate <= 0 or (budget or 0) < 0:
-        raise ValueError("weights and budget must not be negative, and some weight and the greatest rate must be above 0")
+        raise ValueError("weights and budget must not be negative, and some weight and max_rate must be above 0")
     members = materialize(classifier.posteriors(docs), "posteriors")
     rated = fit_rates(members, [targets.get(domain, 0.0) for domain in classifier.domains], budget, max_rate)
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
@@ -97,12 +98,12 @@ def fit_rates(
     # Asking a domain for more than it can give would only drag the documents of other domains along.
     wanted = {place: min(share * size, max_rate * available[place]) for place, share in shares.items()}
 
-    rate, before = F.lit(min(size / sum(available), max_rate)), None
+    rate, before = F.lit(min(size / sum(available), max_rate)), dict.fromkeys(present, math.inf)
     for step in range(MOST_STEPS + 1):
         totals = _expected_tokens(members, rate, len(weights))
         # Rounding hides the order in which partial sums were added.
         residuals = {place: round((totals[place] - wanted[place]) / available[place], 9) for place in present}
-        if step == MOST_STEPS or before and all(abs(residuals[place] - before[place]) <= tolerance for place in present):
+        if step == MOST_STEPS or all(abs(residuals[place] - before[place]) <= tolerance for place in present):
             break
         gradient = sum(F.col("posteriors")[place] * residual for place, residual in residuals.items())
         rate, before = F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate))), residuals

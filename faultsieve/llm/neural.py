@@ -12,7 +12,8 @@ Shape = tuple[int, ...]
 
 def random_weights(shapes: Sequence[Shape], scales: Sequence[float], random: np.random.Generator) -> np.ndarray:
     """One vector that holds a normal array of each shape, with the given standard deviation."""
-    return joined([random.normal(0, scale, shape) for shape, scale in zip(shapes, scales, strict=True)]).astype(np.float32)
+    arrays = [random.normal(0, scale, shape) for shape, scale in zip(shapes, scales, strict=True)]
+    return joined(arrays).astype(np.float32)
 
 
 def parts(weights: np.ndarray, shapes: Sequence[Shape]) -> list[np.ndarray]:
@@ -26,7 +27,7 @@ def joined(arrays: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn logits into probabilities, in place. Classes run along the last axis but one, and examples along the last."""
+    """Turn logits into probabilities, in place. Classes run along the last axis but one."""
     logits -= logits.max(axis=-2, keepdims=True)
     np.exp(logits, out=logits)
     logits *= 1 / logits.sum(axis=-2, keepdims=True)

@@ -94,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its packed ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """Per ``sequence_id``, its packed ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),

@@ -93,10 +93,11 @@ class MaskedModel:
         """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` summed over all tokens, and ``pseudo_perplexity``.
 
         Only the text is read, so equal texts score alike. One without tokens, such as a null or empty one, has the
-        sum 0 and a null perplexity.
+        sum 0 and a null perplexity. Both tails deserve a look: garbled text is perplexing, and repetitive text is not.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        sums = _binary_texts(docs).mapInArrow(partial(_score, shared), "doc_id long, n_tokens long, log_likelihood double")
+        schema = "doc_id long, n_tokens long, log_likelihood double"
+        sums = _binary_texts(docs).mapInArrow(partial(_score, shared), schema)
         return sums.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
     def log_probabilities(self, slots: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -214,6 +215,7 @@ def _sum_over_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]],
 
     total, schema = np.zeros(size), "block long, values binary"
     blocks = np.array_split(total, _SUM_BLOCKS)
-    for block, values in rows.select("text").mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema).collect():
+    summed = rows.select("text").mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema)
+    for block, values in summed.collect():
         blocks[block] += np.frombuffer(values)
     return total

@@ -153,7 +153,7 @@ FORMATS = (
 
 
 def pseudonymized(text: Column, secret: str, reverse: bool = False) -> Column:
-    """A struct of the new ``text`` and its ``spans``: each pseudonym's ``kind``, ``start`` and ``stop``, in code points.
+    """A struct of the new ``text`` and its ``spans``: a ``kind``, ``start`` and ``stop``, in code points.
 
     A text without a valid value is unchanged and has no spans; so is a null or empty one. Of overlapping values the
     first wins, and then the longest. Only dates can change in length. A date with slashes or hyphens that could be
@@ -171,7 +171,7 @@ def pseudonymized(text: Column, secret: str, reverse: bool = False) -> Column:
 
 
 def pseudonymize_documents(docs: DataFrame, secret: str) -> DataFrame:
-    """Every row with its ``text`` pseudonymized and ``n_chars``, where it is filled, kept true. Nothing else changes."""
+    """Every row with its ``text`` pseudonymized and ``n_chars``, where it is filled, kept true."""
     changed = docs.withColumn("text", pseudonymized(F.col("text").cast("string"), secret)["text"])
     if "n_chars" not in docs.columns:
         return changed

@@ -144,16 +144,18 @@ def fit_fences(measured: DataFrame, signals: Sequence[Signal], spreads: float, l
     """
     counts = sorted({name for signal in signals for name in (signal.count, signal.per)})
     different = measured.where("not base_failed").select(*GROUP, *counts).distinct()
+    quartiles = [F.percentile_approx(one.value, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(one.name) for one in signals]
     sketched = different.rollup(*GROUP).agg(
         (len(GROUP) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count("*").alias("documents"),
-        *[F.percentile_approx(signal.value, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(signal.name) for signal in signals],
+        *quartiles,
     )
 
     def fence(signal: Signal) -> Column:
         lower, median, upper = (F.col(signal.name)[place] for place in range(3))
         reach = spreads * F.greatest(F.least(median - lower, upper - median), F.lit(signal.least_spread))
-        return F.struct((median - reach if signal.low_is_bad else F.lit(0.0)).alias("low"), (median + reach).alias("high"))
+        low = median - reach if signal.low_is_bad else F.lit(0.0)
+        return F.struct(low.alias("low"), (median + reach).alias("high"))
 
     trusted = sketched.where((F.col("documents") >= least_group) | (F.col("depth") == 0))
     return trusted.select(*GROUP, "depth", "documents", F.array(*map(fence, signals)).alias("fences"))

@@ -53,14 +53,17 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 
 def soft_domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domain posteriors, and the rate and copies that give a corpus of equal size the target weights."""
+    """Each document's domain posteriors, and its rate and copies in a mixture with the target weights."""
     docs = read_corpus_table(spark, data_dir)
     classifier = fit_domain_classifier(docs, read_domain_labels(spark, data_dir))
     return mixing.plan_mixture(docs, classifier, DOMAIN_WEIGHTS).drop("key")
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A fifth of them, chosen by a checksum of the id, is held out of training."""
+    """Each document's predicted language. A fifth of them, chosen by a checksum of the id, is held out of training.
+
+    A document without an id is in no fold: it trains nothing, and its ``held_out`` is null.
+    """
     docs = read_corpus_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == 0
     predictions = fit_language_identifier(docs.where(~held_out)).predict(docs)
@@ -74,12 +77,12 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Shuffle the documents into 24 shards of equal row counts, and list what the written shards hold."""
+    """Shuffle the documents into 24 shards of equal row counts, and list what these hold. A null text has no bytes."""
     written = sharding.write_shards(read_corpus_table(spark, data_dir), output_folder(spark, output, "shards"), SHARDS)
     return written.select(
         "record.doc_id",
         sharding.record_size(F.col("record.text")).alias("size"),
-        F.crc32(F.col("record.text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("record.text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

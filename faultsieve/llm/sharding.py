@@ -34,7 +34,7 @@ def record_size(text: Column) -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Shuffle all rows into the new folders ``path/shard=<n>``, and return ``record``, ``slot`` and ``shard`` from there.
+    """Shuffle all rows into new folders ``path/shard=<n>``, and return their ``record``, ``slot`` and ``shard``.
 
     ``record`` is a struct of all columns of a row, whatever their names. The shards' row counts are at most one apart,
     and slots count from 0 without gaps, in the order of a shard's file names and rows. Every row is placed once: also

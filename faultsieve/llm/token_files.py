@@ -63,7 +63,8 @@ class Segment:
 
     def to_bytes(self) -> bytes:
         coded = self.coded
-        sizes = (coded.escapes.itemsize, coded.block_ids, len(self.ends), coded.size, len(coded.words), len(coded.escapes))
+        counts = (len(self.ends), coded.size, len(coded.words), len(coded.escapes))
+        sizes = (coded.escapes.itemsize, coded.block_ids, *counts)
         doc_ids, is_null = self.doc_ids.fill_null(0).to_numpy(), self.doc_ids.is_null().to_numpy(zero_copy_only=False)
         arrays = (doc_ids, self.ends, coded.word_offsets, coded.escape_offsets, coded.words, coded.escapes, is_null)
         body = b"".join(array.astype(kind).tobytes() for array, (kind, _) in zip(arrays, _layout(*sizes), strict=True))
@@ -107,10 +108,11 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and its ``ids`` packed as 32-bit integers."""
+    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and its packed ``ids``."""
     index = spark.read.schema(f"{_SEGMENTS}, start long").parquet(f"{escape_glob(path)}/index")
     spread = index.repartition(tasks_for(spark, index.count(), _SEGMENTS_PER_TASK), "start")
-    return spread.mapInArrow(partial(_read_segments, _uri(spark, path)), "doc_id long, start long, n_tokens long, ids binary")
+    read = partial(_read_segments, _uri(spark, path))
+    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _layout(escape_bytes: int, block_ids: int, docs: int, ids: int, words: int, escapes: int) -> list[tuple[str, int]]:

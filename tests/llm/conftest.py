@@ -11,7 +11,8 @@ def few_partitions(setting):
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus") / "odd rows"
-    labels = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 1, 1), (3, None, None), (4, 1, 0), (20, 0, 0), (None, 1, 0), (99, 1, 1)]
+    labels = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 1, 1), (3, None, None), (4, 1, 0)]
+    labels += [(20, 0, 0), (None, 1, 0), (99, 1, 1)]
     write_table(folder, labels, "labels")
     return write_table(folder, odd_documents())
 

@@ -33,7 +33,8 @@ def brute_force(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     least = least_reachable(ids, ids[np.argwhere(linked)])
-    return {vec_id: (links - 1, least[vec_id], least[vec_id] == vec_id) for vec_id, links in zip(ids, linked.sum(axis=1), strict=True)}
+    counted = zip(ids, linked.sum(axis=1) - 1, strict=True)
+    return {vec_id: (links, least[vec_id], least[vec_id] == vec_id) for vec_id, links in counted}
 
 
 def test_small_windows_and_tiles_find_what_all_pairs_would(spark, setting, tmp_path):

@@ -48,7 +48,7 @@ def test_targets_out_of_reach_give_the_least_squares_optimum(spark, members, cap
 def test_the_classifier_generalises_from_a_bounded_sample(spark, tmp_path):
     chance = random.Random(1)
     topics = [chance.choices(list(TOPICS), [4, 2, 1])[0] for _ in range(900)]
-    texts = [f"{prose(number)} {' '.join(chance.sample(TOPICS[topic].split(), 2))}" for number, topic in enumerate(topics)]
+    texts = [" ".join([prose(n), *chance.sample(TOPICS[topic].split(), 2)]) for n, topic in enumerate(topics)]
     docs = table(spark, tmp_path, [*(document(*entry) for entry in enumerate(texts)), document(900, "court oven")])
     labelled = small_table(spark, [*enumerate(topics[:700]), (None, "law"), (3, None)], "doc_id long, domain string")
     classifier = fit_domain_classifier(docs, labelled, sample_documents=400)
@@ -56,7 +56,8 @@ def test_the_classifier_generalises_from_a_bounded_sample(spark, tmp_path):
 
     scored = classifier.posteriors(docs)
     assert not [step for step in ("Python", "Arrow", "ExistingRDD") if step in physical_plan(scored)]
-    posteriors = {row.key.doc_id: dict(zip(classifier.domains, row.posteriors, strict=True)) for row in scored.collect()}
+    found = scored.select("key.doc_id", "posteriors").collect()
+    posteriors = {doc_id: dict(zip(classifier.domains, shares, strict=True)) for doc_id, shares in found}
     assert all(posteriors[number][topics[number]] > 0.9 for number in range(700, 900))
     assert min(posteriors[900]["law"], posteriors[900]["food"]) > 0.1
     assert sum(posteriors[900].values()) == pytest.approx(1)
@@ -82,7 +83,8 @@ def test_the_largest_mixture_without_repeats_keeps_all_of_the_scarce_domain(spar
 
 def test_odd_rows_and_labels_each_get_a_plan(spark, odd_corpus):
     plan = queries.soft_domain_mixture(spark, odd_corpus).collect()
-    assert Counter((row.doc_id, row.rows) for row in plan) == Counter((doc[0], n) for doc, n in Counter(odd_documents()).items())
+    expected = Counter((doc[0], rows) for doc, rows in Counter(odd_documents()).items())
+    assert Counter((row.doc_id, row.rows) for row in plan) == expected
     assert all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in plan)
     assert all(sum(row.posteriors.values()) == pytest.approx(1) for row in plan)
 

@@ -47,7 +47,8 @@ def test_a_token_has_its_slot_wherever_it_stands(texts):
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     start = WindowNetwork.random(inputs=5, neighbours=4, embedding=2, hidden=3, class_shares=np.ones(4) / 4, seed=0)
-    weights, contexts, classes = random.normal(size=len(start.weights)), random.integers(5, size=(9, 4)), np.arange(9) % 4
+    weights = random.normal(size=len(start.weights))
+    contexts, classes = random.integers(5, size=(9, 4)), np.arange(9) % 4
 
     def loss(change):
         return -WindowNetwork(weights + change, start.shapes).log_probabilities(contexts, classes).sum()
@@ -63,11 +64,12 @@ def test_the_vocabulary_counts_every_token_of_the_corpus(model, training_texts):
 
 
 def test_the_hidden_token_has_a_proper_distribution_that_it_cannot_see(model):
-    one, other = (model.vocabulary.contexts(*token_slots(pa.array([f"the red {word} ran home"])))[2] for word in ("fox", "q"))
+    vocabulary = model.vocabulary
+    one, other = vocabulary.contexts(*token_slots(pa.array(["the red fox ran home", "the red q ran home"])))[[2, 7]]
     assert one.tolist() == other.tolist()
-    classes = np.arange(len(model.vocabulary.class_shares))
+    classes = np.arange(len(vocabulary.class_shares))
     of_class = model.network.log_probabilities(np.tile(one, (len(classes), 1)), classes)
-    assert np.exp(of_class[model.vocabulary.classes] + model.vocabulary.within_class).sum() == pytest.approx(1, abs=1e-4)
+    assert np.exp(of_class[vocabulary.classes] + vocabulary.within_class).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_either_side_alone_predicts_the_token(model):
@@ -82,7 +84,8 @@ def test_unseen_fluent_text_beats_its_own_words_shuffled(spark, model, tmp_path)
     fluent = sentences("unseen")
     shuffled = " ".join(random.Random(0).sample(fluent.split(), len(fluent.split())))
     texts = [fluent, shuffled, f"{fluent}. {shuffled}"]
-    scores = sorted(model.score(table(spark, tmp_path, [document(*entry) for entry in enumerate(texts)], parts=1)).collect())
+    docs = table(spark, tmp_path, [document(*entry) for entry in enumerate(texts)], parts=1)
+    scores = sorted(model.score(docs).collect())
     assert scores[0].pseudo_perplexity < 1.2 < scores[2].pseudo_perplexity < scores[1].pseudo_perplexity
     assert scores[1].pseudo_perplexity > 20
     for text, row in zip(texts, scores, strict=True):

@@ -27,7 +27,8 @@ def test_counts_match_brute_force(spark, tmp_path):
     chance = random.Random(5)
     pieces = ["a", "b", "ab", "|", "\U0001f600", " ", " ", " ", "\n", "\r\n", "\t", " "]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 300))) for _ in range(200)]
-    texts += [numbered_words(49), numbered_words(50), "a a a", "a a a a", *(numbered_words(30) + " z" * n for n in (30, 31))]
+    texts += [numbered_words(49), numbered_words(50), "a a a", "a a a a"]
+    texts += [numbered_words(30) + " z" * repeats for repeats in (30, 31)]
     docs = [*odd_documents(), *(document(100 + number, text) for number, text in enumerate(texts))]
     found = queries.quality_rules(spark, write_table(tmp_path, docs))
     assert bag(found, "doc_id", *COUNTS) == Counter((doc_id, *plain_counts(text)) for doc_id, text, *_ in docs)

@@ -22,7 +22,7 @@ def test_every_odd_row_is_written_once(spark, odd_corpus, tmp_path):
     found = queries.shuffled_shards(spark, odd_corpus, str(tmp_path / "out"))
     check_places(found.collect(), 24)
     assert bag(found, "doc_id", "size", "text_crc32", "law", "grown_shard") == Counter(
-        (doc_id, len((text or "").encode()) + 8, None if text is None else zlib.crc32(text.encode()), "rows", None)
+        (doc_id, len((text or "").encode()) + 8, zlib.crc32((text or "").encode()), "rows", None)
         for doc_id, text, *_ in odd_documents()
     )
     assert as_documents(spark.read.parquet(str(tmp_path / "out")).select("record.*")) == Counter(odd_documents())

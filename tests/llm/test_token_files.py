@@ -12,7 +12,8 @@ from faultsieve.llm import queries, simple8b, token_files
 from faultsieve.llm.tokens import pack_ids, vocabulary_path
 from tests.llm.corpus import bag, odd_documents, token_ids
 
-stretches = st.tuples(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.sampled_from([1, 2, 7, 300]))
+ids_of_any_width = st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))
+stretches = st.tuples(ids_of_any_width, st.sampled_from([1, 2, 7, 300]))
 
 
 @settings(deadline=None)
