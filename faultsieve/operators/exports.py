@@ -50,7 +50,7 @@ def parse_lines(judged: DataFrame, width: int) -> DataFrame:
     line, is_valid = F.col("line_text"), F.col("reason").isNull()
     cells = F.transform(
         text.csv_reading_fields(line, width),
-        lambda field, place: F.when(field != "", F.struct(place.alias("col_no"), field.cast("double").alias("reading"))),
+        lambda field, at: F.when(field != "", F.struct(at.alias("col_no"), field.cast("double").alias("reading"))),
     )
     unit = F.struct(
         text.csv_id(line).alias("id"), text.csv_label(line).alias("response"), F.array_compact(cells).alias("cells")

@@ -29,7 +29,7 @@ def rank_importance(
     """Rank blocks, stations and single features, each ``level`` by itself, by their share of the model's gain.
 
     A station has the gain of its sensors, its categorical columns, its presence flag and its time spent.
-    ``features_used`` counts those of them that any tree splits on. Of the single features only the used ones are listed.
+    ``features_used`` counts those that any tree splits on. Of the single features only the used ones are listed.
     """
     gains = small_table(
         spark,

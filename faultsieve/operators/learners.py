@@ -67,7 +67,7 @@ def boosted_trees(
 
 
 def boosted_grid(**values: Sequence) -> list[GBTClassifier]:
-    """A learner for each combination of values of the settings of ``boosted_trees``. The last setting varies fastest."""
+    """A learner for each combination of these settings of ``boosted_trees``. The last one varies fastest."""
     return [boosted_trees(**dict(zip(values, chosen, strict=True))) for chosen in product(*values.values())]
 
 

@@ -59,7 +59,7 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_category_stations(spark: SparkSession, data_dir: str) -> dict[int, str | None]:
-    """The station of each categorical column, in column order. It is None where ``categorical_columns`` does not say."""
+    """The station of each categorical column, in column order; None where ``categorical_columns`` does not say."""
     stations = dict.fromkeys(range(1, CATEGORY_COLUMNS.get(spark) + 1))
     try:
         table = read_table(spark, data_dir, "categorical_columns")

@@ -70,8 +70,9 @@ def test_stored_marks_let_trees_learn_zero_against_missing(spark, small_data, tm
     result = training.missing_aware_model(spark, data, learner=stumps)
     zeros = f"select id, len(list_filter(xs, lambda x: x = 0)) as zeros from ({features_sql.SPARSE_ROWS})"
     assert_same(result.select("id", "zeros"), query(data, zeros))
-    outcomes = result.selectExpr("usage = 'holdout'", "response", "score > 0.5", "score_without_zeros > 0.5").distinct()
-    assert rows(outcomes) == [(False, 0, None, None), (False, 1, None, None), (True, 0, False, False), (True, 1, True, False)]
+    outcomes = result.where("usage = 'holdout'").selectExpr("response", "score > 0.5", "score_without_zeros > 0.5")
+    assert rows(outcomes.distinct()) == [(0, False, False), (1, True, False)]
+    assert result.where("usage != 'holdout' and coalesce(score, score_without_zeros) is not null").isEmpty()
 
 
 def test_the_winner_of_the_search_is_fitted_on_its_own_kept_units(spark, medium_data, stumps):
