@@ -13,8 +13,8 @@ from itertools import count
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
-# About 60 MB for each Python worker.
-CACHED_WORDS = 400_000
+# About 100 MB for each Python worker.
+CACHED_WORDS = 690_000
 
 _LONGEST_CACHED = 48
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
