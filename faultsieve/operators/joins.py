@@ -25,21 +25,32 @@ def join_units(left: DataFrame, right: DataFrame, how: str = "inner", right_rows
     return left.join(right.hint("broadcast" if is_small else "merge"), "id", how)
 
 
-def lookup(facts: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    table_rows: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join facts, among which a key may be hot, to a stored table that has one row per key.
 
     A table within the broadcast limit is broadcast, and the facts stay where they are. Of a larger one only
-    the rows of the hot keys are broadcast, and the remaining facts, now free of skew, are shuffled.
+    the rows of the hot keys are broadcast, and the remaining facts, now free of skew, are shuffled. Where the
+    facts are costly to read, ``key_counts`` can tell the ``count`` of each of their keys from a narrower table.
     """
     keys = list(keys)
     limit = BROADCAST_ROWS.get(table.sparkSession)
     if table_rows <= limit:
         return facts.join(F.broadcast(table), keys, how)
 
-    # As a struct, a key with a null in it equals itself, so it too can be found hot and kept out of the shuffle.
-    counts = facts.groupBy(F.struct(*keys).alias("_hot_key")).count()
-    frequent = counts.where(F.col("count") * min(HOT_KEYS, limit) > facts.count())
-    hot_keys = F.broadcast(checkpoint(frequent.select("_hot_key")))
+    counts = facts.groupBy(*keys).count() if key_counts is None else key_counts
+    total = facts.count() if key_counts is None else counts.agg(F.sum("count")).first()[0]
+    frequent = counts.where(F.col("count") * min(HOT_KEYS, limit) > total)
+    # As a struct, a key with a null in it equals itself, so it too can be kept out of the shuffle.
+    hot_keys = F.broadcast(checkpoint(frequent.select(F.struct(*keys).alias("_hot_key"))))
+    if hot_keys.isEmpty():
+        return facts.join(table.hint("merge"), keys, how)
     is_hot = F.struct(*keys) == F.col("_hot_key")
     hot_rows = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
     hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_rows, keys, how)
