@@ -70,8 +70,8 @@ def embedding_groups(
     members = materialize(members.withColumn("root", F.coalesce("root", "id")), "linked-vectors")
     found = materialize(_count_links(members, threshold, tile), "link-counts")
 
-    component = F.coalesce("component_id", "vec_id")
-    return lookup(rows.select("vec_id", "key"), found, found.count(), ["key"], "left").select(
+    keys, component = materialize(rows.select("vec_id", "key"), "vector-keys"), F.coalesce("component_id", "vec_id")
+    return lookup(keys, found, found.count(), ["key"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

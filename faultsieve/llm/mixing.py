@@ -69,7 +69,8 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     key, copies = free_name(docs, "key"), free_name(docs, "copies")
     changes = plan.where("copies != 1").select(F.col("key").alias(key), F.col("copies").alias(copies))
     changes = materialize(changes, "copies")
-    counted = lookup(docs.withColumn(key, content_key()), changes, changes.count(), [key], "left")
+    key_counts = plan.select(F.col("key").alias(key), F.col("rows").alias("count"))
+    counted = lookup(docs.withColumn(key, content_key()), changes, changes.count(), [key], "left", key_counts)
     repeated = counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1)))))
     return repeated.select(*own_columns(docs))
 

@@ -63,13 +63,12 @@ def judge_quality(
     """
     measured = materialize(measure(docs), "quality-counts")
     fences = materialize(fit_fences(measured, signals, spreads, least_group), "quality-fences")
-    fence_rows = fences.count()
 
     candidates = []
     for depth in range(len(GROUP), 0, -1):
         group = F.struct(*GROUP[:depth])
         own = fences.where(F.col("depth") == depth).select(group.alias("group"), F.col("fences").alias(f"at_{depth}"))
-        measured = lookup(measured.withColumn("group", group), own, fence_rows, ["group"], "left").drop("group")
+        measured = lookup(measured.withColumn("group", group), own, own.count(), ["group"], "left").drop("group")
         candidates.append(f"at_{depth}")
     corpus = fences.where("depth = 0").first()
 
@@ -88,10 +87,10 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows that ``judge_quality`` keeps under these settings, with all their columns."""
     key = free_name(docs, "key")
-    verdicts = judge_quality(docs, **settings)
-    rejected = materialize(verdicts.where("not kept").select(F.col("key").alias(key)).distinct(), "rejected")
-    keyed = docs.withColumn(key, content_key(*GROUP))
-    return lookup(keyed, rejected, rejected.count(), [key], "left_anti").select(*own_columns(docs))
+    verdicts = judge_quality(docs, **settings).select(F.col("key").alias(key), "kept")
+    rejected = materialize(verdicts.where("not kept").select(key).distinct(), "rejected")
+    keyed, key_counts = docs.withColumn(key, content_key(*GROUP)), verdicts.groupBy(key).count()
+    return lookup(keyed, rejected, rejected.count(), [key], "left_anti", key_counts).select(*own_columns(docs))
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
 
     totals = with_running_totals(draws.groupBy(bucket).count(), ["count"], ["bucket"])
     starts = totals.select("bucket", (F.col("count_so_far") - F.col("count")).alias("position"))
-    scattered = lookup(records.select(bucket, "draw", "record"), starts, buckets, ["bucket"])
+    scattered = lookup(records.select(bucket, "draw", "record"), starts, buckets, ["bucket"], key_counts=totals)
 
     # A task takes adjacent buckets, so that it writes one stretch of the order, to one shard or few.
     tasks = min(buckets, tasks_for(spark, size, _BUCKETS_PER_TASK * bucket_bytes))
