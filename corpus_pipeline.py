@@ -6,6 +6,7 @@ with the columns that they were given. An empty input gives an empty result.
 
 from __future__ import annotations
 
+import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from faultsieve.llm import mixing, packing, pseudonyms, quality, simhash
 from faultsieve.llm.domains import fit_domain_classifier
 from faultsieve.llm.queries import PACKED_END_ID, pseudonym_secret, read_corpus_table, read_domain_labels
 from faultsieve.llm.tokens import vocabulary_path
+from faultsieve.session import open_session
 from faultsieve.sources.storage import output_folder, store
 
 log = logging.getLogger("faultsieve.llm.pipeline")
@@ -68,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
         log.info("wrote %s/%s", output, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and labels")
+    parser.add_argument("-o", "--output", required=True, help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("faultsieve").setLevel(logging.INFO)
+    run(open_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
