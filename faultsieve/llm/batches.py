@@ -51,11 +51,3 @@ def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts when items of these lengths are laid end to end."""
     return np.cumsum(lengths) - lengths
-
-
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """A well-mixed unsigned 64-bit hash of each number: the finaliser of SplitMix64."""
-    mixed = numbers.astype(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)

@@ -1,55 +1,48 @@
-"""Connected components by alternating star operations, made aware of partitions.
+"""Connected components by alternating stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 
-The alternation is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), and never adds to the
-number of links. As in Park et al., "Partition Aware Connected Component Computation in Distributed Systems" (2016),
-nodes are hashed into parts, and the members of a component within one part hang on one of them. So a component of any
-size has about one link per part at its root, and no task ever holds all of it.
+Every link points from a node to a lesser parent. The small star deals links by their node and unites them in each task.
+The large star moves each link up to its parent's least parent. That is a join, in which the roots of large components
+are hot keys and are looked up without a shuffle. So no task ever holds a component, and the links never grow in number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.llm.batches import scramble
 from faultsieve.llm.frames import materialize, tasks_for
+from faultsieve.operators.joins import lookup
 
 LINKS = "node long, parent long"
 LINKS_PER_PART = 500_000
 
-_DEALT_LINKS = f"part long, {LINKS}"
-
 
 def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """For every linked ``node`` but the least of each component, that least node as its ``root``.
 
-    ``links`` has two columns of ids that are not null. Their direction, repeats and loops make no difference.
+    ``links`` has two columns of ids that are not null. Their direction, repeats and loops make no difference. The links
+    of one id to lesser ones meet in a task, so give spanning links of a group rather than all its pairs.
     """
-    links = materialize(links.toDF("node", "parent").where("node != parent"), "links")
+    downward = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
+    links = materialize(downward.where("node != parent"), "links")
     count = links.count()
     if count == 0:
         return links.toDF("node", "root")
-    parts = tasks_for(links.sparkSession, count, links_per_part)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = _ends(batch)
-            node, parent = np.maximum(one, other), np.minimum(one, other)
-            yield pa.record_batch({"part": _part(node, parts), "node": node, "parent": parent})
+    part = F.pmod(F.xxhash64("node"), F.lit(tasks_for(links.sparkSession, count, links_per_part)))
 
     while True:
-        dealt = links.select("node", "parent").mapInArrow(deal, _DEALT_LINKS)
-        stars = dealt.groupBy("part").applyInArrow(lambda table: _small_star(table, parts), _DEALT_LINKS)
-        lifted = stars.groupBy("part").applyInArrow(
-            lambda table: _large_star(table, parts), f"{LINKS}, root long, settled boolean"
-        )
-        links = materialize(lifted, "stars")
-        if links.agg(F.bool_and("settled")).first()[0]:
-            return links.select("node", "root")
+        stars = links.groupBy(part).applyInArrow(_small_star, LINKS)
+        # A node gets at most one parent from each part.
+        hung = materialize(stars.groupBy("node").agg(F.collect_set("parent").alias("parents")), "stars")
+        nodes, most_parents = hung.agg(F.count("*"), F.max(F.size("parents"))).first()
+
+        least = hung.select(F.col("node").alias("parent"), F.array_min("parents").alias("above"))
+        lifted = lookup(hung.select("node", F.explode("parents").alias("parent")), least, nodes, ["parent"], "left")
+        if most_parents == 1 and not lifted.where("above is not null").count():
+            return least.toDF("node", "root")
+        links = lifted.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def unite(least: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -61,7 +54,8 @@ def unite(least: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return least
         left, right, least = left[apart], right[apart], least.copy()
         np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-        least = _tops(least)
+        while not np.array_equal(higher := least[least], least):
+            least = higher
 
 
 def spanning_links(ids: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
@@ -70,60 +64,6 @@ def spanning_links(ids: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": ids[linked], "parent": ids[least[linked]]})
 
 
-def _small_star(links: pa.Table, parts: int) -> pa.Table:
-    """Unite a part's nodes with their lesser neighbours. Each new link is dealt to the parts of both its ends."""
-    ids, node, parent = _numbered(links)
-    own, part = np.arange(len(ids)), _part(ids, parts)
-    least = unite(own, node, parent)
-    _, first, group = np.unique(least * parts + part, return_index=True, return_inverse=True)
-    least_of_part = first[group]
-    target = np.where(least_of_part == own, least, least_of_part)
-
-    moved = np.flatnonzero(target != own)
-    across = moved[part[moved] != part[target[moved]]]
-    sent = np.concatenate([moved, across])
-    to = np.concatenate([part[moved], part[target[across]]])
-    return pa.table({"part": to, "node": ids[sent], "parent": ids[target[sent]]})
-
-
-def _large_star(links: pa.Table, parts: int) -> pa.Table:
-    """Hand the children that a part's nodes have in other parts on to their furthest ancestor in sight.
-
-    A part is settled if none of its nodes has two parents, and none has both a parent and a child elsewhere. Once
-    that holds for all parts, the furthest ancestor in sight is the root.
-    """
-    ids, node, parent = _numbered(links)
-    is_own = _part(ids, parts) == links["part"][0].as_py()
-    least_parent = np.arange(len(ids))
-    upward = is_own[node]
-    np.minimum.at(least_parent, node[upward], parent[upward])
-    top = _tops(least_parent)[parent]
-    lifted = np.where(upward, parent, top)
-    settled = np.array_equal(lifted, parent) and np.array_equal(least_parent[node[upward]], parent[upward])
-
-    mine = is_own[parent]
-    result = {"node": ids[node[mine]], "parent": ids[lifted[mine]], "root": ids[top[mine]]}
-    if not settled and not mine.any():
-        # The verdict needs a row to travel in. A repeated link changes no component.
-        result = {"node": ids[node[:1]], "parent": ids[least_parent[node[:1]]], "root": ids[top[:1]]}
-    return pa.table(result | {"settled": np.full(len(result["node"]), settled)})
-
-
-def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in rising order, and both ends of the distinct links as places among them."""
-    ids, places = np.unique(np.concatenate(_ends(links)), return_inverse=True)
-    return ids, *np.divmod(np.unique(places[: len(links)] * len(ids) + places[len(links) :]), len(ids))
-
-
-def _ends(links: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return links["node"].to_numpy(), links["parent"].to_numpy()
-
-
-def _part(ids: np.ndarray, parts: int) -> np.ndarray:
-    return (scramble(ids) % np.uint64(parts)).astype(np.int64)
-
-
-def _tops(parents: np.ndarray) -> np.ndarray:
-    while not np.array_equal(grandparents := parents[parents], parents):
-        parents = grandparents
-    return parents
+def _small_star(links: pa.Table) -> pa.Table:
+    ids, ends = np.unique([links["node"].to_numpy(), links["parent"].to_numpy()], return_inverse=True)
+    return pa.table(spanning_links(ids, unite(np.arange(len(ids)), *ends.reshape(2, -1))))

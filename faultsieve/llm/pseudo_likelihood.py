@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.llm.batches import scramble, text_bytes, text_slices
+from faultsieve.llm.batches import text_bytes, text_slices
 from faultsieve.llm.frames import texts, uniform
 from faultsieve.llm.neural import Adam
 from faultsieve.llm.window_network import WindowNetwork
@@ -149,7 +149,7 @@ def token_slots(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.cumsum(terms)
     hashes = (sums[last] - sums[first] + terms[first]) * _powers(pow(_HASH_BASE, -1, 2**64), len(data))[first]
     endings = data[np.maximum(last - 1, first)].astype(np.uint64) << 8 | data[last]
-    slots = scramble(hashes) & (SLOTS - ENDINGS) | scramble(endings) & (ENDINGS - 1)
+    slots = _scramble(hashes) & (SLOTS - ENDINGS) | _scramble(endings) & (ENDINGS - 1)
     return slots.astype(np.intp), np.repeat(np.arange(len(text)), np.diff(np.searchsorted(first, bounds)))
 
 
@@ -157,6 +157,14 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
 
 
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    """A well-mixed unsigned 64-bit hash of each number: the finaliser of SplitMix64."""
+    mixed = numbers.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> 31)
+
+
 def _binary_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).withColumn("text", F.col("text").cast("binary"))
 
