@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source. Everything runs as Spark SQL expressions.
 
-Texts are measured once, inside their rows. Mergeable quantile sketches then give the quartiles of every signal per
-language and source, and a document is rejected if a signal lies far out for its own group. The limits are fences, not
-percentiles, so a clean group loses nothing.
+Texts are measured once, inside their rows. KLL quantile sketches (Karnin, Lang and Liberty, 2016) of every signal are
+merged per language and source, and on into those of each language and of the corpus. A document is rejected if a signal
+lies far out for its own group. The limits are fences, not percentiles, so a clean group loses nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ MOST_REPEATED_PERCENT = 50
 FENCE_SPREADS = 8.0
 # A group with fewer different documents borrows the fences of its language, and that those of the whole corpus.
 LEAST_GROUP = 30
-# The sketches err by at most one part in this many of a group's ranks.
-SKETCH_ACCURACY = 1000
+
+# The tasks' sketches of a group are merged in this many lanes first, so that no task merges all those of a hot source.
+_MERGE_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -139,19 +140,22 @@ def fit_fences(measured: DataFrame, signals: Sequence[Signal], spreads: float, l
 
     All documents that pass the base rules go into the sketches. Those with equal counts go in once, so that a flood
     of copies cannot set the norm. The spread is the distance from the median to the nearer quartile, which stays put
-    while junk makes up less than half of a group.
+    while junk makes up less than half of a group. A sketch of more than 200 values errs at random by about 1% of the
+    ranks, so a value right at a fence may be judged differently by another run.
     """
     counts = sorted({name for signal in signals for name in (signal.count, signal.per)})
     different = measured.where("not base_failed").select(*GROUP, *counts).distinct()
-    quartiles = [F.percentile_approx(one.value, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(one.name) for one in signals]
-    sketched = different.rollup(*GROUP).agg(
-        (len(GROUP) - F.bit_count(F.grouping_id())).alias("depth"),
+    sketches = different.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*GROUP, "lane").agg(
         F.count("*").alias("documents"),
-        *quartiles,
+        *[F.kll_sketch_agg_float(signal.value.cast("float")).alias(signal.name) for signal in signals],
     )
+    merged = [F.sum("documents").alias("documents"), *[F.kll_merge_agg_float(s.name).alias(s.name) for s in signals]]
+    groups = materialize(sketches.groupBy(*GROUP).agg(*merged), "quality-sketches")
+    sketched = groups.rollup(*GROUP).agg((len(GROUP) - F.bit_count(F.grouping_id())).alias("depth"), *merged)
 
     def fence(signal: Signal) -> Column:
-        lower, median, upper = (F.col(signal.name)[place] for place in range(3))
+        ranks = map(F.lit, (0.25, 0.5, 0.75))
+        lower, median, upper = (F.kll_sketch_get_quantile_float(signal.name, rank).cast("double") for rank in ranks)
         reach = spreads * F.greatest(F.least(median - lower, upper - median), F.lit(signal.least_spread))
         low = median - reach if signal.low_is_bad else F.lit(0.0)
         return F.struct(low.alias("low"), (median + reach).alias("high"))
