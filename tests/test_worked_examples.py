@@ -21,8 +21,8 @@ def test_one_hot_drops_unseen_values(spark):
     dictionary = Dictionary.fit(entries([[5, 0, 30], [5, 7, 0], [0, -1, 10], [0, 7, 20]]))
     assert rows(dictionary.table) == [(1, 5, 0), (2, -1, 1), (2, 7, 2), (3, 10, 3), (3, 20, 4), (3, 30, 5)]
     assert rows(dictionary.encode_rows(entries([[5, 7, 40], [0, 5, 0]]))) == [(0, [0, 2], 1), (1, [], 1)]
-    common = Dictionary.fit(entries([[5, 0, 30], [5, 7, 0], [0, 7, 20]]), min_units=2)
-    assert rows(common.table) == [(1, 5, 0), (2, 7, 1)]
+    with_rare_ones = Dictionary.fit(entries([[5, 0, 30], [5, 7, 0], [0, 7, 20]]))
+    assert rows(with_rare_ones.table) == [(1, 5, 0), (2, 7, 1), (3, 20, 2), (3, 30, 3)]
 
 
 def test_the_window_reaches_further_back_than_forward(spark):
