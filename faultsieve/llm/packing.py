@@ -90,7 +90,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             "first_offset + in_run % per_sequence * length as offset",
         )
     )
-    return join_units(stored, places, right_rows=sum(counts.values())).select("whole.*", "sequence_id", "offset")
+    return join_units(stored, places).select("whole.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
