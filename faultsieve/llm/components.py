@@ -59,9 +59,11 @@ def unite(least: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(ids: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
-    """One link from each member of a local forest to its least member: all that the components depend on."""
-    linked = least != np.arange(len(least))
-    return pa.record_batch({"node": ids[linked], "parent": ids[least[linked]]})
+    """One link from each id of a local forest to the least id of its tree: all that the components depend on."""
+    least_ids = ids.copy()
+    np.minimum.at(least_ids, least, ids)
+    parents = least_ids[least]
+    return pa.record_batch({"node": ids[ids != parents], "parent": parents[ids != parents]})
 
 
 def _small_star(links: pa.Table) -> pa.Table:
