@@ -4,6 +4,9 @@ Each pass orders the vectors by the concatenated signs of its own random project
 close together, and compares each with a window of those that follow. The verified pairs of all passes are united into
 components. A window cannot see all pairs of a group that is larger than itself, so the links inside each component are
 then counted exactly.
+
+Most vectors have no near duplicate, and shuffling them once per pass would be most of the cost. So the passes first run
+on short signatures, and only the suspects, which have a similar signature in some window, are moved to be verified.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.llm.batches import runs
+from faultsieve.llm.batches import runs, text_bytes
 from faultsieve.llm.components import LINKS, connected_components, spanning_links, unite
 from faultsieve.llm.frames import let, materialize
 from faultsieve.operators.joins import join_units, lookup
@@ -29,10 +32,14 @@ WINDOW = 256
 RECALL = 0.999
 # The most vectors on either side of one exact comparison.
 TILE = 1024
+# The signs in a signature, and the chance that those of a pair right at the threshold differ too much to be noticed.
+SIGNATURE_BITS = 256
+SCREEN_MISS = 1e-6
 
 _WINDOWS_PER_BLOCK = 4
 # Passes that share a shuffle. More of them run one lot after the other, which bounds the disk in use.
 _PASSES_AT_ONCE = 12
+_ORDER = ("pass", "group", "code", "high")
 
 
 def embedding_groups(
@@ -49,7 +56,7 @@ def embedding_groups(
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least id reachable, and the row with that
     id is kept. A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or has a null
     or non-finite entry. Repeated rows are copies like any others. By default ``passes`` follows from ``RECALL`` and the
-    size of the largest label; vectors that crowd into a narrow cone need more.
+    size of the largest label; vectors that crowd into a narrow cone need more, and more of them are suspects.
     """
     if not 0 < threshold < 1 or min(window, tile) < 1:
         raise ValueError("the threshold lies between 0 and 1, and windows and tiles hold at least one vector")
@@ -61,12 +68,18 @@ def embedding_groups(
 
     largest = distinct.groupBy("group").count().agg(F.max("count")).first()[0] or 0
     numbers = range(passes or passes_needed(largest, threshold, window))
-    lots = (numbers[first : first + _PASSES_AT_ONCE] for first in numbers[::_PASSES_AT_ONCE])
-    links = [materialize(_window_links(distinct, lot, threshold, window, seed), "window-links") for lot in lots]
+    lots = [numbers[first : first + _PASSES_AT_ONCE] for first in numbers[::_PASSES_AT_ONCE]]
+    screened = [materialize(suspect_ids(distinct, lot, threshold, window, seed), "suspect-ids") for lot in lots]
+    marks = reduce(DataFrame.unionByName, screened).distinct().withColumn("suspect", F.lit(True))
+    candidates = join_units(distinct, marks, "left", sum(ids.count() for ids in screened))
+    candidates = materialize(candidates.where("suspect or copies > 1"), "candidate-vectors")
+
+    suspects = candidates.where("suspect")
+    links = [materialize(_window_links(suspects, lot, threshold, window, seed), "window-links") for lot in lots]
     roots = connected_components(reduce(DataFrame.unionByName, links)).toDF("id", "root")
 
     linked = roots.unionByName(roots.select(F.col("root").alias("id"), "root").distinct())
-    members = join_units(distinct, linked, "left").where("root is not null or copies > 1")
+    members = join_units(candidates.drop("suspect"), linked, "left").where("root is not null or copies > 1")
     members = materialize(members.withColumn("root", F.coalesce("root", "id")), "linked-vectors")
     found = materialize(_count_links(members, threshold, tile), "link-counts")
 
@@ -87,6 +100,23 @@ def passes_needed(vectors: int, threshold: float = THRESHOLD, window: int = WIND
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
+def screen_limit(threshold: float = THRESHOLD) -> int:
+    """The most bits in which the signatures of a linked pair may differ. That number is binomial, by the angle."""
+    differs, bits = math.acos(threshold) / math.pi, SIGNATURE_BITS
+    chances = [math.comb(bits, apart) * differs**apart * (1 - differs) ** (bits - apart) for apart in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - SCREEN_MISS))
+
+
+def suspect_ids(distinct: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+    """The ``id`` of each row of ``id``, ``group``, ``key`` and ``vector`` that these passes might link.
+
+    Leaving the other rows out only brings the suspects closer in each order, so a pair still shares its window.
+    """
+    hashed = _hashed(distinct, passes, seed)
+    ordered = hashed.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).select("id", "signature")
+    return ordered.mapInArrow(partial(_screen_range, window, screen_limit(threshold)), "id long").distinct()
+
+
 def _keyed(vectors: DataFrame) -> DataFrame:
     """``group`` is equal for rows that may be compared, and ``key`` for exact copies. It is null for unusable rows."""
     vector = F.col("embedding")
@@ -101,12 +131,15 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(distinct: DataFrame, passes: range, seed: int) -> DataFrame:
+    return distinct.select("id", "group", "key.high", "vector").mapInArrow(
+        partial(_sign_codes, passes, seed), "id long, group long, high long, signature binary, pass long, code long"
+    )
+
+
 def _window_links(distinct: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
     """The order is cut into blocks of equal size, whatever the labels' sizes, and each reads a window into the next."""
-    hashed = distinct.select("id", "group", "key.high", "vector").mapInArrow(
-        partial(_sign_codes, passes, seed), "id long, group long, high long, pass long, code long"
-    )
-    ranked = with_row_numbers(hashed, order_by=["pass", "group", "code", "high"])
+    ranked = with_row_numbers(_hashed(distinct, passes, seed).drop("signature"), order_by=_ORDER)
     size = _WINDOWS_PER_BLOCK * window
     blocks = F.array_distinct(F.array(F.expr(f"row_no div {size}"), F.expr(f"(row_no - {window}) div {size}")))
     placed = join_units(ranked, distinct.select("id", "vector")).select(
@@ -160,19 +193,43 @@ def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
 
 
 def _sign_codes(passes: range, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per vector and pass, the signs of 64 projections as one number, the first sign highest."""
+    """Per vector and pass: its signature, and the signs of the pass's 64 projections as a number, the first highest."""
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(pa.array(lengths == length))
             units, narrow = _unit_rows(alike["vector"]), alike.drop_columns("vector")
+            signs = pa.py_buffer(_signs(units, SIGNATURE_BITS, [seed, 0, 1]))
+            signatures = pa.Array.from_buffers(pa.binary(SIGNATURE_BITS // 8), len(alike), [None, signs])
+            narrow = narrow.append_column("signature", signatures.cast(pa.binary()))
             for number in passes:
-                planes = np.random.default_rng([seed, number]).normal(size=(length, 64))
-                codes = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel().astype(np.int64)
+                codes = _signs(units, 64, [seed, number]).view(">i8").ravel().astype(np.int64)
                 numbered = narrow.append_column("pass", pa.array(np.full(len(alike), number)))
                 yield numbered.append_column("code", pa.array(codes))
 
 
+def _signs(units: np.ndarray, bits: int, seed: list[int]) -> np.ndarray:
+    planes = np.random.default_rng(seed).normal(size=(units.shape[1], bits))
+    return np.packbits(units @ planes > 0, axis=1)
+
+
+def _screen_range(window: int, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through a sorted range. Its first and last window are suspects too, as their neighbours lie elsewhere."""
+    held: list[pa.RecordBatch] = []
+    seen = 0
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        words = text_bytes(rows["signature"])[0].view(np.uint64).reshape(len(rows), -1).T.copy()
+        suspect = np.arange(len(rows)) < (window if seen < window else 0)
+        for gap in range(1, min(window + 1, len(rows))):
+            similar = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0, dtype=np.uint16) <= limit
+            suspect[gap:] |= similar
+            suspect[:-gap] |= similar
+        yield rows.select(["id"]).filter(pa.array(suspect))
+        held, seen = [rows[-window:]], seen + len(batch)
+    yield from (last.select(["id"]) for last in held)
+
+
 def _link_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     block = block.sort_by("row_no")
     least = np.arange(len(block))

@@ -45,6 +45,27 @@ def test_small_windows_and_tiles_find_what_all_pairs_would(spark, setting, tmp_p
     assert {row.vec_id: row[1:] for row in found} == brute_force(rows)
 
 
+def test_only_vectors_with_a_near_neighbour_or_at_a_cut_are_suspects(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random, window, ranges = np.random.default_rng(1), 8, 4
+    vectors = list(random.normal(size=(900, 64)))
+    vectors += [at_cosine(vector, 0.995, random) for vector in vectors[:100]]
+    rows = table(spark, tmp_path, [(place, vector.tolist(), 0) for place, vector in enumerate(vectors)], "embeddings")
+    distinct = rows.selectExpr("vec_id id", "0L group", "named_struct('high', vec_id) key", "embedding vector")
+    suspects = {row.id for row in embedding_dedup.suspect_ids(distinct, range(8), 0.93, window, seed=0).collect()}
+    paired = {*range(100), *range(900, 1000)}
+    assert paired < suspects
+    assert len(suspects - paired) <= 2 * window * ranges
+
+
+def test_the_screen_passes_pairs_at_the_threshold_and_stops_unrelated_ones():
+    random, bits = np.random.default_rng(2), embedding_dedup.SIGNATURE_BITS
+    for threshold in (0.9, 0.93, 0.99):
+        linked, unrelated = (random.binomial(bits, math.acos(cosine) / math.pi, 10**4) for cosine in (threshold, 0))
+        assert linked.max() <= embedding_dedup.screen_limit(threshold) < unrelated.min()
+
+
 def test_unusable_vectors_link_with_nothing(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [
