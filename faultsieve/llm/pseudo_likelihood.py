@@ -5,10 +5,12 @@ softmax is factored by classes: a network predicts the token's class, and the co
 
 The model learns from the whole corpus. One pass counts all tokens. Then every token trains the network once: in each of
 a few stages, all tasks start from the same weights, train on their part of that stage's documents, and are averaged.
+The counts are exact at any size. Tasks hold those of the common tokens, and the rare ones are joined to the documents.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,19 +22,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.llm.batches import text_bytes, text_slices
-from faultsieve.llm.frames import texts, uniform
+from faultsieve.llm.batches import text_slices
+from faultsieve.llm.frames import materialize, texts, uniform
 from faultsieve.llm.neural import Adam
+from faultsieve.llm.vocabulary import (
+    COMMON_TOKENS,
+    ENDINGS,
+    TEXT_AT_ONCE,
+    UNSEEN_COUNT,
+    Vocabulary,
+    count_tokens,
+    numbered,
+    split_vocabulary,
+    token_hashes,
+)
 from faultsieve.llm.window_network import WindowNetwork
+from faultsieve.operators.joins import join_units, lookup
 
-# Tokens are hashed into this many slots, which bounds the model at 14 MB for a corpus of any size.
-SLOTS = 2**21
-# A slot's remainder by this is a hash of the token's last two bytes. Rare tokens are told apart by that ending alone.
-ENDINGS = 64
-# So many of the most frequent tokens have a class of their own, and so many an embedding.
-OWN_CLASSES = 32
+# So many of the most frequent tokens have an embedding of their own. The others share that of their ending.
 OWN_EMBEDDINGS = 2048
-
 # Tokens on each side of the hidden one.
 REACH = 2
 EMBEDDING = 8
@@ -42,51 +50,44 @@ HIDDEN = 24
 STAGE_ENDS = (1 / 16, 1 / 4, 1.0)
 LEARNING_RATE = 0.02
 
-_SMOOTHING = 0.01
 _BATCH = 1024
-_TEXT_AT_ONCE = 2**19
 _SUM_BLOCKS = 256
-_HASH_BASE = 0x9E3779B97F4A7C15
-_IN_WORD = np.array([byte >= 128 or bytes([byte]).isalnum() for byte in range(256)])
-_IN_TOKEN = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _OUTSIDE = ENDINGS + OWN_EMBEDDINGS
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Per slot: the number of its embedding, its class, and its log-probability within the class."""
+class Examples:
+    """Per token of some texts: its hash, its text's number, its rank, its class, and its neighbours' embeddings."""
 
-    inputs: np.ndarray
+    tokens: np.ndarray
+    owners: np.ndarray
+    ranks: np.ndarray
     classes: np.ndarray
-    within_class: np.ndarray
-    class_shares: np.ndarray
+    contexts: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        seen = np.flatnonzero(counts)
-        frequent = seen[np.argsort(-counts[seen], kind="stable")]
-
-        def numbered(own: int) -> np.ndarray:
-            numbers = (np.arange(SLOTS) % ENDINGS).astype(np.min_scalar_type(ENDINGS + own))
-            numbers[frequent[:own]] = ENDINGS + np.arange(len(frequent[:own]))
-            return numbers
-
-        classes, smoothed = numbered(OWN_CLASSES), counts + _SMOOTHING
-        totals = np.maximum(np.bincount(classes, smoothed), _SMOOTHING)
-        within_class = np.log(smoothed / totals[classes]).astype(np.float32)
-        return cls(numbered(OWN_EMBEDDINGS), classes, within_class, totals / totals.sum())
-
-    def contexts(self, slots: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Each token's neighbours in its own text. The token itself is not among them."""
-        places = np.arange(len(slots)) + REACH * (owners + 1)
-        padded = np.full(places.max(initial=0) + REACH + 1, _OUTSIDE, self.inputs.dtype)
-        padded[places] = self.inputs[slots]
-        return np.stack([padded[places + step] for step in range(-REACH, REACH + 1) if step], axis=1)
+    def of(cls, text: pa.Array, vocabulary: Vocabulary) -> Examples:
+        """A token's neighbours come from its own text. The token itself is not among them."""
+        tokens, owners = token_hashes(text)
+        ranks, places = vocabulary.ranks(tokens), np.arange(len(tokens)) + REACH * (owners + 1)
+        padded = np.full(places.max(initial=0) + REACH + 1, _OUTSIDE, np.min_scalar_type(_OUTSIDE))
+        padded[places] = numbered(tokens, ranks, OWN_EMBEDDINGS)
+        contexts = np.stack([padded[places + step] for step in range(-REACH, REACH + 1) if step], axis=1)
+        return cls(tokens, owners, ranks, numbered(tokens, ranks), contexts)
+
+    def log_probabilities(self, vocabulary: Vocabulary, network: WindowNetwork) -> np.ndarray:
+        """Of each token, given its neighbours. That of a rare token still lacks the logarithm of its count."""
+        result = vocabulary.log_counts[self.ranks] - np.log(vocabulary.class_counts)[self.classes]
+        for start in range(0, len(result), _BATCH):
+            batch = slice(start, start + _BATCH)
+            result[batch] += network.log_probabilities(self.contexts[batch], self.classes[batch])
+        return result
 
 
 @dataclass(frozen=True)
 class MaskedModel:
     vocabulary: Vocabulary
+    rare_counts: DataFrame
     network: WindowNetwork
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -95,23 +96,28 @@ class MaskedModel:
         Only the text is read, so equal texts score alike. One without tokens, such as a null or empty one, has the
         sum 0 and a null perplexity. Both tails deserve a look: garbled text is perplexing, and repetitive text is not.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "doc_id long, n_tokens long, log_likelihood double"
+        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.network))
+        schema = "doc_id long, n_tokens long, in_task double, rare array<long>"
         sums = _binary_texts(docs).mapInArrow(partial(_score, shared), schema)
-        return sums.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        sums = materialize(sums.withColumn("id", F.monotonically_increasing_id()), "partial-scores")
 
-    def log_probabilities(self, slots: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Of each token, given its neighbours."""
-        contexts, classes = self.vocabulary.contexts(slots, owners), self.vocabulary.classes[slots]
-        result = self.vocabulary.within_class[slots]
-        for start in range(0, len(slots), _BATCH):
-            batch = slice(start, start + _BATCH)
-            result[batch] += self.network.log_probabilities(contexts[batch], classes[batch])
-        return result
+        # The counts have no bound, so only those of hot tokens are broadcast. Decimals add up alike in any order.
+        mentions = sums.select("id", F.explode("rare").alias("token"))
+        counted = lookup(mentions, self.rare_counts, sys.maxsize, ["token"], "left")
+        log_count = F.log(F.coalesce("count", F.lit(UNSEEN_COUNT))).cast("decimal(8, 6)")
+        joined = counted.groupBy("id").agg(F.sum(log_count).cast("double").alias("joined"))
+
+        total = F.col("in_task") + F.coalesce("joined", F.lit(0.0))
+        scores = join_units(sums, joined, "left").select("doc_id", "n_tokens", total.alias("log_likelihood"))
+        return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def fit_masked_model(
-    docs: DataFrame, hidden: int = HIDDEN, stage_ends: Sequence[float] = STAGE_ENDS, seed: int = 0
+    docs: DataFrame,
+    hidden: int = HIDDEN,
+    stage_ends: Sequence[float] = STAGE_ENDS,
+    seed: int = 0,
+    common_tokens: int = COMMON_TOKENS,
 ) -> MaskedModel:
     """Count and learn from every token of every row, repeated rows included. No tokens give a uniform model.
 
@@ -119,9 +125,10 @@ def fit_masked_model(
     slightly for others.
     """
     rows = _binary_texts(docs)
-    vocabulary = Vocabulary.of(_sum_over_tasks(rows, _count, SLOTS))
+    vocabulary, rare_counts = split_vocabulary(count_tokens(rows), common_tokens)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    network = WindowNetwork.random(_OUTSIDE + 1, 2 * REACH, EMBEDDING, hidden, vocabulary.class_shares, seed)
+    class_shares = vocabulary.class_counts / vocabulary.class_counts.sum()
+    network = WindowNetwork.random(_OUTSIDE + 1, 2 * REACH, EMBEDDING, hidden, class_shares, seed)
     draw = uniform(seed, "doc_id", "text")
     for stage, (start, end) in enumerate(pairwise([0.0, *stage_ends])):
         train = partial(_train, shared, network, LEARNING_RATE / 2**stage)
@@ -129,74 +136,38 @@ def fit_masked_model(
         if tokens := sums[-1]:
             network = network.with_weights(sums[:-1] / tokens)
     shared.unpersist()
-    return MaskedModel(vocabulary, network)
-
-
-def token_slots(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every token of these texts, and the number of its text.
-
-    A token is a run of ASCII letters, digits and characters beyond ASCII, or any other single character that is not
-    white space. Its polynomial hash is a difference of prefix sums, so there is no loop over tokens.
-    """
-    data, bounds = text_bytes(text)
-    in_word, in_token = _IN_WORD.take(data), _IN_TOKEN.take(data)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[bounds] = False
-    first, last = np.flatnonzero(in_token & ~continues[:-1]), np.flatnonzero(in_token & ~continues[1:])
-
-    terms = _powers(_HASH_BASE, len(data)) * data
-    sums = np.cumsum(terms)
-    hashes = (sums[last] - sums[first] + terms[first]) * _powers(pow(_HASH_BASE, -1, 2**64), len(data))[first]
-    endings = data[np.maximum(last - 1, first)].astype(np.uint64) << 8 | data[last]
-    slots = _scramble(hashes) & (SLOTS - ENDINGS) | _scramble(endings) & (ENDINGS - 1)
-    return slots.astype(np.intp), np.repeat(np.arange(len(text)), np.diff(np.searchsorted(first, bounds)))
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(base), count))
-
-
-def _scramble(numbers: np.ndarray) -> np.ndarray:
-    """A well-mixed unsigned 64-bit hash of each number: the finaliser of SplitMix64."""
-    mixed = numbers.astype(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    return MaskedModel(vocabulary, rare_counts, network)
 
 
 def _binary_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).withColumn("text", F.col("text").cast("binary"))
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(SLOTS)
-    for batch in text_slices(batches, _TEXT_AT_ONCE):
-        np.add.at(counts, token_slots(batch["text"])[0], 1.0)
-    return counts
-
-
 def _train(shared: Broadcast, start: WindowNetwork, rate: float, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """A task's weights after training, times the tokens that it saw, and then that number."""
-    vocabulary, network = shared.value, start.with_weights(start.weights)
+    network = start.with_weights(start.weights)
     optimiser, tokens = Adam(network.weights), 0
-    for batch in text_slices(batches, _TEXT_AT_ONCE):
-        slots, owners = token_slots(batch["text"])
-        contexts, classes = vocabulary.contexts(slots, owners), vocabulary.classes[slots]
+    for batch in text_slices(batches, TEXT_AT_ONCE):
+        examples = Examples.of(batch["text"], shared.value)
+        contexts, classes = examples.contexts, examples.classes
         # A step takes every so-manieth token, so that it sees many documents.
-        steps = -(-len(slots) // _BATCH)
+        steps = -(-len(classes) // _BATCH)
         for step in range(steps):
             optimiser.step(network.gradient(contexts[step::steps], classes[step::steps]) / _BATCH, rate)
-        tokens += len(slots)
+        tokens += len(classes)
     return np.append(network.weights, 1.0) * tokens
 
 
 def _score(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _TEXT_AT_ONCE):
-        slots, owners = token_slots(batch["text"])
-        sums = np.bincount(owners, shared.value.log_probabilities(slots, owners), len(batch)).astype(np.float64)
+    vocabulary, network = shared.value
+    for batch in text_slices(batches, TEXT_AT_ONCE):
+        examples = Examples.of(batch["text"], vocabulary)
+        owners, is_rare = examples.owners, examples.ranks < 0
+        sums = np.bincount(owners, examples.log_probabilities(vocabulary, network), len(batch)).astype(np.float64)
+        bounds = np.searchsorted(owners[is_rare], np.arange(len(batch) + 1)).astype(np.int32)
+        rare = pa.ListArray.from_arrays(bounds, examples.tokens[is_rare])
         tokens = np.bincount(owners, minlength=len(batch))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens, "log_likelihood": sums})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens, "in_task": sums, "rare": rare})
 
 
 def _sum_over_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:

@@ -10,7 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from faultsieve.llm import pseudo_likelihood, queries
-from faultsieve.llm.pseudo_likelihood import SLOTS, Vocabulary, token_slots
+from faultsieve.llm.pseudo_likelihood import Examples
+from faultsieve.llm.vocabulary import ENDINGS, UNSEEN_COUNT, numbered, token_hashes
 from faultsieve.llm.window_network import WindowNetwork
 from tests.llm.corpus import bag, document, odd_documents, table
 
@@ -25,23 +26,32 @@ def sentences(seed, count=150):
     return ". ".join(random.Random(seed).choices(PHRASES, k=count))
 
 
+def token_counts(texts):
+    return Counter(token_hashes(pa.array(texts))[0].tolist())
+
+
+def log_probabilities(model, text):
+    return Examples.of(pa.array([text]), model.vocabulary).log_probabilities(model.vocabulary, model.network)
+
+
 @pytest.fixture(scope="module")
 def training_texts():
-    return [*(sentences(number) for number in range(400)), "a word seen once: quokka"]
+    rare_words = " ".join(f"rare{number}" for number in range(120) for _ in range(1 + number % 4))
+    return [*(sentences(number) for number in range(400)), "a word seen once: quokka", rare_words]
 
 
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory, training_texts):
     docs = table(spark, tmp_path_factory.mktemp("phrases"), [document(*entry) for entry in enumerate(training_texts)])
-    return pseudo_likelihood.fit_masked_model(docs)
+    return pseudo_likelihood.fit_masked_model(docs, common_tokens=60)
 
 
 @given(st.lists(st.none() | st.text("abé1 .\n\x00", max_size=12), min_size=1, max_size=6))
-def test_a_token_has_its_slot_wherever_it_stands(texts):
-    slots, owners = token_slots(pa.array(texts, pa.string()))
+def test_a_token_has_its_hash_wherever_it_stands(texts):
+    hashes, owners = token_hashes(pa.array(texts, pa.string()))
     tokens = [(owner, token) for owner, text in enumerate(texts) for token in plain_tokens(text)]
     assert owners.tolist() == [owner for owner, _ in tokens]
-    assert slots.tolist() == [token_slots(pa.array([token]))[0][0] for _, token in tokens]
+    assert hashes.tolist() == [token_hashes(pa.array([token]))[0][0] for _, token in tokens]
 
 
 def test_the_gradient_matches_finite_differences():
@@ -57,24 +67,43 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(WindowNetwork(weights, start.shapes).gradient(contexts, classes), expected, atol=1e-6)
 
 
-def test_the_vocabulary_counts_every_token_of_the_corpus(model, training_texts):
-    counts = np.bincount(token_slots(pa.array(training_texts))[0], minlength=SLOTS)
-    assert np.count_nonzero(counts) == len({token for text in training_texts for token in plain_tokens(text)})
-    assert np.array_equal(model.vocabulary.within_class, Vocabulary.of(counts).within_class)
+def test_every_token_of_the_corpus_keeps_its_exact_count(model, training_texts):
+    common = dict(zip(model.vocabulary.tokens.tolist(), model.vocabulary.counts.tolist(), strict=True))
+    rare = dict(model.rare_counts.collect())
+    assert len(common) + len(rare) == len({token for text in training_texts for token in plain_tokens(text)})
+    assert common | rare == token_counts(training_texts)
+    assert len(common) <= 60
+    assert (min(common.values()), max(rare.values())) == (4, 3)
 
 
-def test_the_hidden_token_has_a_proper_distribution_that_it_cannot_see(model):
+def test_the_hidden_token_has_a_proper_distribution_that_it_cannot_see(model, training_texts):
     vocabulary = model.vocabulary
-    one, other = vocabulary.contexts(*token_slots(pa.array(["the red fox ran home", "the red q ran home"])))[[2, 7]]
+    one, other = Examples.of(pa.array(["the red fox ran home", "the red q ran home"]), vocabulary).contexts[[2, 7]]
     assert one.tolist() == other.tolist()
-    classes = np.arange(len(vocabulary.class_shares))
-    of_class = model.network.log_probabilities(np.tile(one, (len(classes), 1)), classes)
-    assert np.exp(of_class[vocabulary.classes] + vocabulary.within_class).sum() == pytest.approx(1, abs=1e-4)
+    counts = dict.fromkeys(range(ENDINGS), UNSEEN_COUNT) | dict(token_counts(training_texts))
+    tokens = np.array(list(counts))
+    classes = numbered(tokens, vocabulary.ranks(tokens))
+    of_class = np.exp(model.network.log_probabilities(np.tile(one, (len(tokens), 1)), classes))
+    assert (of_class * list(counts.values()) / vocabulary.class_counts[classes]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_and_unseen_tokens_score_by_their_own_counts(spark, setting, model, training_texts, tmp_path):
+    setting("spark.faultsieve.broadcastRows", 3)
+    texts = ["the red quokka ran rare0 rare1 rare2 rare2 rare3", "a wombat sang", "rare6 " * 50, "the red fox"]
+    scores = model.score(table(spark, tmp_path, [document(*entry) for entry in enumerate(texts)] * 2)).collect()
+    assert sorted(row.doc_id for row in scores) == [0, 0, 1, 1, 2, 2, 3, 3]
+    counts = token_counts(training_texts)
+    for row in scores:
+        examples = Examples.of(pa.array([texts[row.doc_id]]), model.vocabulary)
+        own = np.array([counts.get(token, UNSEEN_COUNT) for token in examples.tokens.tolist()])
+        within_class = np.log(own / model.vocabulary.class_counts[examples.classes])
+        expected = within_class + model.network.log_probabilities(examples.contexts, examples.classes)
+        assert row.log_likelihood == pytest.approx(expected.sum(), rel=1e-4)
 
 
 def test_either_side_alone_predicts_the_token(model):
     def chance(text, place):
-        return math.exp(model.log_probabilities(*token_slots(pa.array([text])))[place])
+        return math.exp(log_probabilities(model, text)[place])
 
     assert chance("noon. the red fox", 2) > 0.8 > 0.2 > chance("noon. the blue whale", 2)
     assert chance("fox ran home. a", 2) > 0.8 > 0.2 > chance("whale sang home. a", 2)
@@ -89,7 +118,7 @@ def test_unseen_fluent_text_beats_its_own_words_shuffled(spark, model, tmp_path)
     assert scores[0].pseudo_perplexity < 1.2 < scores[2].pseudo_perplexity < scores[1].pseudo_perplexity
     assert scores[1].pseudo_perplexity > 20
     for text, row in zip(texts, scores, strict=True):
-        alone = model.log_probabilities(*token_slots(pa.array([text])))
+        alone = log_probabilities(model, text)
         assert (row.n_tokens, row.log_likelihood) == (len(alone), pytest.approx(alone.sum(), rel=1e-4))
 
 
