@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +37,15 @@ def plan_mixture(
     budget: float | None = 1.0,
     max_rate: float = MAX_RATE,
     seed: int = 0,
+    ceilings: Collection[str] = (),
 ) -> DataFrame:
     """Per document: ``doc_id``, ``tokens``, a map of ``posteriors``, ``rate``, ``copies``, ``rows`` and ``key``.
 
     ``targets`` are relative weights; a domain that they leave out gets none, and the weight of one that the corpus
     lacks goes to the others. ``budget`` is the mixture's tokens as a multiple of the corpus's, and None asks for the
     most that ``max_rate`` allows. Targets out of reach give the nearest mixture and a warning. ``copies`` is the rate
-    rounded up or down at random, by the seed and the content.
+    rounded up or down at random, by the seed and the content. The weights of the domains in ``ceilings`` are upper
+    limits: where such a domain is scarce it falls short, and the mixture does not shrink for its sake.
 
     Rows equal in id and text are planned together, ``rows`` being their number, and each gets the copies. Texts
     without words weigh nothing. If no domain with a weight has any tokens, every rate is 1.
@@ -51,7 +53,9 @@ def plan_mixture(
     if min(targets.values(), default=0) < 0 or not any(targets.values()) or max_rate <= 0 or (budget or 0) < 0:
         raise ValueError("weights and budget must not be negative, and some weight and max_rate must be above 0")
     members = materialize(classifier.posteriors(docs), "posteriors")
-    rated = fit_rates(members, [targets.get(domain, 0.0) for domain in classifier.domains], budget, max_rate)
+    weights = [targets.get(domain, 0.0) for domain in classifier.domains]
+    limited = [place for place, domain in enumerate(classifier.domains) if domain in ceilings]
+    rated = fit_rates(members, weights, budget, max_rate, ceilings=limited)
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     return rated.select(
         "key.doc_id",
@@ -81,12 +85,13 @@ def fit_rates(
     budget: float | None = 1.0,
     max_rate: float = MAX_RATE,
     tolerance: float = TOLERANCE,
+    ceilings: Collection[int] = (),
 ) -> DataFrame:
     """Add ``rate`` to a stored table of ``rows``, ``tokens`` and ``posteriors``, given a weight for each posterior.
 
     The loss is the sum of each domain's squared residual divided by the tokens that the domain has, and distances
     between rates are weighted by tokens. In that scaling the gradient's Lipschitz constant is 1, so the step needs no
-    tuning, and a small domain converges as fast as a large one.
+    tuning, and a small domain converges as fast as a large one. ``ceilings`` are the places that may fall short.
     """
     available = _expected_tokens(members, F.lit(1.0), len(weights)) if weights else []
     present = [place for place, tokens in enumerate(available) if tokens > 0]
@@ -94,7 +99,8 @@ def fit_rates(
         log.warning("no domain with a weight has any tokens, so the corpus is left as it is")
         return members.withColumn("rate", F.lit(1.0))
     shares = {place: weights[place] / weight for place in present}
-    most = min(max_rate * available[place] / share for place, share in shares.items() if share)
+    supports = {place: max_rate * available[place] / share for place, share in shares.items() if share}
+    most = min((size for place, size in supports.items() if place not in ceilings), default=min(supports.values()))
     size = most if budget is None else budget * sum(available)
     # Asking a domain for more than it can give would only drag the documents of other domains along.
     wanted = {place: min(share * size, max_rate * available[place]) for place, share in shares.items()}
@@ -111,7 +117,8 @@ def fit_rates(
         if (step + 1) % _STEPS_PER_TABLE == 0:
             members, rate = materialize(members.withColumn("rate", rate), "rates"), F.col("rate")
 
-    missed = max(abs(totals[place] - share * size) for place, share in shares.items()) / (size or 1)
+    aims = {place: wanted[place] if place in ceilings else share * size for place, share in shares.items()}
+    missed = max(abs(totals[place] - aim) for place, aim in aims.items()) / (size or 1)
     level = logging.WARNING if missed > 0.01 else logging.INFO
     log.log(level, "after %d steps the worst domain misses its target by %.3f%% of the mixture", step, 100 * missed)
     return members.withColumn("rate", rate)
