@@ -41,9 +41,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest mixture with the target weights that repeats no row. Without usable labels all rows stay."""
+    """Draw the largest mixture with the target weights that repeats no row. Without usable labels all rows stay.
+
+    The toxic weight is a ceiling, so a corpus that has less toxic text than that loses no clean text to reach it.
+    """
     labelled = read_domain_labels(spark, sf_dir).where(F.col("domain").isin(*MIXTURE_WEIGHTS))
-    plan = mixing.plan_mixture(docs, fit_domain_classifier(docs, labelled), MIXTURE_WEIGHTS, budget=None, max_rate=1.0)
+    classifier = fit_domain_classifier(docs, labelled)
+    plan = mixing.plan_mixture(docs, classifier, MIXTURE_WEIGHTS, budget=None, max_rate=1.0, ceilings=["toxic"])
     return mixing.draw_mixture(docs, plan)
 
 
