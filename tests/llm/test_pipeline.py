@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import corpus_pipeline
 from faultsieve.llm import queries
 from faultsieve.llm.tokens import pack_ids
-from tests.llm.corpus import as_documents, odd_documents, token_ids
+from tests.llm.corpus import as_documents, document, odd_documents, prose, table, token_ids, write_table
 
 
 def stage_results(spark, output):
@@ -57,5 +57,13 @@ def test_odd_rows_pass_through_with_their_columns(spark, odd_corpus, tmp_path):
     assert pieces.where("piece = 0").count() == mixed.total() > 0
 
 
+def test_no_clean_document_goes_to_raise_the_toxic_share(spark, tmp_path):
+    # The insult is made up for the test.
+    rows = [document(number, prose(number, 30) + " you snorkwaffle" * (number < 20)) for number in range(2000)]
+    write_table(tmp_path, [(number, 1, int(number < 20)) for number in range(2000)], "labels")
+    mixed = corpus_pipeline.mix_domains(spark, table(spark, tmp_path, rows), str(tmp_path))
+    assert mixed.count() == len(rows)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
