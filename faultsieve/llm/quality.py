@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source. Everything runs as Spark SQL expressions.
 
-Texts are measured once, inside their rows. KLL quantile sketches (Karnin, Lang and Liberty, 2016) of every signal are
-merged per language and source, and on into those of each language and of the corpus. A document is rejected if a signal
-lies far out for its own group. The limits are fences, not percentiles, so a clean group loses nothing.
+Texts are measured once, inside their rows. The tasks' quantile sketches of every signal are merged per language and
+source, and on into those of each language and of the corpus. A document is rejected if a signal lies far out for its
+own group. The limits are fences, not percentiles, so a clean group loses nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsieve.llm import sketches
 from faultsieve.llm.frames import WORD, content_key, free_name, let, materialize, own_columns, texts, words
 from faultsieve.operators.joins import lookup
 
@@ -24,9 +25,6 @@ FENCE_SPREADS = 8.0
 # A group with fewer different documents borrows the fences of its language, and that those of the whole corpus.
 LEAST_GROUP = 30
 
-# The tasks' sketches of a group are merged in this many lanes first, so that no task merges all those of a hot source.
-_MERGE_LANES = 8
-
 
 @dataclass(frozen=True)
 class Signal:
@@ -138,24 +136,28 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_fences(measured: DataFrame, signals: Sequence[Signal], spreads: float, least_group: int) -> DataFrame:
     """The ``fences`` of all signals per language and source (``depth`` 2), per language (1) and for the corpus (0).
 
-    All documents that pass the base rules go into the sketches. Those with equal counts go in once, so that a flood
-    of copies cannot set the norm. The spread is the distance from the median to the nearer quartile, which stays put
-    while junk makes up less than half of a group. A sketch of more than 200 values errs at random by about 1% of the
-    ranks, so a value right at a fence may be judged differently by another run.
+    All documents that pass the base rules go into the sketches. Those with equal language, source and counts go in
+    once, so that a flood of copies cannot set the norm. The spread is the distance from the median to the nearer
+    quartile, which stays put while junk makes up less than half of a group. The fences depend on the documents alone,
+    not on their order or partitions, so every run gives the same verdicts.
     """
     counts = sorted({name for signal in signals for name in (signal.count, signal.per)})
     different = measured.where("not base_failed").select(*GROUP, *counts).distinct()
-    sketches = different.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*GROUP, "lane").agg(
-        F.count("*").alias("documents"),
-        *[F.kll_sketch_agg_float(signal.value.cast("float")).alias(signal.name) for signal in signals],
+    values = F.posexplode(F.array(*[signal.value for signal in signals])).alias("signal", "value")
+    own = sketches.sketch(different.select(*GROUP, values), [*GROUP, "signal"])
+
+    keys = [*GROUP, "depth", "signal"]
+    widened = own.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(GROUP))))).withColumns(
+        {name: F.when(F.col("depth") > place, F.col(name)) for place, name in enumerate(GROUP)}
+    )
+    quartiles = sketches.quantiles(sketches.merge(widened, keys), keys, (0.25, 0.5, 0.75))
+    sketched = quartiles.groupBy(*GROUP, "depth").agg(
+        F.max("count").alias("documents"),
+        *[F.max(F.when(F.col("signal") == place, F.col("quantiles"))).alias(s.name) for place, s in enumerate(signals)],
     )
-    merged = [F.sum("documents").alias("documents"), *[F.kll_merge_agg_float(s.name).alias(s.name) for s in signals]]
-    groups = materialize(sketches.groupBy(*GROUP).agg(*merged), "quality-sketches")
-    sketched = groups.rollup(*GROUP).agg((len(GROUP) - F.bit_count(F.grouping_id())).alias("depth"), *merged)
 
     def fence(signal: Signal) -> Column:
-        ranks = map(F.lit, (0.25, 0.5, 0.75))
-        lower, median, upper = (F.kll_sketch_get_quantile_float(signal.name, rank).cast("double") for rank in ranks)
+        lower, median, upper = (F.col(signal.name)[place] for place in range(3))
         reach = spreads * F.greatest(F.least(median - lower, upper - median), F.lit(signal.least_spread))
         low = median - reach if signal.low_is_bad else F.lit(0.0)
         return F.struct(low.alias("low"), (median + reach).alias("high"))

@@ -2,9 +2,12 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+
 from faultsieve.llm import quality, queries
+from faultsieve.llm.quality_sql import QUALITY_VERDICTS
 from tests.llm.corpus import as_documents, bag, document, odd_documents, prose, table, write_table
-from tests.support import physical_plan
+from tests.support import assert_same, check_each, load, physical_plan
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -35,6 +38,15 @@ def test_counts_match_brute_force(spark, tmp_path):
     assert found.where("kept is null or base_failed and kept").isEmpty()
 
 
+def test_verdicts_match_sql(spark, medium_data, odd_corpus, empty_corpus):
+    def check(data_dir):
+        with duckdb.connect() as database:
+            expected = database.register("documents", load(data_dir, "documents")).sql(QUALITY_VERDICTS)
+            assert_same(queries.quality_rules(spark, data_dir), expected.to_arrow_table())
+
+    check_each(check, medium_data, odd_corpus, empty_corpus)
+
+
 def test_limits_follow_the_group_and_not_a_flood_of_copies(spark, setting, tmp_path):
     setting("spark.faultsieve.broadcastRows", 2)
 
