@@ -16,6 +16,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests of recovery lose shuffle output far more often than a cluster does.
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         # Far from UTC, so that a job that depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
