@@ -5,6 +5,11 @@ close together, and compares each with a window of those that follow. The verifi
 components. A window cannot see all pairs of a group that is larger than itself, so the links inside each component are
 then counted exactly.
 
+The number of passes assumes that two vectors are compared whenever they fall into one cell, that is, agree in their
+label and in the leading signs of a pass. In a cluster a cell holds far more than a window. Such crowded cells are
+compared in full, in tiles, so what lies around a pair cannot hide it. If they held links that the windows missed,
+further lots of passes search the crowded cells until one merges nothing.
+
 Most vectors have no near duplicate, and shuffling them once per pass would be most of the cost. So the passes first run
 on short signatures, and only the suspects, which have a similar signature in some window, are moved to be verified.
 """
@@ -28,7 +33,7 @@ from faultsieve.operators.ordering import with_row_numbers
 
 THRESHOLD = 0.93
 WINDOW = 256
-# The chance that the passes find a lone pair right at the threshold, among evenly spread vectors.
+# The least chance that the passes find a lone pair right at the threshold, however the vectors are spread.
 RECALL = 0.999
 # The most vectors on either side of one exact comparison.
 TILE = 1024
@@ -37,6 +42,8 @@ SIGNATURE_BITS = 256
 SCREEN_MISS = 1e-6
 
 _WINDOWS_PER_BLOCK = 4
+# One task compares all signatures of a cell of up to so many windows. In a larger cell every row is a suspect.
+_WINDOWS_PER_SCREEN = 8
 # Passes that share a shuffle. More of them run one lot after the other, which bounds the disk in use.
 _PASSES_AT_ONCE = 12
 _ORDER = ("pass", "group", "code", "high")
@@ -56,7 +63,7 @@ def embedding_groups(
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least id reachable, and the row with that
     id is kept. A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or has a null
     or non-finite entry. Repeated rows are copies like any others. By default ``passes`` follows from ``RECALL`` and the
-    size of the largest label; vectors that crowd into a narrow cone need more, and more of them are suspects.
+    size of the largest label. Vectors that crowd into a narrow cone without being linked cost quadratic work.
     """
     if not 0 < threshold < 1 or min(window, tile) < 1:
         raise ValueError("the threshold lies between 0 and 1, and windows and tiles hold at least one vector")
@@ -69,7 +76,8 @@ def embedding_groups(
     largest = distinct.groupBy("group").count().agg(F.max("count")).first()[0] or 0
     numbers = range(passes or passes_needed(largest, threshold, window))
     lots = [numbers[first : first + _PASSES_AT_ONCE] for first in numbers[::_PASSES_AT_ONCE]]
-    screened = [materialize(suspect_ids(distinct, lot, threshold, window, seed), "suspect-ids") for lot in lots]
+    signs = max(largest // window, 1).bit_length() - 1
+    screened = [materialize(suspect_ids(distinct, lot, threshold, window, seed, signs), "suspect-ids") for lot in lots]
     marks = reduce(DataFrame.unionByName, screened).distinct().withColumn("suspect", F.lit(True))
     candidates = join_units(distinct, marks, "left", sum(ids.count() for ids in screened))
     candidates = materialize(candidates.where("suspect or copies > 1"), "candidate-vectors")
@@ -77,6 +85,12 @@ def embedding_groups(
     suspects = candidates.where("suspect")
     links = [materialize(_window_links(suspects, lot, threshold, window, seed), "window-links") for lot in lots]
     roots = connected_components(reduce(DataFrame.unionByName, links)).toDF("id", "root")
+    while lots:
+        before = roots
+        for lot in lots:
+            cells = _hashed(suspects, lot, seed).select("id", _cell(signs))
+            roots = _unite_crowds(suspects, cells, roots, threshold, window, tile)
+        lots = [] if roots is before else [range(lots[-1].stop, lots[-1].stop + _PASSES_AT_ONCE)]
 
     linked = roots.unionByName(roots.select(F.col("root").alias("id"), "root").distinct())
     members = join_units(candidates.drop("suspect"), linked, "left").where("root is not null or copies > 1")
@@ -107,13 +121,16 @@ def screen_limit(threshold: float = THRESHOLD) -> int:
     return int(np.searchsorted(np.cumsum(chances), 1 - SCREEN_MISS))
 
 
-def suspect_ids(distinct: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+def suspect_ids(
+    distinct: DataFrame, passes: range, threshold: float, window: int, seed: int, signs: int = 64
+) -> DataFrame:
     """The ``id`` of each row of ``id``, ``group``, ``key`` and ``vector`` that these passes might link.
 
+    Its partner may lie in its window, or anywhere in its cell of so many leading ``signs``.
     Leaving the other rows out only brings the suspects closer in each order, so a pair still shares its window.
     """
     hashed = _hashed(distinct, passes, seed)
-    ordered = hashed.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).select("id", "signature")
+    ordered = hashed.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).select("id", "signature", _cell(signs))
     return ordered.mapInArrow(partial(_screen_range, window, screen_limit(threshold)), "id long").distinct()
 
 
@@ -137,6 +154,12 @@ def _hashed(distinct: DataFrame, passes: range, seed: int) -> DataFrame:
     )
 
 
+def _cell(signs: int) -> Column:
+    """Equal for the rows of one pass and group that share so many leading signs. They are adjacent in the order."""
+    leading = F.shiftrightunsigned("code", 64 - signs) if signs else F.lit(0)
+    return F.xxhash64("pass", "group", leading).alias("cell")
+
+
 def _window_links(distinct: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
     """The order is cut into blocks of equal size, whatever the labels' sizes, and each reads a window into the next."""
     ranked = with_row_numbers(_hashed(distinct, passes, seed).drop("signature"), order_by=_ORDER)
@@ -148,6 +171,41 @@ def _window_links(distinct: DataFrame, passes: range, threshold: float, window:
     return placed.groupBy("block").applyInArrow(lambda block: _link_block(block, threshold, window), LINKS)
 
 
+def _unite_crowds(
+    suspects: DataFrame, cells: DataFrame, roots: DataFrame, threshold: float, window: int, tile: int
+) -> DataFrame:
+    """The roots after adding the links in each cell too large for a window, or ``roots`` itself if none merges any.
+
+    The rows of a cell's largest component need no comparing with each other, so a crowd of near copies costs linear
+    work. The others, the strays, fill the cell's first tiles, and each of those meets every tile of the cell once.
+    """
+    cells = materialize(join_units(cells, roots, "left").withColumn("root", F.coalesce("root", "id")), "cells")
+    parts = cells.groupBy("cell", "root").count()
+    sizes = parts.groupBy("cell").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"))
+    crowds = sizes.where(f"size > {window + 1} and size > main.count").select(
+        "cell",
+        F.col("main.root").alias("main_root"),
+        F.ceil(F.col("main.count") / tile).alias("main_tiles"),
+        F.ceil((F.col("size") - F.col("main.count")) / tile).alias("stray_tiles"),
+    )
+    crowds = materialize(crowds, "crowds")
+    if not (count := crowds.count()):
+        return roots
+
+    is_stray, draw, strays = F.col("root") != F.col("main_root"), F.xxhash64("id"), F.col("stray_tiles")
+    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "main_tiles"))
+    met = F.when(is_stray, strays + F.col("main_tiles")).otherwise(strays)
+    placed = join_units(lookup(cells, crowds, count, ["cell"]), suspects.select("id", "vector")).select(
+        "cell", "root", "vector", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
+    )
+    paired = placed.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+    links = paired.groupBy("cell", "first", "second").applyInArrow(lambda rows: _link_tiles(rows, threshold), LINKS)
+    links = materialize(links, "crowd-links")
+    if links.isEmpty():
+        return roots
+    return connected_components(links.unionByName(roots.toDF("node", "parent"))).toDF("id", "root")
+
+
 def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     """Per ``key`` of a member of a component: ``n_links`` and ``component_id``. No pair leaves a task.
 
@@ -214,22 +272,34 @@ def _signs(units: np.ndarray, bits: int, seed: list[int]) -> np.ndarray:
 
 
 def _screen_range(window: int, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through a sorted range. Its first and last window are suspects too, as their neighbours lie elsewhere."""
+    """Stream through a sorted range. The window and cell at either end are suspects too, as they go on elsewhere."""
     held: list[pa.RecordBatch] = []
-    seen = 0
+    seen, first_cell, most = 0, None, _WINDOWS_PER_SCREEN * window
     for batch in filter(len, batches):
         rows = pa.concat_batches([*held, batch])
         words = text_bytes(rows["signature"])[0].view(np.uint64).reshape(len(rows), -1).T.copy()
-        suspect = np.arange(len(rows)) < (window if seen < window else 0)
+        cells = rows["cell"].to_numpy()
+        first_cell = first_cell if seen else cells[0]
+        suspect = (np.arange(len(rows)) < (window if seen < window else 0)) | (cells == first_cell)
         for gap in range(1, min(window + 1, len(rows))):
             similar = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0, dtype=np.uint16) <= limit
             suspect[gap:] |= similar
             suspect[:-gap] |= similar
+        for start, stop in runs(cells):
+            if stop - start > window + 1:
+                suspect[start:stop] |= stop - start > most or _has_similar(words[:, start:stop], limit)
         yield rows.select(["id"]).filter(pa.array(suspect))
-        held, seen = [rows[-window:]], seen + len(batch)
+        in_last_cell = min(np.count_nonzero(cells == cells[-1]), most)
+        held, seen = [rows[-max(window, in_last_cell) :]], seen + len(batch)
     yield from (last.select(["id"]) for last in held)
 
 
+def _has_similar(words: np.ndarray, limit: int) -> np.ndarray:
+    """Per column of signature words, whether another one differs from it in at most ``limit`` bits."""
+    apart = sum(np.bitwise_count(word[:, None] ^ word).astype(np.uint16) for word in words)
+    return np.count_nonzero(apart <= limit, axis=1) > 1
+
+
 def _link_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     block = block.sort_by("row_no")
     least = np.arange(len(block))
@@ -242,6 +312,16 @@ def _link_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     return pa.table(spanning_links(block["id"].to_numpy(), least))
 
 
+def _link_tiles(rows: pa.Table, threshold: float) -> pa.Table:
+    """Links between the components that touch across two tiles, or inside a tile that meets itself."""
+    own, other = rows["own"].to_numpy(), rows["other"].to_numpy()
+    first, second = np.flatnonzero(own <= other), np.flatnonzero(own >= other)
+    units = _unit_rows(rows["vector"].combine_chunks())
+    left, right = np.nonzero(units[first] @ units[second].T >= threshold)
+    roots, places = np.unique(rows["root"].to_numpy(), return_inverse=True)
+    return pa.table(spanning_links(roots, unite(np.arange(len(roots)), places[first[left]], places[second[right]])))
+
+
 def _count_tile(rows: pa.Table, threshold: float) -> pa.Table:
     """The rows near each fringe vector, itself included, and the fringe rows near each core vector."""
     asks = rows["asks"].to_numpy()

@@ -28,6 +28,20 @@ def planted_vectors():
     return [(vec_id, vector.astype(np.float32).tolist(), label) for vec_id, vector, label in rows]
 
 
+def clustered_vectors(count):
+    """A third lie around one direction, at a mutual cosine of about 0.85. Some of those have a partner at 0.935."""
+    random = np.random.default_rng(3)
+    centre = random.normal(size=64)
+    vectors = [at_cosine(centre, math.sqrt(0.85), random) for _ in range(count // 3)]
+    unit = centre / np.linalg.norm(centre)
+    for vector in vectors[: count // 30]:
+        aside, share = vector - (vector @ unit) * unit, (0.935 - 0.85) / 0.15
+        turn = np.linalg.qr(np.c_[unit, vector, random.normal(size=64)]).Q[:, 2]
+        vectors.append(vector - aside + share * aside + math.sqrt(0.15 * (1 - share**2)) * turn)
+    vectors += list(random.normal(size=(count - len(vectors), 64)))
+    return [(place, vector.astype(np.float32).tolist(), 0) for place, vector in enumerate(vectors)]
+
+
 def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -45,6 +59,14 @@ def test_small_windows_and_tiles_find_what_all_pairs_would(spark, setting, tmp_p
     assert {row.vec_id: row[1:] for row in found} == brute_force(rows)
 
 
+def test_lone_pairs_are_found_in_a_cluster_far_larger_than_the_window(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = clustered_vectors(3000)
+    found = embedding_dedup.embedding_groups(table(spark, tmp_path, rows, "embeddings"), window=16, tile=200).collect()
+    assert {row.vec_id: row[1:] for row in found} == brute_force(rows)
+
+
 def test_only_vectors_with_a_near_neighbour_or_at_a_cut_are_suspects(spark, setting, tmp_path):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
