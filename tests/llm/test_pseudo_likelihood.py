@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -122,6 +123,20 @@ def test_unseen_fluent_text_beats_its_own_words_shuffled(spark, model, tmp_path)
         assert (row.n_tokens, row.log_likelihood) == (len(alone), pytest.approx(alone.sum(), rel=1e-4))
 
 
+def test_context_helps_on_a_vocabulary_far_larger_than_the_classes(spark, tmp_path):
+    # The words are made up for the test: 600 of them, in 120 fixed phrases.
+    chance = random.Random(1)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(600)]
+    phrases = [" ".join(words[first : first + 5]) for first in range(0, len(words), 5)]
+    fluent, *texts = (" ".join(chance.choices(phrases, k=300)) for _ in range(601))
+    shuffled = " ".join(chance.sample(fluent.split(), len(fluent.split())))
+    training = table(spark, tmp_path / "training", [document(*entry) for entry in enumerate(texts)])
+    unseen = table(spark, tmp_path / "unseen", [document(0, fluent), document(1, shuffled)], parts=1)
+    scores = sorted(pseudo_likelihood.fit_masked_model(training).score(unseen).collect())
+    # The words are equally frequent, so their number is the perplexity without any context.
+    assert 10 * scores[0].pseudo_perplexity < len(words) < scores[1].pseudo_perplexity
+
+
 def test_odd_rows_and_an_empty_table(spark, odd_corpus, empty_corpus):
     found = queries.masked_pseudo_likelihood(spark, odd_corpus)
     assert bag(found, "doc_id", "n_tokens") == Counter((doc[0], len(plain_tokens(doc[1]))) for doc in odd_documents())
