@@ -136,13 +136,13 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_fences(measured: DataFrame, signals: Sequence[Signal], spreads: float, least_group: int) -> DataFrame:
     """The ``fences`` of all signals per language and source (``depth`` 2), per language (1) and for the corpus (0).
 
-    All documents that pass the base rules go into the sketches. Those with equal language, source and counts go in
+    All documents that pass the base rules go into the sketches. Those with equal language, source and text go in
     once, so that a flood of copies cannot set the norm. The spread is the distance from the median to the nearer
     quartile, which stays put while junk makes up less than half of a group. The fences depend on the documents alone,
     not on their order or partitions, so every run gives the same verdicts.
     """
     counts = sorted({name for signal in signals for name in (signal.count, signal.per)})
-    different = measured.where("not base_failed").select(*GROUP, *counts).distinct()
+    different = measured.where("not base_failed").select(*GROUP, "key.content", *counts).distinct()
     values = F.posexplode(F.array(*[signal.value for signal in signals])).alias("signal", "value")
     own = sketches.sketch(different.select(*GROUP, values), [*GROUP, "signal"])
 

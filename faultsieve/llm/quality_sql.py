@@ -18,7 +18,7 @@ repeats as (
     from (select * from windows qualify count(three) over (partition by row_no, three) > 1), range(3) steps(step)
     group by row_no),
 measured as materialized (
-    select row_no, doc_id, lang, source, len(words) as n_words,
+    select row_no, doc_id, lang, source, md5_number(whole) as content, len(words) as n_words,
         coalesce(length(array_to_string(words, '')), 0) as word_chars,
         len(regexp_extract_all(whole, '[#*$%&|<>]')) as n_symbols,
         len(lines) - len(list_distinct(lines)) as n_dup_lines, coalesce(covered, 0) as n_repeat_words,
@@ -27,8 +27,7 @@ measured as materialized (
         n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed
     from parsed left join repeats using (row_no)),
 signals as materialized (
-    select row_no, lang, source, signal.*,
-        [n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines, n_non_letters, n_capitals] as counts
+    select row_no, lang, source, content, signal.*
     from measured, lateral (values
         (1, 'word_length', word_chars / n_words, 0.2),
         (2, 'symbols', n_symbols / n_words, 0.0125),
@@ -43,7 +42,7 @@ norms as (
         [case when x > 0 then pow({GROWTH}, ceil(ln(x) / ln({GROWTH}))) * {1 - RELATIVE_ERROR} else 0 end
             for x in exact] as quartiles,
         8 * greatest(least(quartiles[2] - quartiles[1], quartiles[3] - quartiles[2]), least_spread) as reach
-    from (select distinct scope, place, value, least_spread, lang, source, counts
+    from (select distinct scope, place, value, least_spread, lang, source, content
         from scoped semi join (from measured where not base_failed) using (row_no))
     group by scope, place, least_spread having count(*) >= 30 or len(scope) = 0),
 judged as (

@@ -72,6 +72,23 @@ def test_limits_follow_the_group_and_not_a_flood_of_copies(spark, setting, tmp_p
     assert as_documents(quality.drop_low_quality(docs)) == Counter(normal)
 
 
+def test_different_texts_with_equal_counts_all_set_the_norm(spark, tmp_path):
+    words = numbered_words(60).split()
+    texts = [" ".join(random.Random(seed).sample(words, 60)).replace(" ", " | ", 20) for seed in range(80)]
+    texts += [prose(seed) for seed in range(40)]
+    data_dir = write_table(tmp_path, [document(*entry) for entry in enumerate(texts + texts[-1:] * 200)])
+    measured = quality.measure(queries.read_corpus_table(spark, data_dir))
+    fences = quality.fit_fences(measured, quality.SIGNALS, quality.FENCE_SPREADS, quality.LEAST_GROUP)
+    assert bag(fences, "depth", "documents") == {(0, 120): 1, (1, 120): 1, (2, 120): 1}
+    found = queries.quality_rules(spark, data_dir)
+    # The majority has 4 characters a word, which puts the fence at 5.6.
+    long_worded = {number for number, text in enumerate(texts) if len("".join(text.split())) > 5.6 * len(text.split())}
+    assert {row.doc_id for row in found.where("not kept").collect()} == long_worded
+    with duckdb.connect() as database:
+        expected = database.register("documents", load(data_dir, "documents")).sql(QUALITY_VERDICTS)
+        assert_same(found, expected.to_arrow_table())
+
+
 def test_a_corpus_without_any_passing_text_has_no_fences(spark, tmp_path, empty_corpus):
     short = write_table(tmp_path, [document(1, "too short"), document(2, None)])
     assert bag(queries.quality_rules(spark, short), "doc_id", "kept") == {(1, False): 1, (2, False): 1}
