@@ -51,12 +51,17 @@ class Format:
 
 
 def _card(match: re.Match, permutation: Permutation) -> str | None:
-    """Valid by the Luhn check. The first digit, which tells the network, stays."""
+    """Valid by the Luhn check. The first digit, which tells the network, may be any and stays.
+
+    A row of zeros is a placeholder, so it neither gets a pseudonym nor is one.
+    """
     first, *account, check = _digits(match["value"])
-    if first not in "23456" or _luhn_digit([first, *account]) != check:
+    if {first, *account} == {"0"} or _luhn_digit([first, *account]) != check:
         return None
-    digits = [first, *permutation.of_symbols(f"card {first}", account, [string.digits] * len(account))]
-    return _refill(match["value"], [*digits, _luhn_digit(digits)])
+    while True:
+        account = permutation.of_symbols(f"card {first}", account, [string.digits] * len(account))
+        if {first, *account} != {"0"}:
+            return _refill(match["value"], [first, *account, _luhn_digit([first, *account])])
 
 
 def _phone(match: re.Match, permutation: Permutation) -> str | None:
