@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 _SPARSE = 0
 
 
-def to_vector(indexes: Column, xs: Column, width: int) -> Column:
-    """A sparse ML vector.
-
-    Spark has no expression that builds one. This lays the values out as the vector's storage struct and passes
-    whole Arrow batches through unchanged, only to have them come back with the vector type.
-    """
-    storage = F.struct(
+def vector_storage(indexes: Column, xs: Column, width: int) -> Column:
+    """The struct as which Spark stores a sparse ML vector. Written to Parquet, it can be read back as a vector."""
+    return F.struct(
         F.lit(_SPARSE).cast("tinyint").alias("type"),
         F.lit(width).alias("size"),
         indexes.alias("indices"),
         xs.alias("values"),
     )
-    return F.arrow_udf(lambda batch: batch, VectorUDT())(storage)
+
+
+def to_vector(indexes: Column, xs: Column, width: int) -> Column:
+    """A sparse ML vector, for rows that are not stored on their way to a model.
+
+    Spark has no expression that builds one. This passes whole Arrow batches of the storage struct through unchanged,
+    only to have them come back with the vector type.
+    """
+    return F.arrow_udf(lambda batch: batch, VectorUDT())(vector_storage(indexes, xs, width))
 
 
 def from_vector(vector: Column) -> tuple[Column, Column]:

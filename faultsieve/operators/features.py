@@ -6,17 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from faultsieve.functions.arrays import empty_if_null, non_zero, ones_like, side_by_side, sparse_row
-from faultsieve.functions.vectors import to_vector, width_metadata
+from faultsieve.functions.vectors import to_vector, vector_storage, width_metadata
 from faultsieve.layout import SensorLayout
 from faultsieve.operators.cells import gather, stored_codes
 from faultsieve.operators.joins import join_units
 from faultsieve.operators.stations import presence_flags, time_spans
 from faultsieve.settings import CATEGORY_COLUMNS
-from faultsieve.sources.storage import new_folder, store
+from faultsieve.sources.storage import new_folder
 
 # The blocks in which a stored 0 is a value.
 VALUE_BLOCKS = ("numeric", "categorical", "time")
@@ -27,11 +29,13 @@ class FeatureSet:
     """A table with one row per unit and one sparse-row column per block.
 
     ``widths`` lists the blocks in order. Indexes count from 0 within a block and are shifted only when the
-    blocks are put together, so blocks can be added or left out without touching the others.
+    blocks are put together, so blocks can be added or left out without touching the others. Where the labels are stored
+    by themselves, ``label_table`` spares those who want only them the joins of the blocks.
     """
 
     table: DataFrame
     widths: dict[str, int]
+    label_table: DataFrame | None = None
 
     @property
     def width(self) -> int:
@@ -48,7 +52,7 @@ class FeatureSet:
 
     @property
     def labels(self) -> DataFrame:
-        return self.table.select("id", "response")
+        return (self.table if self.label_table is None else self.label_table).select("id", "response")
 
     def only(self, blocks: Sequence[str]) -> FeatureSet:
         return FeatureSet(self.table.select(*self.unit_columns, *blocks), {name: self.widths[name] for name in blocks})
@@ -85,8 +89,12 @@ class FeatureSet:
         return self.sparse_rows().select(*self.unit_columns, described)
 
     def stored_vectors(self) -> DataFrame:
-        """The vectors as a table of their own, for jobs that read them more than once."""
-        return store(self.vectors(), new_folder(self.table.sparkSession, "vectors"))
+        """The vectors as a table of their own, for jobs that read them more than once. No Python step makes it."""
+        spark, storage = self.table.sparkSession, vector_storage(F.col("indexes"), F.col("xs"), self.width)
+        path = new_folder(spark, "vectors")
+        self.sparse_rows().select(*self.unit_columns, storage.alias("features")).write.parquet(path)
+        vector = StructField("features", VectorUDT(), metadata=width_metadata(self.width))
+        return spark.read.schema(StructType([*self.table.select(*self.unit_columns).schema, vector])).parquet(path)
 
     def cells(self) -> DataFrame:
         """One row per unit and stored feature: ``feature_no``, ``block`` and ``x``."""

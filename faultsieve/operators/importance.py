@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultsieve.functions.metrics import comparable
 from faultsieve.layout import SensorLayout, station_of
 from faultsieve.sources.storage import small_table
 
@@ -17,30 +18,30 @@ def describe_features(
     """Block, name and station of every feature, in order. ``categories`` has the station of each ``col_no``."""
     return [
         *[("numeric", column, station_of(column)) for column in readings.columns],
-        *[("presence", f"{station} present", station) for station in readings.station_names],
-        *[("categorical", f"category {col_no}", station) for col_no, station in categories.items()],
-        *[("time", f"{station} time spent", station) for station in times.station_names],
+        *[("presence", f"presence:{station}", station) for station in readings.station_names],
+        *[("categorical", f"categorical:{col_no}", station) for col_no, station in categories.items()],
+        *[("time", f"time:{station}", station) for station in times.station_names],
     ]
 
 
-def rank_importance(
-    spark: SparkSession, features: Sequence[tuple[str, str, str | None]], importances: Sequence[float]
-) -> DataFrame:
-    """Rank blocks, stations and single features, each ``level`` by itself, by their share of the model's gain.
+def rank_importance(features: Sequence[tuple[str, str, str | None]], gains: DataFrame) -> DataFrame:
+    """Rank blocks, stations and single features, each ``level`` by itself, by their share of the summed ``gain``.
 
-    A station has the gain of its sensors, its categorical columns, its presence flag and its time spent.
-    ``features_used`` counts those that any tree splits on. Of the single features only the used ones are listed.
+    A station has the gain of its sensors, its categorical columns, its presence flag and its time spent. All are
+    listed; ``features_used`` counts those of a row's ``features`` that any tree splits on. Ties go by name.
     """
-    gains = small_table(
-        spark,
-        [(*feature, float(gain)) for feature, gain in zip(features, importances, strict=True)],
-        "block string, feature string, station string, gain double",
-    )
+    schema, total = "feature_no int, block string, feature string, station string", gains.agg(F.sum("gain")).first()[0]
+    named = small_table(gains.sparkSession, [(number, *one) for number, one in enumerate(features)], schema)
+    shares = named.join(gains, "feature_no", "left").withColumn("share", F.col("gain") / (total or 1.0))
     totals = (
-        gains.unpivot("gain", ["block", "station", "feature"], "level", "name")
-        .where(F.col("name").isNotNull() & ((F.col("level") != "feature") | (F.col("gain") > 0)))
+        shares.unpivot("share", ["block", "station", "feature"], "level", "name")
+        .where("name is not null")
         .groupBy("level", "name")
-        .agg(F.sum("gain").alias("importance"), F.count_if(F.col("gain") > 0).cast("int").alias("features_used"))
+        .agg(
+            F.coalesce(F.sum("share"), F.lit(0.0)).alias("importance"),
+            F.count("*").cast("int").alias("features"),
+            F.count_if(F.col("share") > 0).cast("int").alias("features_used"),
+        )
     )
-    place = F.row_number().over(Window.partitionBy("level").orderBy(F.desc("importance"), "name"))
-    return totals.select("level", place.alias("place"), "name", "importance", "features_used")
+    place = F.row_number().over(Window.partitionBy("level").orderBy(comparable("importance").desc(), "name"))
+    return totals.select("level", place.alias("place"), "name", "importance", "features", "features_used")

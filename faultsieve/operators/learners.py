@@ -7,22 +7,24 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
-from typing import ClassVar, TypeVar
+from typing import Any, ClassVar, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import confusion_counts, mcc, predicted
 from faultsieve.functions.vectors import failure_probability, vector_width, width_metadata
-from faultsieve.operators.sampling import SEED, stratified_sample
+from faultsieve.operators.boosting import Booster, fit_side_by_side
+from faultsieve.operators.sampling import SEED, Sample
 from faultsieve.settings import CONCURRENT_FITS, FIT_ROWS
 from faultsieve.sources.storage import checkpoint
 
@@ -31,8 +33,8 @@ log = logging.getLogger(__name__)
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-TREES = 100
-MAX_DEPTH = 5
+TREES = Booster.DEFAULTS["trees"]
+MAX_DEPTH = Booster.DEFAULTS["max_depth"]
 FOREST_TREES = 300
 DEEPEST_TREE = 30
 
@@ -52,7 +54,10 @@ def boosted_trees(
     min_gain: float = 0.0,
     seed: int = SEED,
 ) -> GBTClassifier:
-    """Gradient-boosted trees. ``min_leaf`` is the least weight of a leaf, every unit weighing 1."""
+    """Spark's own boosted trees, which suit dense features; for sparse ones ``Booster`` is far faster.
+
+    They read a missing value as 0, and ``min_leaf`` counts units.
+    """
     if max_depth > DEEPEST_TREE:
         log.warning("Spark grows trees to depth %d at most, not %d", DEEPEST_TREE, max_depth)
     return GBTClassifier(
@@ -66,9 +71,16 @@ def boosted_trees(
     )
 
 
-def boosted_grid(**values: Sequence) -> list[GBTClassifier]:
-    """A learner for each combination of these settings of ``boosted_trees``. The last one varies fastest."""
-    return [boosted_trees(**dict(zip(values, chosen, strict=True))) for chosen in product(*values.values())]
+def boosted_grid(**values: Sequence) -> list[Booster]:
+    """A ``Booster`` for each combination of these settings. The last one varies fastest."""
+    return [Booster(**dict(zip(values, chosen, strict=True))) for chosen in product(*values.values())]
+
+
+def with_fit_params(learner: Estimator, fit_params: Mapping[str, Any] | None) -> Estimator:
+    """The learner with these of its parameters set by name."""
+    if not fit_params:
+        return learner
+    return learner.copy({learner.getParam(name): value for name, value in fit_params.items()})
 
 
 def random_forest(trees: int = FOREST_TREES, max_features: str = "0.08", seed: int = SEED) -> RandomForestClassifier:
@@ -95,11 +107,9 @@ def training_set(units: DataFrame, count: int | None = None) -> DataFrame:
     An empty set, which is what an undersample without failures is, gets one passed unit, so that the model passes all.
     """
     spark, width = units.sparkSession, vector_width(units)
-    count, limit = units.count() if count is None else count, FIT_ROWS.get(spark)
-    if count > limit:
-        log.warning("fitting on %d of %d units, drawn at their class ratio, as %s asks", limit, count, FIT_ROWS.key)
-        units, count = units.where(stratified_sample(units.select("id", "response"), limit)), limit
-    elif count == 0:
+    sample = Sample(F.lit(True), count).within_bound(units)
+    units, count = units.where(sample.holds), sample.size
+    if count == 0:
         log.warning("there are no units to fit on, so the model will pass every unit")
         nothing = array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features", metadata=width_metadata(width))
         units = spark.range(1).select("id", F.lit(0).alias("response"), nothing)
@@ -109,9 +119,29 @@ def training_set(units: DataFrame, count: int | None = None) -> DataFrame:
 
 
 def fit(learner: Estimator, units: DataFrame, count: int | None = None) -> Model:
+    if isinstance(learner, Booster):
+        return fit_side_by_side(units, [learner], [Sample(F.lit(True), count)])[0][0]
     return learner.copy().fit(training_set(units, count))
 
 
+def fitters(units: DataFrame, learners: Sequence[Estimator], samples: Sequence[Sample]) -> list[Callable[[], Model]]:
+    """For each learner and then each sample, a function that gives their model. Each sample is prepared once.
+
+    All boosters are fitted here and now, in one job. The other learners, whose models are large, fit when called.
+    """
+    boosters, sets = [learner for learner in learners if isinstance(learner, Booster)], []
+    boosted = iter(fit_side_by_side(units, boosters, samples) if boosters else [])
+    if len(boosters) < len(learners):
+        sets = concurrently(units.sparkSession, lambda one: training_set(units.where(one.holds), one.size), samples)
+
+    def of(learner: Estimator) -> list[Callable[[], Model]]:
+        if isinstance(learner, Booster):
+            return [model.copy for model in next(boosted)]
+        return [partial(learner.copy().fit, rows) for rows in sets]
+
+    return [fitter for learner in learners for fitter in of(learner)]
+
+
 class OnCheckpoint(Estimator):
     """A learner as the last stage of a pipeline. The stages before it run once, not for each of its passes."""
 
@@ -123,9 +153,12 @@ class OnCheckpoint(Estimator):
         return self.learner.copy().fit(checkpoint(dataset))
 
 
-def predict(model: Model, units: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``score``, the probability of failure, and the ``prediction``. Runs on streams."""
-    others = [name for name in units.columns if name != "features"]
+def predict(model: Model, units: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Replace the features by the ``score``, the probability of failure, and the ``prediction``. Runs on streams.
+
+    Given ``keep``, only those other columns stay, which may be ones that the model adds.
+    """
+    others = keep or [name for name in units.columns if name not in ("features", "indexes", "xs")]
     scored = model.transform(units).select(*others, failure_probability(F.col("probability")).alias("score"))
     return scored.withColumn("prediction", predicted(F.col("score")))
 
@@ -151,18 +184,6 @@ class Score:
         return self.tp + self.fp + self.tn + self.fn
 
 
-def first_trees(model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
-    """The model that boosting had after this many trees, so that one fit serves every smaller tree count.
-
-    The constructor is public in Spark's JVM API but has no Python counterpart.
-    """
-    if trees >= model.getNumTrees:
-        return model
-    construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    whole = model._java_obj
-    return GBTClassificationModel(construct(model.uid, whole.trees()[:trees], whole.treeWeights()[:trees]))
-
-
 def fits_at_once(spark: SparkSession, units: int) -> int:
     """How many models of this many units may grow side by side: together, they have at most twice the bound of one."""
     limit = FIT_ROWS.get(spark)

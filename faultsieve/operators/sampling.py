@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions.arrays import constant
 from faultsieve.operators.ordering import with_row_numbers
+from faultsieve.settings import FIT_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,10 @@ class ClassCounts:
             raise ValueError(f"the ratio of failed to passed units must be above 0, not {ratio}")
         return min(self.passed, math.floor(self.failed / _exact(ratio)))
 
+    def share(self, share: float) -> ClassCounts:
+        """That share of each class, rounded down."""
+        return ClassCounts(*(math.floor(size * _exact(share)) for size in (self.passed, self.failed)))
+
     def of_own_class(self) -> Column:
         """The size of the class of a row's ``response``."""
         return F.when(failed(), self.failed).otherwise(self.passed).cast("bigint")
@@ -147,10 +152,35 @@ def undersample(labels: DataFrame, ratio: float = TRAINING_RATIO, seeds: Sequenc
 def stratified_sample(labels: DataFrame, size: int, seed: int = SEED) -> Column:
     """The condition for a random ``size`` of the units that has their class ratio. The failed ones are rounded up."""
     counts = ClassCounts.of(labels)
-    failures, salt = math.ceil(Fraction(size * counts.failed, max(counts.units, 1))), salt_for(seed, "stratified")
-    (of_failed,) = draw(labels.where(failed()), counts.failed, [(salt, failures)])
-    (of_passed,) = draw(labels.where(passed()), counts.passed, [(salt, size - failures)])
-    return F.when(failed(), of_failed.holds()).otherwise(of_passed.holds())
+    failures = math.ceil(Fraction(size * counts.failed, max(counts.units, 1)))
+    return _draw_by_class(labels, counts, ClassCounts(size - failures, failures), salt_for(seed, "stratified"))
+
+
+def validation_slice(labels: DataFrame, share: float, seed: int = SEED) -> Column:
+    """The condition for a random share of each class, rounded down."""
+    if not 0 <= share < 1:
+        raise ValueError(f"a validation share is at least 0 and below 1, not {share}")
+    if not share:
+        return F.lit(False)
+    counts = ClassCounts.of(labels)
+    return _draw_by_class(labels, counts, counts.share(share), salt_for(seed, "validation"))
+
+
+@dataclass(frozen=True)
+class Sample:
+    """The units that one model is to learn from, and their number if it is known."""
+
+    holds: Column
+    size: int | None = None
+
+    def within_bound(self, units: DataFrame) -> Sample:
+        """Itself, counted, or a seeded draw of ``spark.faultsieve.fitRows`` of its units that keeps the class ratio."""
+        own, limit = units.where(self.holds).select("id", "response"), FIT_ROWS.get(units.sparkSession)
+        size = own.count() if self.size is None else self.size
+        if size <= limit:
+            return Sample(self.holds, size)
+        log.warning("fitting on %d of %d units, drawn at their class ratio, as %s asks", limit, size, FIT_ROWS.key)
+        return Sample(self.holds & stratified_sample(own, limit), limit)
 
 
 def passed_per_failed(ratios: Sequence[float]) -> tuple[list[float], str]:
@@ -293,6 +323,12 @@ def rate_restored_folds(
     ]
 
 
+def _draw_by_class(labels: DataFrame, counts: ClassCounts, sizes: ClassCounts, salt: int) -> Column:
+    (of_failed,) = draw(labels.where(failed()), counts.failed, [(salt, sizes.failed)])
+    (of_passed,) = draw(labels.where(passed()), counts.passed, [(salt, sizes.passed)])
+    return F.when(failed(), of_failed.holds()).otherwise(of_passed.holds())
+
+
 def _first_failed(labels: DataFrame, sizes: Sequence[int], shuffle_seed: int | None) -> list[Column]:
     """For each size, the condition for being among that many first failed units. The last size is all of them."""
     units = labels.where(failed()).select("id")
