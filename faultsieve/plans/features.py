@@ -3,45 +3,121 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultsieve.functions.arrays import absolute_sum
+from faultsieve.functions.metrics import count_where
 from faultsieve.layout import SensorLayout
 from faultsieve.operators import stations
-from faultsieve.operators.features import FeatureSet, build_features
+from faultsieve.operators.features import FeatureSet, build_features, category_block, reading_blocks, time_block
+from faultsieve.operators.learners import concurrently
+from faultsieve.operators.sampling import failed
 from faultsieve.settings import CATEGORY_COLUMNS
-from faultsieve.sources.storage import shared_folder
-from faultsieve.sources.tables import fingerprint, read_layout, read_table
+from faultsieve.sources.buckets import bucket_count, read_buckets, write_buckets
+from faultsieve.sources.storage import Files, shared_folder
+from faultsieve.sources.tables import fingerprint, read_layout, read_table, table_path
 from faultsieve.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 # Part of the cache key. Raise it whenever a change to the code changes what a feature means.
-FEATURE_FORMAT = 1
+FEATURE_FORMAT = 2
+
+# The blocks in the order of the matrix. The labels are cached in the same way, as a block without features.
+BLOCKS = ("numeric", "presence", "categorical", "time")
+LABELS = "labels"
+
+# Each kind of table, with what is built from it and how.
+_SOURCES: dict[str, tuple[Sequence[str], Callable[[DataFrame], FeatureSet]]] = {
+    "numeric": ((LABELS, "numeric", "presence"), reading_blocks),
+    "categorical": (("categorical",), category_block),
+    "date": (("time",), time_block),
+}
+
+
+@dataclass(frozen=True)
+class CachedBlock:
+    """A block as it is stored, and whether this call had to build it."""
+
+    features: FeatureSet
+    built: bool
+
+
+def cached_blocks(
+    spark: SparkSession, data_dir: str, names: Sequence[str], cache_dir: str | None = None, side: str = "train"
+) -> dict[str, CachedBlock]:
+    """Load each of these blocks from a cache of its own, first building those that are missing or out of date.
+
+    A block is keyed by the files of the one table that it is made of, so a change to another table leaves it alone.
+    All are bucketed alike by id, and so are joined to each other, or to a stream's batch, without being shuffled.
+    """
+    if unknown := sorted(set(names) - {LABELS, *BLOCKS}):
+        raise ValueError(f"the blocks are {BLOCKS}, not {unknown}")
+    files = Files(spark)
+    root = files.absolute(cache_dir or f"{shared_folder(spark)}/features")
+    buckets = bucket_count(files.size(table_path(spark, data_dir, f"{side}_numeric")))
+
+    def from_table(kind: str) -> dict[str, CachedBlock]:
+        table, (offered, build) = f"{side}_{kind}", _SOURCES[kind]
+        key = fingerprint(spark, data_dir, [table], (FEATURE_FORMAT, CATEGORY_COLUMNS.get(spark)))
+        caches = {name: VersionedFolder(spark, f"{root}/{name}/{key}") for name in offered if name in names}
+        missing = [name for name, cache in caches.items() if cache.latest() is None]
+        whole = build(read_table(spark, data_dir, table)) if missing else None
+
+        def load(name: str) -> CachedBlock:
+            if name in missing:
+                log.info("building the block %s of %s/%s", name, data_dir, table)
+                _save_block(caches[name], whole, name, buckets)
+            return CachedBlock(_load_block(spark, caches[name]), name in missing)
+
+        return dict(zip(caches, concurrently(spark, load, caches), strict=True))
+
+    kinds = [kind for kind, (offered, _) in _SOURCES.items() if set(offered) & set(names)]
+    return {name: block for blocks in concurrently(spark, from_table, kinds) for name, block in blocks.items()}
+
+
+def stack_blocks(blocks: dict[str, CachedBlock]) -> FeatureSet:
+    """The cached blocks side by side, for the units of the labels among them."""
+    stacked = reduce(FeatureSet.beside, (block.features for block in blocks.values()))
+    return replace(stacked, label_table=blocks[LABELS].features.table)
 
 
 def training_features(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, with_times: bool = True
 ) -> FeatureSet:
-    """Load the labelled feature blocks from the cache, building them first unless a complete copy is there.
+    """The labelled feature matrix, stacked from the cached blocks. Changed data is never answered from an old copy."""
+    names = [LABELS, *(BLOCKS if with_times else BLOCKS[:-1])]
+    return stack_blocks(cached_blocks(spark, data_dir, names, cache_dir))
+
 
-    The cache is keyed by the input files, so changed data is never answered from an old copy.
+def refresh_feature_cache(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, blocks: Sequence[str] = BLOCKS
+) -> DataFrame:
+    """Bring these blocks up to date. Per ``block``: whether it was ``built`` now, and what the matrix holds of it.
+
+    That is its ``cells``, the ``units`` that have any, the ``failed_cells`` of failed units, and their ``abs_sum``.
     """
-    tables = [f"train_{kind}" for kind in _kinds(with_times)]
-    key = fingerprint(spark, data_dir, tables, (FEATURE_FORMAT, CATEGORY_COLUMNS.get(spark)))
-    cache = VersionedFolder(spark, f"{cache_dir or shared_folder(spark) + '/features'}/{key}")
-    version = cache.latest()
-    if version is None:
-        log.info("building the features of %s", data_dir)
-        built = build_features(*(read_table(spark, data_dir, name) for name in tables))
-        with cache.publish() as version:
-            built.table.write.parquet(version.path)
-            version.notes.update(widths=built.widths, schema=built.table.schema.jsonValue())
-    log.info("loading features from %s", version.path)
-    table = spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(version.path)
-    return FeatureSet(table, version.notes["widths"])
+    loaded = cached_blocks(spark, data_dir, [LABELS, *blocks], cache_dir)
+
+    def describe(name: str) -> Column:
+        values = F.col(name)["xs"]
+        cells = F.size(values).cast("bigint")
+        return F.struct(
+            F.lit(name).alias("block"),
+            F.lit(loaded[name].built).alias("built"),
+            count_where(F.lit(True), cells).alias("cells"),
+            count_where(cells > 0).alias("units"),
+            count_where(failed(), cells).alias("failed_cells"),
+            count_where(F.lit(True), absolute_sum(values)).alias("abs_sum"),
+        )
+
+    return stack_blocks(loaded).table.agg(F.array(*map(describe, blocks)).alias("blocks")).select(F.inline("blocks"))
 
 
 def scoring_features(
@@ -104,3 +180,17 @@ def station_visit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kinds(with_times: bool) -> list[str]:
     return ["numeric", "categorical", "date"] if with_times else ["numeric", "categorical"]
+
+
+def _save_block(cache: VersionedFolder, features: FeatureSet, name: str, buckets: int) -> None:
+    column, widths = ("response", {}) if name == LABELS else (name, {name: features.widths[name]})
+    rows = features.table.select("id", column)
+    with cache.publish() as version:
+        write_buckets(rows, version.path, buckets)
+        version.notes.update(widths=widths, schema=rows.schema.jsonValue(), buckets=buckets)
+
+
+def _load_block(spark: SparkSession, cache: VersionedFolder) -> FeatureSet:
+    version = cache.latest()
+    table = read_buckets(spark, version.path, StructType.fromJson(version.notes["schema"]), version.notes["buckets"])
+    return FeatureSet(table, version.notes["widths"])

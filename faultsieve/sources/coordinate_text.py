@@ -27,7 +27,7 @@ def write_matrix(entries: DataFrame, row_ids: DataFrame, width: int, folder: str
 
 def read_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Load ``row_no``, ``col_no``, ``id`` and ``x``, after checking the entries against the recorded sizes."""
-    sizes = json.loads(Files(spark).read_text(f"{folder}/sizes.json"))
+    sizes = json.loads(Files(spark).read_bytes(f"{folder}/sizes.json"))
     words = F.split("value", " ", 3)
     entries = spark.read.text(f"{folder}/entries").select(
         *[F.get(words, place).try_cast(kind).alias(name) for place, (name, kind) in enumerate(_ENTRY.items())]

@@ -6,8 +6,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -51,15 +50,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that are read a few times on the executors meanwhile. What a lost one held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)
@@ -100,24 +90,34 @@ class Files:
 
     def uri(self, path: str) -> str:
         """The absolute, URL-encoded form in which Spark reports the paths of the files it reads."""
-        system, location = self._locate(path)
-        return self._locate(system.makeQualified(location).toString())[1].toUri().toString()
+        return self._locate(self.absolute(path))[1].toUri().toString()
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
-    def read_text(self, path: str) -> str:
+    def absolute(self, path: str) -> str:
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         system, location = self._locate(path)
+        if system.exists(location):
+            raise FileExistsError(f"{path} exists, and is not overwritten")
         draft = location.suffix(f".{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -127,11 +127,6 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
 
-    def remove(self, path: str) -> None:
-        """Delete a folder that the caller made itself in this run."""
-        system, location = self._locate(path)
-        system.delete(location, True)
-
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._jvm.org.apache.hadoop.fs.Path(path)
         return location.getFileSystem(self._configuration), location

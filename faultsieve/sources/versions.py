@@ -1,28 +1,22 @@
 """Results that are published whole or not at all.
 
 Every attempt writes into a folder of its own and marks it as its last step. Readers see marked folders only,
-so a job can be stopped anywhere and run again, and no folder is ever renamed or replaced. That holds on object
-stores too. One job at a time may write to a folder.
-
-Nothing is deleted unless ``spark.faultsieve.keepVersions`` asks for it. A writer then retires those versions that it
-published itself and that its newest ones no longer need.
+so a job can be stopped anywhere and run again, and no folder is ever renamed, replaced or deleted. That holds on
+object stores too.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultsieve.settings import KEEP_VERSIONS
 from faultsieve.sources.storage import Files, escape_glob
 
 MARKER = "_COMMITTED"
@@ -37,66 +31,33 @@ class Version:
     path: str
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    @property
-    def folders(self) -> list[str]:
-        """The names of the folders that hold its content: its own, and the earlier ones in the note ``needs``."""
-        return [self.name, *self.notes.get("needs", [])]
-
 
 class VersionedFolder:
     """The complete versions of one result."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._files = Files(spark)
-        self._keep = KEEP_VERSIONS.get(spark)
-        # The newest versions that this writer published, and the folders that it made and may yet retire.
-        self._recent: list[Version] = []
-        self._made: dict[str, str] = {}
         self.root = root
 
-    def latest(self, before: int | None = None) -> Version | None:
-        """The newest complete version, or the newest numbered below ``before``.
-
-        A stream asks for the version that it has just published, so only its first batch lists the folder.
-        """
-        for version in reversed(self._recent):
-            if version.number + 1 == before:
-                return version
+    def latest(self) -> Version | None:
+        """The newest complete version."""
         folders = [marker.rpartition("/")[0] for marker in self._files.glob(self.root, f"{VERSION_GLOB}/{MARKER}")]
         paths = {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
-        number = max((number for number in paths if before is None or number < before), default=None)
-        if number is None:
+        if (number := max(paths, default=None)) is None:
             return None
-        return Version(number, paths[number], json.loads(self._files.read_text(f"{paths[number]}/{MARKER}")))
+        return Version(number, paths[number], json.loads(self._files.read_bytes(f"{paths[number]}/{MARKER}")))
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[Version]:
+    def publish(self) -> Iterator[Version]:
         """Yield a new version to write into. It becomes visible if the block ends without an error."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
+        number = latest.number + 1 if (latest := self.latest()) else 0
         version = Version(number, f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:12]}")
         yield version
         self._files.write_text(f"{version.path}/{MARKER}", json.dumps(version.notes))
 
-        # A replayed batch starts from the version before it, so two are always kept.
-        self._recent = [one for one in (*self._recent, version) if one.number > number - max(self._keep, 2)]
-        if self._keep:
-            self._made[version.name] = version.path
-            for name in self._made.keys() - {name for recent in self._recent for name in recent.folders}:
-                self._files.remove(self._made.pop(name))
-
 
 class VersionedTable:
-    """A Parquet table whose every change is one version.
-
-    A stream passes its batch id as the version number. A replayed batch then starts from the same earlier
-    versions and publishes the same content again, so nothing is counted twice.
-    """
+    """A Parquet table whose every change is one version."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
         self._spark = spark
@@ -106,54 +67,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version. It is empty until something is published."""
-        latest = self._versions.latest(before)
-        return self._scan(latest.folders if latest else [])
+    def read(self) -> DataFrame:
+        """The table as it is now. It is empty until something is published."""
+        latest = self._versions.latest()
+        return self._spark.read.schema(self._schema).parquet(*([escape_glob(latest.path)] if latest else []))
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        with self._versions.publish(number) as version:
+    def replace(self, rows: DataFrame) -> None:
+        with self._versions.publish() as version:
             rows.write.parquet(version.path)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        root = escape_glob(self._versions.root)
-        return self._spark.read.schema(self._schema).parquet(*[f"{root}/{folder}" for folder in folders])
-
-
-class UpsertTable(VersionedTable):
-    """A small versioned table with one row per key, where an upsert writes only the rows that it changes.
-
-    Readers lay the changes over the last whole version. After ``compact_after`` changes the next upsert writes
-    the table whole again, which bounds the work of a read. For a row per unit, use ``RangedTable``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str], compact_after: int = 16
-    ) -> None:
-        super().__init__(spark, root, schema)
-        self._key = list(key)
-        self._compact_after = compact_after
-
-    def read(self, before: int | None = None) -> DataFrame:
-        layers = self._layers(before)
-        return self._newest_rows([self._scan([layer]) for layer in layers]) if len(layers) > 1 else self._scan(layers)
-
-    def upsert(self, changes: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows. ``changes`` has at most one row per key."""
-        layers = self._layers(number)
-        if len(layers) > self._compact_after:
-            self.replace(self._newest_rows([changes, *(self._scan([layer]) for layer in layers)]), number)
-            return
-        with self._versions.publish(number) as version:
-            changes.write.parquet(version.path)
-            version.notes["needs"] = layers
-
-    def _layers(self, before: int | None) -> list[str]:
-        latest = self._versions.latest(before)
-        return latest.folders if latest else []
-
-    def _newest_rows(self, newest_first: list[DataFrame]) -> DataFrame:
-        columns = newest_first[0].columns
-        layers = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
-        aged = reduce(DataFrame.unionByName, layers)
-        return aged.groupBy(*self._key).agg(F.min_by(F.struct(*columns), "_age").alias("row")).select("row.*")
