@@ -84,12 +84,6 @@ def newest_lines(valid: DataFrame) -> DataFrame:
     return valid.groupBy("id").agg(newest, F.count("*").alias("versions")).select("id", "newest.*", "versions")
 
 
-def newest_units(units: DataFrame) -> DataFrame:
-    """Of several wide rows per id, each the newest of some ``versions`` of the unit, the newest of all."""
-    newest = F.max_by(F.struct(*units.drop("id", "versions").columns), F.struct(*RECENCY)).alias("newest")
-    return units.groupBy("id").agg(newest, F.sum("versions").alias("versions")).select("id", "newest.*", "versions")
-
-
 def with_provenance(wide: DataFrame) -> DataFrame:
     """A wide table that no export has touched yet, with the columns in which ``merge_lines`` records its work."""
     return wide.withColumns(

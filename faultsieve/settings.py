@@ -24,16 +24,10 @@ BROADCAST_ROWS = Setting("spark.faultsieve.broadcastRows", 500_000)
 # Bounds the work of one micro-batch, however large the backlog is.
 FILES_PER_BATCH = Setting("spark.faultsieve.filesPerBatch", 1000)
 
-# How many of its versions a stream keeps readable in each table that it writes. 0 keeps all.
-KEEP_VERSIONS = Setting("spark.faultsieve.keepVersions", 0)
-
-# The most rows in one id range of a stream's tables. A batch reads and rewrites whole ranges.
-RANGE_ROWS = Setting("spark.faultsieve.rangeRows", 2_000_000)
-
-# The most labelled units that one tree model is fitted on. A deep model grows with its units, and is held whole in the
-# session's JVM and in every executor.
+# The most labelled units that a tree model's sample may have. A task holds a booster's whole sample, at about 60 bytes
+# per stored value, and a deep model, which every executor holds, grows with its units.
 FIT_ROWS = Setting("spark.faultsieve.fitRows", 250_000)
 
-# A fit is a long chain of short Spark jobs, so it takes several at once to keep the executors busy. Large
-# fits run fewer at a time than this.
+# A fit of Spark's own learners is a long chain of short jobs, so it takes several at once to keep the executors busy.
+# Large fits run fewer at a time than this.
 CONCURRENT_FITS = Setting("spark.faultsieve.concurrentFits", 12)

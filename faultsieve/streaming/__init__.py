@@ -3,5 +3,5 @@
 Each job works through the files that have arrived in a table's folder, stops, and returns the current
 result. Running it again with the same ``work_dir`` carries on where it stopped. No job sets a watermark:
 exports, labels and predictions may be weeks late and still have to count. What they must remember per unit is
-kept in tables stored by id range, not in Spark's state, so a batch costs what it touches and not the history.
+Spark's own state, kept in RocksDB, so that it need not fit in memory and a batch reads only the keys that it touches.
 """

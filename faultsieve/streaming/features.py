@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsieve.functions.arrays import SPARSE_ROW
 from faultsieve.layout import SensorLayout
 from faultsieve.operators import stations, time_risk
 from faultsieve.operators.cells import stored_codes
 from faultsieve.operators.joins import lookup
 from faultsieve.operators.onehot import CATEGORY, categories
 from faultsieve.operators.time_risk import CLOSENESS, PLACE
-from faultsieve.sources.ranges import RangedTable
-from faultsieve.sources.storage import cached, checkpoint, output_folder
+from faultsieve.sources.storage import checkpoint, output_folder
 from faultsieve.sources.tables import read_stream, read_table
-from faultsieve.sources.versions import VersionedTable
-from faultsieve.streaming.runner import catch_up, keep_current
-
-_UNMATCHED = "times is null or response is null"
+from faultsieve.streaming.pairing import pair_by_id
+from faultsieve.streaming.runner import keep_current, state_on_disk
 
 
 def stream_closest_label_ratio(
@@ -26,32 +22,14 @@ def stream_closest_label_ratio(
 ) -> DataFrame:
     """Keep the table ``counts`` of the time feature current, and return each bucket with the ratio of its window.
 
-    Whichever half of a unit comes first, its times or its label, waits in the table ``waiting`` and leaves it when the
-    other half arrives. Each batch adds the units that it completed to the counts of the batch before.
+    A unit is counted once both its times and its label have come. Only the units that still lack one are remembered.
     """
     work_dir = output_folder(spark, work_dir, "stream-time-risk")
     dates, numeric = (read_stream(spark, data_dir, name) for name in ("train_date", "train_numeric"))
-    layout = SensorLayout.of(dates)
-    counts = VersionedTable(spark, f"{work_dir}/counts", "station string, bucket bigint, n0 bigint, n1 bigint")
-    waiting = waiting_halves(spark, work_dir)
-
-    def add_to_counts(halves: DataFrame, batch: int) -> None:
-        with cached(_put_together(halves)) as arrived:
-            unmatched = arrived.where(_UNMATCHED)
-            completed = _put_together(arrived.unionByName(waiting.read_units(unmatched, before=batch))).dropna()
-            both = time_risk.count_times(completed, layout).unionByName(counts.read(before=batch))
-            counts.replace(both.groupBy(*PLACE).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), batch)
-            waiting.add(unmatched, batch)
-
-    arriving = time_risk.sparse_times(dates).unionByName(numeric.select("id", "response"), allowMissingColumns=True)
-    catch_up(work_dir, counts=arriving.writeStream.foreachBatch(add_to_counts))
-    return time_risk.bucket_ratios(counts.read(), closeness)
-
-
-def waiting_halves(spark: SparkSession, work_dir: str) -> RangedTable:
-    """The units of which that stream has seen only the ``times`` or only the ``response``."""
-    schema = f"id bigint, times {SPARSE_ROW}, response int"
-    return RangedTable(spark, f"{work_dir}/waiting", schema, lambda halves: _put_together(halves).where(_UNMATCHED))
+    units = pair_by_id(time_risk.sparse_times(dates), numeric.select("id", "response"))
+    with state_on_disk(spark):
+        counts = keep_current(time_risk.count_times(units, SensorLayout.of(dates)), PLACE, work_dir, "counts")
+    return time_risk.bucket_ratios(counts, closeness)
 
 
 def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -67,23 +45,18 @@ def stream_time_spent(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_unseen_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Collect in the table ``entries`` what one-hot encoding would drop as unknown, and count it by category.
+    """Count, in the table ``unseen``, the units of each category that one-hot encoding would drop as unknown.
 
-    The table holds each entry once, so a later repeat changes nothing and the stream needs no state.
+    Known categories are dropped first, so only the few unknown entries are remembered against a later repeat.
     """
     work_dir = output_folder(spark, work_dir, "stream-unseen")
     known = checkpoint(categories(read_table(spark, data_dir, "train_categorical")))
     size, known_columns = known.agg(F.count("*"), F.collect_set("col_no")).first()
     arriving = stored_codes(read_stream(spark, data_dir, "test_categorical"))
-    entries = RangedTable(spark, f"{work_dir}/entries", arriving.schema, lambda rows: rows.distinct())
-
-    def record_unseen(codes: DataFrame, batch: int) -> None:
-        entries.add(lookup(codes, known, size, CATEGORY, "left_anti").distinct(), batch)
-
-    catch_up(work_dir, entries=arriving.writeStream.foreachBatch(record_unseen))
-    unseen = entries.read().groupBy(*CATEGORY).agg(F.count("*").alias("units"), F.min("id").alias("least_id"))
+    # Only a dictionary too large to broadcast needs these counts, to tell the hot categories.
+    so_far = stored_codes(read_table(spark, data_dir, "test_categorical")).groupBy(*CATEGORY).count()
+    entries = lookup(arriving, known, size, CATEGORY, "left_anti", so_far).dropDuplicates()
+    counts = entries.groupBy(*CATEGORY).agg(F.count("*").alias("units"), F.min("id").alias("least_id"))
+    with state_on_disk(spark):
+        unseen = keep_current(counts, CATEGORY, work_dir, "unseen")
     return unseen.withColumn("new_column", ~F.col("col_no").isin(known_columns))
-
-
-def _put_together(halves: DataFrame) -> DataFrame:
-    return halves.groupBy("id").agg(*[F.first(half, ignorenulls=True).alias(half) for half in ("times", "response")])

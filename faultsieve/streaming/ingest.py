@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,9 @@ from faultsieve.functions import text
 from faultsieve.functions.arrays import stored_count
 from faultsieve.operators import archive, exports
 from faultsieve.settings import READING_COLUMNS
-from faultsieve.sources.ranges import RangedTable
 from faultsieve.sources.storage import output_folder
 from faultsieve.sources.tables import read_layout, read_stream
-from faultsieve.streaming.runner import appending, catch_up, keep_current
+from faultsieve.streaming.runner import appending, catch_up, keep_current, state_on_disk
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -45,15 +46,12 @@ def stream_latest_units(spark: SparkSession, data_dir: str, work_dir: str | None
     """Keep each exported unit's newest measurements in the wide table ``units``, in whatever order they arrive."""
     work_dir = output_folder(spark, work_dir, "stream-latest")
     layout, arriving = read_layout(spark, data_dir, "train_numeric"), read_stream(spark, data_dir, "csv_lines")
-
-    def newest_of(lines: DataFrame) -> DataFrame:
-        newest = exports.newest_lines(exports.valid_lines(exports.judge_lines(lines, layout.width)))
-        return exports.line_units(newest, layout, keep=[*exports.RECENCY, "versions"])
-
-    units = RangedTable(spark, f"{work_dir}/units", newest_of(arriving).schema, exports.newest_units)
-    catch_up(work_dir, units=arriving.writeStream.foreachBatch(lambda lines, batch: units.add(newest_of(lines), batch)))
+    newest = exports.newest_lines(exports.valid_lines(exports.judge_lines(arriving, layout.width)))
+    widened = partial(exports.line_units, layout=layout, keep=[*exports.RECENCY, "versions"])
+    with state_on_disk(spark):
+        units = keep_current(newest, ["id"], work_dir, "units", widened)
     stored = stored_count(layout.columns).alias("stored")
-    return units.read().select("id", "line_id", "exported_at", "response", stored, "versions")
+    return units.select("id", "line_id", "exported_at", "response", stored, "versions")
 
 
 def stream_column_fill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

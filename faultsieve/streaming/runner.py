@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultsieve.sources.ranges import RangedTable
-from faultsieve.sources.storage import empty_table
-from faultsieve.sources.tables import fingerprint
-from faultsieve.sources.versions import UpsertTable
+from faultsieve.sources.storage import Files, empty_table, escape_glob
+
+_ROCKS_DB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start meanwhile keep their state in RocksDB, unless the session has made a choice of its own."""
+    unset = [key for key in _ROCKS_DB if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, _ROCKS_DB[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def catch_up(work_dir: str, **sinks: DataStreamWriter) -> None:
@@ -39,29 +58,25 @@ def keep_current(
     name: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Upsert the rows that each batch changes in a streaming aggregate into a stored table, and return the table.
+    """Store the rows that each batch changes in a streaming aggregate, and return the table as it then stands.
 
-    ``finish`` shapes the changed rows before they are stored. They hold totals, not increments, so a batch
-    that is replayed after a stop stores the same values again.
+    ``finish`` shapes the rows, which go to the partition ``batch=<number>`` of the table ``name``. They hold totals,
+    not increments, so a batch that is replayed after a stop only repeats itself.
     """
-    spark = aggregate.sparkSession
-    schema = finish(empty_table(spark, aggregate.schema)).schema
-    table = UpsertTable(spark, f"{work_dir}/{name}", schema, key)
+    spark, path = aggregate.sparkSession, f"{work_dir}/{name}"
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.upsert(finish(changed), batch)
+    def numbered(changed: DataFrame, batch: int) -> DataFrame:
+        return finish(changed).withColumn("batch", F.lit(batch).cast("bigint"))
 
-    catch_up(work_dir, **{name: aggregate.writeStream.outputMode("update").foreachBatch(upsert)})
-    return table.read()
+    def add_changes(changed: DataFrame, batch: int) -> None:
+        numbered(changed, batch).write.partitionBy("batch").parquet(path, mode="append")
 
+    catch_up(work_dir, **{name: aggregate.writeStream.outputMode("update").foreachBatch(add_changes)})
+    reader = spark.read.schema(numbered(empty_table(spark, aggregate.schema), 0).schema)
+    return current_rows(reader.parquet(*([escape_glob(path)] if Files(spark).exists(path) else [])), key)
 
-def fixed_side(rows: DataFrame, data_dir: str, source: str, work_dir: str) -> RangedTable:
-    """Rows made of a fixed table, stored by id range so that a batch finds its units without reading the rest.
 
-    They are stored once, and again only if the files of the ``source`` table change.
-    """
-    spark = rows.sparkSession
-    table = RangedTable(spark, f"{work_dir}/fixed/{source}-{fingerprint(spark, data_dir, [source])}", rows.schema)
-    if not table.exists():
-        table.replace(rows)
-    return table
+def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row of the latest ``batch``. Filter on that column first to see the table as it was."""
+    row = F.struct(*changes.drop("batch").columns)
+    return changes.groupBy(*key).agg(F.max_by(row, "batch").alias("row")).select("row.*")

@@ -5,56 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsieve.functions.metrics import CONFUSION, confusion_counts, mcc
+from faultsieve.functions.metrics import mcc
 from faultsieve.operators import voting
 from faultsieve.operators.joins import join_units
-from faultsieve.sources.ranges import RangedTable
-from faultsieve.sources.storage import cached, output_folder
-from faultsieve.sources.tables import read_labels, read_stream, read_table
-from faultsieve.sources.versions import VersionedTable
-from faultsieve.streaming.runner import catch_up, fixed_side
-
-_BALLOTS = "id bigint, for_0 array<string>, for_1 array<string>"
-_SCORES = "file_name string, tp bigint, fp bigint, tn bigint, fn bigint, mcc double"
+from faultsieve.operators.sampling import failed, passed
+from faultsieve.plans.features import LABELS, cached_blocks
+from faultsieve.sources.storage import output_folder
+from faultsieve.sources.tables import read_stream, read_table
+from faultsieve.streaming.runner import keep_current, state_on_disk
 
 
 def stream_majority_vote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the table ``ballots`` of who votes how on each unit, and return its tally for the template."""
     work_dir = output_folder(spark, work_dir, "stream-vote")
-    ballots = RangedTable(spark, f"{work_dir}/ballots", _BALLOTS, voting.merge_ballots)
-
-    def add_ballots(predictions: DataFrame, batch: int) -> None:
-        ballots.add(voting.ballots(predictions), batch)
-
-    catch_up(work_dir, ballots=read_stream(spark, data_dir, "submission_files").writeStream.foreachBatch(add_ballots))
-    return voting.tally(read_table(spark, data_dir, "sample_submission"), ballots.read())
+    arriving = voting.ballots(read_stream(spark, data_dir, "submission_files"))
+    with state_on_disk(spark):
+        ballots = keep_current(arriving, ["id"], work_dir, "ballots")
+    return voting.tally(read_table(spark, data_dir, "sample_submission"), ballots)
 
 
 def stream_mcc_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each file's confusion counts and Matthews correlation to the table ``scores`` after every batch.
 
-    A later 0 replaces a file's 1, so counts can fall. A batch therefore adds the ballots of its units as they are now
-    and takes off what the table ``ballots`` held for them before.
+    A later 0 replaces a file's 1, so votes can change. Two facts cannot: that a file has voted on a unit, and that it
+    has said 0. Each is counted the first time that it is seen, and the votes for 1 are the difference.
     """
     work_dir = output_folder(spark, work_dir, "stream-monitor")
-    labels = fixed_side(read_labels(spark, data_dir), data_dir, "train_numeric", work_dir)
-    ballots = RangedTable(spark, f"{work_dir}/ballots", _BALLOTS, voting.merge_ballots)
-    scores = VersionedTable(spark, f"{work_dir}/scores", _SCORES)
-
-    def publish(predictions: DataFrame, batch: int) -> None:
-        with cached(voting.ballots(predictions)) as arrived:
-            old = ballots.read_units(arrived, before=batch)
-            new = voting.merge_ballots(arrived.unionByName(old))
-            signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-            votes = voting.single_votes(join_units(signed, labels.read_units(arrived)))
-            change = votes.groupBy("file_name").agg(*confusion_counts(F.col("response"), F.col("vote"), F.col("sign")))
-            totals = (
-                change.unionByName(scores.read(before=batch).drop("mcc"))
-                .groupBy("file_name")
-                .agg(*[F.sum(count).alias(count) for count in CONFUSION])
-            )
-            scores.replace(totals.withColumn("mcc", mcc()), batch)
-            ballots.add(arrived, batch)
-
-    catch_up(work_dir, scores=read_stream(spark, data_dir, "backtest_files").writeStream.foreachBatch(publish))
-    return scores.read()
+    labels = cached_blocks(spark, data_dir, [LABELS], f"{work_dir}/fixed")[LABELS].features.table
+    votes = read_stream(spark, data_dir, "backtest_files").where(F.col("response").isin(0, 1))
+    shown = F.when(F.col("response") == 0, F.lit(["voted", "said 0"])).otherwise(F.lit(["voted"]))
+    facts = join_units(votes.select("file_name", "id", F.explode(shown).alias("fact")).dropDuplicates(), labels)
+
+    fn, tn, of_failed, of_passed = (
+        F.count_if((F.col("fact") == fact) & label) for fact in ("said 0", "voted") for label in (failed(), passed())
+    )
+    counts = {"tp": of_failed - fn, "fp": of_passed - tn, "tn": tn, "fn": fn}
+    scores = facts.groupBy("file_name").agg(*[count.alias(name) for name, count in counts.items()])
+    with state_on_disk(spark):
+        return keep_current(scores.withColumn("mcc", mcc()), ["file_name"], work_dir, "scores")
