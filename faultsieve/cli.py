@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultsieve.functions.metrics import SCORERS
 from faultsieve.operators import learners
 from faultsieve.operators.sampling import SEED, TRAINING_RATIO
-from faultsieve.plans import ensemble, features, training, voting
+from faultsieve.plans import ensemble, features, saved_models, training, voting
 from faultsieve.session import open_session
 
 
@@ -25,14 +26,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     built = features.training_features(spark, options.data, options.cache)
-    print(f"{built.table.count()} units, {built.width} features: {built.widths}")
+    print(f"{built.labels.count()} units, {built.width} features: {built.widths}")
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     grid = learners.boosted_grid(
         max_depth=options.max_depth, min_leaf=options.min_leaf, trees=options.trees, seed=[options.seed]
     )
-    settings = {name: getattr(options, name) for name in ("seed", "ratios", "mark_stored")}
+    settings = {"seed": options.seed, "ratios": options.ratios, "fit_params": dict(options.set)}
     settings |= {"cache_dir": options.cache, "grid": grid, "scorer": SCORERS[options.scorer]}
     if options.output:
         training.train_and_submit(spark, options.data, options.output, **settings)
@@ -40,6 +41,14 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         training.train_and_validate(spark, options.data, **settings)
 
 
+def _fit_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved_models.train_and_save(spark, options.data, options.model, **{"seed": options.seed} | dict(options.set))
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved_models.submit_with_saved_model(spark, options.data, options.model, options.output)
+
+
 def _bag(spark: SparkSession, options: argparse.Namespace) -> None:
     job = ensemble.bag_and_vote if options.command == "bag-and-vote" else ensemble.train_members
     settings = {name: getattr(options, name) for name in ("members", "seed", "trees", "max_depth")}
@@ -67,6 +76,17 @@ def _job(name: str) -> Callable[..., DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no job {name}") from error
 
 
+def _named_setting(text: str) -> tuple[str, object]:
+    """A value that reads as JSON, such as a number or a list, is that; any other is text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultsieve", description="Find failing units in factory measurements.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -79,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("features", _features, "build the feature cache")
     train = command("train", _train, "choose a boosted model and, with --output, write its submission")
+    fit = command("fit-model", _fit_model, "fit the encoders and boosted trees, and save them as one model")
+    score = command("score", _score, "write the submission of a saved model; needs only the test tables")
     bag = command("bag", _bag, "write one submission per ensemble member")
     bag_and_vote = command("bag-and-vote", _bag, "train an ensemble and write its majority vote")
     vote = command("vote", _vote, "write the majority vote of a folder of submissions")
@@ -87,16 +109,23 @@ def _parser() -> argparse.ArgumentParser:
     for cached in (build, train, bag, bag_and_vote):
         cached.add_argument("--cache", help="the feature cache (default: under spark.checkpoint.dir)")
 
-    for seeded in (train, bag, bag_and_vote):
+    for seeded in (train, fit, bag, bag_and_vote):
         seeded.add_argument("-s", "--seed", type=int, default=SEED)
 
+    for tunable in (train, fit):
+        examples = "further settings, such as learning_rate=0.3 validation_share=0.2 'weight=if(response = 1, 4, 1)'"
+        tunable.add_argument("--set", type=_named_setting, nargs="+", default=[], metavar="NAME=VALUE", help=examples)
+
+    for saved in (fit, score):
+        saved.add_argument("--model", required=True, help="the folder of saved models, of which the newest scores")
+    score.add_argument("-o", "--output", required=True, help="a new folder for the submission")
+
     search = train.add_argument_group("search", "every combination of these is cross-validated, and the best is fitted")
     search.add_argument("--ratios", type=float, nargs="+", default=[TRAINING_RATIO], help="failed per passed unit")
     search.add_argument("--trees", type=int, nargs="+", default=[learners.TREES])
     search.add_argument("--max-depth", type=int, nargs="+", default=[learners.MAX_DEPTH])
-    search.add_argument("--min-leaf", type=int, nargs="+", default=[1])
+    search.add_argument("--min-leaf", type=float, nargs="+", default=[1], help="the least Hessian of a leaf")
     train.add_argument("--scorer", choices=SCORERS, default="mcc", help="what decides which is best")
-    train.add_argument("--mark-stored", action="store_true", help="let the trees tell a stored 0 from a missing value")
     train.add_argument("-o", "--output", help="a new folder for the submission")
     for bagging in (bag, bag_and_vote):
         bagging.add_argument("--trees", type=int, default=ensemble.MEMBER_TREES)
