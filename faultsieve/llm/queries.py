@@ -11,6 +11,9 @@ from faultsieve.llm import mixing, packing, quality, sharding, simhash, token_fi
 from faultsieve.llm.domains import fit_domain_classifier
 from faultsieve.llm.embedding_dedup import embedding_groups
 from faultsieve.llm.language_id import fit_language_identifier
+from faultsieve.llm.line_quality import fit_line_classifier
+from faultsieve.llm.merkle import build_manifest
+from faultsieve.llm.prefix_trie import gather_turns, prefix_trie
 from faultsieve.llm.pseudo_likelihood import fit_masked_model
 from faultsieve.llm.pseudonyms import pseudonymized
 from faultsieve.llm.tokens import vocabulary_path
@@ -21,6 +24,9 @@ log = logging.getLogger(__name__)
 # A model should see a little of what it is to avoid, so that it can recognise it.
 DOMAIN_WEIGHTS = {"clean": 0.92, "low_quality": 0.05, "toxic": 0.03}
 LANGUAGE_FOLDS = 5
+QUALITY_FOLDS, HELD_OUT_QUALITY_FOLD = 4, 2
+# The least share of its text that is expected to be good in a document that is called good.
+GOOD_SCORE = 0.7
 SHARDS = 24
 # The ids that end a document in packed sequences and in token files.
 PACKED_END_ID = 0
@@ -128,3 +134,26 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(read_corpus_table(spark, data_dir))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from that of its lines. A quarter of the labels, by a checksum of the id, is held out.
+
+    A score right at the cutoff is good. A document without an id is in no fold, and its ``held_out`` is null.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % QUALITY_FOLDS == HELD_OUT_QUALITY_FOLD
+    scores = fit_line_classifier(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "line_scores")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members and what sharing it would save."""
+    return prefix_trie(gather_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf and the witness that ties it to the corpus's ``root``, to be stored for later audits."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir))
+    return manifest.entries.drop("presented").withColumn("root", F.lit(manifest.root).cast("string"))
