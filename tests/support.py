@@ -1,5 +1,6 @@
 """Reading and writing test tables, and comparing results."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
@@ -81,6 +82,21 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame, column) -> int:
+    """How many rows with this column, or with an aggregate's first values, were shuffled to collect the frame."""
+
+    def below(node):
+        if (kind := node.getClass().getSimpleName()) == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        counts = kind == "ShuffleExchangeExec" and re.search(rf"\b({column}|first)#", node.output().toString())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def matthews(labels, predictions) -> float:
     """The Matthews correlation is the Pearson correlation of two binary variables."""
     labels, predictions = np.asarray(labels, float), np.asarray(predictions, float)
