@@ -2,7 +2,8 @@
 
 A value is replaced only if it passes the validation of its kind, and its pseudonym passes the same one. The mapping is
 a permutation that depends on nothing but the secret. So equal values stay linked across documents, runs and spellings,
-different values stay different, and no table of values is built or shuffled. Names and street addresses are not found.
+different values stay different, and no table of values is built or shuffled. Names, street addresses, and mail
+addresses whose mailbox or domain has no ASCII letter or digit are not found.
 """
 
 from __future__ import annotations
@@ -31,9 +32,49 @@ _TELLTALE = "[0-9@]"
 _SUSPECT_LINES = re.compile(f"^.*{_TELLTALE}.*", re.MULTILINE)
 # The calling codes of one and two digits. All others have three.
 _CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# The digits of a national number, for the calling codes whose plan fixes them.
+_NATIONAL_DIGITS = {
+    8: "45 47 65 216 356 357 370 371 502 503 504 505 506 598 852 853 965 968 973 974",
+    9: "27 31 33 34 40 41 48 56 61 94 212 233 254 255 256 351 375 380 420 421 966 994 995 998",
+    10: "1 7 30 44 52 57 58 90 91 98",
+}
+_SHORTEST_NATIONAL = 7
+# The length of each country's IBANs (ISO 13616).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [name[:3] for name in _MONTHS]
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_MONTH_NAME = f"(?P<month>{'|'.join([*_MONTHS, 'Sept', *_SHORT_MONTHS])})"
+# A known length is tried first, so that a value ends in the same place whatever follows it.
+_IBAN = "|".join(
+    [rf"(?:{lands.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, lands in _IBAN_LENGTHS.items()]
+    + [r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]
+)
+_DIGIT = r"(?:[ .()-]{0,2}\d)"
+_INTERNATIONAL = "|".join(
+    [rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?{_DIGIT}{{{size}}}" for size, codes in _NATIONAL_DIGITS.items()]
+    + [rf"[2-9]{_DIGIT}{{7,14}}"]
+)
+# Four digits that go on like this belong to a date or a card.
+_NO_MORE_GROUPS = r"(?!-\d|(?: \d{4}){3}\b(?! \d{4}))"
 
 
 @dataclass(frozen=True)
@@ -65,25 +106,37 @@ def _card(match: re.Match, permutation: Permutation) -> str | None:
 
 
 def _phone(match: re.Match, permutation: Permutation) -> str | None:
-    """The calling code stays. A number without one must be North American, and is linked with its form after +1."""
+    """The calling code stays. A number without one must be North American, and is linked with its form after +1.
+
+    Where the code does not fix the length, a number that follows may be taken for more digits. There each later digit
+    depends only on those before it, so the phone's own pseudonym is the same in any case.
+    """
     value, digits = match["value"], _digits(match["value"])
     code = _CALLING_CODE.match(digits)[0] if value.startswith("+") else digits[:-10]
     national = digits[len(code) :]
-    alphabets = [string.digits] * len(national)
+    size = next((size for size, codes in _NATIONAL_DIGITS.items() if (code or "1") in codes.split()), None)
+    trunk = "0" if "(0)" in value and national.startswith("0") and len(national) - 1 == size else ""
+    national = national.removeprefix(trunk)
+    head = national if len(national) == size else national[:_SHORTEST_NATIONAL]
+    alphabets = [string.digits] * len(head)
     if code in ("", "1"):
         if national[0] in "01" and not value.startswith("+"):
             return None
         for place in (0, 3):
             alphabets[place] = "01" if national[place] in "01" else "23456789"
-    return _refill(value, [*code, *permutation.of_symbols(f"phone {code or 1}", national, alphabets)])
+    image = permutation.of_symbols(f"phone {code or 1}", head, alphabets)
+    for digit in national[len(head) :]:
+        true_start = "".join(image) if permutation.reverse else national[: len(image)]
+        image += permutation.of_symbols(f"phone {code} {true_start}", digit, [string.digits])
+    return _refill(value, [*code, *trunk, *image])
 
 
 def _social_security(match: re.Match, permutation: Permutation) -> str | None:
-    fields = [int(field) for field in match["value"].split("-")]
+    fields = [int(field) for field in re.split("[ -]", match["value"])]
     issued = [[*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000)]
     if not all(field in values for field, values in zip(fields, issued, strict=True)):
         return None
-    return "{:03}-{:02}-{:04}".format(*permutation.of_symbols("ssn", fields, issued))
+    return _refill(match["value"], "{:03}{:02}{:04}".format(*permutation.of_symbols("ssn", fields, issued)))
 
 
 def _ip_address(match: re.Match, permutation: Permutation) -> str | None:
@@ -144,10 +197,11 @@ def _date(match: re.Match, permutation: Permutation) -> str | None:
 FORMATS = (
     Format("email", r"\w[\w.%+\-À-ɏ]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _mail_address),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
-    Format("phone", r"\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}", _phone),
-    Format("phone", r"(?<!\d-)(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}(?!-\d)", _phone),
-    Format("ssn", r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-\d)", _social_security),
+    Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN})", _iban),
+    Format("phone", rf"\+(?:{_INTERNATIONAL})", _phone),
+    Format("phone", r"(?<!\d-)(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}(?!-\d)", _phone),
+    Format("phone", r"(?<!\d-)\d{3} \d{3} \d{4}" + _NO_MORE_GROUPS, _phone),
+    Format("ssn", r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-\d)|(?<!\d-)\d{3} \d\d \d{4}" + _NO_MORE_GROUPS, _social_security),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"(?P<year>\d{4})(?P<mark>[-/.])(?P<month>\d\d?)(?P=mark)(?P<day>\d\d?)", _date),
     Format("date", r"(?P<day>\d\d?)\.(?P<month>\d\d?)\.(?P<year>\d{4})", _date),
@@ -176,7 +230,10 @@ def pseudonymized(text: Column, secret: str, reverse: bool = False) -> Column:
 
 
 def pseudonymize_documents(docs: DataFrame, secret: str) -> DataFrame:
-    """Every row with its ``text`` pseudonymized and ``n_chars``, where it is filled, kept true."""
+    """Every row with its ``text`` pseudonymized and ``n_chars``, where it is filled, kept true.
+
+    Each row is changed by itself, so repeated rows stay equal and no rows give none.
+    """
     changed = docs.withColumn("text", pseudonymized(F.col("text").cast("string"), secret)["text"])
     if "n_chars" not in docs.columns:
         return changed
