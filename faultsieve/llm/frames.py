@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultsieve.operators.joins import lookup
 from faultsieve.sources.storage import new_folder, store
 
 # A word is a run of anything but ASCII white space.
@@ -19,6 +20,11 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
+def binary_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``text`` as its bytes, which a task need not decode or check."""
+    return texts(docs).withColumn("text", F.col("text").cast("binary"))
+
+
 def words(text: Column) -> Column:
     """The words of a text. A null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
@@ -58,6 +64,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+def one_row_per_key(rows: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
+    """One row of each key that is ``kept``. ``verdicts`` says that for every key, and gives the ``count`` of its rows.
+
+    Only the rows of repeated keys are shuffled, unless the keys that are dropped or repeated are too many to broadcast.
+    """
+    exceptions = materialize(verdicts.where("count > 1 or not kept"), "dropped-or-repeated")
+    listed, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
+    unique = lookup(rows, exceptions.select(key), listed, [key], "left_anti", verdicts) if listed else rows
+    if not repeated:
+        return unique
+    repeats = lookup(rows, exceptions.where("kept").select(key), repeated, [key], "left_semi", verdicts)
+    return unique.union(repeats.dropDuplicates([key]))
+
+
 def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     """The session's shuffle partitions, or as many more as keep a task's part of the amount within ``per_task``."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from faultsieve.llm.batches import starts_of, text_bytes, text_slices
 from faultsieve.llm.crf import ChainCrf, fit_crf
-from faultsieve.llm.frames import texts, uniform
+from faultsieve.llm.frames import binary_texts, uniform
 from faultsieve.llm.vocabulary import TEXT_AT_ONCE, token_hashes
 
 # The most labelled documents that the field is fitted on. Each is used whole.
@@ -112,7 +112,7 @@ class LineClassifier:
         Only the text is read, all of it, and nothing is shuffled. A line weighs its code points plus one for its end.
         A null or empty text is scored as one empty line, repeated rows score alike, and no rows give none.
         """
-        scored = _binary_texts(docs).mapInArrow(self._score, "doc_id long, score double, line_scores array<float>")
+        scored = binary_texts(docs).mapInArrow(self._score, "doc_id long, score double, line_scores array<float>")
         return scored.withColumn("score", F.round("score", 9))
 
     def _score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def fit_line_classifier(
     usable = usable.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).dropna().distinct()
     draw = uniform(seed, F.lit("line labels"), "doc_id")
     sample = usable.where(draw * usable.count() < 2 * sample_documents).orderBy(draw, "quality").limit(sample_documents)
-    chosen = _binary_texts(docs).join(F.broadcast(sample), "doc_id").withColumn("content", F.xxhash64("text"))
+    chosen = binary_texts(docs).join(F.broadcast(sample), "doc_id").withColumn("content", F.xxhash64("text"))
     described = chosen.mapInArrow(_describe, "doc_id long, quality int, content long, features array<float>")
     examples = described.groupBy("doc_id", "quality").agg(F.min_by("features", "content").alias("features"))
     return LineClassifier(_train(examples.toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")]), seed))
@@ -156,10 +156,6 @@ def _train(examples: pa.Table, seed: int) -> ChainCrf:
     return fit_crf(features, np.array([len(chain) for chain in chains], np.int64), labels, PENALTY, TRAINING_STEPS)
 
 
-def _binary_texts(docs: DataFrame) -> DataFrame:
-    return texts(docs).withColumn("text", F.col("text").cast("binary"))
-
-
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, TEXT_AT_ONCE):
         lines = Lines.of(batch["text"])

@@ -22,4 +22,5 @@ def empty_corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     write_table(folder, [], "labels", parts=1)
     write_table(folder, [], "embeddings", parts=1)
+    write_table(folder, [], "conversations", parts=1)
     return write_table(folder, [], parts=1)

@@ -20,12 +20,14 @@ SCHEMAS = {
         "n_chars": pa.int64(),
     },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
+    "conversations": {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }
 # Every table also gets columns with names that the operators use themselves.
 CLASHING = (
     "key _key KEPT copies rate rows words id ids slot shard bucket draw size record length offset start piece "
-    "fingerprint component_id root group vector score held_out result spans domain a.b"
+    "fingerprint component_id root group vector score held_out result spans domain a.b "
+    "turns path node depth leaf digest tree position name copy witness presented content features count lot"
 ).split()
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at en es of or".split(),

@@ -10,12 +10,16 @@ import corpus_pipeline
 from faultsieve.llm import queries
 from tests.llm.corpus import odd_documents, write_table
 from tests.llm.test_embedding_dedup import planted_vectors
+from tests.llm.test_prefix_trie import chat_rows
 from tests.support import assert_same
 
 JOBS = (
     corpus_pipeline.run,
+    queries.conversation_trie,
+    queries.corpus_manifest,
     queries.embedding_near_duplicates,
     queries.language_identification,
+    queries.line_quality_scores,
     queries.masked_pseudo_likelihood,
     queries.shuffled_shards,
     queries.simple8b_token_files,
@@ -60,6 +64,7 @@ def run_all(spark, data_dir):
 def outcomes(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("losses")
     write_table(folder, planted_vectors(), "embeddings")
+    write_table(folder, chat_rows(), "conversations")
     write_table(folder, [(number, 1, int(number % 4 == 0)) for number in range(20)], "labels")
     data_dir = write_table(folder, odd_documents())
     undisturbed = run_all(spark, data_dir)
