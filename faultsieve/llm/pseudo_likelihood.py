@@ -4,15 +4,17 @@ Each token is hidden in turn and predicted from a window on both sides of it, an
 softmax is factored by classes: a network predicts the token's class, and the corpus counts give the token within it.
 
 The model learns from the whole corpus. One pass counts all tokens. Then every token trains the network once: in each of
-a few stages, all tasks start from the same weights, train on their part of that stage's documents, and are averaged.
+a few stages, documents are dealt by hash into groups of a fixed number of tokens, which all start from the same
+weights, train in the order of the hashes, and are averaged. So the model does not depend on how the corpus is stored.
 The counts are exact at any size. Tasks hold those of the common tokens, and the rare ones are joined to the documents.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -22,12 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.llm.batches import text_slices
-from faultsieve.llm.frames import materialize, texts, uniform
+from faultsieve.llm.batches import runs, text_slices, whole_groups
+from faultsieve.llm.frames import binary_texts, content_key, materialize, one_row_per_key, texts, uniform
 from faultsieve.llm.neural import Adam
 from faultsieve.llm.vocabulary import (
     COMMON_TOKENS,
     ENDINGS,
+    OWN_EMBEDDINGS,
     TEXT_AT_ONCE,
     UNSEEN_COUNT,
     Vocabulary,
@@ -39,8 +42,6 @@ from faultsieve.llm.vocabulary import (
 from faultsieve.llm.window_network import WindowNetwork
 from faultsieve.operators.joins import join_units, lookup
 
-# So many of the most frequent tokens have an embedding of their own. The others share that of their ending.
-OWN_EMBEDDINGS = 2048
 # Tokens on each side of the hidden one.
 REACH = 2
 EMBEDDING = 8
@@ -49,10 +50,13 @@ HIDDEN = 24
 # tasks agree on what the hidden units mean before they train for long.
 STAGE_ENDS = (1 / 16, 1 / 4, 1.0)
 LEARNING_RATE = 0.02
+# The most tokens that a group is expected to have. More groups spread the work; longer ones learn more before a mean.
+GROUP_TOKENS = 2**20
 
 _BATCH = 1024
+# A group is read in lots of about this many tokens, and a step draws on all documents of its lot.
+_LOT_TOKENS = 2**16
 _SUM_BLOCKS = 256
-_OUTSIDE = ENDINGS + OWN_EMBEDDINGS
 
 
 @dataclass(frozen=True)
@@ -70,8 +74,9 @@ class Examples:
         """A token's neighbours come from its own text. The token itself is not among them."""
         tokens, owners = token_hashes(text)
         ranks, places = vocabulary.ranks(tokens), np.arange(len(tokens)) + REACH * (owners + 1)
-        padded = np.full(places.max(initial=0) + REACH + 1, _OUTSIDE, np.min_scalar_type(_OUTSIDE))
-        padded[places] = numbered(tokens, ranks, OWN_EMBEDDINGS)
+        outside = ENDINGS + vocabulary.own_embeddings
+        padded = np.full(places.max(initial=0) + REACH + 1, outside, np.min_scalar_type(outside))
+        padded[places] = numbered(tokens, ranks, vocabulary.own_embeddings)
         contexts = np.stack([padded[places + step] for step in range(-REACH, REACH + 1) if step], axis=1)
         return cls(tokens, owners, ranks, numbered(tokens, ranks), contexts)
 
@@ -98,7 +103,7 @@ class MaskedModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.network))
         schema = "doc_id long, n_tokens long, in_task double, rare array<long>"
-        sums = _binary_texts(docs).mapInArrow(partial(_score, shared), schema)
+        sums = binary_texts(docs).mapInArrow(partial(_score, shared), schema)
         sums = materialize(sums.withColumn("id", F.monotonically_increasing_id()), "partial-scores")
 
         # The counts have no bound, so only those of hot tokens are broadcast. Decimals add up alike in any order.
@@ -118,36 +123,47 @@ def fit_masked_model(
     stage_ends: Sequence[float] = STAGE_ENDS,
     seed: int = 0,
     common_tokens: int = COMMON_TOKENS,
+    own_embeddings: int = OWN_EMBEDDINGS,
+    group_tokens: int = GROUP_TOKENS,
 ) -> MaskedModel:
-    """Count and learn from every token of every row, repeated rows included. No tokens give a uniform model.
+    """Count and learn from every token of every row. No tokens give a uniform model.
 
-    Tasks train on their rows in order, so the weights are repeatable for the same files and split size, and differ
-    slightly for others.
+    Rows that are equal in id and text are all counted, but train the network once, as no hash could spread them. The
+    ``own_embeddings`` most frequent tokens are told apart as neighbours, and the others by their endings.
     """
-    rows = _binary_texts(docs)
+    rows = binary_texts(docs)
     vocabulary, rare_counts = split_vocabulary(count_tokens(rows), common_tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    class_shares = vocabulary.class_counts / vocabulary.class_counts.sum()
-    network = WindowNetwork.random(_OUTSIDE + 1, 2 * REACH, EMBEDDING, hidden, class_shares, seed)
-    draw = uniform(seed, "doc_id", "text")
+    vocabulary, tokens = replace(vocabulary, own_embeddings=own_embeddings), vocabulary.class_counts.sum()
+    shared, inputs = docs.sparkSession.sparkContext.broadcast(vocabulary), ENDINGS + own_embeddings + 1
+    network = WindowNetwork.random(inputs, 2 * REACH, EMBEDDING, hidden, vocabulary.class_counts / tokens, seed)
+
+    keyed = texts(docs).select(content_key().alias("key"), F.col("text").cast("binary"))
+    once = one_row_per_key(keyed, "key", keyed.groupBy("key").count().withColumn("kept", F.lit(True)))
+    drawn = once.select(uniform(seed, "key.doc_id", "text").alias("draw"), "text")
     for stage, (start, end) in enumerate(pairwise([0.0, *stage_ends])):
+        groups = _in_groups(drawn, start, end, tokens * (end - start), group_tokens)
         train = partial(_train, shared, network, LEARNING_RATE / 2**stage)
-        sums = _sum_over_tasks(rows.where((draw >= start) & (draw < end)), train, len(network.weights) + 1)
-        if tokens := sums[-1]:
-            network = network.with_weights(sums[:-1] / tokens)
+        *sums, trained_on = _sum_over_tasks(groups, train, len(network.weights) + 1)
+        if trained_on:
+            network = network.with_weights(np.array(sums) / trained_on)
     shared.unpersist()
     return MaskedModel(vocabulary, rare_counts, network)
 
 
-def _binary_texts(docs: DataFrame) -> DataFrame:
-    return texts(docs).withColumn("text", F.col("text").cast("binary"))
+def _in_groups(drawn: DataFrame, start: float, end: float, tokens: float, group_tokens: int) -> DataFrame:
+    """The texts whose ``draw`` lies in this range, in its order, as a partition per group and with their ``lot``."""
+    groups, draw = math.ceil(tokens / group_tokens), F.col("draw")
+    lots = math.ceil(tokens / groups / _LOT_TOKENS)
+    lot = F.floor((draw - start) / (end - start) * (groups * lots))
+    chosen = drawn.where((draw >= start) & (draw < end)).withColumn("lot", lot)
+    return chosen.repartitionById(groups, F.expr(f"int(lot div {lots})")).sortWithinPartitions("draw")
 
 
 def _train(shared: Broadcast, start: WindowNetwork, rate: float, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """A task's weights after training, times the tokens that it saw, and then that number."""
+    """A group's weights after training, times the tokens that it saw, and then that number."""
     network = start.with_weights(start.weights)
     optimiser, tokens = Adam(network.weights), 0
-    for batch in text_slices(batches, TEXT_AT_ONCE):
+    for batch in text_slices(_lots(batches), TEXT_AT_ONCE):
         examples = Examples.of(batch["text"], shared.value)
         contexts, classes = examples.contexts, examples.classes
         # A step takes every so-manieth token, so that it sees many documents.
@@ -158,6 +174,12 @@ def _train(shared: Broadcast, start: WindowNetwork, rate: float, batches: Iterab
     return np.append(network.weights, 1.0) * tokens
 
 
+def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, "lot"):
+        for start, stop in runs(table["lot"].to_numpy()):
+            yield from table.slice(start, stop - start).combine_chunks().to_batches()
+
+
 def _score(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabulary, network = shared.value
     for batch in text_slices(batches, TEXT_AT_ONCE):
@@ -194,7 +216,7 @@ def _sum_over_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]],
 
     total, schema = np.zeros(size), "block long, values binary"
     blocks = np.array_split(total, _SUM_BLOCKS)
-    summed = rows.select("text").mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema)
+    summed = rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema)
     for block, values in summed.collect():
         blocks[block] += np.frombuffer(values)
     return total

@@ -21,6 +21,8 @@ COMMON_TOKENS = 2**17
 ENDINGS = 64
 # So many of the most frequent tokens have a class of their own.
 OWN_CLASSES = 32
+# So many of them have an embedding of their own. The others share that of their ending.
+OWN_EMBEDDINGS = 2048
 # What each ending keeps for a token that the corpus does not have.
 UNSEEN_COUNT = 0.5
 TEXT_AT_ONCE = 2**19
@@ -38,6 +40,7 @@ class Vocabulary:
     tokens: np.ndarray
     counts: np.ndarray
     class_counts: np.ndarray
+    own_embeddings: int = OWN_EMBEDDINGS
 
     def ranks(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's place among the common ones, or -1."""

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from faultsieve.llm import pseudo_likelihood, queries
+from faultsieve.llm import neural, pseudo_likelihood, queries
 from faultsieve.llm.pseudo_likelihood import Examples
 from faultsieve.llm.vocabulary import ENDINGS, UNSEEN_COUNT, numbered, token_hashes
 from faultsieve.llm.window_network import WindowNetwork
@@ -102,6 +102,42 @@ def test_rare_and_unseen_tokens_score_by_their_own_counts(spark, setting, model,
         assert row.log_likelihood == pytest.approx(expected.sum(), rel=1e-4)
 
 
+def test_a_score_is_the_sum_of_plainly_computed_conditionals(spark, model, training_texts, tmp_path):
+    text, counts = "the red quokka ran home. rare3 a wombat sang", token_counts(training_texts)
+    by_count = sorted(counts, key=lambda token: (-counts[token], token))
+    embeddings, inward, hidden_bias, outward, class_bias = neural.parts(model.network.weights, model.network.shapes)
+
+    def number(token, own):
+        return ENDINGS + by_count.index(token) if token in by_count[:own] else token % ENDINGS
+
+    tokens, expected = [token_hashes(pa.array([token]))[0].item() for token in plain_tokens(text)], 0
+    padded = [-1, -1, *(number(token, len(model.vocabulary.tokens)) for token in tokens), -1, -1]
+    for place, token in enumerate(tokens):
+        neighbours = embeddings[padded[place : place + 2] + padded[place + 3 : place + 5]].reshape(-1, 1)
+        odds, own = np.exp(outward @ np.tanh(inward @ neighbours + hidden_bias) + class_bias).ravel(), number(token, 32)
+        in_class = sum(count for other, count in counts.items() if number(other, 32) == own) + 0.5 * (own < ENDINGS)
+        expected += math.log(odds[own] / odds.sum() * counts.get(token, 0.5) / in_class)
+    (found,) = model.score(table(spark, tmp_path, [document(1, text)])).collect()
+    assert found.log_likelihood == pytest.approx(expected, rel=1e-4)
+
+
+def test_scores_do_not_depend_on_files_partitions_or_batches(spark, setting, medium_data, tmp_path):
+    docs = [tuple(row) for row in queries.read_corpus_table(spark, medium_data).collect()]
+
+    def scores(rows, parts):
+        stored = table(spark, tmp_path / str(parts), rows, parts=parts)
+        assert stored.rdd.getNumPartitions() >= parts
+        fitted = pseudo_likelihood.fit_masked_model(stored, group_tokens=100_000)
+        return dict(fitted.score(stored).select("doc_id", "log_likelihood").collect())
+
+    from_one_file = scores(docs, 1)
+    setting("spark.sql.files.minPartitionNum", 32)
+    setting("spark.sql.files.openCostInBytes", 2**30)
+    setting("spark.sql.shuffle.partitions", 3)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    assert scores(docs[::-1], 32) == pytest.approx(from_one_file, rel=1e-5)
+
+
 def test_either_side_alone_predicts_the_token(model):
     def chance(text, place):
         return math.exp(log_probabilities(model, text)[place])
