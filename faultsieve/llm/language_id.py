@@ -22,9 +22,8 @@ from faultsieve.llm.neural import Adam
 
 UNDETERMINED = "und"
 
-# The bounds of the training sample: documents per language, characters from a random place in each, and languages.
+# The bounds of the training sample: documents per language, and languages. Each sampled text is used whole.
 DOCUMENTS_PER_LANGUAGE = 2000
-EXCERPT_CHARS = 512
 MOST_LANGUAGES = 256
 
 EMBEDDING = 8
@@ -50,7 +49,8 @@ class LanguageIdentifier:
 
         Only the text is read, and all of it. ``byte_shares`` maps languages to the share of the bytes labelled with
         them, which shows mixed documents. A text that is null or has no letter is 'und', with score 0 and no shares; so
-        is every text if no language was learned. A tie goes to the language that sorts first.
+        is every text if no language was learned. A tie, of a text or a byte, goes to the language that sorts first.
+        Repeated rows get equal results, and no rows give none.
         """
         readable = _has_letter() & F.lit(bool(self.languages))
         pooled = texts(docs).withColumn("text", F.when(readable, F.col("text")).cast("binary"))
@@ -76,8 +76,11 @@ class LanguageIdentifier:
             data, bounds = text_bytes(batch["text"])
             sums, wins = np.zeros((2, len(batch), width))
             for owners, inside, probabilities in self._window_probabilities(data, bounds):
-                is_best = probabilities == probabilities.max(axis=1, keepdims=True)
-                np.add.at(wins, owners, (is_best & inside[:, None]).sum(axis=0, dtype=np.uint16).T)
+                greatest, unclaimed = probabilities.max(axis=1), inside
+                for language in range(width):
+                    won = unclaimed & (probabilities[:, language] == greatest)
+                    np.add.at(wins[:, language], owners, won.sum(axis=0, dtype=np.uint16))
+                    unclaimed = unclaimed ^ won
                 np.add.at(sums, owners, (probabilities * inside[:, None]).sum(axis=0).T)
             sizes, offsets = np.maximum(np.diff(bounds), 1)[:, None], np.arange(len(batch) + 1, dtype=np.int32) * width
             means, shares = (pa.ListArray.from_arrays(offsets, (total / sizes).ravel()) for total in (sums, wins))
@@ -98,15 +101,15 @@ class LanguageIdentifier:
 def fit_language_identifier(
     labelled: DataFrame,
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
-    excerpt_chars: int = EXCERPT_CHARS,
     hidden: int = HIDDEN,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Train on a seeded sample of the rows (``doc_id``, ``text``, ``lang``) that have a language and a letter.
 
-    The sample has about ``documents_per_language`` excerpts of each language, and never more than that on average.
-    The defaults suit a handful of languages; many need more ``hidden`` units and ``steps``.
+    The sample has about ``documents_per_language`` whole texts of each language, and never more than that on average.
+    Training windows are drawn from anywhere in them. Repeated rows count once, and no rows teach no language. The
+    defaults suit a handful of languages; many need more ``hidden`` units and ``steps``.
     """
     rows = texts(labelled, F.col("lang").cast("string").alias("lang")).where(F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").count().orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
@@ -115,27 +118,24 @@ def fit_language_identifier(
 
     size = F.create_map(*[F.lit(value) for pair in sizes for value in pair]).cast("map<string, long>")[F.col("lang")]
     turn = uniform(seed, "doc_id", "text") * size
-    spare = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    start = (1 + uniform(seed + 1, "doc_id", "text") * spare).cast("int")
-    excerpts = rows.where((turn < documents_per_language) & _has_letter()).select(
-        turn.alias("turn"), "lang", F.substring("text", start, excerpt_chars).cast("binary").alias("excerpt")
-    )
-    sample = excerpts.distinct().orderBy(*excerpts.columns).limit(documents_per_language * len(sizes)).collect()
-    return _train([bytes(row.excerpt) for row in sample], [row.lang for row in sample], hidden, steps, seed)
+    drawn = rows.where((turn < documents_per_language) & _has_letter())
+    drawn = drawn.select(turn.alias("turn"), "lang", F.col("text").cast("binary")).distinct()
+    sample = drawn.orderBy(*drawn.columns).limit(documents_per_language * len(sizes)).collect()
+    return _train([bytes(row.text) for row in sample], [row.lang for row in sample], hidden, steps, seed)
 
 
-def _train(excerpts: Sequence[bytes], labels: Sequence[str], hidden: int, steps: int, seed: int) -> LanguageIdentifier:
+def _train(sample: Sequence[bytes], labels: Sequence[str], hidden: int, steps: int, seed: int) -> LanguageIdentifier:
     random, languages = np.random.default_rng(seed), sorted(set(labels))
     network = BidirectionalGru.random(_OUTSIDE + 1, max(len(languages), 1), EMBEDDING, hidden, random)
     if len(languages) < 2:
         return LanguageIdentifier(languages, network)
 
-    data, bounds = text_bytes(pa.array(excerpts, pa.binary()))
+    data, bounds = text_bytes(pa.array(sample, pa.binary()))
     cutter, optimiser = _WindowCutter(data, bounds, _TRAINING_SPAN), Adam(network.weights)
     is_language = np.array(languages)[:, None] == np.array(labels)
     chances = (is_language / is_language.sum(axis=1, keepdims=True)).mean(axis=0)
     for step in range(steps):
-        owners = random.choice(len(excerpts), _TRAINING_WINDOWS, p=chances)
+        owners = random.choice(len(sample), _TRAINING_WINDOWS, p=chances)
         starts = np.maximum(random.integers(np.diff(bounds)[owners]) - _TRAINING_SPAN // 2, 0)
         windows, inside = cutter.cut(owners, starts)
         targets = (inside[:, None] & is_language[:, owners]) / np.float32(inside.sum())
