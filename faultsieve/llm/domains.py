@@ -13,16 +13,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsieve.functions.arrays import constant
 from faultsieve.llm.frames import content_key, let, materialize, texts, uniform, words
+from faultsieve.operators.joins import lookup
+from faultsieve.sources.storage import empty_table
 
 # The most labelled documents that the classifier is fitted on.
 SAMPLE_DOCUMENTS = 10_000
-# The most words with a weight, and the most domains. Together they bound the table that is broadcast.
-MOST_WORDS = 4096
+# Bounds a word's row of weights. The words themselves have no bound.
 MOST_DOMAINS = 32
 # The G statistic that a word must reach, beyond two per domain.
 LEAST_SIGNIFICANCE = 24.0
+WEIGHTS = "word string, weights array<double>"
 
 _LEAST_DOCUMENTS_PER_WORD = 3
 _CALIBRATION_STEPS = 300
@@ -32,10 +33,13 @@ _DOCUMENT = ""
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Per domain: each telling word's log-likelihood ratio, and the coefficients of its logit, the intercept last."""
+    """``weights`` is a stored table of every telling ``word`` and its log-likelihood ratio for each domain.
+
+    ``calibration`` has the coefficients of each domain's logit, the intercept last.
+    """
 
     domains: list[str]
-    weights: dict[str, list[float]]
+    weights: DataFrame
     calibration: list[list[float]]
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def fit_domain_classifier(
     if len(domains) > MOST_DOMAINS:
         raise ValueError(f"the labels name {len(domains)} domains; at most {MOST_DOMAINS} are supported")
     if len(domains) < 2:
-        return DomainClassifier(domains, {}, [[0.0] for _ in domains])
+        return DomainClassifier(domains, empty_table(docs.sparkSession, WEIGHTS), [[0.0] for _ in domains])
 
     weights = _word_weights(examples, domains)
     keyed = examples.select(F.struct("domain", F.xxhash64("text").alias("content")).alias("key"), "text")
@@ -80,7 +84,7 @@ def fit_domain_classifier(
     return DomainClassifier(domains, weights, _calibrate(np.array([[*row.evidence, 1.0] for row in scored]), is_domain))
 
 
-def _word_weights(examples: DataFrame, domains: list[str]) -> dict[str, list[float]]:
+def _word_weights(examples: DataFrame, domains: list[str]) -> DataFrame:
     present = examples.select("domain", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     names = [f"in_{place}" for place in range(len(domains))]
     counts = present.groupBy("word").agg(
@@ -94,19 +98,18 @@ def _word_weights(examples: DataFrame, domains: list[str]) -> dict[str, list[flo
     pairs = list(zip(map(F.col, names), by_chance, strict=True))
     significance = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in pairs)
     weights = F.array(*[F.log((seen + 1) / (expected + 1)) for seen, expected in pairs])
-    telling = counts.where(significance >= LEAST_SIGNIFICANCE + 2 * len(domains)).orderBy(significance.desc(), "word")
-    return dict(telling.limit(MOST_WORDS).select("word", weights).collect())
+    telling = counts.where(significance >= LEAST_SIGNIFICANCE + 2 * len(domains))
+    return materialize(telling.select("word", weights.alias("weights")), "telling-words")
 
 
-def _evidence(keyed: DataFrame, weights: dict[str, list[float]], domains: int) -> DataFrame:
+def _evidence(keyed: DataFrame, weights: DataFrame, domains: int) -> DataFrame:
     """Per ``key``: its ``rows``, ``tokens``, and the summed weights, which are squashed so that length counts little.
 
-    A document's words are added up in the task that read it, so only one short row per document is shuffled.
+    While the weights can be broadcast, a document's words are added up in the task that read it, so only one short row
+    per document is shuffled.
     """
-    entries = [{"word": word, "weights": row} for word, row in ({_DOCUMENT: [0.0] * domains} | weights).items()]
-    table = keyed.sparkSession.range(1, numPartitions=1).select(
-        F.inline(constant(entries, "array<struct<word: string, weights: array<double>>>"))
-    )
+    nothing = F.array_repeat(F.lit(0.0), domains).alias("weights")
+    table = weights.union(keyed.sparkSession.range(1, numPartitions=1).select(F.lit(_DOCUMENT), nothing))
     present = keyed.select("key", words(F.col("text")).alias("words")).select(
         "key",
         F.size("words").cast("long").alias("tokens"),
@@ -114,7 +117,7 @@ def _evidence(keyed: DataFrame, weights: dict[str, list[float]], domains: int) -
     )
     rows = F.count_if(F.col("word") == _DOCUMENT)
     evidence = F.array(*[F.asinh(F.sum(F.col("weights")[place]) / rows) for place in range(domains)])
-    weighted = present.join(F.broadcast(table), "word")
+    weighted = lookup(present, table, table.count(), ["word"])
     return weighted.groupBy("key", "tokens").agg(rows.alias("rows"), evidence.alias("evidence"))
 
 

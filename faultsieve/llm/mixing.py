@@ -48,7 +48,8 @@ def plan_mixture(
     limits: where such a domain is scarce it falls short, and the mixture does not shrink for its sake.
 
     Rows equal in id and text are planned together, ``rows`` being their number, and each gets the copies. Texts
-    without words weigh nothing. If no domain with a weight has any tokens, every rate is 1.
+    without words, null and empty ones among them, weigh nothing, and get the rate of a text that has no telling word.
+    If no domain with a weight has any tokens, every rate is 1. No rows give none.
     """
     if min(targets.values(), default=0) < 0 or not any(targets.values()) or max_rate <= 0 or (budget or 0) < 0:
         raise ValueError("weights and budget must not be negative, and some weight and max_rate must be above 0")
@@ -69,7 +70,7 @@ def plan_mixture(
 
 
 def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row, with all its columns, as many times as the plan made for these rows says."""
+    """Each row, with all its columns, as often as the plan for these rows says, whether or not it has a text."""
     key, copies = free_name(docs, "key"), free_name(docs, "copies")
     changes = plan.where("copies != 1").select(F.col("key").alias(key), F.col("copies").alias(copies))
     changes = materialize(changes, "copies")

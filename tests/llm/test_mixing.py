@@ -5,13 +5,18 @@ import numpy as np
 import pytest
 
 from faultsieve.llm import mixing, queries
-from faultsieve.llm.domains import DomainClassifier, fit_domain_classifier
+from faultsieve.llm.domains import WEIGHTS, DomainClassifier, fit_domain_classifier
 from faultsieve.sources.storage import small_table
 from tests.llm.corpus import as_documents, bag, document, odd_documents, prose, table
 from tests.support import physical_plan
 
 TOPICS = {"law": "court judge appeal clause", "food": "oven flour simmer garlic", "sport": "goal coach league sprint"}
-BY_ONE_WORD = DomainClassifier(["food", "law"], {"oven": [9.0, 0.0], "court": [0.0, 9.0]}, [[4, 0, 0], [0, 4, 0]])
+
+
+@pytest.fixture
+def by_one_word(spark):
+    weights = small_table(spark, [("oven", [9.0, 0.0]), ("court", [0.0, 9.0])], WEIGHTS)
+    return DomainClassifier(["food", "law"], weights, [[4, 0, 0], [0, 4, 0]])
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +50,35 @@ def test_targets_out_of_reach_give_the_least_squares_optimum(spark, members, cap
     assert "misses its target" in caplog.text
 
 
+def test_totals_are_those_of_a_plain_coordinate_descent(spark, members):
+    tokens, posteriors = members
+    gives, wanted = tokens[:, None] * posteriors, np.array([0, 0.15, 0.15]) * tokens.sum()
+    scaled, rates = gives / np.sqrt(gives.sum(axis=0)), np.zeros(400)
+    residual = -wanted / np.sqrt(gives.sum(axis=0))
+    for row in np.tile(np.flatnonzero(tokens), 100):
+        best = np.clip(rates[row] - scaled[row] @ residual / (scaled[row] @ scaled[row]), 0, 2)
+        residual, rates[row] = residual + (best - rates[row]) * scaled[row], best
+    found = fitted_rates(spark, members, [0, 1, 1], budget=0.3, max_rate=2)
+    np.testing.assert_allclose(found @ gives, rates @ gives, atol=0.01 * wanted.sum())
+
+
+def test_every_telling_word_has_the_weight_and_effect_of_plain_naive_bayes(spark, tmp_path):
+    # The words are made up for the test: 5,000 that each tell a domain, and one that does not.
+    own = {domain: [f"{domain}{number}" for number in range(2500)] for domain in "ab"}
+    labelled = [(number, "ab"[number % 2]) for number in range(60)]
+    docs = [document(number, " ".join([*own[domain], "and", f"once{number}"])) for number, domain in labelled]
+    labels = small_table(spark, labelled, "doc_id long, domain string")
+    classifier = fit_domain_classifier(table(spark, tmp_path, docs), labels)
+    present, absent = np.log(31 / 16), np.log(1 / 16)
+    weights = dict(classifier.weights.collect())
+    assert sorted(weights) == sorted(own["a"] + own["b"])
+    np.testing.assert_allclose([weights[word] for word in own["b"]], [[absent, present]] * 2500)
+
+    (found,) = classifier.posteriors(table(spark, tmp_path / "new", [document(1, "a7 a7 a2499 and b0 new")])).collect()
+    odds = np.exp(classifier.calibration @ np.append(np.arcsinh([2 * present + absent, present + 2 * absent]), 1))
+    assert found.posteriors == pytest.approx(odds / odds.sum())
+
+
 def test_the_classifier_generalises_from_a_bounded_sample(spark, tmp_path):
     chance = random.Random(1)
     topics = [chance.choices(list(TOPICS), [4, 2, 1])[0] for _ in range(900)]
@@ -52,7 +86,7 @@ def test_the_classifier_generalises_from_a_bounded_sample(spark, tmp_path):
     docs = table(spark, tmp_path, [*(document(*entry) for entry in enumerate(texts)), document(900, "court oven")])
     labelled = small_table(spark, [*enumerate(topics[:700]), (None, "law"), (3, None)], "doc_id long, domain string")
     classifier = fit_domain_classifier(docs, labelled, sample_documents=400)
-    assert set(classifier.weights) == set(" ".join(TOPICS.values()).split())
+    assert set(dict(classifier.weights.collect())) == set(" ".join(TOPICS.values()).split())
 
     scored = classifier.posteriors(docs)
     assert not [step for step in ("Python", "Arrow", "ExistingRDD") if step in physical_plan(scored)]
@@ -63,21 +97,21 @@ def test_the_classifier_generalises_from_a_bounded_sample(spark, tmp_path):
     assert sum(posteriors[900].values()) == pytest.approx(1)
 
 
-def test_the_drawn_corpus_has_the_target_shares(spark, setting, tmp_path):
+def test_the_drawn_corpus_has_the_target_shares(spark, setting, by_one_word, tmp_path):
     setting("spark.faultsieve.broadcastRows", 2)
     rows = [document(number, "oven a b c" if number % 5 else "court a b c") for number in range(2000)]
     rows += [document(None, "court x y z")] * 3
     docs = table(spark, tmp_path, rows)
-    plan = mixing.plan_mixture(docs, BY_ONE_WORD, {"food": 1, "law": 1, "absent": 5})
+    plan = mixing.plan_mixture(docs, by_one_word, {"food": 1, "law": 1, "absent": 5})
     copies = {row.doc_id: row.copies for row in plan.collect()}
     drawn = as_documents(mixing.draw_mixture(docs, plan))
     assert drawn == Counter(row for row in rows for _ in range(copies[row[0]]))
     assert Counter(row[1][:4] for row in drawn.elements()) == pytest.approx({"oven": 1000, "cour": 1000}, rel=0.05)
 
 
-def test_the_largest_mixture_without_repeats_keeps_all_of_the_scarce_domain(spark, tmp_path):
+def test_the_largest_mixture_without_repeats_keeps_all_of_the_scarce_domain(spark, by_one_word, tmp_path):
     docs = table(spark, tmp_path, [document(number, "oven" if number % 5 else "court") for number in range(100)])
-    plan = mixing.plan_mixture(docs, BY_ONE_WORD, {"food": 1, "law": 1}, budget=None, max_rate=1)
+    plan = mixing.plan_mixture(docs, by_one_word, {"food": 1, "law": 1}, budget=None, max_rate=1)
     assert bag(plan.selectExpr("double(round(rate, 2))")) == {(1.0,): 20, (0.25,): 80}
 
 
