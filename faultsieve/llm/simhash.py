@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from faultsieve.llm.batches import whole_groups
 from faultsieve.llm.components import LINKS, connected_components, spanning_links, unite
-from faultsieve.llm.frames import content_key, free_name, materialize, own_columns, tasks_for, texts
+from faultsieve.llm.frames import content_key, free_name, materialize, one_row_per_key, own_columns, tasks_for, texts
 from faultsieve.operators.joins import lookup
 
 SHINGLE_WORDS = 4
@@ -41,7 +41,8 @@ def simhash_groups(
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the least id that a row
     reaches through links. Null, empty and blank texts have the fingerprint 0 and so form one group. A row without an
     id is linked like any other; a component is null only if none of its rows has an id. ``kept`` marks the document
-    with the least id of each component, a tie going by a hash of the text. Repeated rows get equal results.
+    with the least id of each component, a tie going by a hash of the text. Repeated rows get equal results, and no
+    rows give none.
     """
     if shingle_words < 1 or not 0 <= radius < 16 or bucket_limit < 2**radius:
         raise ValueError("needs a shingle of at least one word, a radius of 0 to 15 and buckets of 2^radius or more")
@@ -71,10 +72,9 @@ def simhash_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row, with all its columns, of each of the groups that ``simhash_groups`` finds."""
     key = free_name(docs, "key")
-    dropped = simhash_groups(docs, shingle_words, radius).where("not kept").select(F.col("key").alias(key)).distinct()
-    # Repeated rows collapse before the shuffle, and the join then reuses its partitioning.
-    once = docs.withColumn(key, content_key()).dropDuplicates([key])
-    return once.join(dropped.hint("merge"), key, "left_anti").select(*own_columns(docs))
+    groups = simhash_groups(docs, shingle_words, radius)
+    verdicts = groups.groupBy(F.col("key").alias(key), "kept").count()
+    return one_row_per_key(docs.withColumn(key, content_key()), key, verdicts).select(*own_columns(docs))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from faultsieve.llm import queries, simhash
 from faultsieve.sources.storage import small_table
 from tests.llm.corpus import as_documents, bag, document, least_reachable, odd_documents, prose, table, write_table
+from tests.support import shuffled_rows
 
 
 def plain_fingerprint(text):
@@ -86,5 +87,14 @@ def test_exactly_one_row_of_each_group_stays(spark, tmp_path):
     assert as_documents(simhash.drop_near_duplicates(table(spark, tmp_path, dropped + kept))) == Counter(kept)
 
 
+@pytest.mark.parametrize(("broadcast_rows", "most_moved"), [(1000, 3), (2, 3 + 103)])
+def test_unique_texts_are_not_shuffled_or_else_once(spark, setting, tmp_path, broadcast_rows, most_moved):
+    setting("spark.faultsieve.broadcastRows", broadcast_rows)
+    docs = [*(document(number, prose(number % 90)) for number in range(100)), *[document(100, prose(100))] * 3]
+    kept = simhash.drop_near_duplicates(table(spark, tmp_path, docs))
+    assert as_documents(kept) == Counter([*docs[:90], docs[-1]])
+    assert 0 < shuffled_rows(kept, "n_chars") <= most_moved
+
+
 def test_an_empty_table_has_no_groups(spark, empty_corpus):
     assert queries.simhash_near_duplicates(spark, empty_corpus).collect() == []
