@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import argparse
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsieve.llm import mixing, packing, pseudonyms, quality, simhash
 from faultsieve.llm.domains import fit_domain_classifier
-from faultsieve.llm.queries import PACKED_END_ID, pseudonym_secret, read_corpus_table, read_domain_labels
+from faultsieve.llm.queries import PACKED_END_ID, SECRET_SETTING, pseudonym_secret, read_corpus_table, read_domain_labels
 from faultsieve.llm.tokens import vocabulary_path
 from faultsieve.session import open_session
-from faultsieve.sources.storage import output_folder, store
+from faultsieve.sources.storage import new_folder, output_folder, store
 
 log = logging.getLogger("faultsieve.llm.pipeline")
 
@@ -44,6 +45,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest mixture with the target weights that repeats no row. Without usable labels all rows stay.
 
     The toxic weight is a ceiling, so a corpus that has less toxic text than that loses no clean text to reach it.
+    A null or empty text weighs nothing, and is kept with the chance of a text that has no telling word.
     """
     labelled = read_domain_labels(spark, sf_dir).where(F.col("domain").isin(*MIXTURE_WEIGHTS))
     classifier = fit_domain_classifier(docs, labelled)
@@ -66,24 +68,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to ``output/<stage>`` and read from there."""
-    output = output_folder(spark, output, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, raw_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written to ``<folder>/<stage>`` and read from there.
+
+    Results that still hold personal data go to ``raw_dir``, by default in the checkpoint folder, and never to
+    ``output``, which gets those from the pseudonyms on.
+    """
+    output, folder = output_folder(spark, output, "corpus"), raw_dir or new_folder(spark, "raw-stages")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
-        log.info("wrote %s/%s", output, name)
+        folder = output if stage is replace_personal_data else folder
+        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        log.info("wrote %s/%s", folder, name)
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--data", required=True, help="the folder with the tables documents and labels")
-    parser.add_argument("-o", "--output", required=True, help="a new folder for the result of each stage")
-    options = parser.parse_args()
+    parser.add_argument("-o", "--output", required=True, help="a new folder for the results that are pseudonymized")
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("faultsieve").setLevel(logging.INFO)
-    run(open_session("corpus pipeline"), options.data, options.output)
+    spark = open_session("corpus pipeline")
+    if not spark.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING}: without a secret, anyone could reverse the pseudonyms")
+    run(spark, options.data, options.output)
 
 
 if __name__ == "__main__":
