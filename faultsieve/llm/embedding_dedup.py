@@ -62,8 +62,9 @@ def embedding_groups(
     Rows of equal label and length are linked if their cosine, in double precision, is at least the threshold.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least id reachable, and the row with that
     id is kept. A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or has a null
-    or non-finite entry. Repeated rows are copies like any others. By default ``passes`` follows from ``RECALL`` and the
-    size of the largest label. Vectors that crowd into a narrow cone without being linked cost quadratic work.
+    or non-finite entry. Repeated rows are copies like any others, and no rows give none. By default ``passes`` follows
+    from ``RECALL`` and the size of the largest label. Vectors that crowd into a narrow cone without being linked cost
+    quadratic work.
     """
     if not 0 < threshold < 1 or min(window, tile) < 1:
         raise ValueError("the threshold lies between 0 and 1, and windows and tiles hold at least one vector")

@@ -58,7 +58,7 @@ def judge_quality(
 
     A row is kept if it passes the base rules and no signal is outlying. A value on a fence is inside. Null and empty
     texts have no words and fail the base rules. A null language or source is a group of its own, ids play no part,
-    and repeated rows get equal verdicts.
+    repeated rows get equal verdicts, and no rows give none.
     """
     measured = materialize(measure(docs), "quality-counts")
     fences = materialize(fit_fences(measured, signals, spreads, least_group), "quality-fences")

@@ -40,7 +40,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     and slots count from 0 without gaps, in the order of a shard's file names and rows. Every row is placed once: also
     one with a null id or text, and each of several equal ones. Equal texts scatter like any others. The order depends
     only on the seed, the ids and the texts, unless one row is repeated so often that it alone would crowd a bucket.
-    Buckets are sized by the texts, so lower ``bucket_bytes`` if other columns are large.
+    Buckets are sized by the texts, so lower ``bucket_bytes`` if other columns are large. No rows give no shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -89,6 +89,13 @@ def test_different_texts_with_equal_counts_all_set_the_norm(spark, tmp_path):
         assert_same(found, expected.to_arrow_table())
 
 
+def test_a_value_on_a_fence_is_inside(spark, tmp_path):
+    texts = [*(prose(seed) for seed in range(40)), *(numbered_words(64) + "#" * symbols for symbols in (16, 17))]
+    docs = table(spark, tmp_path, [document(*entry) for entry in enumerate(texts)])
+    verdicts = quality.judge_quality(docs, [quality.Signal("symbols", "n_symbols", "n_words", 1 / 32)], spreads=8)
+    assert bag(verdicts.where("not kept"), "doc_id") == {(41,): 1}
+
+
 def test_a_corpus_without_any_passing_text_has_no_fences(spark, tmp_path, empty_corpus):
     short = write_table(tmp_path, [document(1, "too short"), document(2, None)])
     assert bag(queries.quality_rules(spark, short), "doc_id", "kept") == {(1, False): 1, (2, False): 1}

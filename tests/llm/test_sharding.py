@@ -1,10 +1,12 @@
+import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from faultsieve.llm import queries, sharding
 from tests.llm.corpus import as_documents, bag, document, odd_documents, table
@@ -45,6 +47,22 @@ def test_the_order_is_random_and_fixed_by_the_seed_alone(spark, setting, tmp_pat
         assert abs(np.corrcoef(first, other)[0, 1]) < 0.07
 
 
+def test_the_order_is_that_of_a_plain_two_pass_shuffle(spark, tmp_path):
+    docs, buckets, order = [document(number, f"text {number % 7}") for number in range(4000)], defaultdict(list), []
+    for doc_id, text, *_ in docs:
+        draw = 42
+        for field in (struct.pack("<i", 5), struct.pack("<q", doc_id), text.encode()):
+            draw = xxh64_intdigest(field, draw)
+        buckets[draw % sharding.LEAST_BUCKETS].append((draw ^ 2**63, doc_id))
+    for bucket, members in sorted(buckets.items()):
+        ids, random = [doc_id for _, doc_id in sorted(members)], np.random.default_rng([5, bucket])
+        for place, other in enumerate(random.integers(range(len(ids)), len(ids))):
+            ids[place], ids[other] = ids[other], ids[place]
+        order += ids
+    written = sharding.write_shards(table(spark, tmp_path, docs), str(tmp_path / "out"), 8, seed=5)
+    assert bag(written, "record.doc_id", "shard", "slot") == {(id_, *divmod(at, 500)): 1 for at, id_ in enumerate(order)}
+
+
 def test_a_row_that_would_crowd_its_bucket_is_spread(spark, setting, tmp_path):
     setting("spark.faultsieve.broadcastRows", 2)
     docs = [document(7, "hot")] * 400 + [document(number, f"text {number}") for number in range(800)]
