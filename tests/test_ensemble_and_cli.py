@@ -50,12 +50,12 @@ def test_train_reports_its_scores_and_writes_only_when_asked(run, tmp_path, capl
     assert "wrote" not in caplog.text
     run("train", "--cache", tmp_path / "cache", "--trees", 1, "-o", tmp_path / "submission")
     assert next((tmp_path / "submission").glob("part-*")).read_text().startswith("Id,Response\n")
-    assert caplog.text.count("building the features") == 1
+    assert caplog.text.count("building the block numeric") == 1
 
 
 def test_train_searches_the_values_that_it_is_given(run, caplog):
-    run("train", "--trees", 1, "--max-depth", 0, 1, "--ratios", 0.5, "--scorer", "brier", "--mark-stored")
-    assert "best ratio 0.5, with learner {'maxDepth': " in caplog.text
+    run("train", "--trees", 1, "--max-depth", 0, 1, "--ratios", 0.5, "--scorer", "brier", "--set", "weight=1 + response")
+    assert "best ratio 0.5, with learner {'max_depth': " in caplog.text
 
 
 def test_bag_then_vote_is_bag_and_vote(spark, run, tmp_path):

@@ -4,27 +4,44 @@ import pytest
 
 from faultsieve.plans import features, features_sql
 from faultsieve.sources.versions import MARKER
-from tests.support import assert_same, copy_data, load, physical_plan, query, save, with_column
+from tests.support import assert_same, copy_data, load, physical_plan, query, rows, save, with_column
 
 
-def test_the_cache_is_reused_only_while_it_is_complete_and_current(spark, odd_data, tmp_path):
-    data, cache = copy_data(odd_data, tmp_path / "data"), tmp_path / "cache"
+def test_a_block_is_rebuilt_only_if_it_is_incomplete_or_its_own_table_changed(spark, odd_data, tmp_path):
+    data, cache = copy_data(odd_data, tmp_path / "data"), tmp_path / "the plant's cache"
 
-    def builds_so_far():
-        assert_same(features.train_feature_build(spark, data, str(cache)), query(data, features_sql.TRAINING_FEATURES))
-        return len(list(cache.glob("*/v*")))
+    def rebuilt(blocks=features.BLOCKS):
+        before = {file: file.stat().st_mtime_ns for file in cache.glob("*/*/*/*")}
+        report = features.refresh_feature_cache(spark, data, str(cache), blocks).collect()
+        assert all(file.stat().st_mtime_ns == time for file, time in before.items())
+        written = {file.parts[-4] for file in cache.glob("*/*/*/*") if file not in before}
+        assert {row.block for row in report if row.built} == written - {"labels"}
+        return written
 
-    assert builds_so_far() == 1
-    assert builds_so_far() == 1
-    next(cache.glob(f"*/*/{MARKER}")).unlink()
-    assert builds_so_far() == 2
+    assert rebuilt(features.BLOCKS[:3]) == {"labels", "numeric", "presence", "categorical"}
+    assert rebuilt() == {"time"}
+    assert rebuilt() == set()
+    next(cache.glob(f"presence/*/*/{MARKER}")).unlink()
+    assert rebuilt() == {"presence"}
     save(load(data, "train_date").slice(5), data, "train_date")
-    assert builds_so_far() == 3
+    assert rebuilt() == {"time"}
+    assert_same(features.train_feature_build(spark, data, str(cache)), query(data, features_sql.TRAINING_FEATURES))
 
 
-def test_only_the_chosen_blocks_are_read(spark, odd_data):
-    plan = physical_plan(features.training_features(spark, odd_data).only(["time"]).sparse_rows())
-    assert "ReadSchema: struct<id:bigint,response:int,time:" in plan
+def test_blocks_are_stacked_without_a_shuffle_and_only_the_chosen_are_read(spark, odd_data):
+    stacked = features.training_features(spark, odd_data)
+    plan = physical_plan(stacked.sparse_rows())
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (4, 0)
+    plan = physical_plan(stacked.only(["time"]).sparse_rows())
+    assert [name for name in features.BLOCKS if f"ReadSchema: struct<id:bigint,{name}:" in plan] == ["time"]
+    assert "Join" not in physical_plan(stacked.labels)
+
+
+def test_stored_vectors_keep_their_zeros_and_need_no_python(spark, monkeypatch, odd_data):
+    stacked = features.training_features(spark, odd_data)
+    monkeypatch.delattr("pyspark.sql.functions.arrow_udf")
+    stored = [(*unit, x.size, x.indices.tolist(), x.values.tolist()) for *unit, x in stacked.stored_vectors().collect()]
+    assert sorted(stored) == rows(query(odd_data, features_sql.SPARSE_ROWS))
 
 
 def test_csv_inputs_give_the_same_features(spark, odd_data, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import SCORERS
 from faultsieve.operators import learners, validation
+from faultsieve.operators.boosting import Booster
 from faultsieve.operators.features import raw_blocks
 from faultsieve.plans import features_sql, matrices_sql, search, training
 from faultsieve.plans.features import training_features
@@ -139,26 +140,27 @@ def test_blocks_are_compared_on_one_hold_out(spark, medium_data, stumps):
     assert scores[-1].mcc > 0.25
 
 
-def test_importance_finds_the_sensor_that_decides_the_label(spark, small_data, tmp_path, stumps):
+def test_importance_finds_the_sensor_that_decides_the_label(spark, small_data, tmp_path):
     numeric = load(small_data, "train_numeric")
     labels = [int(reading is not None and reading < 0) for reading in numeric["l0_s1_f12"].to_pylist()]
     data = copy_data(small_data, tmp_path, train_numeric=with_column(numeric, "response", labels))
-    ranking = training.station_importance(spark, data, learner=stumps)
+    ranking = training.station_importance(spark, data, learner=Booster(trees=2, max_depth=3))
     assert rows(ranking.where("place = 1 and importance > 0.9").select("level", "name")) == [
         ("block", "numeric"),
         ("feature", "l0_s1_f12"),
         ("station", "l0_s1"),
     ]
-    assert ranking.where("level = 'station'").count() == 40
+    totals = ranking.groupBy("level").agg(F.max("place"), F.sum("features"), F.round(F.sum("importance"), 9))
+    assert rows(totals) == [("block", 4, 1219, 1), ("feature", 1219, 1219, 1), ("station", 40, 319, 1)]
 
 
-def test_importance_credits_a_category_to_its_station(spark, small_data, tmp_path, stumps):
+def test_importance_credits_a_category_to_its_station(spark, small_data, tmp_path):
     numeric, codes = load(small_data, "train_numeric"), load(small_data, "train_categorical")
     entries = [{"id": id_, "col_no": 7, "code": response} for id_, response in rows(numeric.select(["id", "response"]))]
     data = copy_data(small_data, tmp_path, train_categorical=pa.Table.from_pylist(entries, codes.schema))
     save(pa.table({"col_no": [7], "station": ["l4_s39"]}), data, "categorical_columns")
-    ranking = training.station_importance(spark, data, learner=stumps)
-    assert rows(ranking.where("place = 1").select("name")) == [("categorical",), ("category 7",), ("l4_s39",)]
+    ranking = training.station_importance(spark, data, learner=Booster(trees=2, max_depth=3))
+    assert rows(ranking.where("place = 1").select("name")) == [("categorical",), ("categorical:7",), ("l4_s39",)]
 
 
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
@@ -202,8 +204,8 @@ def test_scoring_depends_on_neither_format_nor_batch_size(spark, setting, odd_da
 
 def test_the_first_trees_are_the_model_of_that_size(spark, small_data):
     units = training_features(spark, small_data).vectors()
-    small, large = (learners.fit(learners.boosted_trees(trees, max_depth=2), units) for trees in (2, 4))
-    assert_same(learners.predict(learners.first_trees(large, 2), units), learners.predict(small, units))
+    small, large = (learners.fit(Booster(trees=trees, max_depth=2), units) for trees in (2, 4))
+    assert_same(learners.predict(large.first_trees(2), units), learners.predict(small, units))
 
 
 def test_depth_is_cut_to_what_spark_can_grow(spark):
@@ -227,7 +229,7 @@ def test_the_ratio_search_tests_on_the_planned_folds(spark, medium_data, tmp_pat
 
 
 def test_repeats_draw_afresh_and_the_better_learner_wins(spark, medium_data, stumps):
-    constant = learners.boosted_trees(trees=1, max_depth=0)
+    constant = Booster(trees=1, max_depth=0)
     units = training_features(spark, medium_data).vectors()
     best = validation.search_ratios(units, [constant, stumps], ratios=[0.2], folds=2, repeats=2).best
     first, second = (repeat.mean_mcc for repeat in best.repeats)

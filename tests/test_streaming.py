@@ -1,16 +1,14 @@
 """Streams arrive at their SQL however the rows are divided, and wherever a run is cut off."""
 
 import random
-import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from faultsieve.operators import learners
+from faultsieve.operators.boosting import Booster
 from faultsieve.plans.features import scoring_features
-from faultsieve.sources.ranges import RangedTable
-from faultsieve.sources.versions import MARKER
 from faultsieve.streaming import features, features_sql, ingest, ingest_sql, scoring, voting, voting_sql
 from tests.support import TABLES, assert_same, check_each, load, query, save
 
@@ -71,8 +69,7 @@ def test_late_rows_and_a_replayed_batch_change_nothing(spark, setting, odd_data,
     assert_same(job(spark, arrivals.folder, work_dir), query(odd_data, sql))
 
     if job is voting.stream_mcc_monitor:
-        published = {marker.parent.name[:9] for marker in Path(work_dir).glob(f"scores/*/{MARKER}")}
-        assert published == {"v00000000", "v00000001", "v00000002"}
+        assert {folder.name for folder in Path(work_dir).glob("scores/batch=*")} == {"batch=0", "batch=1", "batch=2"}
     if job in (ingest.stream_csv_ingest, ingest.stream_latest_units):
         part = next(Path(work_dir, "units").rglob("*.parquet"))
         assert pq.read_schema(part).names[:242] == load(odd_data, "train_numeric").column_names
@@ -89,52 +86,29 @@ def test_only_unmatched_halves_wait(spark, odd_data, tmp_path):
         arrivals.deliver(*parts)
         features.stream_closest_label_ratio(spark, arrivals.folder, str(work_dir))
         timed, labelled = (set(load(arrivals.folder, name)["id"].to_pylist()) for name in arrivals.streamed)
-        waiting = features.waiting_halves(spark, str(work_dir)).read()
-        assert sorted(unit.id for unit in waiting.collect()) == sorted(timed ^ labelled)
-    assert not list(work_dir.glob("checkpoints/*/state"))
-
-
-@pytest.mark.parametrize(
-    ("job", "streamed", "ranges"),
-    [
-        (voting.stream_mcc_monitor, "backtest_files", 2),
-        (voting.stream_majority_vote, "submission_files", 0),
-        (scoring.stream_score_units, "test_numeric", 2),
-    ],
-)
-def test_a_batch_of_one_unit_touches_one_range_of_each_table(
-    spark, setting, monkeypatch, small_data, tmp_path, job, streamed, ranges
-):
-    setting("spark.faultsieve.rangeRows", 100)
-    learner = [learners.boosted_trees(trees=1, max_depth=1)] if job is scoring.stream_score_units else []
-    arrivals, work_dir = Deliveries(small_data, tmp_path / "data", [streamed]), tmp_path / "work"
-    arrivals.deliver(0, 1)
-    job(spark, arrivals.folder, str(work_dir), *learner)
-    assert len(list(work_dir.glob("*/v00000000-*/ids_from=*"))) > 2
-
-    read, scan = [], RangedTable._scan
+        state = spark.read.format("statestore").option("operatorId", 1).load(str(work_dir / "checkpoints/counts"))
+        assert sorted(id_ for group in state.collect() for id_ in group.value.groupState.ids) == sorted(timed ^ labelled)
 
-    def watched_scan(table, folders):
-        if threading.current_thread() is not threading.main_thread():
-            read.extend(folders)
-        return scan(table, folders)
 
-    monkeypatch.setattr(RangedTable, "_scan", watched_scan)
-    arrivals.deliver(2, rows=1)
-    job(spark, arrivals.folder, str(work_dir), *learner)
-    assert len(read) == ranges
-    assert len(list(work_dir.glob("*/v00000001-*/ids_from=*"))) == 1
+def test_a_batch_of_one_unit_stores_one_row_and_the_state_is_on_disk(spark, small_data, tmp_path):
+    arrivals, work_dir = Deliveries(small_data, tmp_path / "data", ["submission_files"]), tmp_path / "work"
+    for parts, size in (([0, 1], None), ([2], 1)):
+        arrivals.deliver(*parts, rows=size)
+        voting.stream_majority_vote(spark, arrivals.folder, str(work_dir))
+    assert pq.read_table(work_dir / "ballots/batch=1").num_rows == 1
+    assert list(work_dir.glob("checkpoints/ballots/state/**/2.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_streamed_scores_are_those_of_the_saved_model_on_the_whole_table(spark, small_data, tmp_path):
     arrivals, work_dir = Deliveries(small_data, tmp_path / "data", ["test_numeric"]), str(tmp_path / "work")
     arrivals.deliver(0)
-    scoring.stream_score_units(spark, arrivals.folder, work_dir, learners.boosted_trees(trees=2, max_depth=3))
+    scoring.stream_score_units(spark, arrivals.folder, work_dir, Booster(trees=2, max_depth=3))
     cut_off_before_commit(work_dir, batch=0)
     arrivals.deliver(1, 2)
-    streamed = scoring.stream_score_units(spark, arrivals.folder, work_dir, learners.boosted_trees(trees=1))
+    streamed = scoring.stream_score_units(spark, arrivals.folder, work_dir, Booster(trees=1))
 
     model = scoring.saved_model(spark, small_data, f"{work_dir}/model")
-    assert model.getNumTrees == 2
+    assert model["trees"] == 2
     assert_same(streamed, learners.predict(model, scoring_features(spark, small_data).vectors()))
     assert streamed.select("score").distinct().count() > 1

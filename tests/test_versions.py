@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from faultsieve.sources.storage import Files, shared_folder, small_table
-from faultsieve.sources.versions import UpsertTable, VersionedFolder, VersionedTable
+from faultsieve.sources.storage import shared_folder
+from faultsieve.sources.versions import VersionedFolder, VersionedTable
 from tests.support import rows
 
 
@@ -29,42 +29,6 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert rows(table.read()) == [(0,), (1,)]
 
 
-def test_a_replayed_version_starts_from_the_one_before(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    for number in (0, 1, 1, 2):
-        table.replace(table.read(before=number).union(spark.range(number, number + 1)), number)
-    assert rows(table.read()) == [(0,), (1,), (2,)]
-
-
-def test_upserts_match_a_dictionary_through_replays_and_compactions(spark, tmp_path):
-    schema = "key int, value string"
-    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=2), {}
-    for number in (0, 1, 1, 2, 3, 3, 4, 5, 6):
-        changes = {number % 3: None if number == 4 else str(number), 10 + number: "new"}
-        table.upsert(small_table(spark, changes.items(), schema), number)
-        expected |= changes
-        assert rows(table.read()) == sorted(expected.items())
-        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == number % 3 + 1
-
-
-@pytest.mark.parametrize(("keep", "left"), [(0, [0, 1, 2, 3, 4, 5]), (1, [0, 4, 5]), (3, [0, 3, 4, 5])])
-def test_a_writer_retires_only_its_own_versions_and_only_when_asked(spark, setting, tmp_path, keep, left):
-    setting("spark.faultsieve.keepVersions", keep)
-    earlier_run, this_run = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
-    for writer in (earlier_run, *[this_run] * 5):
-        with writer.publish():
-            pass
-    assert sorted(int(folder.name[1:9]) for folder in tmp_path.iterdir()) == left
-
-
-def test_only_the_first_batch_lists_the_versions(spark, monkeypatch, tmp_path):
-    folder = VersionedFolder(spark, str(tmp_path))
-    with folder.publish(7) as version:
-        version.notes["rows"] = 3
-    monkeypatch.delattr(Files, "glob")
-    assert folder.latest(before=8) == version
-
-
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
