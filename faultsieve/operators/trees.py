@@ -102,8 +102,9 @@ class Grower:
                 bins, both = parents.pop(number // 2)
                 own = counted.take(bins, axis=1)
                 for child, sums in ((number, own), (number ^ 1, both - own)):
-                    occupied = np.flatnonzero(sums[0])
-                    level[child] = bins[occupied], sums.take(occupied, axis=1)
+                    if self._may_split(tree, child):
+                        occupied = np.flatnonzero(sums[0] > 0)
+                        level[child] = bins.take(occupied), sums.take(occupied, axis=1)
         return dict(sorted(tree.items()))
 
     def leaf_value(self, node: Node) -> float:
@@ -128,23 +129,27 @@ class Grower:
         """Try every bin with the missing values on either side. Ties go to the right side, then to the least bin."""
         if not len(bins):
             return None
-        firsts = np.flatnonzero(np.diff(self.cuts.features[bins], prepend=-1))
-        widths = np.diff(firsts, append=len(bins))
-        before = np.cumsum(sums, axis=1) - sums
-        below = before - np.repeat(before[:, firsts], widths, axis=1)
-        missing = np.repeat(total[:, None] - np.add.reduceat(sums, firsts, axis=1), widths, axis=1)
-        left = np.concatenate([below, below + missing], axis=1)
-
-        (g, h), (g_left, h_left) = total[1:] * self.grain, left[1:] * self.grain
-        h_right = h - h_left
-        gains = g_left**2 / (h_left + RIDGE) + (g - g_left) ** 2 / (h_right + RIDGE) - g * g / (h + RIDGE)
-        gains *= np.minimum(h_left, h_right) >= self.min_leaf
-        if gains[best := int(gains.argmax())] <= 0:
+        features = self.cuts.features.take(bins)
+        bounds = np.concatenate([[0], np.flatnonzero(features[1:] != features[:-1]) + 1, [len(bins)]])
+        running, widths = np.zeros((2, len(bins) + 1), np.int64), bounds[1:] - bounds[:-1]
+        np.cumsum(sums[1:], axis=1, out=running[:, 1:])
+
+        # The child without the missing values has the feature's bins before a candidate, or else those from it on.
+        apart, at_bounds = np.empty((2, 2, len(bins))), running.take(bounds, axis=1)
+        apart[:, 0] = running[:, :-1] - np.repeat(at_bounds[:, :-1], widths, axis=1)
+        apart[:, 1] = np.repeat(at_bounds[:, 1:], widths, axis=1) - running[:, :-1]
+        (g, h), (g_apart, h_apart), ridge = total[1:].astype(float), apart, RIDGE / self.grain
+        h_rest = h - h_apart
+        worth = g_apart**2 / (h_apart + ridge) + (g - g_apart) ** 2 / (h_rest + ridge)
+        worth *= np.minimum(h_apart, h_rest, out=h_rest) >= self.min_leaf / self.grain
+
+        missing_left, best = divmod(int(worth.argmax()), len(bins))
+        if (gain := (worth[missing_left, best] - g * g / (h + ridge)) * self.grain) <= 0:
             return None
-        missing_left, chosen = best >= len(bins), int(bins[best % len(bins)])
-        first, end = np.searchsorted(self.cuts.features, self.cuts.features[chosen] + np.arange(2, dtype=np.int32))
-        apart = (chosen, end) if missing_left else (first, chosen)
-        return Split(chosen, missing_left, apart, gains[best], left[:, best].copy())
+        first, end = np.searchsorted(features, features[best] + np.arange(2, dtype=features.dtype))
+        left = total - sums[:, best:end].sum(axis=1) if missing_left else sums[:, first:best].sum(axis=1)
+        moved = (bins[best], bins[end - 1] + 1) if missing_left else (bins[first], bins[best])
+        return Split(int(bins[best]), bool(missing_left), moved, gain, left)
 
 
 class Block:
