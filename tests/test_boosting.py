@@ -77,7 +77,8 @@ def scores(model, units):
 
 def test_every_split_is_that_of_an_exhaustive_search_and_scores_follow_the_trees(spark, plant):
     units = as_units(spark, *plant)
-    boosters = [Booster(trees=6, max_depth=100, weight="cost"), Booster(trees=4, max_depth=2, min_leaf=20, learning_rate=1)]
+    boosters = [Booster(trees=6, max_depth=100, weight="cost")]
+    boosters.append(Booster(trees=4, max_depth=2, min_leaf=20, learning_rate=1))
     (deep,), (coarse,) = boosting.fit_side_by_side(units, boosters, [Sample(F.lit(True))])
     assert scores(deep, units) == pytest.approx(replay(deep.table, *plant, max_depth=100))
     assert scores(coarse, units) == pytest.approx(replay(coarse.table, *plant[:2], 1, max_depth=2, min_leaf=20, rate=1))
@@ -103,7 +104,7 @@ def test_a_fit_is_blind_to_the_units_outside_its_sample(spark, plant):
 
 def test_cut_points_are_few_and_keep_rare_values_apart(spark):
     values = F.array((F.col("id") ** 2).cast("double"), F.least("id", F.lit(3)).cast("double"))
-    cells = spark.range(1000).withColumns({"sample": F.lit(0), "bins": F.lit(10), "indexes": F.lit([0, 1]), "xs": values})
+    cells = spark.range(1000).withColumn("xs", values).selectExpr("0 sample", "10 bins", "array(0, 1) indexes", "xs")
     expected = [(0, float(start**2)) for start in range(0, 1000, 200)] + [(1, float(code)) for code in range(4)]
     assert sorted(boosting.cut_points(cells).drop("sample").collect()) == expected
 

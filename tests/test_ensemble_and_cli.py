@@ -54,7 +54,7 @@ def test_train_reports_its_scores_and_writes_only_when_asked(run, tmp_path, capl
 
 
 def test_train_searches_the_values_that_it_is_given(run, caplog):
-    run("train", "--trees", 1, "--max-depth", 0, 1, "--ratios", 0.5, "--scorer", "brier", "--set", "weight=1 + response")
+    run("train", "--trees", 1, "--max-depth", 0, 1, "--ratios", 0.5, "--scorer", "brier", "--set", "weight=1+response")
     assert "best ratio 0.5, with learner {'max_depth': " in caplog.text
 
 

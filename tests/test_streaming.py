@@ -87,7 +87,8 @@ def test_only_unmatched_halves_wait(spark, odd_data, tmp_path):
         features.stream_closest_label_ratio(spark, arrivals.folder, str(work_dir))
         timed, labelled = (set(load(arrivals.folder, name)["id"].to_pylist()) for name in arrivals.streamed)
         state = spark.read.format("statestore").option("operatorId", 1).load(str(work_dir / "checkpoints/counts"))
-        assert sorted(id_ for group in state.collect() for id_ in group.value.groupState.ids) == sorted(timed ^ labelled)
+        waiting = [id_ for group in state.collect() for id_ in group.value.groupState.ids]
+        assert sorted(waiting) == sorted(timed ^ labelled)
 
 
 def test_a_batch_of_one_unit_stores_one_row_and_the_state_is_on_disk(spark, small_data, tmp_path):
