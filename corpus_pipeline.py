@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from faultsieve.llm import mixing, packing, pseudonyms, quality, simhash
 from faultsieve.llm.domains import fit_domain_classifier
-from faultsieve.llm.queries import PACKED_END_ID, SECRET_SETTING, pseudonym_secret, read_corpus_table, read_domain_labels
+from faultsieve.llm.queries import (
+    PACKED_END_ID,
+    SECRET_SETTING,
+    pseudonym_secret,
+    read_corpus_table,
+    read_domain_labels,
+)
 from faultsieve.llm.tokens import vocabulary_path
 from faultsieve.session import open_session
 from faultsieve.sources.storage import new_folder, output_folder, store

@@ -74,7 +74,8 @@ def test_the_gradient_matches_finite_differences_and_vanishes_at_the_fit():
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aB1é .#\n\r\x00", max_size=25), min_size=1, max_size=5))
 def test_lines_are_described_alike_in_any_batch(texts):
-    together, alone = Lines.of(pa.array(texts, pa.string())), [Lines.of(pa.array([text], pa.string())) for text in texts]
+    together = Lines.of(pa.array(texts, pa.string()))
+    alone = [Lines.of(pa.array([text], pa.string())) for text in texts]
     assert together.sizes.tolist() == [len(line) for text in texts for line in (text or "").split("\n")]
     assert together.features.shape == (together.counts.sum(), line_quality.FEATURES)
     np.testing.assert_allclose(together.features, np.vstack([lines.features for lines in alone]))
@@ -104,12 +105,14 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, tmp_path):
 
     found = sorted(queries.line_quality_scores(spark, labelled_corpus(tmp_path / "true")).collect())
     assert [(row.held_out, row.predicted) for row in found] == [(is_held_out(n), int(n % 4 > 0)) for n in range(400)]
-    assert sorted(queries.line_quality_scores(spark, labelled_corpus(tmp_path / "flipped", is_held_out)).collect()) == found
+    flipped = labelled_corpus(tmp_path / "flipped", is_held_out)
+    assert sorted(queries.line_quality_scores(spark, flipped).collect()) == found
 
 
 def test_held_out_accuracy_on_a_real_sized_corpus(spark, large_data):
     labels = queries.read_corpus_table(spark, large_data, "labels")
-    counts = bag(queries.line_quality_scores(spark, large_data).where("held_out").join(labels, "doc_id"), "quality", "predicted")
+    held_out = queries.line_quality_scores(spark, large_data).where("held_out")
+    counts = bag(held_out.join(labels, "doc_id"), "quality", "predicted")
     assert all(counts[label, label] > 0.95 * (counts[label, 0] + counts[label, 1]) for label in (0, 1))
 
 

@@ -46,8 +46,8 @@ def plain_manifest(docs):
 
 
 def found_manifest(manifest):
-    entries = manifest.entries.collect()
-    return manifest.root, Counter((row.doc_id, row.leaf, row.subroot, tuple(map(tuple, row.witness))) for row in entries)
+    rows = manifest.entries.collect()
+    return manifest.root, Counter((row.doc_id, row.leaf, row.subroot, tuple(map(tuple, row.witness))) for row in rows)
 
 
 @pytest.mark.parametrize(("leaves", "height"), [(1, 0), (2, 1), (16, 1), (17, 2), (256, 2), (257, 3), (4097, 4)])

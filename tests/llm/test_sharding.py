@@ -60,7 +60,7 @@ def test_the_order_is_that_of_a_plain_two_pass_shuffle(spark, tmp_path):
             ids[place], ids[other] = ids[other], ids[place]
         order += ids
     written = sharding.write_shards(table(spark, tmp_path, docs), str(tmp_path / "out"), 8, seed=5)
-    assert bag(written, "record.doc_id", "shard", "slot") == {(id_, *divmod(at, 500)): 1 for at, id_ in enumerate(order)}
+    assert bag(written, "record.doc_id", "shard", "slot") == {(n, *divmod(at, 500)): 1 for at, n in enumerate(order)}
 
 
 def test_a_row_that_would_crowd_its_bucket_is_spread(spark, setting, tmp_path):
