@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BYTES_PER_BUCKET = 2**26
-LEAST_BUCKETS, MOST_BUCKETS = 2**3, 2**16
+MOST_BUCKETS = 2**16
+# A small table gets up to this many smaller buckets, so that it still keeps a machine's cores busy.
+SMALL_BUCKETS, BYTES_PER_SMALL_BUCKET = 8, 2**18
 
 
 def bucket_count(table_bytes: int) -> int:
     """A power of two, so that it stays the same while a table changes a little."""
-    return min(max(LEAST_BUCKETS, 2 ** (table_bytes // BYTES_PER_BUCKET).bit_length()), MOST_BUCKETS)
+    large, small = (2 ** (table_bytes // size).bit_length() for size in (BYTES_PER_BUCKET, BYTES_PER_SMALL_BUCKET))
+    return max(min(large, MOST_BUCKETS), min(small, SMALL_BUCKETS))
 
 
 def write_buckets(units: DataFrame, path: str, buckets: int) -> None:
