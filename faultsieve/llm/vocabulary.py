@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -107,6 +107,11 @@ def token_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
+    return _first_powers(base, max(count, 2 * TEXT_AT_ONCE))[:count]
+
+
+@lru_cache(maxsize=2)
+def _first_powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
 
 

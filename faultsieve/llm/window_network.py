@@ -34,30 +34,51 @@ class WindowNetwork:
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each example's class."""
         *_, logits = self._forward(contexts)
-        logits -= logits.max(axis=0)
         own = logits[classes, np.arange(len(classes))]
-        return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return own - np.log(_exponentiate(logits).sum(axis=0))
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
         embeddings, inward, _, outward, _ = self._parts
         inputs, hidden, logits = self._forward(contexts)
-        d_logits = neural.softmax(logits)
-        d_logits[classes, np.arange(len(classes))] -= 1
-        d_hidden = outward.T @ d_logits
-        d_hidden *= 1 - hidden * hidden
-        d_embeddings, ones = neural.row_sums(contexts, d_hidden.T @ inward, embeddings), np.ones_like(hidden[0])
-        return neural.joined([d_embeddings, d_hidden @ inputs, d_hidden @ ones, d_logits @ hidden.T, d_logits @ ones])
+        # The odds stay unnormalised: dividing the hidden units by their sums instead comes to the same, for less.
+        sums = _exponentiate(logits).sum(axis=0)
+        logits[classes, np.arange(len(classes))] -= sums
+        d_output, d_hidden = logits @ (hidden / sums).T, outward.T @ logits
+        d_hidden *= (1 - hidden[:-1] ** 2) / sums
+        d_embeddings = neural.row_sums(contexts, d_hidden.T @ inward, embeddings)
+        return neural.joined([d_embeddings, d_hidden @ inputs, d_hidden.sum(axis=1), d_output[:, :-1], d_output[:, -1]])
 
     @cached_property
     def _parts(self) -> list[np.ndarray]:
         return neural.parts(self.weights, self.shapes)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs, the hidden units and a last one that is always 1, and the logits less their greatest."""
         embeddings, inward, hidden_bias, outward, class_bias = self._parts
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), inward.shape[1])
-        hidden = inward @ inputs.T
-        hidden += hidden_bias
-        logits = outward @ np.tanh(hidden, out=hidden)
-        logits += class_bias
+        hidden = np.ones((len(inward) + 1, len(contexts)), inputs.dtype)
+        np.tanh(inward @ inputs.T + hidden_bias, out=hidden[:-1])
+        logits = np.hstack([outward, class_bias]) @ hidden
+        logits -= logits.max(axis=0)
         return inputs, hidden, logits
+
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Replace logits of at most 0 by their exponentials; in single precision, to within 0.0001.
+
+    That is a short series for the 256th root, squared eight times. Plain products run on vector instructions on every
+    processor, and ``np.exp`` does not: on ARM it takes twice as long.
+    """
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    # Any less, and the results would be subnormal numbers or their products would, which are slow.
+    if logits.min(initial=0) < -40:
+        np.maximum(logits, -40, out=logits)
+    logits += 256
+    logits *= logits
+    logits += 256**2
+    logits *= 0.5 / 256**2
+    for _ in range(8):
+        logits *= logits
+    return logits

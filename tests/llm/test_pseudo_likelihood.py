@@ -68,6 +68,19 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(WindowNetwork(weights, start.shapes).gradient(contexts, classes), expected, atol=1e-6)
 
 
+def test_single_precision_gives_nearly_the_exact_probabilities_and_gradient():
+    random = np.random.default_rng(0)
+    start = WindowNetwork.random(inputs=5, neighbours=4, embedding=2, hidden=3, class_shares=np.ones(96) / 96, seed=0)
+    examples = random.integers(5, size=(200, 4)), random.integers(96, size=200)
+    for spread in (0.3, 2, 20):
+        fast = start.with_weights(random.normal(0, spread, len(start.weights)))
+        exact = WindowNetwork(fast.weights.astype(float), fast.shapes)
+        expected = exact.log_probabilities(*examples)
+        assert fast.log_probabilities(*examples) == pytest.approx(expected, rel=1e-3, abs=3e-4)
+        error = np.linalg.norm(fast.gradient(*examples) - exact.gradient(*examples))
+        assert error < 1e-4 * np.linalg.norm(exact.gradient(*examples))
+
+
 def test_every_token_of_the_corpus_keeps_its_exact_count(model, training_texts):
     common = dict(zip(model.vocabulary.tokens.tolist(), model.vocabulary.counts.tolist(), strict=True))
     rare = dict(model.rare_counts.collect())
