@@ -2,6 +2,9 @@
 
 A batch is an array of places by windows. Each window has ``CONTEXT`` more symbols at both ends, which are read but not
 labelled. Inner arrays have the direction as their first axis, so one array operation advances both directions.
+
+Gates and candidates are squashed by the softsign, x / (1 + |x|) (Glorot and Bengio, 2010), in place of the logistic
+function and tanh. It takes plain arithmetic only, and so is fast on every processor.
 """
 
 from __future__ import annotations
@@ -56,9 +59,9 @@ class BidirectionalGru:
                 d_outward += d_logits[time - CONTEXT] @ state.mT
                 d_state = d_state + outward.mT @ d_logits[time - CONTEXT]
             reset, keep = gates[:, :hidden], gates[:, hidden:]
-            d_candidate = d_state * (1 - keep) * (1 - candidate * candidate)
+            d_candidate = d_state * (1 - keep) * (1 - np.abs(candidate)) ** 2
             d_gates = np.concatenate([d_candidate * recalled, d_state * (before - candidate)], axis=1)
-            d_gates *= 2 * gates * (1 - gates)
+            d_gates *= 2 * np.minimum(gates, 1 - gates) ** 2
             d_from_input = np.concatenate([d_gates, d_candidate], axis=1)
             d_from_state = np.concatenate([d_gates, d_candidate * reset], axis=1)
             d_inward += d_from_input @ inputs
@@ -76,13 +79,12 @@ class BidirectionalGru:
             inputs, before = embeddings.take(current, axis=0), state
             from_input, from_state = inward @ inputs.mT, recurrent @ before
             gates, candidate, recalled = from_input[:, :-hidden], from_input[:, -hidden:], from_state[:, -hidden:]
-            # The logistic function of twice the sum, by way of the faster tanh.
             gates += from_state[:, :-hidden]
-            np.tanh(gates, out=gates)
+            _softsign(gates)
             gates *= 0.5
             gates += 0.5
             candidate += gates[:, :hidden] * recalled
-            np.tanh(candidate, out=candidate)
+            _softsign(candidate)
             state = before - candidate
             state *= gates[:, hidden:]
             state += candidate
@@ -93,6 +95,12 @@ class BidirectionalGru:
         return neural.softmax(logits[:, 0] + logits[::-1, 1])
 
 
+def _softsign(values: np.ndarray) -> None:
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
+
+
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """What each direction reads, in its own order: its leading context and then the labelled places."""
     return np.stack([windows[:-CONTEXT], windows[::-1][:-CONTEXT]], axis=1)

@@ -32,7 +32,7 @@ TRAINING_STEPS = 400
 LEARNING_RATE = 0.03
 
 _TRAINING_WINDOWS, _TRAINING_SPAN = 64, 48
-_WINDOWS_AT_ONCE, _SPAN = 768, 256
+_WINDOWS_AT_ONCE, _SPAN = 384, 256
 _TEXT_AT_ONCE = 2**22
 # Bytes are the symbols, with A to Z in lower case. One more symbol stands for what lies outside the text.
 _SYMBOLS = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint16)
