@@ -23,8 +23,9 @@ from faultsieve.sources.storage import checkpoint
 # 256 MB of doubles.
 MOST_MATRIX_CELLS = 2**25
 
-# Newton's method stops once it expects to gain less than this share of the objective.
-NEWTON_TOLERANCE = 1e-7
+# Newton's method stops once it expects to gain less than this share of the objective. It is so small that even the
+# score of a unit with unusual readings is that of the optimum.
+NEWTON_TOLERANCE = 1e-11
 MOST_NEWTON_STEPS = 100
 
 _DENSE_BLOCK_ROWS = 2048
