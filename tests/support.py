@@ -115,4 +115,6 @@ def dense_features(data_dir) -> tuple[list[int], np.ndarray, np.ndarray]:
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
+    if isinstance(value, list) and value and isinstance(value[0], dict):
+        return [tuple(fields.items()) for fields in value]
     return value
