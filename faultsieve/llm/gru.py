@@ -71,27 +71,30 @@ class BidirectionalGru:
         return loss, neural.joined([neural.row_sums(symbols, d_inputs, embeddings), d_inward, d_recurrent, d_outward])
 
     def _forward(self, symbols: np.ndarray, trace: list | None) -> np.ndarray:
+        """What a symbol adds to the gates is looked up, not multiplied out, so here the hidden units run last."""
         embeddings, inward, recurrent, outward = neural.parts(self.weights, self.shapes)
         (_, labels, hidden), count = outward.shape, symbols.shape[2]
-        state = np.zeros((2, hidden, count), self.weights.dtype)
+        of_symbol = np.stack(np.split(embeddings @ inward.mT, 3, axis=2)).reshape(3, -1, hidden)
+        of_state = np.ascontiguousarray(np.split(recurrent.mT, 3, axis=2))
+        state = np.zeros((2, count, hidden), self.weights.dtype)
         logits = np.empty((len(symbols) - CONTEXT, 2, labels, count), self.weights.dtype)
-        for time, current in enumerate(symbols):
-            inputs, before = embeddings.take(current, axis=0), state
-            from_input, from_state = inward @ inputs.mT, recurrent @ before
-            gates, candidate, recalled = from_input[:, :-hidden], from_input[:, -hidden:], from_state[:, -hidden:]
-            gates += from_state[:, :-hidden]
+        for time, current in enumerate(symbols + [[0], [len(embeddings)]]):
+            before, from_input, from_state = state, of_symbol.take(current, axis=1), state @ of_state
+            gates, candidate, recalled = from_input[:2], from_input[2], from_state[2]
+            gates += from_state[:2]
             _softsign(gates)
             gates *= 0.5
             gates += 0.5
-            candidate += gates[:, :hidden] * recalled
+            candidate += gates[0] * recalled
             _softsign(candidate)
             state = before - candidate
-            state *= gates[:, hidden:]
+            state *= gates[1]
             state += candidate
             if time >= CONTEXT:
-                np.matmul(outward, state, out=logits[time - CONTEXT])
+                np.matmul(outward, state.mT, out=logits[time - CONTEXT])
             if trace is not None:
-                trace.append((inputs, before, gates, recalled, candidate, state))
+                kept = (before, np.concatenate(gates, axis=2), recalled, candidate, state)
+                trace.append((embeddings.take(symbols[time], axis=0), *(array.mT for array in kept)))
         return neural.softmax(logits[:, 0] + logits[::-1, 1])
 
 
