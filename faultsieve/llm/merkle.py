@@ -94,6 +94,35 @@ def build_manifest(docs: DataFrame, presented: Column | None = None, block_level
     return Manifest(root and root.digest, entries.select("doc_id", "source", "leaf", shown, "subroot", "witness"))
 
 
+def audit_copy(copy: DataFrame, entries: DataFrame, root: str | None) -> DataFrame:
+    """Compare a later copy of a corpus with a manifest's stored entries, of which only the ``root`` need be trusted.
+
+    Per ``doc_id`` of either side, null being one: how many rows of the copy are ``proven`` by an entry whose witness
+    folds to the root, how many are ``unproven``, and how many entries are ``unmatched``. An entry proves one row, so a
+    row that was repeated since is unproven. The ``status`` is 'intact', 'added' if there are unproven rows, 'missing'
+    if there are unmatched entries, and 'changed' for both. Two empty tables give no rows. Neither texts nor witnesses
+    are shuffled. A row that was removed or repeated together with its entry shows only by building the root anew.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    is_sound = fold_witness(F.col("leaf"), F.col("witness")) == F.lit(root).cast("string")
+    listed = entries.select(doc_id, F.when(is_sound, F.col("leaf")).alias("leaf"), F.lit(True).alias("is_entry"))
+    both = listed.union(copy.select(doc_id, leaf_digest(), F.lit(False)))
+    counts = both.groupBy("doc_id", "leaf").agg(
+        F.count_if("is_entry").alias("listed"), F.count_if(~F.col("is_entry")).alias("found")
+    )
+    proven = F.sum(F.least("listed", "found"))
+    unproven, unmatched = F.sum("found") - proven, F.sum("listed") - proven
+    status = (
+        F.when((unproven > 0) & (unmatched > 0), "changed")
+        .when(unproven > 0, "added")
+        .when(unmatched > 0, "missing")
+        .otherwise("intact")
+    )
+    return counts.groupBy("doc_id").agg(
+        proven.alias("proven"), unproven.alias("unproven"), unmatched.alias("unmatched"), status.alias("status")
+    )
+
+
 class Appender:
     """A tree of a given height that is built from left to right, with one open run of subtrees on each level."""
 
