@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultsieve.functions.metrics import SCORERS
 from faultsieve.operators import learners
 from faultsieve.operators.sampling import SEED, TRAINING_RATIO
-from faultsieve.plans import ensemble, features, saved_models, training, voting
+from faultsieve.plans import ensemble, features, saved_models, search, training, voting
 from faultsieve.session import open_session
 
 
@@ -42,7 +42,12 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _fit_model(spark: SparkSession, options: argparse.Namespace) -> None:
-    saved_models.train_and_save(spark, options.data, options.model, **{"seed": options.seed} | dict(options.set))
+    settings = {"seed": options.seed} | dict(options.set)
+    if grid := {name: values if isinstance(values, list) else [values] for name, values in options.search}:
+        settings["scorer"] = SCORERS[options.scorer]
+        search.pipeline_settings_search(spark, options.data, options.model, grid, **settings).show(50, truncate=False)
+    else:
+        saved_models.train_and_save(spark, options.data, options.model, **settings)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,17 +120,19 @@ def _parser() -> argparse.ArgumentParser:
     for tunable in (train, fit):
         examples = "further settings, such as learning_rate=0.3 validation_share=0.2 'weight=if(response = 1, 4, 1)'"
         tunable.add_argument("--set", type=_named_setting, nargs="+", default=[], metavar="NAME=VALUE", help=examples)
+        tunable.add_argument("--scorer", choices=SCORERS, default="mcc", help="what decides which candidate is best")
 
+    examples = "settings to cross-validate first, such as closeness=[1,10]; the best combination is saved"
+    fit.add_argument("--search", type=_named_setting, nargs="+", default=[], metavar="NAME=LIST", help=examples)
     for saved in (fit, score):
         saved.add_argument("--model", required=True, help="the folder of saved models, of which the newest scores")
     score.add_argument("-o", "--output", required=True, help="a new folder for the submission")
 
-    search = train.add_argument_group("search", "every combination of these is cross-validated, and the best is fitted")
-    search.add_argument("--ratios", type=float, nargs="+", default=[TRAINING_RATIO], help="failed per passed unit")
-    search.add_argument("--trees", type=int, nargs="+", default=[learners.TREES])
-    search.add_argument("--max-depth", type=int, nargs="+", default=[learners.MAX_DEPTH])
-    search.add_argument("--min-leaf", type=float, nargs="+", default=[1], help="the least Hessian of a leaf")
-    train.add_argument("--scorer", choices=SCORERS, default="mcc", help="what decides which is best")
+    tried = train.add_argument_group("search", "every combination of these is cross-validated, and the best is fitted")
+    tried.add_argument("--ratios", type=float, nargs="+", default=[TRAINING_RATIO], help="failed per passed unit")
+    tried.add_argument("--trees", type=int, nargs="+", default=[learners.TREES])
+    tried.add_argument("--max-depth", type=int, nargs="+", default=[learners.MAX_DEPTH])
+    tried.add_argument("--min-leaf", type=float, nargs="+", default=[1], help="the least Hessian of a leaf")
     train.add_argument("-o", "--output", help="a new folder for the submission")
     for bagging in (bag, bag_and_vote):
         bagging.add_argument("--trees", type=int, default=ensemble.MEMBER_TREES)

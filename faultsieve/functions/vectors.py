@@ -35,6 +35,11 @@ def from_vector(vector: Column) -> tuple[Column, Column]:
     return F.when(storage["type"] == _SPARSE, storage["indices"]).otherwise(every_index), storage["values"]
 
 
+def stored_features(units: DataFrame) -> tuple[Column, Column]:
+    """The indexes and values of units that have the vector ``features``, or else ``indexes`` and ``xs``."""
+    return from_vector(F.col("features")) if "features" in units.columns else (F.col("indexes"), F.col("xs"))
+
+
 def failure_probability(probability: Column) -> Column:
     return vector_to_array(probability)[1]
 

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultsieve.functions.arrays import constant
-from faultsieve.functions.vectors import from_vector
+from faultsieve.functions.vectors import stored_features
 from faultsieve.operators.linear import require_small
 from faultsieve.operators.ordering import with_running_totals
 from faultsieve.operators.partials import BLOCKS, combine_partials, packed, unpacked
@@ -126,7 +126,7 @@ class BoostedModel(_BoosterSettings, FittedStage):
         def chance(indexes: pa.Array, xs: pa.Array) -> pa.Array:
             return pa.array(logistic(forest.value.margins(SparseRows.of(indexes, xs), trees)))
 
-        score = chance(*_sparse_row(dataset))
+        score = chance(*stored_features(dataset))
         return dataset.withColumn("probability", array_to_vector(F.array(1 - score, score)))
 
 
@@ -234,16 +234,12 @@ class _Preparation:
     bins: int
 
 
-def _sparse_row(units: DataFrame) -> Sequence[Column]:
-    return from_vector(F.col("features")) if "features" in units.columns else (F.col("indexes"), F.col("xs"))
-
-
 def _labelled_rows(units: DataFrame, weights: Sequence[str], *others: Column) -> DataFrame:
     def checked(weight: Column) -> Column:
         complaint = F.format_string("the weight of unit %s is %s", "id", weight)
         return F.when((weight >= 0) & (weight < math.inf), weight).otherwise(F.raise_error(complaint))
 
-    indexes, xs = _sparse_row(units)
+    indexes, xs = stored_features(units)
     named = [checked(F.expr(weight).cast("double")).alias(f"weight_{place}") for place, weight in enumerate(weights)]
     return units.select("response", indexes.alias("indexes"), xs.alias("xs"), *named, *others)
 
