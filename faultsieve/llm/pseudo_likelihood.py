@@ -200,9 +200,8 @@ def _sum_over_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]],
     """
 
     def as_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for block, values in blocks.items():
-            if values.any():
-                yield pa.record_batch({"block": [block], "values": [values.tobytes()]})
+        if filled := {block: values.tobytes() for block, values in blocks.items() if values.any()}:
+            yield pa.record_batch({"block": list(filled), "values": list(filled.values())})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from as_rows(dict(enumerate(np.array_split(work(batches), _SUM_BLOCKS))))

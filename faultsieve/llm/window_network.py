@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,6 +10,10 @@ import numpy as np
 
 from faultsieve.llm import neural
 
+_SQUARINGS = 8
+# Logits are computed as multiples of this, which leaves the series in ``_exponentiate`` without any factor.
+_UNIT = 2**_SQUARINGS * math.sqrt(2)
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -34,19 +39,27 @@ class WindowNetwork:
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each example's class."""
         *_, logits = self._forward(contexts)
-        own = logits[classes, np.arange(len(classes))]
-        return own - np.log(_exponentiate(logits).sum(axis=0))
+        greatest = logits.max(axis=0)
+        own = (logits.take(_own_cells(classes)) - greatest) * _UNIT
+        return own - np.log(_exponentiate(logits, greatest).sum(axis=0))
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
         embeddings, inward, _, outward, _ = self._parts
         inputs, hidden, logits = self._forward(contexts)
         # The odds stay unnormalised: dividing the hidden units by their sums instead comes to the same, for less.
-        sums = _exponentiate(logits).sum(axis=0)
-        logits[classes, np.arange(len(classes))] -= sums
-        d_output, d_hidden = logits @ (hidden / sums).T, outward.T @ logits
-        d_hidden *= (1 - hidden[:-1] ** 2) / sums
-        d_embeddings = neural.row_sums(contexts, d_hidden.T @ inward, embeddings)
+        errors = _exponentiate(logits, logits.max(axis=0))
+        sums = errors.sum(axis=0)
+        errors.ravel()[_own_cells(classes)] -= sums
+        scaled = hidden * (1 / sums)
+        d_output, d_hidden = errors @ scaled.T, outward.T @ errors
+        d_hidden *= scaled[-1] - scaled[:-1] * hidden[:-1]
+
+        # One coordinate of all neighbours at a time, so that all coordinates share one array of indexes.
+        d_embeddings, looked_up = np.zeros_like(embeddings), contexts.T.astype(np.intp, order="C").ravel()
+        by_coordinate = inward.reshape(len(inward), -1, embeddings.shape[1]).T.reshape(-1, len(inward)) @ d_hidden
+        for coordinate, terms in zip(d_embeddings.T, by_coordinate.reshape(embeddings.shape[1], -1), strict=True):
+            np.add.at(coordinate, looked_up, terms)
         return neural.joined([d_embeddings, d_hidden @ inputs, d_hidden.sum(axis=1), d_output[:, :-1], d_output[:, -1]])
 
     @cached_property
@@ -54,31 +67,36 @@ class WindowNetwork:
         return neural.parts(self.weights, self.shapes)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden units and a last one that is always 1, and the logits less their greatest."""
+        """The inputs, the hidden units and a last one that is always 1, and the logits as multiples of ``_UNIT``."""
         embeddings, inward, hidden_bias, outward, class_bias = self._parts
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), inward.shape[1])
         hidden = np.ones((len(inward) + 1, len(contexts)), inputs.dtype)
-        np.tanh(inward @ inputs.T + hidden_bias, out=hidden[:-1])
-        logits = np.hstack([outward, class_bias]) @ hidden
-        logits -= logits.max(axis=0)
-        return inputs, hidden, logits
+        units = np.matmul(inward, inputs.T, out=hidden[:-1])
+        units += hidden_bias
+        np.tanh(units, out=units)
+        return inputs, hidden, np.concatenate([outward, class_bias], axis=1) / _UNIT @ hidden
+
+
+def _own_cells(classes: np.ndarray) -> np.ndarray:
+    """Where each example's class lies in a flat array of classes by examples."""
+    return classes * len(classes) + np.arange(len(classes))
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """Replace logits of at most 0 by their exponentials; in single precision, to within 0.0001.
+def _exponentiate(logits: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    """Replace the logits by their odds against each example's ``greatest``; in single precision, to within 0.0001.
 
     That is a short series for the 256th root, squared eight times. Plain products run on vector instructions on every
     processor, and ``np.exp`` does not: on ARM it takes twice as long.
     """
     if logits.dtype != np.float32:
-        return np.exp(logits, out=logits)
+        return np.exp((logits - greatest) * _UNIT, out=logits)
+    # The series 1 + t + t * t / 2 is ((1 + t) / sqrt(2)) ** 2 + 1 / 2.
+    logits -= greatest - math.sqrt(0.5)
     # Any less, and the results would be subnormal numbers or their products would, which are slow.
-    if logits.min(initial=0) < -40:
-        np.maximum(logits, -40, out=logits)
-    logits += 256
-    logits *= logits
-    logits += 256**2
-    logits *= 0.5 / 256**2
-    for _ in range(8):
-        logits *= logits
+    if logits.min(initial=1) < (least := math.sqrt(0.5) - 40 / _UNIT):
+        np.maximum(logits, least, out=logits)
+    np.square(logits, out=logits)
+    logits += 0.5
+    for _ in range(_SQUARINGS):
+        np.square(logits, out=logits)
     return logits
