@@ -16,7 +16,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,10 @@ _BATCH = 1024
 # A group is read in lots of about this many tokens, and a step draws on all documents of its lot.
 _LOT_TOKENS = 2**16
 _SUM_BLOCKS = 256
+# Starting a task costs about a tenth of training a group, so a task trains several, one after another.
+_GROUPS_PER_TASK = 8
+# This share of the rare tokens' mentions tells which of them are hot. That decides how a token is joined, not whether.
+_PROBED_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,8 @@ class MaskedModel:
 
         # The counts have no bound, so only those of hot tokens are broadcast. Decimals add up alike in any order.
         mentions = sums.select("id", F.explode("rare").alias("token"))
-        counted = lookup(mentions, self.rare_counts, sys.maxsize, ["token"], "left")
+        probed = mentions.sample(_PROBED_SHARE, seed=0).groupBy("token").count()
+        counted = lookup(mentions, self.rare_counts, sys.maxsize, ["token"], "left", materialize(probed, "hot-tokens"))
         log_count = F.log(F.coalesce("count", F.lit(UNSEEN_COUNT))).cast("decimal(8, 6)")
         joined = counted.groupBy("id").agg(F.sum(log_count).cast("double").alias("joined"))
 
@@ -151,19 +156,26 @@ def fit_masked_model(
 
 
 def _in_groups(drawn: DataFrame, start: float, end: float, tokens: float, group_tokens: int) -> DataFrame:
-    """The texts whose ``draw`` lies in this range, in its order, as a partition per group and with their ``lot``."""
+    """The texts whose ``draw`` lies in this range, in its order and with their ``lot``. A ``group`` is in one task."""
     groups, draw = math.ceil(tokens / group_tokens), F.col("draw")
     lots = math.ceil(tokens / groups / _LOT_TOKENS)
     lot = F.floor((draw - start) / (end - start) * (groups * lots))
     chosen = drawn.where((draw >= start) & (draw < end)).withColumn("lot", lot)
-    return chosen.repartitionById(groups, F.expr(f"int(lot div {lots})")).sortWithinPartitions("draw")
+    tasks = min(groups, max(drawn.sparkSession.sparkContext.defaultParallelism, math.ceil(groups / _GROUPS_PER_TASK)))
+    grouped = chosen.withColumn("group", F.expr(f"int(lot div {lots})"))
+    return grouped.repartitionById(tasks, F.col("group") % tasks).sortWithinPartitions("draw")
 
 
 def _train(shared: Broadcast, start: WindowNetwork, rate: float, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    groups = groupby(_lots(batches), lambda lot: lot["group"][0].as_py())
+    return sum((_train_group(shared, start, rate, lots) for _, lots in groups), np.zeros(len(start.weights) + 1))
+
+
+def _train_group(shared: Broadcast, start: WindowNetwork, rate: float, lots: Iterable[pa.RecordBatch]) -> np.ndarray:
     """A group's weights after training, times the tokens that it saw, and then that number."""
     network = start.with_weights(start.weights)
     optimiser, tokens = Adam(network.weights), 0
-    for batch in text_slices(_lots(batches), TEXT_AT_ONCE):
+    for batch in text_slices(lots, TEXT_AT_ONCE):
         examples = Examples.of(batch["text"], shared.value)
         contexts, classes = examples.contexts, examples.classes
         # A step takes every so-manieth token, so that it sees many documents.

@@ -151,6 +151,13 @@ def test_scores_do_not_depend_on_files_partitions_or_batches(spark, setting, med
     assert scores(docs[::-1], 32) == pytest.approx(from_one_file, rel=1e-5)
 
 
+def test_groups_that_share_a_task_train_as_they_would_alone(spark, model):
+    shared = spark.sparkContext.broadcast(model.vocabulary)
+    groups = [pa.record_batch({"text": [sentences(n).encode()], "lot": [n], "group": [n]}) for n in range(3)]
+    alone = sum(pseudo_likelihood._train(shared, model.network, 0.02, [group]) for group in groups)
+    np.testing.assert_array_equal(pseudo_likelihood._train(shared, model.network, 0.02, groups), alone)
+
+
 def test_either_side_alone_predicts_the_token(model):
     def chance(text, place):
         return math.exp(log_probabilities(model, text)[place])
