@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import SCORERS
+from faultsieve.functions.vectors import vector_width
 from faultsieve.operators import learners, validation
 from faultsieve.operators.boosting import Booster
 from faultsieve.operators.features import raw_blocks
@@ -51,13 +52,14 @@ def test_validation_learns_and_ignores_held_out_labels(spark, medium_data, tmp_p
 
 
 def test_every_category_outside_the_hold_out_is_a_feature_however_rare(spark, medium_data, monkeypatch):
-    models, fit = [], learners.fit
-    monkeypatch.setattr(learners, "fit", lambda *arguments: models.append(fit(*arguments)) or models[-1])
+    fits, fit = [], learners.fit
+    monkeypatch.setattr(learners, "fit", lambda *arguments: fits.append(arguments) or fit(*arguments))
     result = training.encoded_features_model(spark, medium_data, trees=1).toArrow().to_pandas()
     codes = load(medium_data, "train_categorical").drop_null().to_pandas()
     units = codes[codes.id.isin(result[result.usage != "holdout"].id)].groupby(["col_no", "code"]).id.nunique()
     assert units.min() == 1
-    assert (models[0].numFeatures, models[0].getMinInstancesPerNode()) == (240 + 39 + 40 + len(units) + 1, 1)
+    ((learner, fitted, _),) = fits
+    assert (vector_width(fitted), learner["min_leaf"]) == (240 + 39 + 40 + len(units) + 1, 1)
 
 
 def test_stored_marks_let_trees_learn_zero_against_missing(spark, small_data, tmp_path, stumps):
@@ -68,12 +70,13 @@ def test_stored_marks_let_trees_learn_zero_against_missing(spark, small_data, tm
     assert training.train_and_validate(spark, data, grid=[stumps]).first().holdout_mcc < 0.4
     assert training.train_and_submit(spark, data, grid=[stumps], mark_stored=True).first().holdout_mcc == 1
 
-    result = training.missing_aware_model(spark, data, learner=stumps)
     zeros = f"select id, len(list_filter(xs, lambda x: x = 0)) as zeros from ({features_sql.SPARSE_ROWS})"
-    assert_same(result.select("id", "zeros"), query(data, zeros))
-    outcomes = result.where("usage = 'holdout'").selectExpr("response", "score > 0.5", "score_without_zeros > 0.5")
-    assert rows(outcomes.distinct()) == [(0, False, False), (1, True, False)]
-    assert result.where("usage != 'holdout' and coalesce(score, score_without_zeros) is not null").isEmpty()
+    for learner in (stumps, None):
+        result = training.missing_aware_model(spark, data, learner=learner)
+        assert_same(result.select("id", "zeros"), query(data, zeros))
+        held_out = result.where("usage = 'holdout'").selectExpr("response", "score > 0.5", "score_without_zeros > 0.5")
+        assert rows(held_out.distinct()) == [(0, False, False), (1, True, False)]
+        assert result.where("usage != 'holdout' and coalesce(score, score_without_zeros) is not null").isEmpty()
 
 
 def test_the_winner_of_the_search_is_fitted_on_its_own_kept_units(spark, medium_data, stumps):
