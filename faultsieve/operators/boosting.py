@@ -114,12 +114,13 @@ class BoostedModel(_BoosterSettings, FittedStage):
         splits = self.table.where(F.col("gain").isNotNull() & (F.col("tree") < self["trees"]))
         return splits.groupBy("feature_no").agg(F.sum("gain").alias("gain"))
 
+    def nodes(self) -> pa.Table:
+        """The nodes of the first ``trees``, to be broadcast."""
+        return _bounded_nodes(self.table.where(F.col("tree") < self["trees"]))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self._forest:
-            nodes = self.table.limit(MOST_NODES + 1).toArrow()
-            if len(nodes) > MOST_NODES:
-                raise ValueError(f"a model of more than {MOST_NODES} nodes is too large to hold in every task")
-            self._forest.append(dataset.sparkSession.sparkContext.broadcast(Forest(nodes)))
+            self._forest.append(dataset.sparkSession.sparkContext.broadcast(Forest(_bounded_nodes(self.table))))
         forest, trees = self._forest[0], self["trees"]
 
         @F.arrow_udf("double")
@@ -234,6 +235,13 @@ class _Preparation:
     bins: int
 
 
+def _bounded_nodes(table: DataFrame) -> pa.Table:
+    nodes = table.limit(MOST_NODES + 1).toArrow()
+    if len(nodes) > MOST_NODES:
+        raise ValueError(f"a model of more than {MOST_NODES} nodes is too large to hold in every task")
+    return nodes
+
+
 def _labelled_rows(units: DataFrame, weights: Sequence[str], *others: Column) -> DataFrame:
     def checked(weight: Column) -> Column:
         complaint = F.format_string("the weight of unit %s is %s", "id", weight)

@@ -214,25 +214,31 @@ class Forest:
         roots, margins, width = self._roots[:trees], np.zeros(len(rows.lengths)), len(self._features)
         if not len(roots):
             return margins
-        used = np.flatnonzero(np.isin(rows.indexes, self._features))
-        cells = rows.owners[used].astype(np.intp) * width + np.searchsorted(self._features, rows.indexes[used])
-        step = max(1, min(_STEPS_AT_ONCE // len(roots), _CELLS_AT_ONCE // width))
-        for start in range(0, len(margins), step):
-            part = margins[start : start + step]
-            own = slice(*np.searchsorted(cells, [start * width, (start + step) * width]))
-            dense = np.full(len(part) * width, np.nan)
-            dense[cells[own] - start * width] = rows.xs[used[own]]
-            reached, origins = np.tile(roots, len(part)), np.repeat(np.arange(len(part)) * width, len(roots))
+        for start, dense in self._dense_parts(rows, _STEPS_AT_ONCE // len(roots)):
+            reached, origins = np.tile(roots, len(dense)), np.repeat(np.arange(len(dense)) * width, len(roots))
             moving = np.flatnonzero(self._is_inner[reached])
             while len(moving):
                 at = reached[moving]
-                x = dense[origins[moving] + self._columns[at]]
-                at = self._left[at] + ((x >= self._thresholds[at]) | (np.isnan(x) & self._missing_right[at]))
+                at = self._left[at] + self._goes_right(at, dense.take(origins[moving] + self._columns[at]))
                 reached[moving] = at
                 moving = moving[self._is_inner[at]]
-            part[:] = self._values[reached].reshape(len(part), -1).sum(axis=1)
+            margins[start : start + len(dense)] = self._values[reached].reshape(len(dense), -1).sum(axis=1)
         return margins
 
+    def _goes_right(self, at: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return (x >= self._thresholds[at]) | (np.isnan(x) & self._missing_right[at])
+
+    def _dense_parts(self, rows: SparseRows, most: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Runs of at most so many rows, each with its start, as matrices of the features in use. NaN is missing."""
+        count, width = len(rows.lengths), len(self._features)
+        used = np.flatnonzero(np.isin(rows.indexes, self._features))
+        cells = rows.owners[used].astype(np.intp) * width + np.searchsorted(self._features, rows.indexes[used])
+        for start in range(0, count, step := max(1, min(most, _CELLS_AT_ONCE // width))):
+            own = slice(*np.searchsorted(cells, [start * width, (start + step) * width]))
+            dense = np.full((min(step, count - start), width), np.nan)
+            dense.put(cells[own] - start * width, rows.xs[used[own]])
+            yield start, dense
+
 
 def logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margins, 700)))
