@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions.arrays import constant
 from faultsieve.functions.vectors import stored_features
-from faultsieve.operators.boosting import BoostedModel
+from faultsieve.operators.boosting import BoostedModel, bounded_nodes
 from faultsieve.operators.learners import predict
 from faultsieve.operators.trees import Forest, SparseRows
 
@@ -32,7 +32,7 @@ def explain(model: BoostedModel, units: DataFrame, players: Sequence[str]) -> Da
     training units' mean log odds, they sum to the log odds of the ``score``. The ``cause`` is the player that adds
     most, the first by name in a tie, and null if none adds anything. Nothing is shuffled, and streams work too.
     """
-    game = _Game(model.nodes(), players)
+    game = _Game(bounded_nodes(model.nodes()), players)
     shared = units.sparkSession.sparkContext.broadcast(game)
 
     @F.arrow_udf("array<double>")

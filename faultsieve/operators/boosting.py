@@ -61,6 +61,7 @@ class _BoosterSettings(Stage):
         "validation_share", "the share of each class that is set aside to choose the tree count", TypeConverters.toFloat
     )
     patience = parameter("patience", "stop after so many trees without a new least loss there", TypeConverters.toInt)
+    all_units = parameter("all_units", "fit across the cluster, with no bound on the units", TypeConverters.toBoolean)
     seed = parameter("seed", "draws samples of units; the trees are not random", TypeConverters.toInt)
 
     DEFAULTS = {
@@ -72,6 +73,7 @@ class _BoosterSettings(Stage):
         "weight": "1",
         "validation_share": 0.0,
         "patience": 10,
+        "all_units": False,
         "seed": SEED,
     }
 
@@ -80,7 +82,7 @@ class Booster(_BoosterSettings, Estimator):
     """Learns ``response`` from the vector ``features``, or from sparse rows of ``indexes`` and ``xs``.
 
     What a sparse row does not store is missing, which is not 0. Boosting starts from the probability 0.5, so a model of
-    no units predicts no failure. ``fit`` reads at most ``spark.faultsieve.fitRows`` units.
+    no units predicts no failure. ``fit`` reads at most ``spark.faultsieve.fitRows`` units, unless ``all_units`` is set.
     """
 
     def getMaxDepth(self) -> int:
@@ -88,6 +90,8 @@ class Booster(_BoosterSettings, Estimator):
         return self["max_depth"]
 
     def _fit(self, dataset: DataFrame) -> BoostedModel:
+        if self["all_units"]:
+            return fit_across_cluster(checkpoint(dataset), self)
         ((model,),) = fit_side_by_side(dataset, [self], [Sample(F.lit(True))])
         return model
 
@@ -111,16 +115,15 @@ class BoostedModel(_BoosterSettings, FittedStage):
 
     def feature_gains(self) -> DataFrame:
         """The summed ``gain`` of the splits on each ``feature_no`` that has any."""
-        splits = self.table.where(F.col("gain").isNotNull() & (F.col("tree") < self["trees"]))
-        return splits.groupBy("feature_no").agg(F.sum("gain").alias("gain"))
+        return self.nodes().where("gain is not null").groupBy("feature_no").agg(F.sum("gain").alias("gain"))
 
-    def nodes(self) -> pa.Table:
-        """The nodes of the first ``trees``, to be broadcast."""
-        return _bounded_nodes(self.table.where(F.col("tree") < self["trees"]))
+    def nodes(self) -> DataFrame:
+        """The nodes of the first ``trees``, which are the ones that score."""
+        return self.table.where(F.col("tree") < self["trees"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self._forest:
-            self._forest.append(dataset.sparkSession.sparkContext.broadcast(Forest(_bounded_nodes(self.table))))
+            self._forest.append(dataset.sparkSession.sparkContext.broadcast(Forest(bounded_nodes(self.table))))
         forest, trees = self._forest[0], self["trees"]
 
         @F.arrow_udf("double")
@@ -131,6 +134,14 @@ class BoostedModel(_BoosterSettings, FittedStage):
         return dataset.withColumn("probability", array_to_vector(F.array(1 - score, score)))
 
 
+def bounded_nodes(table: DataFrame) -> pa.Table:
+    """A model's nodes on the driver, if they are few enough to broadcast."""
+    nodes = table.limit(MOST_NODES + 1).toArrow()
+    if len(nodes) > MOST_NODES:
+        raise ValueError(f"a model of more than {MOST_NODES} nodes is too large to hold in every task")
+    return nodes
+
+
 def best_round(losses: Sequence[float]) -> int:
     """The place, from 1, of the first least loss; 0 if there is none."""
     return int(np.argmin(losses)) + 1 if losses else 0
@@ -193,18 +204,20 @@ def fit_side_by_side(
 def fit_across_cluster(units: DataFrame, booster: Booster) -> BoostedModel:
     """Fit on all units, however many. They stay on the executors, and each level of a tree is one pass over them.
 
-    Only the cut points and the histograms, whose size follows from the features and bins, come to the driver.
+    Only the cut points and the histograms, whose size follows from the features and bins, come to the driver. A
+    validation slice is read only when a stop could be due, and then for all the trees that have grown since.
     """
-    if booster["validation_share"]:
-        raise ValueError("a fit on all units sets none aside for validation")
     spark, settings = units.sparkSession, booster.settings
-    rows = _labelled_rows(units, [settings["weight"]]).withColumnRenamed("weight_0", "weight")
+    validates = validation_slice(units, settings["validation_share"], settings["seed"]).alias("validates")
+    labelled = _labelled_rows(units, [settings["weight"]], validates).withColumnRenamed("weight_0", "weight")
+    rows, aside = labelled.where("not validates"), checkpoint(labelled.where("validates"))
     cuts = checkpoint(cut_points(rows.withColumns({"sample": F.lit(0), "bins": F.lit(settings["bins"])})))
     require_small(bins := cuts.count(), 8)
-    grower = _grower(settings, Cuts(cuts.toArrow()), rows.agg(F.sum("weight")).first()[0] or 0.0)
+    weight, weight_aside = (side.agg(F.sum("weight")).first()[0] or 0.0 for side in (rows, aside))
+    grower = _grower(settings, Cuts(cuts.toArrow()), weight)
     shared = spark.sparkContext.broadcast(grower)
     blocks = checkpoint(rows.mapInArrow(partial(_as_blocks, shared), BLOCKS))
-    grown: list[Tree] = []
+    schema, grown, losses = to_arrow_schema(StructType.fromDDL(NODES)), [], []
     unstored: list[Tree] = []
 
     def histograms(tree: Tree, numbers: Sequence[int]) -> Iterator[np.ndarray]:
@@ -213,16 +226,26 @@ def fit_across_cluster(units: DataFrame, booster: Booster) -> BoostedModel:
             sums = combine_partials(blocks, partial(_block_histograms, shared, unstored, tree, chosen))
             yield from np.zeros((len(chosen), 3, 1), np.int64) if sums is None else sums
 
-    for _ in range(settings["trees"]):
+    def nodes_of(numbers: Sequence[int]) -> pa.Table:
+        return pa.concat_tables([schema.empty_table(), *(_node_table(schema, 0, one, grown[one]) for one in numbers)])
+
+    def validate(new: range) -> None:
+        forests = [Forest(nodes_of(range(new.start))), *(Forest(nodes_of([number])) for number in new)]
+        sent = spark.sparkContext.broadcast(forests)
+        for number, loss in zip(new, combine_partials(aside, partial(_summed_losses, sent)), strict=True):
+            losses.append(loss / weight_aside)
+            grown[number][0]["validation_loss"] = losses[-1]
+        sent.unpersist()
+
+    while len(grown) < settings["trees"] and not _is_out_of_patience(losses, settings):
         if len(unstored) == _TREES_PER_TABLE:
             blocks, unstored = checkpoint(blocks.mapInArrow(partial(_with_margins, shared, unstored), BLOCKS)), []
-        grown.append(grower.grow(histograms))
-        unstored.append(grown[-1])
+        unstored.append(grower.grow(histograms))
+        grown.append(list(grower.records(unstored[-1])))
+        if weight_aside and len(grown) >= min(best_round(losses) + settings["patience"], settings["trees"]):
+            validate(range(len(losses), len(grown)))
     shared.unpersist()
-
-    schema = to_arrow_schema(StructType.fromDDL(NODES))
-    trees = [_node_table(schema, 0, number, grower.records(tree)) for number, tree in enumerate(grown)]
-    return BoostedModel(spark.createDataFrame(pa.concat_tables([schema.empty_table(), *trees])), **settings)
+    return _stopped_early(BoostedModel(spark.createDataFrame(nodes_of(range(len(grown)))), **settings))
 
 
 @dataclass(frozen=True)
@@ -235,13 +258,6 @@ class _Preparation:
     bins: int
 
 
-def _bounded_nodes(table: DataFrame) -> pa.Table:
-    nodes = table.limit(MOST_NODES + 1).toArrow()
-    if len(nodes) > MOST_NODES:
-        raise ValueError(f"a model of more than {MOST_NODES} nodes is too large to hold in every task")
-    return nodes
-
-
 def _labelled_rows(units: DataFrame, weights: Sequence[str], *others: Column) -> DataFrame:
     def checked(weight: Column) -> Column:
         complaint = F.format_string("the weight of unit %s is %s", "id", weight)
@@ -279,10 +295,22 @@ def _boost_in_task(settings: dict, units: pa.Table, cuts: Cuts, as_table: partia
             losses.append(math.fsum(weights * log_losses(margins, labels)) / math.fsum(weights))
             records[0]["validation_loss"] = losses[-1]
         yield as_table(number, records)
-        if losses and len(losses) - best_round(losses) >= settings["patience"]:
+        if _is_out_of_patience(losses, settings):
             return
 
 
+def _is_out_of_patience(losses: Sequence[float], settings: dict) -> bool:
+    return bool(losses) and len(losses) - best_round(losses) >= settings["patience"]
+
+
+def _summed_losses(forests: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Per batch, its weighted log loss as each further forest is added to the first."""
+    for batch in batches:
+        rows, labels, weights = _arrays(pa.table(batch))
+        margins = np.cumsum([forest.margins(rows) for forest in forests.value], axis=0)
+        yield log_losses(margins[1:], labels) @ weights
+
+
 def _stopped_early(model: BoostedModel) -> BoostedModel:
     losses = model.validation_losses()
     return model.first_trees(best_round(losses)) if losses else model

@@ -119,29 +119,34 @@ def training_set(units: DataFrame, count: int | None = None) -> DataFrame:
 
 
 def fit(learner: Estimator, units: DataFrame, count: int | None = None) -> Model:
-    if isinstance(learner, Booster):
+    if _fits_in_a_task(learner):
         return fit_side_by_side(units, [learner], [Sample(F.lit(True), count)])[0][0]
-    return learner.copy().fit(training_set(units, count))
+    return learner.copy().fit(units if isinstance(learner, Booster) else training_set(units, count))
 
 
 def fitters(units: DataFrame, learners: Sequence[Estimator], samples: Sequence[Sample]) -> list[Callable[[], Model]]:
     """For each learner and then each sample, a function that gives their model. Each sample is prepared once.
 
-    All boosters are fitted here and now, in one job. The other learners, whose models are large, fit when called.
+    Boosters of bounded samples are fitted here and now, in one job. The others need the cluster, and fit when called.
     """
-    boosters, sets = [learner for learner in learners if isinstance(learner, Booster)], []
+    boosters, sets = list(filter(_fits_in_a_task, learners)), []
     boosted = iter(fit_side_by_side(units, boosters, samples) if boosters else [])
-    if len(boosters) < len(learners):
+    if not all(isinstance(learner, Booster) for learner in learners):
         sets = concurrently(units.sparkSession, lambda one: training_set(units.where(one.holds), one.size), samples)
 
     def of(learner: Estimator) -> list[Callable[[], Model]]:
-        if isinstance(learner, Booster):
+        if _fits_in_a_task(learner):
             return [model.copy for model in next(boosted)]
-        return [partial(learner.copy().fit, rows) for rows in sets]
+        own_sets = [units.where(one.holds) for one in samples] if isinstance(learner, Booster) else sets
+        return [partial(learner.copy().fit, rows) for rows in own_sets]
 
     return [fitter for learner in learners for fitter in of(learner)]
 
 
+def _fits_in_a_task(learner: Estimator) -> bool:
+    return isinstance(learner, Booster) and not learner["all_units"]
+
+
 class OnCheckpoint(Estimator):
     """A learner as the last stage of a pipeline. The stages before it run once, not for each of its passes."""
 

@@ -142,6 +142,24 @@ def test_stopping_keeps_the_trees_up_to_the_least_weighted_validation_loss(spark
     assert scores(unstopped, units) == scores(model, units)
 
 
+@pytest.mark.parametrize("trees", [3, 200])
+def test_a_fit_across_the_cluster_stops_where_one_in_a_task_does(spark, plant, trees):
+    units = as_units(spark, *plant).repartition(2)
+    settings = {"max_depth": 2, "learning_rate": 1, "weight": "cost", "validation_share": 0.25, "patience": 2}
+    in_task, across = (Booster(trees=trees, all_units=spread, **settings).fit(units) for spread in (False, True))
+    assert across.validation_losses() == pytest.approx(in_task.validation_losses())
+    assert across["trees"] == in_task["trees"] < 20
+    assert rows(across.table.drop("validation_loss")) == rows(in_task.table.drop("validation_loss"))
+
+
+def test_a_search_may_mix_bounded_fits_with_fits_of_all_units(spark, setting, plant):
+    setting("spark.faultsieve.fitRows", 50)
+    units, samples = as_units(spark, *plant), [Sample(F.col("id") < 300), Sample(F.col("id") >= 300)]
+    boosters = learners.boosted_grid(trees=[1], max_depth=[1], all_units=[True, False])
+    models = [*(fitter() for fitter in learners.fitters(units, boosters, samples)), learners.fit(boosters[0], units)]
+    assert [model.table.where("node = 1").first().units for model in models] == [300, 100, 50, 50, 400]
+
+
 def test_a_test_fold_never_influences_its_stopping_round(spark, medium_data, tmp_path, caplog):
     caplog.set_level("INFO", "faultsieve")
     found = search.early_stopping_search(spark, medium_data, failed_weights=[1, 20]).collect()
