@@ -60,6 +60,10 @@ def _bag(spark: SparkSession, options: argparse.Namespace) -> None:
     job(spark, options.data, options.output, cache_dir=options.cache, **settings)
 
 
+def _score_bag(spark: SparkSession, options: argparse.Namespace) -> None:
+    ensemble.vote_with_saved_members(spark, options.data, options.ensemble, options.output)
+
+
 def _vote(spark: SparkSession, options: argparse.Namespace) -> None:
     voting.majority_vote_submission(spark, options.data, options.folder, options.output)
 
@@ -108,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "write the submission of a saved model; needs only the test tables")
     bag = command("bag", _bag, "write one submission per ensemble member")
     bag_and_vote = command("bag-and-vote", _bag, "train an ensemble and write its majority vote")
+    score_bag = command("score-bag", _score_bag, "write the vote of a trained ensemble; needs only the test tables")
     vote = command("vote", _vote, "write the majority vote of a folder of submissions")
     run = command("run", _run, "run any job and show or store its result")
 
@@ -126,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--search", type=_named_setting, nargs="+", default=[], metavar="NAME=LIST", help=examples)
     for saved in (fit, score):
         saved.add_argument("--model", required=True, help="the folder of saved models, of which the newest scores")
-    score.add_argument("-o", "--output", required=True, help="a new folder for the submission")
+    score_bag.add_argument("--ensemble", required=True, help="the folder that bag or bag-and-vote wrote")
+    for scoring in (score, score_bag):
+        scoring.add_argument("-o", "--output", required=True, help="a new folder for the submission")
 
     tried = train.add_argument_group("search", "every combination of these is cross-validated, and the best is fitted")
     tried.add_argument("--ratios", type=float, nargs="+", default=[TRAINING_RATIO], help="failed per passed unit")

@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import confusion_counts, mcc, predicted
@@ -43,6 +43,7 @@ DEEPEST_TREE = 30
 UNITS_PER_TASK = 4000
 CELLS_PER_TASK = 2**25
 
+_INPUTS = ("features", "indexes", "xs")
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -163,11 +164,37 @@ def predict(model: Model, units: DataFrame, keep: Sequence[str] | None = None) -
 
     Given ``keep``, only those other columns stay, which may be ones that the model adds.
     """
-    others = keep or [name for name in units.columns if name not in ("features", "indexes", "xs")]
+    others = keep or [name for name in units.columns if name not in _INPUTS]
     scored = model.transform(units).select(*others, failure_probability(F.col("probability")).alias("score"))
     return scored.withColumn("prediction", predicted(F.col("score")))
 
 
+def predict_together(models: Sequence[Model], units: DataFrame) -> DataFrame:
+    """Score the units with every model and vote, in one pass and without a shuffle. Runs on streams.
+
+    Of the ``voters``, ``votes_1`` predict a failure, and the ``prediction`` is 1 if more than half do. ``score`` is
+    the mean of their probabilities of failure, and ``spread`` the standard deviation.
+    """
+    if not models:
+        raise ValueError("a vote needs at least one model")
+    scored, names = units, [f"_score_{number}" for number in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        scored = model.transform(scored).select(*scored.columns, failure_probability(F.col("probability")).alias(name))
+
+    def mean_of(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.array(*names), F.lit(0.0), lambda total, score: total + term(score)) / len(models)
+
+    votes = F.size(F.filter(F.array(*names), lambda score: predicted(score) == 1))
+    return scored.withColumn("score", mean_of(lambda score: score)).select(
+        *[name for name in units.columns if name not in _INPUTS],
+        F.lit(len(models)).alias("voters"),
+        votes.alias("votes_1"),
+        "score",
+        F.sqrt(mean_of(lambda score: (score - F.col("score")) ** 2)).alias("spread"),
+        (2 * votes > len(models)).cast("int").alias("prediction"),
+    )
+
+
 @dataclass(frozen=True)
 class Score:
     SCHEMA: ClassVar[str] = "tp bigint, fp bigint, tn bigint, fn bigint, mcc double"

@@ -1,13 +1,18 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from faultsieve import cli
+from faultsieve.operators import learners
+from faultsieve.operators.boosting import BoostedModel
 from faultsieve.operators.sampling import member_seeds
 from faultsieve.plans import ensemble, exploration_sql, voting_sql
+from faultsieve.plans.features import scoring_features
+from faultsieve.sources.storage import checkpoint
 from faultsieve.sources.submissions import read_submission
 from faultsieve.sources.versions import MARKER
-from tests.support import assert_same, load, matthews, query, rows
+from tests.support import assert_same, load, matthews, query, rows, save
 
 SMALL_ENSEMBLE = {"members": 4, "trees": 2, "max_depth": 3}
 
@@ -36,6 +41,34 @@ def test_an_ensemble_resumes_with_only_its_unfinished_member_and_votes(spark, me
         ensemble.bag_and_vote(spark, medium_data, str(tmp_path), **SMALL_ENSEMBLE | {"trees": 3})
 
 
+def test_saved_members_vote_on_test_tables_alone_as_their_submissions_do(spark, medium_data, tmp_path):
+    trained, later = tmp_path / "ensemble", tmp_path / "later"
+    voted = rows(ensemble.saved_ensemble_vote(spark, medium_data, str(trained), **SMALL_ENSEMBLE))
+    assert rows(read_submission(spark, str(trained / "vote"))) == [(row[0], row[-1]) for row in voted]
+    from_files = rows(ensemble.bag_and_vote(spark, medium_data, str(trained), **SMALL_ENSEMBLE))
+    assert [(*row[:3], row[-1]) for row in voted] == [row[:4] for row in from_files]
+
+    template = spark.createDataFrame(load(medium_data, "sample_submission"))
+    due = checkpoint(scoring_features(spark, medium_data, units=template, with_times=False).sparse_rows())
+    models = [BoostedModel.load(str(path)) for path in trained.glob("models/*/v*")]
+    apart = np.array([rows(learners.predict(model, due).select("id", "score")) for model in models])[:, :, 1]
+    np.testing.assert_allclose([row[3:5] for row in voted], np.c_[apart.mean(axis=0), apart.std(axis=0)], atol=1e-8)
+    plan = learners.predict_together(models, due)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
+
+    for name in ("test_numeric", "test_categorical", "sample_submission"):
+        save(load(medium_data, name), later, name)
+    assert rows(ensemble.vote_with_saved_members(spark, str(later), str(trained), str(tmp_path / "vote"))) == voted
+
+    numeric = load(medium_data, "test_numeric")
+    save(numeric.drop_columns(numeric.column_names[-1]), tmp_path / "narrower", "test_numeric")
+    with pytest.raises(ValueError, match="other columns"):
+        ensemble.vote_with_saved_members(spark, str(tmp_path / "narrower"), str(trained), str(tmp_path / "refused"))
+    next(trained.glob(f"submissions/*/*/{MARKER}")).unlink()
+    with pytest.raises(FileNotFoundError, match="no complete ensemble"):
+        ensemble.vote_with_saved_members(spark, str(later), str(trained), str(tmp_path / "refused"))
+
+
 @pytest.fixture
 def run(spark, monkeypatch, odd_data):
     monkeypatch.setattr(cli, "open_session", lambda job: spark)
@@ -64,6 +97,8 @@ def test_bag_then_vote_is_bag_and_vote(spark, run, tmp_path):
     run("vote", "-f", tmp_path / "bag/submissions", "-o", tmp_path / "vote")
     run("bag-and-vote", *settings)
     assert_same(read_submission(spark, str(tmp_path / "vote")), read_submission(spark, str(tmp_path / "bag/vote")))
+    run("score-bag", "--ensemble", tmp_path / "bag", "-o", tmp_path / "later")
+    assert_same(read_submission(spark, str(tmp_path / "later")), read_submission(spark, str(tmp_path / "vote")))
 
 
 def test_any_job_can_be_run_by_name(spark, run, odd_data, tmp_path):
