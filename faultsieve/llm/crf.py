@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from faultsieve.llm.batches import starts_of
+from faultsieve.llm.batches import runs, starts_of
 
 _MEMORY = 12
 _TOLERANCE = 1e-6
+# The items of a segment. It changes how many steps a long chain takes, but not its marginals.
+_SEGMENT = 128
 
 
 @dataclass(frozen=True)
@@ -63,17 +65,8 @@ class ChainCrf:
 
     def _messages(self, evidence: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
         """Forward, then backward: the log odds for each item's label from all items on that side of it."""
-        longest_first = np.argsort(-lengths, kind="stable")
-        still_going = np.searchsorted(-lengths[longest_first], -np.arange(1, lengths.max(initial=0)))
-        starts = starts_of(lengths)
-        for ends, step, scores in ((starts, 1, self.transitions), (starts + lengths - 1, -1, self.transitions.T)):
-            at, messages = ends[longest_first], np.zeros(len(evidence))
-            for chains in still_going:
-                at = at[:chains]
-                to_0, to_1 = np.logaddexp(scores[0][:, None], scores[1][:, None] + (messages[at] + evidence[at]))
-                at = at + step
-                messages[at] = to_1 - to_0
-            yield messages
+        yield _forward(evidence, lengths, self.transitions[:, :, None])
+        yield _forward(evidence[::-1], lengths[::-1], self.transitions.T[:, :, None])[::-1]
 
 
 def fit_crf(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> ChainCrf:
@@ -86,6 +79,40 @@ def fit_crf(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penal
     return ChainCrf(_minimise(objective, np.zeros(4 + 3 * features.shape[1]), steps))
 
 
+def _forward(evidence: np.ndarray, lengths: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The log odds for each item's label from the items before it.
+
+    Chains are cut into segments, which all step together. A segment's first message leaps there from the first item
+    of the one before, so a very long chain takes a step per segment rather than per item.
+    """
+    messages, counts = np.zeros(len(evidence)), -(-lengths // _SEGMENT)
+    offsets = (np.arange(counts.sum()) - np.repeat(starts_of(counts), counts)) * _SEGMENT
+    starts = np.repeat(starts_of(lengths), counts) + offsets
+    sizes = np.minimum(np.repeat(lengths, counts) - offsets, _SEGMENT)
+
+    if len(followed := np.flatnonzero(offsets) - 1):
+        followed = followed[np.argsort(offsets[followed], kind="stable")]
+        origins, leaps = starts[followed], scores
+        for step in range(1, _SEGMENT):
+            leaps = np.logaddexp(leaps[:, :1] + scores[0], leaps[:, 1:] + scores[1] + evidence[origins + step])
+        for first, stop in runs(offsets[followed]):
+            at = origins[first:stop]
+            messages[at + _SEGMENT] = _passed_on(messages[at] + evidence[at], leaps[:, :, first:stop])
+
+    longest_first = np.argsort(-sizes, kind="stable")
+    at = starts[longest_first]
+    for still_going in np.searchsorted(-sizes[longest_first], -np.arange(1, sizes.max(initial=0))):
+        at = at[:still_going] + 1
+        messages[at] = _passed_on(messages[at - 1] + evidence[at - 1], scores)
+    return messages
+
+
+def _passed_on(odds: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """What items' log odds mean for later items, given the ``scores`` from either label to either label."""
+    to_0, to_1 = np.logaddexp(scores[0], scores[1] + odds)
+    return to_1 - to_0
+
+
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a strongly convex objective."""
     (value, gradient), history = objective(point), deque(maxlen=_MEMORY)
