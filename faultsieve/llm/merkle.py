@@ -76,9 +76,28 @@ def build_manifest(docs: DataFrame, presented: Column | None = None, block_level
     each. Null and empty values differ, texts count whole, and columns other than ``FIELDS`` do not count. A lone node
     is its own root and adds nothing to a witness. No rows give no entries and the root None.
     """
+    return _manifest_of(docs, leaf_digest(), presented, block_levels)
+
+
+def extend_manifest(entries: DataFrame, root: str | None, docs: DataFrame) -> Manifest:
+    """The manifest of a corpus that has grown by ``docs``, from its stored entries. No earlier text is read.
+
+    It equals that of both parts built at once, wherever the new ids and sources fall, so a row that is delivered again
+    is a second leaf and either part may be empty. Entries whose leaves do not give the ``root``, because one was
+    changed, removed or repeated, are refused. Their ids and sources are trusted as far as they keep that order.
+    """
+    place = [F.col("doc_id").cast("long"), F.col("source").cast("string")]
+    # A copy of their own, so that the leaves that are checked are the ones that are extended.
+    stored = materialize(entries.select(*place, "leaf"), "stored-leaves")
+    if (found := _manifest_of(stored, F.col("leaf"), None, BLOCK_LEVELS).root) != root:
+        raise ValueError(f"the entries give the root {found}, not {root}")
+    return _manifest_of(stored.union(docs.select(*place, leaf_digest())), F.col("leaf"), None, BLOCK_LEVELS)
+
+
+def _manifest_of(docs: DataFrame, leaf: Column, presented: Column | None, block_levels: int) -> Manifest:
     if block_levels < 1:
         raise ValueError(f"a block spans at least one level, not {block_levels}")
-    leaves, sources = _placed_leaves(docs, F.lit(None).cast("string") if presented is None else presented)
+    leaves, sources = _placed_leaves(docs, leaf, F.lit(None).cast("string") if presented is None else presented)
     count, total, largest = sources.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     lower = _Tiers(leaves, total or 0, largest or 0, block_levels)
 
@@ -191,11 +210,11 @@ class _Tiers:
         return dealt.sortWithinPartitions("key", "position")
 
 
-def _placed_leaves(docs: DataFrame, presented: Column) -> tuple[DataFrame, DataFrame]:
+def _placed_leaves(docs: DataFrame, leaf: Column, presented: Column) -> tuple[DataFrame, DataFrame]:
     """The leaves as nodes of their sources' trees, and those trees. A tree's number is the rank of its first leaf."""
     described = [F.col("doc_id").cast("long"), F.col("source").cast("string"), presented.alias("presented")]
     # The row's own number lets a range end inside a long run of equal rows.
-    hashed = docs.select(*described, leaf_digest().alias("digest"), F.monotonically_increasing_id().alias("copy"))
+    hashed = docs.select(*described, leaf.alias("digest"), F.monotonically_increasing_id().alias("copy"))
     name = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).cast("binary")
     named = materialize(hashed, "leaves").withColumn("name", name)
     ranked = with_row_numbers(named, order_by=["name", "doc_id", "digest", "copy"])

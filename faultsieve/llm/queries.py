@@ -12,7 +12,7 @@ from faultsieve.llm.domains import fit_domain_classifier
 from faultsieve.llm.embedding_dedup import embedding_groups
 from faultsieve.llm.language_id import fit_language_identifier
 from faultsieve.llm.line_quality import fit_line_classifier
-from faultsieve.llm.merkle import build_manifest
+from faultsieve.llm.merkle import build_manifest, extend_manifest
 from faultsieve.llm.prefix_trie import gather_turns, prefix_trie
 from faultsieve.llm.pseudo_likelihood import fit_masked_model
 from faultsieve.llm.pseudonyms import pseudonymized
@@ -153,7 +153,13 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefix_trie(gather_turns(read_corpus_table(spark, data_dir, "conversations")))
 
 
-def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's leaf and the witness that ties it to the corpus's ``root``, to be stored for later audits."""
-    manifest = build_manifest(read_corpus_table(spark, data_dir))
+def corpus_manifest(
+    spark: SparkSession, data_dir: str, earlier: str | None = None, earlier_root: str | None = None
+) -> DataFrame:
+    """Each document's leaf and the witness that ties it to the corpus's ``root``, to be stored for later audits.
+
+    Given the folder and the root of an ``earlier`` result, the documents are a further delivery to that corpus.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    manifest = extend_manifest(spark.read.parquet(earlier), earlier_root, docs) if earlier else build_manifest(docs)
     return manifest.entries.drop("presented").withColumn("root", F.lit(manifest.root).cast("string"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsieve.llm import merkle, queries
-from tests.llm.corpus import bag, document, odd_documents, table
+from tests.llm.corpus import bag, document, odd_documents, table, write_table
 from tests.support import shuffled_rows
 
 
@@ -92,3 +92,19 @@ def test_a_lone_document_is_the_root_and_none_give_no_root(spark, tmp_path, empt
     (only,) = merkle.build_manifest(table(spark, tmp_path, [document(1, "alone")])).verified().collect()
     assert (only.root, only.witness, only.verified) == (plain_leaf(document(1, "alone")), [], True)
     assert found_manifest(merkle.build_manifest(queries.read_corpus_table(spark, empty_corpus))) == (None, {})
+
+
+def test_a_further_delivery_gives_the_manifest_of_the_whole_corpus(spark, tmp_path, odd_corpus, empty_corpus):
+    earlier, (root, _) = str(tmp_path / "manifest"), plain_manifest(odd_documents())
+    queries.corpus_manifest(spark, odd_corpus).write.parquet(earlier)
+    sources = {doc[3] for doc in odd_documents()} | {"a new source"}
+    late = [document(3 * n - 5, f"late {n}", source=name) for name in sources for n in range(20)]
+    late += odd_documents()[:3]
+    grown = queries.corpus_manifest(spark, write_table(tmp_path, late), earlier, root)
+    assert found_manifest(merkle.Manifest(grown.first().root, grown)) == plain_manifest([*odd_documents(), *late])
+
+    entries, nothing = spark.read.parquet(earlier), queries.read_corpus_table(spark, empty_corpus)
+    assert found_manifest(merkle.extend_manifest(entries.limit(0), None, nothing)) == (None, {})
+    for spoilt in (entries.where(F.col("leaf") != entries.first().leaf), entries.union(entries.limit(1))):
+        with pytest.raises(ValueError, match=f"not {root}"):
+            merkle.extend_manifest(spoilt, root, nothing)
