@@ -2,7 +2,10 @@ import pyarrow as pa
 import pyarrow.csv
 import pytest
 
+from faultsieve.operators.features import reading_blocks
 from faultsieve.plans import features, features_sql
+from faultsieve.sources.buckets import bucket_count
+from faultsieve.sources.tables import read_table
 from faultsieve.sources.versions import MARKER
 from tests.support import assert_same, copy_data, load, physical_plan, query, rows, save, with_column
 
@@ -70,3 +73,12 @@ def test_test_tables_in_another_layout_are_refused(spark, odd_data, tmp_path, na
     for number, changed in enumerate([swapped, widened]):
         with pytest.raises(ValueError, match="differ from the training layout"):
             features.scoring_feature_build(spark, copy_data(odd_data, tmp_path / str(number), **{name: changed}))
+
+
+def test_a_bucket_stays_small_however_large_the_table():
+    assert all(size / bucket_count(size) <= 2**23 for size in (27 * 10**6, 270 * 10**6, 1620 * 10**6))
+
+
+def test_the_presence_flags_are_not_generated_as_one_long_method(spark, small_data):
+    flags = reading_blocks(read_table(spark, small_data, "train_numeric")).table.select("presence")
+    assert physical_plan(flags).startswith("Project")
