@@ -11,7 +11,7 @@ from faultsieve.functions import text
 from faultsieve.functions.arrays import name_at
 from faultsieve.layout import SensorLayout
 from faultsieve.operators.cells import with_computed
-from faultsieve.operators.joins import join_units
+from faultsieve.operators.joins import join_units, without_units
 from faultsieve.sources.storage import checkpoint
 
 # The order in which exports of a unit replace each other.
@@ -101,7 +101,7 @@ def merge_lines(stored: DataFrame, valid: DataFrame, layout: SensorLayout) -> Da
     changes = winners.count()
     if not changes:
         return None
-    untouched = join_units(stored, winners.select("id"), "left_anti", right_rows=changes)
+    untouched = without_units(stored, winners, changes)
     return untouched.unionByName(line_units(winners, layout, keep=["origin", *RECENCY]))
 
 
