@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faultsieve.functions.metrics import brier_scorer
 from faultsieve.functions.vectors import to_vector, width_metadata
-from faultsieve.operators import learners
+from faultsieve.operators import learners, validation
 from faultsieve.operators.boosting import Booster
+from faultsieve.operators.sampling import rate_restored_folds
 from faultsieve.sources.storage import checkpoint, small_table
 from tests.support import rows
 
@@ -31,3 +33,15 @@ def test_the_members_of_a_vote_are_scored_in_one_call(units):
         np.c_[apart.mean(axis=0), apart.std(axis=0)], abs=1e-8
     )
     assert voted._jdf.queryExecution().optimizedPlan().toString().count("chances(") == 1
+
+
+def test_a_test_fold_is_read_once_for_all_boosted_candidates(units, monkeypatch):
+    folds, grid = rate_restored_folds(units, ratio=0.5, folds=2), learners.boosted_grid(trees=[4], max_depth=[1, 2, 3])
+    settings = {"variants": lambda model: [model.first_trees(1), model], "scorer": brier_scorer}
+    passes, evaluate = [], validation._evaluate
+    monkeypatch.setattr(validation, "_evaluate", lambda *given: passes.append(len(given[0])) or evaluate(*given))
+    together = validation.cross_validate(units, folds, grid, **settings)
+    assert passes == [6, 6]
+    monkeypatch.setattr(validation, "FITS_PER_PASS", 1)
+    assert validation.cross_validate(units, folds, grid, **settings) == together
+    assert len({result.values for result in together}) == 6
