@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from faultsieve.functions.metrics import brier_scorer
 from faultsieve.functions.vectors import to_vector, width_metadata
-from faultsieve.operators import learners, validation
+from faultsieve.operators import forests, learners, validation
 from faultsieve.operators.boosting import Booster
-from faultsieve.operators.sampling import rate_restored_folds
+from faultsieve.operators.sampling import Sample, rate_restored_folds
 from faultsieve.sources.storage import checkpoint, small_table
 from tests.support import rows
 
@@ -45,3 +45,13 @@ def test_a_test_fold_is_read_once_for_all_boosted_candidates(units, monkeypatch)
     monkeypatch.setattr(validation, "FITS_PER_PASS", 1)
     assert validation.cross_validate(units, folds, grid, **settings) == together
     assert len({result.values for result in together}) == 6
+
+
+def test_the_forests_of_a_search_share_the_bins_of_a_sample(units, monkeypatch):
+    monkeypatch.setattr(learners, "UNITS_PER_TASK", 200)
+    candidates = [learners.random_forest(2, share) for share in ("sqrt", "1.0")]
+    alone = [rows(learners.fit(forest, units).table) for forest in candidates]
+    cuttings, cut_points = [], forests.cut_points
+    monkeypatch.setattr(forests, "cut_points", lambda sample: cuttings.append(sample) or cut_points(sample))
+    assert [rows(fitter().table) for fitter in learners.fitters(units, candidates, [Sample(F.lit(True))])] == alone
+    assert len(cuttings) == 1
