@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from faultsieve.operators import trees
+from faultsieve.operators import attribution, trees
 from faultsieve.operators.trees import Columns, Forest, SparseRows
 
 RANDOM = np.random.default_rng(3)
@@ -50,3 +50,18 @@ def test_every_stage_has_exactly_the_margins_of_a_plain_walk(monkeypatch, rows_a
         assert forest.staged_margins(Columns(SPARSE), counts).tolist() == expected
     assert forest.margins(SPARSE).tolist() == reached.sum(axis=1).tolist()
     assert forest.margins(SparseRows(*(array[:0] for array in SPARSE))).tolist() == []
+
+
+def test_units_on_the_same_sides_of_a_tree_share_one_explanation(monkeypatch):
+    grown = [random_tree(number, splits) for number, splits in enumerate([2, 0, 70])]
+    for tree in grown:
+        for node in reversed(tree):
+            left = node["left_place"]
+            node["units"] = tree[left]["units"] + tree[left + 1]["units"] if left else 3
+    game = attribution._Game(pa.Table.from_pylist([node for tree in grown for node in tree]), list("aabbccdde"))
+    walked, credits = [], attribution._TreeGame._edge_credits
+    monkeypatch.setattr(attribution._TreeGame, "_edge_credits", lambda *given: walked.append(given) or credits(*given))
+    values = game.shapley_values(SPARSE)
+    margins = [sum(walk(tree, cells) for tree in grown) for cells in CELLS]
+    assert values.sum(axis=1) + game.baseline == pytest.approx(margins)
+    assert sum(sides.shape[1] for _, sides in walked if len(sides) == 2) <= 4
