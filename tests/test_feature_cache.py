@@ -82,3 +82,13 @@ def test_a_bucket_stays_small_however_large_the_table():
 def test_the_presence_flags_are_not_generated_as_one_long_method(spark, small_data):
     flags = reading_blocks(read_table(spark, small_data, "train_numeric")).table.select("presence")
     assert physical_plan(flags).startswith("Project")
+
+
+def test_a_corrected_table_in_another_folder_rebuilds_its_block_without_copies_of_the_others(spark, odd_data, tmp_path):
+    cache, dates = str(tmp_path / "cache"), load(odd_data, "train_date").slice(5)
+    features.refresh_feature_cache(spark, odd_data, cache)
+    save(dates, tmp_path / "corrected", "train_date")
+    report = features.refresh_feature_cache(spark, odd_data, cache, table_dirs={"train_date": f"{tmp_path}/corrected"})
+    assert [row.block for row in report.collect() if row.built] == ["time"]
+    whole = features.refresh_feature_cache(spark, copy_data(odd_data, tmp_path / "whole", train_date=dates), cache)
+    assert_same(report.drop("built"), whole.drop("built").toArrow())
