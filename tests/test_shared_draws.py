@@ -1,10 +1,14 @@
-"""Draws for many samples share their passes over the units."""
+"""Draws for many samples share their passes over the units, and a validation slice is prepared once."""
 
 import uuid
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from faultsieve.operators import sampling
+from faultsieve.operators import boosting, sampling, trees
 from faultsieve.operators.sampling import Sample
 
 PARTS = 4
@@ -42,3 +46,29 @@ def test_many_samples_are_bounded_in_the_passes_of_one(spark, setting):
     for sample, own in zip(samples, bounded, strict=True):
         expected = least_hashes(units.where(sample.holds), "stratified", (90, 10))
         assert {unit.id for unit in units.where(own.holds).collect()} == expected
+
+
+def test_many_validation_slices_are_drawn_in_the_passes_of_one(spark):
+    units, parts = labelled(spark), [F.col("id") % PARTS != part for part in range(PARTS)]
+    _, jobs_of_one = with_job_count(spark, lambda: sampling.validation_slice(units, 0.2))
+    asked = [(parts[0], 0.0, sampling.SEED), *((part, 0.2, sampling.SEED) for part in parts)]
+    (none, *slices), jobs = with_job_count(spark, lambda: sampling.validation_slices(units, asked))
+    assert jobs < 2 * jobs_of_one
+    assert units.where(none).isEmpty()
+    for part, own in zip(parts, slices, strict=True):
+        counts = sampling.ClassCounts.of(units.where(part))
+        expected = least_hashes(units.where(part), "validation", (counts.passed // 5, counts.failed // 5))
+        assert {unit.id for unit in units.where(part & own).collect()} == expected
+
+
+def test_validation_units_are_turned_into_columns_once_for_all_trees(spark, monkeypatch):
+    turned, columns = [], trees.Columns
+    monkeypatch.setattr(trees, "Columns", lambda rows: turned.append(rows) or columns(rows))
+    units = [
+        {"response": n % 2, "indexes": [0], "xs": [float(n % 2)], "weight": 1.0, "validates": n < 10} for n in range(60)
+    ]
+    cuts = trees.Cuts(pa.table({"feature_no": [0, 0], "threshold": [0.0, 1.0]}))
+    as_table = partial(boosting._node_table, to_arrow_schema(StructType.fromDDL(boosting.NODES)), 0)
+    settings = boosting.Booster.DEFAULTS | {"trees": 5}
+    assert len(list(boosting._boost_in_task(settings, pa.Table.from_pylist(units), cuts, as_table))) == 5
+    assert len(turned) == 1
