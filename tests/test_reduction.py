@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +7,9 @@ from faultsieve.operators import reduction
 from faultsieve.operators.linear import gram_matrix
 from faultsieve.plans import reduction as jobs
 from faultsieve.plans.features import training_features
-from tests.support import dense_features, rows
+from faultsieve.plans.onehot_models import onehot_svd
+from faultsieve.sources.storage import write_dense
+from tests.support import dense_features, load, rows
 
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
@@ -27,6 +30,23 @@ def test_svd_matches_a_dense_one(spark, request, tmp_path, data):
     np.testing.assert_allclose(coordinates, matrix @ directions.T, atol=1e-12 * expected[0])
 
 
+@pytest.mark.parametrize("job", [jobs.truncated_svd, onehot_svd])
+def test_stored_coordinates_are_doubles_that_take_less_than_eight_bytes(spark, small_data, tmp_path, job):
+    job(spark, small_data, str(tmp_path), components=50)
+    files = [pq.read_metadata(path) for path in tmp_path.glob("coordinates/*.parquet")]
+    chunks = [file.row_group(group).column(1) for file in files for group in range(file.num_row_groups)]
+    assert {chunk.physical_type for chunk in chunks} == {"DOUBLE"}
+    values = sum(chunk.num_values for chunk in chunks)
+    assert values == 50 * load(small_data, "train_numeric").num_rows
+    assert sum(chunk.total_compressed_size for chunk in chunks) < 8 * values
+
+
+def test_dense_rows_are_read_back_bit_for_bit(spark, tmp_path):
+    xs = np.append(np.random.default_rng(0).normal(size=1000), [-0.0, 5e-324, 1.7e308, -np.inf])
+    write_dense(spark.createDataFrame([(xs.tolist(),)], "xs array<double>"), path := str(tmp_path / "dense"))
+    assert np.array(spark.read.parquet(path).first().xs).tobytes() == xs.tobytes()
+
+
 def test_the_gram_matrix_adds_up_over_partitions(spark, small_data):
     _, _, matrix = dense_features(small_data)
     sparse = training_features(spark, small_data).sparse_rows().repartition(3)
