@@ -87,9 +87,11 @@ class Examples:
     def log_probabilities(self, vocabulary: Vocabulary, network: WindowNetwork) -> np.ndarray:
         """Of each token, given its neighbours. That of a rare token still lacks the logarithm of its count."""
         result = vocabulary.log_counts[self.ranks] - np.log(vocabulary.class_counts)[self.classes]
-        for start in range(0, len(result), _BATCH):
-            batch = slice(start, start + _BATCH)
-            result[batch] += network.log_probabilities(self.contexts[batch], self.classes[batch])
+        # A matrix product's rounding depends on a token's place in it. Texts share no batch, so equal ones score alike.
+        for first, stop in runs(self.owners):
+            for start in range(first, stop, _BATCH):
+                batch = slice(start, min(start + _BATCH, stop))
+                result[batch] += network.log_probabilities(self.contexts[batch], self.classes[batch])
         return result
 
 

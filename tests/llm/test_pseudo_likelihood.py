@@ -3,6 +3,7 @@ import random
 import re
 import string
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,15 @@ def test_the_hidden_token_has_a_proper_distribution_that_it_cannot_see(model, tr
     assert (of_class * list(counts.values()) / vocabulary.class_counts[classes]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_text_has_identical_probabilities_whatever_texts_stand_beside_it(model):
+    weights = np.random.default_rng(0).normal(size=len(model.network.weights))
+    unsure = replace(model, network=model.network.with_weights(weights))
+    texts = [sentences(0, 25), None, "the red fox", "fox", sentences(1, 400), sentences(0, 25)]
+    together = Examples.of(pa.array(texts), unsure.vocabulary).log_probabilities(unsure.vocabulary, unsure.network)
+    alone = [log_probabilities(unsure, text) for text in texts if text]
+    np.testing.assert_array_equal(together, np.concatenate(alone))
+
+
 def test_rare_and_unseen_tokens_score_by_their_own_counts(spark, setting, model, training_texts, tmp_path):
     setting("spark.faultsieve.broadcastRows", 3)
     texts = ["the red quokka ran rare0 rare1 rare2 rare2 rare3", "a wombat sang", "rare6 " * 50, "the red fox"]
